@@ -1,49 +1,68 @@
 """Strict reading and writing of flat JSON messages with Spark's own JSON functions.
 
 On its own ``from_json`` ignores text after the first value, and reports a field of the wrong type
-in the same way as broken syntax. Two small rewrites of the payload make one parse exact:
+in the same way as broken syntax. Two small rewrites of the payload make it exact:
 
-* A space is put after every double quote. Between tokens that changes nothing; inside, it marks
-  every name and every quoted value. Fields can then be read as text, which never fails, and
-  ``"1.5"`` still differs from ``1.5``.
 * The payload is put in a list, ahead of an end marker. It is exactly one value only if the list
-  comes back with the marker in second place. No payload can forge the marker, whose name is unmarked.
+  comes back with the marker in second place.
+* A space is put after every double quote. Between tokens that changes nothing; inside, it marks
+  every name and every quoted value. So no payload can forge the marker, whose name is unmarked,
+  and ``"1.5"`` still differs from ``1.5`` when a field is read as text.
+
+Most payloads parse straight into numbers. Only one that does not is parsed again, as text, which
+fails for broken syntax alone.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+from hearthcast.functions.names import quoted
 
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def parse_fields(payload: Column, names: Sequence[str]) -> Column:
-    """Parse ``payload`` for its top-level fields ``names``; the functions below read the result."""
-    fields = [StructField(_MARK + name, StringType()) for name in names]
-    element = StructType([*fields, StructField("end", BooleanType())])
-    schema = StructType([StructField("list", ArrayType(element)), StructField("broken", StringType())])
+def read_object(payload: Column, types: Mapping[str, str]) -> Column:
+    """The top-level fields of ``payload``, each a ``double`` or a ``long``, as a struct.
+
+    The struct is null unless the payload is exactly one well-formed object. A field is null if it is
+    absent or null. One that holds anything but an unquoted number of its type is NaN, or null for a long.
+    """
     marked = F.replace(payload, F.lit('"'), F.lit('"' + _MARK))
-    return F.from_json(F.concat(F.lit('{"list":['), marked, F.lit(',{"end":true}]}')), schema, _STRICT)
+    listed = F.concat(F.lit('{"list":['), marked, F.lit(',{"end":true}]}'))
 
+    def parse(field_types: Mapping[str, str]) -> Column:
+        fields = "".join(f"{quoted(_MARK + name)} {data_type}, " for name, data_type in field_types.items())
+        return F.from_json(listed, f"list array<struct<{fields}end boolean>>, broken string", _STRICT)
 
-def parsed_object(parsed: Column) -> Column:
-    """The fields of a parsed payload, or null unless it was exactly one well-formed object."""
-    values = parsed["list"]
-    return F.when(parsed["broken"].isNull() & F.get(values, 1)["end"], F.get(values, 0))
+    def from_texts(texts: Column) -> Column:
+        values = [_unquoted(texts[_MARK + name], data_type).alias(_MARK + name) for name, data_type in types.items()]
+        return F.when(texts.isNotNull(), F.struct(*values, texts["end"].alias("end")))
 
+    reread = _let(_let(parse(dict.fromkeys(types, "string")), _sole_object), from_texts)
+    return _let(parse(types), lambda typed: F.when(typed["broken"].isNull(), _sole_object(typed)).otherwise(reread))
 
-def is_absent(fields: Column, name: str) -> Column:
-    """True if the object lacks the field or holds null in it."""
-    return fields[_MARK + name].isNull()
+
+def field_of(struct_name: str, name: str) -> str:
+    """SQL for one field of a column that :func:`read_object` made."""
+    return f"{quoted(struct_name)}.{quoted(_MARK + name)}"
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _sole_object(parsed: Column) -> Column:
+    values = parsed["list"]
+    return F.when(parsed["broken"].isNull() & F.get(values, 1)["end"], F.get(values, 0))
 
 
-def unquoted_value(fields: Column, name: str, data_type: str) -> Column:
-    """The field as ``data_type``; null if it is absent, quoted or of another type."""
-    text = fields[_MARK + name]
-    return F.when(~text.startswith(_MARK), text.try_cast(data_type))
+def _unquoted(text: Column, data_type: str) -> Column:
+    value = F.when(~text.startswith(_MARK), text.try_cast(data_type))
+    return F.coalesce(value, F.when(text.isNotNull(), float("nan"))) if data_type == "double" else value
 
 
 def json_object(fields: Mapping[str, Column]) -> Column:

@@ -11,7 +11,7 @@ from hearthcast.functions.metrics import regression_metrics, rmse
 from hearthcast.functions.numbers import cuts_below
 from hearthcast.models.forest import Forest, error_sums_by_size, prediction
 from hearthcast.models.scoring import named_inputs
-from hearthcast.operators.frames import evaluate_once, one_row_each
+from hearthcast.operators.frames import one_row_each
 from hearthcast.operators.splits import draw, scatter, uniform
 
 RESAMPLES = 400
@@ -58,14 +58,13 @@ def bootstrap_intervals(errors: DataFrame, key: str, resamples: int = RESAMPLES)
         F.abs("error").alias("size"),
         F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample"),
     )
-    drawn = evaluate_once(repeated, {"chance": uniform(["ticket", "resample"], "resample")})
-    times = F.when(resample == 0, 1).otherwise(cuts_below("chance", _POISSON_STEPS))
-    weighted = drawn.withColumn("times", times).where(F.col("times") > 0)
+    drawn = repeated.withColumn("chance", uniform(["ticket", "resample"], "resample"))
+    weighted = drawn.withColumn("times", F.when(resample == 0, 1).otherwise(cuts_below("chance", _POISSON_STEPS)))
     n_rows, size = F.sum("times"), F.col("size")
     measured = weighted.groupBy("resample").agg(
         n_rows.alias("n_rows"),
-        (F.sum(F.col("times") * size) / n_rows).alias("mae"),
-        F.sqrt(F.sum(F.col("times") * size * size) / n_rows).alias("rmse"),
+        F.try_divide(F.sum(F.col("times") * size), n_rows).alias("mae"),
+        F.sqrt(F.try_divide(F.sum(F.col("times") * size * size), n_rows)).alias("rmse"),
     )
     value = F.col("value")
     return (

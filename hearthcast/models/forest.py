@@ -66,6 +66,12 @@ class Forest:
     def n_trees(self) -> int:
         return len(self.roots)
 
+    def renamed(self, names: Sequence[str]) -> "Forest":
+        """The same forest, with other names for its inputs, matched by position."""
+        if len(names) != len(self.feature_names):
+            raise ValueError(f"The model takes {list(self.feature_names)}, which {list(names)} cannot stand for.")
+        return replace(self, feature_names=tuple(names))
+
     def with_inputs(self, names: Sequence[str]) -> "Forest":
         """The same forest, reading its features from a list of inputs in another order."""
         missing = [name for name in self.feature_names if name not in names]

@@ -1,7 +1,7 @@
 """The training job: choose label and features, split, fit, evaluate and save."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hearthcast.functions.metrics import regression_metrics
-from hearthcast.functions.names import clashing_names, clean_name, column, unused_name
+from hearthcast.functions.names import column, unused_name
 from hearthcast.functions.numbers import all_finite
 from hearthcast.models.fitting import DEFAULT_SETTINGS, FittedModel, ForestSettings, fit_forest
 from hearthcast.models.forest import Forest, prediction
 from hearthcast.models.scoring import named_inputs
+from hearthcast.operators.columns import ColumnRoles, Untrainable, assign_roles
 from hearthcast.operators.csv_lines import FolderTable
 from hearthcast.operators.splits import draw, exact_holdout, train_or_test
 from hearthcast.sources.model_files import copy_model
@@ -21,30 +22,10 @@ from hearthcast.storage import cached
 
 log = logging.getLogger(__name__)
 
-# The column with this name is the label; without one, the last column is.
-LABEL_NAME = "price"
-
 MIN_USABLE_ROWS = 10
 PREVIEW_ROWS = 10
 
 
-class Untrainable(ValueError):
-    """The data cannot be trained on, for the reason that ``status`` names."""
-
-    def __init__(self, status: str, detail: str):
-        super().__init__(f"{status}: {detail}")
-        self.status = status
-
-
-@dataclass(frozen=True)
-class ColumnRoles:
-    """A table's label and features, by cleaned name, with their places among its columns."""
-
-    label: str
-    features: list[str]
-    places: dict[str, int]
-
-
 @dataclass(frozen=True)
 class TrainingRun:
     """A fitted model and how it did on the test rows. Metrics are null without any."""
@@ -65,24 +46,6 @@ class TrainingRun:
         return {name: getattr(self, name) for name in ("n_usable", "n_train", "n_test", "rmse", "mae", "r2")}
 
 
-def assign_roles(
-    names: Sequence[str], numeric: Sequence[bool], exclude: Collection[str] = (), allow_text_label: bool = False
-) -> ColumnRoles:
-    """Clean the names, and take every numeric column but the label and ``exclude`` as a feature."""
-    cleaned = [clean_name(name) for name in names]
-    if clashes := clashing_names(cleaned):
-        raise Untrainable("name_clash", f"the names {clashes} are alike once cleaned")
-    cleaned = [name or unused_name(f"_c{place}", cleaned) for place, name in enumerate(cleaned)]
-    label = LABEL_NAME if LABEL_NAME in cleaned else cleaned[-1]
-    if not (allow_text_label or numeric[cleaned.index(label)]):
-        raise Untrainable("label_not_numeric", f"the label {label!r} holds values that are not numbers")
-    left_out = {label, *map(clean_name, exclude)}
-    features = [name for name, is_number in zip(cleaned, numeric) if is_number and name not in left_out]
-    if not features:
-        raise Untrainable("no_features", f"no column beside the label {label!r} is numeric")
-    return ColumnRoles(label, features, {name: cleaned.index(name) for name in (*features, label)})
-
-
 def predicted_prices(rows: DataFrame, forest: Forest, label: str) -> DataFrame:
     """``price`` and ``prediction`` for rows that hold the forest's inputs under their own names."""
     predicted = prediction(forest, named_inputs(forest.feature_names))

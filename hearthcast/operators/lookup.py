@@ -32,3 +32,16 @@ class Lookup:
         salted = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def with_count_below(rows: DataFrame, name: str, ascending: str, value: str, longest: int) -> DataFrame:
+    """Add ``name``: how many items of each row's array ``ascending`` are less than its ``value``.
+
+    A binary search, unrolled for arrays of up to ``longest`` items so that it runs as generated code.
+    """
+    searched = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        step = 1 << bit
+        further = f"if(get({ascending}, {name} + {step - 1}) < {value}, {name} + {step}, {name})"
+        searched = searched.withColumn(name, F.expr(further))
+    return searched

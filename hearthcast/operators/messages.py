@@ -1,14 +1,12 @@
 """Decoding, checking and encoding the service's JSON messages. All of it works on streams too."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.functions.json_text import is_absent, json_object, parse_fields, parsed_object, unquoted_value
-from hearthcast.functions.names import column
+from hearthcast.functions.json_text import field_of, json_object, read_object
+from hearthcast.functions.names import quoted
 from hearthcast.functions.numbers import finite_or_null, or_zero
 from hearthcast.operators.frames import evaluate_once
 
@@ -28,29 +26,23 @@ def decode(
     unless it is an unquoted whole number that fits a long. One bad field leaves the others intact.
     ``reject_reason`` is null for a JSON object in which all ``required`` fields are readable.
     """
-    payload = F.col("payload")
-    fields = parsed_object(F.col("_parsed"))
     types = dict.fromkeys(numbers, "double") | dict.fromkeys(integers, "long")
-    parsed = evaluate_once(messages, {"_parsed": parse_fields(payload, list(types))})
-    typed = evaluate_once(
-        parsed,
-        {
-            "is_object": fields.isNotNull(),
-            "_absent": _any([is_absent(fields, name) for name in required]),
-            **{name: unquoted_value(fields, name, data_type) for name, data_type in types.items()},
-        },
-    ).withColumns({name: finite_or_null(name) for name in numbers})
+    raw = {name: field_of("_object", name) for name in types}
+    readable = {name: f"abs({raw[name]}) < double('inf')" for name in numbers}
+    readable |= {name: f"{raw[name]} IS NOT NULL" for name in integers}
     empty, not_object, missing_field, bad_value = REJECT_REASONS
-    reason = (
-        F.when(~F.col("is_object"), F.when(payload != "", not_object).otherwise(empty))
-        .when(F.col("_absent"), missing_field)
-        .when(_any([column(name).isNull() for name in required]), bad_value)
+    reason = f"""CASE
+        WHEN _object IS NULL THEN if(payload <> '', '{not_object}', '{empty}')
+        WHEN {" AND ".join(["true", *(readable[name] for name in required)])} THEN NULL
+        WHEN {" OR ".join(["false", *(f"{raw[name]} IS NULL" for name in required)])} THEN '{missing_field}'
+        ELSE '{bad_value}'
+    END"""
+    return evaluate_once(messages, {"_object": read_object(F.col("payload"), types)}).selectExpr(
+        *map(quoted, messages.columns),
+        "_object IS NOT NULL AS is_object",
+        *[f"if({readable[name]}, {raw[name]}, NULL) AS {quoted(name)}" for name in types],
+        f"{reason} AS reject_reason",
     )
-    return typed.withColumn("reject_reason", reason).drop("_parsed", "_absent")
-
-
-def _any(conditions: Sequence[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def is_accepted() -> Column:

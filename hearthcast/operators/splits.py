@@ -5,6 +5,7 @@ These splits hash a key instead.
 """
 
 import math
+import zlib
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -23,7 +24,7 @@ COPIES_PER_CHUNK = 16_384
 
 def draw(keys: Sequence[Column | str], purpose: str, seed: int = SEED) -> Column:
     """A pseudo-random long for each key. Draws for different purposes are independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *map(column, keys))
+    return F.xxhash64(F.lit(zlib.crc32(f"{purpose}:{seed}".encode())).cast("long"), *map(column, keys))
 
 
 def uniform(keys: Sequence[Column | str], purpose: str, seed: int = SEED) -> Column:

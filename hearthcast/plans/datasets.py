@@ -3,14 +3,14 @@
 import logging
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.metrics import varies
-from hearthcast.functions.numbers import finite_or_null, is_finite
+from hearthcast.functions.numbers import finite_or_null
 from hearthcast.models.fitting import assembler
 from hearthcast.operators import validation
-from hearthcast.operators.frames import one_row_each
+from hearthcast.operators.frames import feature_values, one_row_each, small_table
 from hearthcast.operators.splits import exact_holdout, train_or_test
 from hearthcast.profiles import DISTRICT, HOUSE, SIGNED_FEATURES
 from hearthcast.sources.csv_files import write_csv
@@ -72,15 +72,21 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, range, spread and correlation with price for each house column, in one pass."""
-    price = finite_or_null(HOUSE.label)
-
-    def profile(name: str) -> Column:
-        value = finite_or_null(name)
-        x, y = F.when(price.isNotNull(), value), F.when(value.isNotNull(), price)
-        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        return F.struct(
-            F.count_if(F.isnull(name)).alias("n_null"),
-            F.count_if(~is_finite(name)).alias("n_not_finite"),
+    names = [*HOUSE.features, HOUSE.label]
+    cells = read_table(spark, data_dir, HOUSE.table).select(
+        finite_or_null(HOUSE.label).alias("price"), F.lit(True).alias("is_cell"), feature_values(names)
+    )
+    # A row that counts for nothing keeps each column in the profile of an empty table.
+    every_column = small_table(spark, [{"feature": name} for name in names], "feature string")
+    value = finite_or_null("value")
+    x, y = F.when(F.col("price").isNotNull(), value), F.when(value.isNotNull(), F.col("price"))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return (
+        cells.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.col("feature").alias("column_name"))
+        .agg(
+            (F.count("is_cell") - F.count("value")).alias("n_null"),
+            (F.count("value") - F.count(value)).alias("n_not_finite"),
             F.count(value).alias("n_finite"),
             F.count_if(value < 0).alias("n_negative"),
             F.min(value).alias("min_value"),
@@ -89,10 +95,7 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
             F.stddev_pop(value).alias("stddev"),
             F.when(varies(x) & varies(y), correlation).alias("price_correlation"),
         )
-
-    names = [*HOUSE.features, HOUSE.label]
-    profiles = read_table(spark, data_dir, HOUSE.table).agg(*[profile(name).alias(name) for name in names])
-    return profiles.unpivot([], names, "column_name", "profile").select("column_name", "profile.*")
+    )
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

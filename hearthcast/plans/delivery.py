@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.times import MINUTE_MS, millis_between, utc_day
-from hearthcast.operators.lookup import Lookup
+from hearthcast.operators.lookup import Lookup, with_count_below
 from hearthcast.operators.messages import identified
 from hearthcast.sources.tables import read_spread, read_table
 from hearthcast.streaming.consumers import COMMIT_ORDER
@@ -74,8 +74,9 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def waiting_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """For the last commit of each group, partition and day: how many messages were waiting, and since when.
 
-    Each partition gets the list of its daily commits. A message looks up those that it was waiting
-    at, usually none or one, and is counted for them before anything is shuffled.
+    The offsets and times of a partition's daily commits cut its messages into a few cells, all of
+    whose messages wait at the same commits. Each message finds its cell by binary search and is
+    counted there, so only cells are shuffled and compared with commits.
     """
     partition = ["topic_name", "topic_partition"]
     daily = (
@@ -83,22 +84,35 @@ def waiting_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*COMMIT_ORDER, "next_offset")).alias("last"))
         .select(*partition, F.struct("group_name", "day", "last.next_offset", "last.committed_at").alias("commit"))
     )
-    lists = Lookup(daily.groupBy(*partition).agg(F.collect_list("commit").alias("commits")), partition)
-
-    def found_it_waiting(commit: Column) -> Column:
-        return (F.col("topic_offset") >= commit["next_offset"]) & (F.col("record_ts") <= commit["committed_at"])
-
-    waiting = lists.attach(messages, spread_by="topic_offset").select(
-        *partition, "record_ts", F.explode(F.filter("commits", found_it_waiting)).alias("commit")
+    lists = Lookup(
+        daily.groupBy(*partition).agg(
+            F.collect_list("commit").alias("commits"),
+            F.sort_array(F.collect_set(F.col("commit.next_offset") - 1)).alias("last_offsets"),
+            F.sort_array(F.collect_set("commit.committed_at")).alias("times"),
+        ),
+        partition,
+    )
+    longest = lists.rows.agg(F.max(F.size("commits"))).first()[0] or 0
+    placed = lists.attach(messages, spread_by="topic_offset")
+    placed = with_count_below(placed, "offset_band", "last_offsets", "topic_offset", longest)
+    placed = with_count_below(placed, "time_band", "times", "record_ts", longest)
+    cells = placed.groupBy(*partition, "offset_band", "time_band").agg(
+        F.count("*").alias("n"), F.min("topic_offset").alias("offset"), F.min("record_ts").alias("oldest")
+    )
+    cell_lists = cells.groupBy(*partition).agg(F.collect_list(F.struct("n", "offset", "oldest")).alias("cells"))
+    each_commit = lists.rows.join(cell_lists, partition, "left").select(*partition, "cells", F.inline("commits"))
+    waiting = F.filter(
+        "cells", lambda cell: (cell["offset"] >= F.col("next_offset")) & (cell["oldest"] <= F.col("committed_at"))
     )
-    every_commit = lists.rows.select(*partition, F.explode("commits").alias("commit"))
-    counted = (
-        waiting.unionByName(every_commit, allowMissingColumns=True)
-        .select(*partition, "commit.*", "record_ts")
-        .groupBy("group_name", *partition, "day", "next_offset", "committed_at")
-        .agg(F.count("record_ts").alias("n_waiting"), F.min("record_ts").alias("oldest"))
+    n_waiting = F.aggregate(waiting["n"], F.lit(0).cast("long"), lambda total, n: total + n)
+    return each_commit.select(
+        "group_name",
+        *partition,
+        "day",
+        "next_offset",
+        F.coalesce(n_waiting, F.lit(0)).alias("n_waiting"),
+        millis_between(F.array_min(waiting["oldest"]), "committed_at").alias("oldest_wait_ms"),
     )
-    return counted.withColumn("oldest_wait_ms", millis_between("oldest", "committed_at")).drop("oldest", "committed_at")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

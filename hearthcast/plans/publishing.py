@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hearthcast.operators.csv_lines import LINE, scan_named
 from hearthcast.operators.messages import decode, request_payload
 from hearthcast.operators.ordering import number_rows
-from hearthcast.plans.uploads import uploaded_lines
 from hearthcast.profiles import DISTRICT, HOUSE
-from hearthcast.sources.tables import read_spread, read_table
+from hearthcast.sources.tables import read_spread, read_table, uploaded_lines
 from hearthcast.sources.topics import FolderTopic
 from hearthcast.storage import job_folder
 

@@ -111,7 +111,7 @@ def walked(rows: str, inputs: Sequence[str], models: str) -> str:
                list_reduce(list(mean_price ORDER BY tree_id), lambda a, b: a + b) / count(*) AS prediction
         FROM leaves GROUP BY ALL
     ),
-    scored AS (FROM inputs CROSS JOIN models LEFT JOIN predictions USING (row_no, model_path))
+    scored AS (FROM (FROM inputs, models) LEFT JOIN predictions USING (row_no, model_path))
     """
 
 

@@ -15,17 +15,17 @@ from hearthcast.functions.times import utc_day
 from hearthcast.models.fitting import DEFAULT_SETTINGS, ForestSettings, fit_forest
 from hearthcast.models.forest import chosen_prediction
 from hearthcast.models.scoring import named_inputs, score
-from hearthcast.models.training import Untrainable, assign_roles, train_and_test, train_on_folder
+from hearthcast.models.training import train_and_test, train_on_folder
+from hearthcast.operators.columns import Untrainable, assign_roles
 from hearthcast.operators.csv_lines import folder_tables
 from hearthcast.operators.frames import small_table
 from hearthcast.operators.messages import labelled_requests
 from hearthcast.operators.splits import fold_number, train_or_test
 from hearthcast.parallel import side_by_side
-from hearthcast.plans.uploads import uploaded_lines
 from hearthcast.profiles import DISTRICT, HOUSE, Profile
 from hearthcast.sources.model_files import copy_model, load_model
 from hearthcast.sources.model_store import ModelStore
-from hearthcast.sources.tables import read_spread, read_table
+from hearthcast.sources.tables import read_spread, read_table, uploaded_lines
 from hearthcast.storage import Files, job_folder, materialize
 
 log = logging.getLogger(__name__)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions import csv_cells
 from hearthcast.functions.names import clean_name_column
-from hearthcast.models.training import LABEL_NAME
 from hearthcast.operators import csv_lines
+from hearthcast.operators.columns import LABEL_NAME
 from hearthcast.operators.csv_lines import FILE, LINE
 from hearthcast.profiles import HOUSE
 from hearthcast.sources.csv_files import stage_lines
-from hearthcast.sources.tables import read_table
+from hearthcast.sources.tables import uploaded_lines
 from hearthcast.storage import job_folder
 
 # The folders that hold house rows, and those of them whose files have no header.
@@ -18,12 +18,6 @@ HOUSE_FOLDERS = ("train", "stream", "legacy")
 HEADERLESS_FOLDERS = ("legacy",)
 
 
-def uploaded_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
-    """The lines of the uploaded files, in the given folders or in all."""
-    lines = read_table(spark, data_dir, "csv_lines")
-    return lines.where(F.col("folder").isin(*folders)) if folders else lines
-
-
 def stage_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy every uploaded file to shared storage unchanged, and describe what arrived."""
     return stage_lines(uploaded_lines(spark, data_dir), f"{job_folder(spark, out_dir)}/uploads")

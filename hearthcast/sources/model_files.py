@@ -90,6 +90,16 @@ def load_model(spark: SparkSession, folder: str) -> Forest:
     return Forest.from_nodes(names, collect_nodes(nodes.toDF(*NODE_COLUMNS)))
 
 
+def load_first_model(spark: SparkSession, folders: Sequence[str]) -> Forest:
+    """The model in the first of ``folders`` that holds a complete one."""
+    files = Files(spark)
+    for folder in folders:
+        if is_complete(files, folder):
+            log.info("Using the model at %s", folder)
+            return load_model(spark, folder)
+    raise ModelNotFound(folders)
+
+
 def origin(files: Files, folder: str) -> str | None:
     """The store path that the model in ``folder`` was copied from, if it is such a copy."""
     return files.read_json(f"{folder}/{_ORIGIN_FILE}") if files.exists(f"{folder}/{_ORIGIN_FILE}") else None

@@ -1,13 +1,14 @@
 """The service's tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthcast.storage import Files
 
 # Parsing or scoring a row costs far more than reading it. A table between these sizes is worth
 # sharing out, and too small to be split among all cores by the scan alone.
 SPREAD_FROM_BYTES = 256 * 1024
-SPREAD_BELOW_BYTES_PER_CORE = 8 * 1024 * 1024
+SPREAD_BELOW_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def uploaded_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
+    """The lines of the uploaded CSV files, in the given folders or in all."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return lines.where(F.col("folder").isin(*folders)) if folders else lines
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table for costly work on each row, on all cores even if the table is small."""
     return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))

@@ -94,6 +94,8 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self.rereads_batch:
             with cached(batch) as kept:
+                # Fill the cache first, or two stages that read it side by side would both decode.
+                kept.count()
                 self.update(kept, batch_id)
         else:
             self.update(batch, batch_id)

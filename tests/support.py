@@ -7,10 +7,13 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from hearthcast.profiles import Profile
+
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MONDAY = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
@@ -67,8 +70,7 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFr
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
-    with duckdb_over(data_dir) as connection:
-        assert_same_rows(actual, connection.sql(sql).to_arrow_table())
+    assert_same_rows(actual, queried(data_dir, sql))
 
 
 def message(offset: int, payload: Mapping | str | None, seconds: float = 0, sender: int | None = 1, partition: int = 0) -> dict:
@@ -99,3 +101,33 @@ def write_lines(data_dir: Path, files: Mapping[tuple[str, int], Sequence[str]])
         for line_no, line in enumerate(lines, start=1)
     ]
     pq.write_table(pa.Table.from_pylist(rows[::-1]), data_dir / "csv_lines.parquet")
+
+
+def read_rows(data_dir: str | Path, table: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
+
+def write_rows(data_dir: Path, table: str, rows: Iterable[Mapping], like: str | Path) -> None:
+    """Write ``rows`` with the schema that the table has in the folder ``like``."""
+    schema = pq.read_schema(Path(like) / f"{table}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), data_dir / f"{table}.parquet")
+
+
+def is_finite(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def usable_rows(data_dir: str | Path, profile: Profile) -> list[dict]:
+    needed = [*profile.features, profile.label]
+    return [row for row in read_rows(data_dir, profile.table) if all(is_finite(row[name]) for name in needed)]
+
+
+def r_squared(pairs: Iterable[tuple[float, float]]) -> float:
+    """``1 - SSE / SST`` of (actual, predicted) pairs."""
+    actual, predicted = np.array(list(pairs)).T
+    return 1 - np.mean((predicted - actual) ** 2) / actual.var()
+
+
+def queried(data_dir: str | Path, sql: str) -> list[dict]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table().to_pylist()

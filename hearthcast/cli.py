@@ -16,7 +16,7 @@ from hearthcast.models.forest import Forest
 from hearthcast.models.scoring import score
 from hearthcast.models.training import train_on_table
 from hearthcast.operators.columns import with_clean_names
-from hearthcast.plans.publishing import requests_from_csv
+from hearthcast.plans.publishing import requests_from_district_csv, requests_from_house_csv
 from hearthcast.plans.training import train_on_csv
 from hearthcast.profiles import DISTRICT, HOUSE
 from hearthcast.sources.csv_files import read_csv, read_lines, stage_lines
@@ -72,7 +72,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    requests = requests_from_csv(_lines(spark, args.source, args.folder), args.limit)
+    to_requests = requests_from_house_csv if args.kind == HOUSE.store else requests_from_district_csv
+    requests = to_requests(_lines(spark, args.source, args.folder), args.limit)
     open_topic(spark, args.topic).append(requests, sequence="id")
 
 
@@ -107,7 +108,7 @@ def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    messages = open_topic(spark, args.input).stream(args.start, args.progress)
+    messages = open_topic(spark, args.input).stream(args.start, args.progress, brief=args.seconds is not None)
     args.monitor(spark, args.progress).run(messages, schedule=_schedule(args))
 
 
@@ -163,9 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--depth", type=int, default=DEFAULT_SETTINGS.max_depth)
     train.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
 
-    publish = command("publish", _publish, "Publish district CSV files as labelled requests.")
+    publish = command("publish", _publish, "Publish the rows of CSV files as requests, in file order.")
     publish.add_argument("--source", required=True)
     publish.add_argument("--topic", required=True)
+    publish.add_argument("--kind", choices=PROFILES, default=DISTRICT.store, help="only districts carry id and price")
     publish.add_argument("--limit", type=int, help="send only the first records; 0 means all")
 
     for reads_lines in (stage, train, publish):

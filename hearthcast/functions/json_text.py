@@ -1,68 +1,71 @@
 """Strict reading and writing of flat JSON messages with Spark's own JSON functions.
 
-On its own ``from_json`` ignores text after the first value, and reports a field of the wrong type
-in the same way as broken syntax. Two small rewrites of the payload make it exact:
+On its own ``from_json`` ignores text after the first value. So an end mark is added as one more field
+before the payload's last brace: the payload is exactly one object only if that mark is read back.
 
-* The payload is put in a list, ahead of an end marker. It is exactly one value only if the list
-  comes back with the marker in second place.
-* A space is put after every double quote. Between tokens that changes nothing; inside, it marks
-  every name and every quoted value. So no payload can forge the marker, whose name is unmarked,
-  and ``"1.5"`` still differs from ``1.5`` when a field is read as text.
-
-Most payloads parse straight into numbers. Only one that does not is parsed again, as text, which
-fails for broken syntax alone.
+``from_json`` also reports a field of the wrong type in the same way as broken syntax. The few
+payloads that do not parse straight into numbers are therefore parsed again as text, which fails for
+broken syntax alone.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthcast.functions.names import quoted
 
-_MARK = " "
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_END, _BROKEN = "end mark", "broken text"
+_END_VALUE = 8391027465019283
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _BROKEN}
 
+_SPACE = r"[ \t\r\n]*+"
 
-def read_object(payload: Column, types: Mapping[str, str]) -> Column:
-    """The top-level fields of ``payload``, each a ``double`` or a ``long``, as a struct.
 
-    The struct is null unless the payload is exactly one well-formed object. A field is null if it is
-    absent or null. One that holds anything but an unquoted number of its type is NaN, or null for a long.
-    """
-    marked = F.replace(payload, F.lit('"'), F.lit('"' + _MARK))
-    listed = F.concat(F.lit('{"list":['), marked, F.lit(',{"end":true}]}'))
+def _parse(text: Column, types: Mapping[str, str]) -> Column:
+    fields = "".join(f"{quoted(name)} {data_type}, " for name, data_type in types.items())
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    marked = F.concat(unclosed, F.lit(f',"{_END}":{_END_VALUE}}}'))
+    parsed = F.from_json(marked, f"{fields}`{_END}` long, `{_BROKEN}` string", _STRICT)
+    return F.when(text.endswith("}"), parsed)
 
-    def parse(field_types: Mapping[str, str]) -> Column:
-        fields = "".join(f"{quoted(_MARK + name)} {data_type}, " for name, data_type in field_types.items())
-        return F.from_json(listed, f"list array<struct<{fields}end boolean>>, broken string", _STRICT)
 
-    def from_texts(texts: Column) -> Column:
-        values = [_unquoted(texts[_MARK + name], data_type).alias(_MARK + name) for name, data_type in types.items()]
-        return F.when(texts.isNotNull(), F.struct(*values, texts["end"].alias("end")))
+def is_whole(parsed: Column) -> Column:
+    """True if :func:`parse_numbers` or :func:`parse_texts` read exactly one object without a fault."""
+    return parsed[_BROKEN].isNull() & parsed[_END].eqNullSafe(_END_VALUE)
 
-    reread = _let(_let(parse(dict.fromkeys(types, "string")), _sole_object), from_texts)
-    return _let(parse(types), lambda typed: F.when(typed["broken"].isNull(), _sole_object(typed)).otherwise(reread))
 
+def parse_numbers(payload: Column, types: Mapping[str, str]) -> Column:
+    """The top-level fields, each a ``double`` or a ``long``, as a struct that counts only if it is whole."""
+    return F.when(~payload.contains(str(_END_VALUE)), _parse(payload, types))
 
-def field_of(struct_name: str, name: str) -> str:
-    """SQL for one field of a column that :func:`read_object` made."""
-    return f"{quoted(struct_name)}.{quoted(_MARK + name)}"
 
+def parse_texts(payload: Column, names: Iterable[str]) -> Column:
+    """The top-level fields as text, as a struct that is whole for every well-formed object.
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once however often the body mentions it."""
-    return F.get(F.transform(F.array(value), body), 0)
+    A space is put after every double quote. Between tokens that changes nothing; inside, it starts
+    every name and every quoted value. So ``"1.5"`` differs from ``1.5``, and no name is the end mark.
+    """
+    spaced = F.replace(payload, F.lit('"'), F.lit('" '))
+    trimmed = F.regexp_replace(spaced, rf"\}}{_SPACE}\z", "}")
+    # The end mark comes after a comma, which needs a field before it.
+    filled = F.regexp_replace(trimmed, rf"\A{_SPACE}\{{{_SPACE}\}}\z", '{"":0}')
+    return _parse(filled, {f" {name}": "string" for name in names})
 
 
-def _sole_object(parsed: Column) -> Column:
-    values = parsed["list"]
-    return F.when(parsed["broken"].isNull() & F.get(values, 1)["end"], F.get(values, 0))
+def numbers_of(texts: Column, types: Mapping[str, str]) -> Column:
+    """What :func:`parse_texts` read, in the form that :func:`parse_numbers` gives.
+
+    A field that holds anything but null or an unquoted number of its type is NaN, or null for a long.
+    """
 
+    def number(name: str) -> Column:
+        text = texts[f" {name}"]
+        value = F.when(~text.startswith(" "), text.try_cast(types[name]))
+        return F.coalesce(value, F.when(text.isNotNull(), float("nan"))) if types[name] == "double" else value
 
-def _unquoted(text: Column, data_type: str) -> Column:
-    value = F.when(~text.startswith(_MARK), text.try_cast(data_type))
-    return F.coalesce(value, F.when(text.isNotNull(), float("nan"))) if data_type == "double" else value
+    checks = [texts[name].alias(name) for name in (_END, _BROKEN)]
+    return F.struct(*[number(name).alias(name) for name in types], *checks)
 
 
 def json_object(fields: Mapping[str, Column]) -> Column:

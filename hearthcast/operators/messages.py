@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.functions.json_text import field_of, json_object, read_object
+from hearthcast.functions.json_text import is_whole, json_object, numbers_of, parse_numbers, parse_texts
 from hearthcast.functions.names import quoted
 from hearthcast.functions.numbers import finite_or_null, or_zero
 from hearthcast.operators.frames import evaluate_once
@@ -17,6 +17,15 @@ RESULT_PRICES = ("actual_price", "predicted_price")
 RESULT_ERRORS = ("error", "error_percentage")
 
 
+def _with_object(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add ``_object``: the fields of ``payload`` as a struct, which is null unless that is one JSON object."""
+    payload, numbers, texts = F.col("payload"), F.col("_numbers"), F.col("_texts")
+    parsed = messages.withColumn("_numbers", parse_numbers(payload, types))
+    reread = parsed.withColumn("_texts", F.when(~is_whole(numbers), parse_texts(payload, types)))
+    fields = F.when(is_whole(numbers), numbers).when(is_whole(texts), numbers_of(texts, types))
+    return evaluate_once(reread, {"_object": fields})
+
+
 def decode(
     messages: DataFrame, numbers: Sequence[str] = (), integers: Sequence[str] = (), required: Sequence[str] = ()
 ) -> DataFrame:
@@ -27,7 +36,7 @@ def decode(
     ``reject_reason`` is null for a JSON object in which all ``required`` fields are readable.
     """
     types = dict.fromkeys(numbers, "double") | dict.fromkeys(integers, "long")
-    raw = {name: field_of("_object", name) for name in types}
+    raw = {name: f"_object.{quoted(name)}" for name in types}
     readable = {name: f"abs({raw[name]}) < double('inf')" for name in numbers}
     readable |= {name: f"{raw[name]} IS NOT NULL" for name in integers}
     empty, not_object, missing_field, bad_value = REJECT_REASONS
@@ -37,7 +46,7 @@ def decode(
         WHEN {" OR ".join(["false", *(f"{raw[name]} IS NULL" for name in required)])} THEN '{missing_field}'
         ELSE '{bad_value}'
     END"""
-    return evaluate_once(messages, {"_object": read_object(F.col("payload"), types)}).selectExpr(
+    return _with_object(messages, types).selectExpr(
         *map(quoted, messages.columns),
         "_object IS NOT NULL AS is_object",
         *[f"if({readable[name]}, {raw[name]}, NULL) AS {quoted(name)}" for name in types],

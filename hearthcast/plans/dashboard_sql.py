@@ -33,7 +33,8 @@ def _whole(value: str) -> str:
 
 DASHBOARD_CARDS = f"""
 SELECT message_id, '$' || format('{{:,}}', {_whole("prediction")}) AS price_text,
-       format('{{:,}} sq ft', {_whole("square_footage")}) AS area_text, 'Built ' || {_whole("year_built")} AS built_text,
+       format('{{:,}} sq ft', {_whole("square_footage")}) AS area_text,
+       'Built ' || {_whole("year_built")} AS built_text,
        CASE WHEN epoch_ms(record_ts) = 0 THEN 'N/A'
             ELSE strftime(epoch_ms(epoch_ms(record_ts)), '%-I:%M:%S %p') END AS time_text
 FROM {DASHBOARD_MESSAGES}

@@ -10,7 +10,7 @@ from hearthcast.functions.metrics import varies
 from hearthcast.functions.numbers import finite_or_null
 from hearthcast.models.fitting import assembler
 from hearthcast.operators import validation
-from hearthcast.operators.frames import feature_values, one_row_each, small_table
+from hearthcast.operators.frames import feature_values, small_table
 from hearthcast.operators.splits import exact_holdout, train_or_test
 from hearthcast.profiles import DISTRICT, HOUSE, SIGNED_FEATURES
 from hearthcast.sources.csv_files import write_csv
@@ -107,6 +107,6 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, value in zip(DISTRICT.features, map(finite_or_null, DISTRICT.features))
         ]
     )
-    features = sketched.select(one_row_each("feature", {name: [F.col(name).alias("bins")] for name in DISTRICT.features}))
-    cuts = features.select("feature", F.col("bins.n").alias("n_values"), F.posexplode("bins.cuts").alias("place", "cut"))
-    return cuts.select("feature", (F.col("place") + 1).alias("cut_no"), "n_values", "cut")
+    features = sketched.unpivot([], DISTRICT.features, "feature", "bins")
+    cuts = features.select("feature", "bins.n", F.posexplode("bins.cuts").alias("place", "cut"))
+    return cuts.select("feature", (F.col("place") + 1).alias("cut_no"), F.col("n").alias("n_values"), "cut")

@@ -9,7 +9,10 @@ _FAULTS = listed(
     for name in DISTRICT.features
 )
 
-CHECK_FEATURES = f"SELECT district_id, reasons = '' AS accepted, reasons FROM (SELECT *, concat_ws(',', {_FAULTS}) AS reasons FROM districts)"
+CHECK_FEATURES = f"""
+SELECT district_id, reasons = '' AS accepted, reasons
+FROM (SELECT *, concat_ws(',', {_FAULTS}) AS reasons FROM districts)
+"""
 
 ASSEMBLE_FEATURES = f"""
 SELECT house_id, [{listed(HOUSE.features)}]::DOUBLE[] AS features, house_price AS price FROM {scorable(HOUSE)}

@@ -6,7 +6,8 @@ from hearthcast.plans.shared_sql import decoded
 RECONCILE_REQUESTS_RESULTS = f"""
 SELECT sender_id, id, count(*) FILTER (is_request) AS n_requests, count(*) FILTER (NOT is_request) AS n_results,
        CASE WHEN n_requests = 0 THEN 'stray' WHEN n_results = 0 THEN 'unanswered'
-            WHEN n_results = n_requests THEN 'matched' WHEN n_results < n_requests THEN 'short' ELSE 'surplus' END AS status
+            WHEN n_results = n_requests THEN 'matched'
+            WHEN n_results < n_requests THEN 'short' ELSE 'surplus' END AS status
 FROM (
     SELECT sender_id, id, true AS is_request FROM {decoded("district_requests")}
     UNION ALL

@@ -19,7 +19,9 @@ SELECT district_id, credits.* EXCLUDE (row_no), prediction FROM credits JOIN sco
 """
 
 PREDICTION_SPREAD = f"""{_DISTRICTS},
-    spreads AS (SELECT row_no, stddev_pop(mean_price) AS stddev, list_sort(list(mean_price)) AS sorted FROM leaves GROUP BY ALL)
+    spreads AS (
+        SELECT row_no, stddev_pop(mean_price) AS stddev, list_sort(list(mean_price)) AS sorted FROM leaves GROUP BY ALL
+    )
 SELECT district_id, prediction, stddev, sorted[(len(sorted) + 19) // 20] AS low,
        sorted[(19 * len(sorted) + 19) // 20] AS high, {finite("target")} BETWEEN low AND high AS covered
 FROM spreads JOIN scored USING (row_no)
@@ -33,7 +35,7 @@ _GRID = """(
 
 _VARIED = f"""(
     SELECT feature, grid_value,
-           {listed(f"CASE WHEN feature = '{name}' THEN grid_value ELSE {name} END AS {name}" for name in HOUSE.features)}
+           {listed(f"if(feature = '{name}', grid_value, {name}) AS {name}" for name in HOUSE.features)}
     FROM {scorable(HOUSE)}, {_GRID}
 )"""
 

@@ -87,7 +87,8 @@ def resume_consumer_groups(spark: SparkSession, data_dir: str, out_dir: str | No
     def resume(name: str) -> DataFrame:
         monitor, topic, without_commit = CONSUMER_GROUPS[name]
         own = commits.where((F.col("group_name") == name) & (F.col("topic_name") == topic))
-        group = ConsumerGroup(monitor(spark, f"{folder}/{name}"), table_topic(spark, data_dir, topic), own, without_commit)
+        messages = table_topic(spark, data_dir, topic)
+        group = ConsumerGroup(monitor(spark, f"{folder}/{name}"), messages, own, without_commit)
         group.resume()
         return group.positions().select(F.lit(name).alias("group_name"), "*")
 

@@ -65,7 +65,9 @@ QUALIFY 1 = row_number() OVER (PARTITION BY sender_id, id ORDER BY record_ts DES
 
 ORIGINAL_REQUESTS = f"""
 SELECT message_id, sender_id, record_ts FROM district_requests WHERE payload IS NOT NULL
-QUALIFY coalesce(epoch_ms(record_ts) - lag(epoch_ms(record_ts)) OVER (PARTITION BY sender_id, payload {IN_ORDER}) > 3600000, true)
+QUALIFY coalesce(
+    epoch_ms(record_ts) - lag(epoch_ms(record_ts)) OVER (PARTITION BY sender_id, payload {IN_ORDER}) > 3600000, true
+)
 """
 
 SCORING_LATENCY = f"""

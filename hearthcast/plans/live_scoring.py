@@ -34,15 +34,26 @@ def _prices_by_model(replies: DataFrame) -> DataFrame:
     return replies.select("message_id", F.inline(F.array(reply)))
 
 
+def _score_house_requests(spark: SparkSession, data_dir: str, out_dir: str | None, start_at: str) -> FolderTopic:
+    model = catalog_model(spark, data_dir, "house/model")
+    scorer = _scorer(table_topic(spark, data_dir, "house_requests"), job_folder(spark, out_dir), start_at)
+    scorer.run(with_prices(model))
+    return scorer.replies
+
+
 def stream_score_houses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start_at: str = EARLIEST
 ) -> DataFrame:
     """Answer each valid house request with its inputs, feature vector and predicted price."""
-    model = catalog_model(spark, data_dir, "house/model")
-    scorer = _scorer(table_topic(spark, data_dir, "house_requests"), job_folder(spark, out_dir), start_at)
-    scorer.run(with_prices(model))
     fields = [*HOUSE.wire_fields, "prediction"]
-    return decode(scorer.replies.read(), fields).select("message_id", *fields)
+    replies = _score_house_requests(spark, data_dir, out_dir, start_at)
+    return decode(replies.read(), fields).select("message_id", *fields)
+
+
+def stream_rejected_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The house requests that the scorer turns away, each with its reason and payload, for the sender to fix."""
+    rejects = _score_house_requests(spark, data_dir, out_dir, EARLIEST).read_rejects()
+    return rejects.select("message_id", "sender_id", "reject_reason", "payload")
 
 
 def stream_score_districts(

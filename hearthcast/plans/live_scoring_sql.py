@@ -1,5 +1,6 @@
 """The results of :mod:`hearthcast.plans.live_scoring` in DuckDB SQL."""
 
+from hearthcast.plans.requests_sql import CLASSED_REQUESTS
 from hearthcast.plans.serving_sql import RESOLVE_MODELS
 from hearthcast.plans.shared_sql import HOUR, HOUSE_REQUESTS, LABELLED_REQUESTS, complete, listed, scored_by, walked
 from hearthcast.profiles import DISTRICT, HOUSE
@@ -8,6 +9,10 @@ SCORED_HOUSE_REQUESTS = f"""{scored_by(HOUSE_REQUESTS, HOUSE.wire_fields, "house
 SELECT message_id, {listed(HOUSE.wire_fields)}, prediction FROM scored
 """
 
+REJECTED_HOUSE_REQUESTS = f"""
+SELECT message_id, sender_id, class AS reject_reason, payload FROM {CLASSED_REQUESTS} WHERE class <> 'valid'
+"""
+
 _DISTRICT_REQUESTS = complete("district_requests", DISTRICT.wire_fields, ["actual_price"])
 
 SCORED_DISTRICT_REQUESTS = f"""{scored_by(_DISTRICT_REQUESTS, DISTRICT.wire_fields, "district/model")}
@@ -28,7 +33,9 @@ PREDICTIONS_BY_RELEASE = f"""{walked(HOUSE_REQUESTS, HOUSE.wire_fields, _IS_RELE
 SELECT message_id, model_path, prediction
 FROM scored JOIN saved_models USING (model_id, model_path)
 WHERE model_path = 'house/model' OR saved_at <= record_ts
-QUALIFY 1 = row_number() OVER (PARTITION BY message_id ORDER BY model_path = 'house/model', saved_at DESC, model_id DESC)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY message_id ORDER BY model_path = 'house/model', saved_at DESC, model_id DESC
+)
 """
 
 _IS_COMPARED = "model_path IN ('district/model_current', 'district/models/version_3')"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.operators.csv_lines import LINE, scan_named
+from hearthcast.operators.csv_lines import LINE, scan_declared, scan_named
 from hearthcast.operators.messages import decode, request_payload
 from hearthcast.operators.ordering import number_rows
 from hearthcast.profiles import DISTRICT, HOUSE
@@ -19,21 +19,22 @@ FIRST_RECORDS = 1_000
 _TOP_K_LIMIT = 100_000
 
 
-def numbered_requests(rows: DataFrame, order: Sequence[str], limit: int | None = None) -> DataFrame:
-    """District rows, under their wire names, as labelled requests: an ``id`` from 0 and the ``payload``.
-
-    ``limit`` keeps the first rows in ``order``; both 0 and None mean all rows.
-    """
+def _numbered(rows: DataFrame, order: Sequence[str], limit: int | None) -> DataFrame:
+    """``rows`` with an ``id`` from 0 in ``order``. ``limit`` keeps the first; both 0 and None mean all."""
     if limit is not None and limit < 0:
         raise ValueError(f"A record limit cannot be negative, but is {limit}.")
     first = rows.orderBy(*order).limit(limit) if limit and limit <= _TOP_K_LIMIT else rows
     numbered = number_rows(first, order, "id", start=0)
+    return numbered.where(F.col("id") < limit) if limit else numbered
+
+
+def numbered_requests(rows: DataFrame, order: Sequence[str], limit: int | None = None) -> DataFrame:
+    """District rows, under their wire names, as labelled requests: an ``id`` from 0 and the ``payload``."""
     values = {name: name for name in DISTRICT.wire_fields} | {"actual_price": DISTRICT.label}
-    wanted = numbered.where(F.col("id") < limit) if limit else numbered
-    return wanted.withColumn("payload", request_payload(values, F.col("id")))
+    return _numbered(rows, order, limit).withColumn("payload", request_payload(values, F.col("id")))
 
 
-def requests_from_csv(lines: DataFrame, limit: int | None = None) -> DataFrame:
+def requests_from_district_csv(lines: DataFrame, limit: int | None = None) -> DataFrame:
     """One labelled request for each data line of district CSV files, numbered in file order."""
     return numbered_requests(scan_named(lines, [*DISTRICT.wire_fields, DISTRICT.label]), LINE, limit)
 
@@ -49,6 +50,13 @@ def requests_from_houses(houses: DataFrame) -> DataFrame:
     return houses.select(F.col(HOUSE.key).alias("source_id"), request_payload(HOUSE.columns).alias("payload"))
 
 
+def requests_from_house_csv(lines: DataFrame, limit: int | None = None) -> DataFrame:
+    """One request for each well-formed data line of house CSV files, numbered in file order by ``id``."""
+    scanned = scan_declared(lines, [*HOUSE.features, HOUSE.label])
+    readable = scanned.where(F.col("status") == "ok").select(*LINE, *HOUSE.features)
+    return _numbered(readable, LINE, limit).withColumn("payload", request_payload(HOUSE.columns))
+
+
 def _publish(requests: DataFrame, topic_name: str, out_dir: str | None, sequence: str | None = None) -> DataFrame:
     """Append ``requests`` to the job's topic, and read just those back."""
     spark = requests.sparkSession
@@ -60,7 +68,8 @@ def _publish(requests: DataFrame, topic_name: str, out_dir: str | None, sequence
 
 def publish_districts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the files uploaded to ``census`` as numbered, labelled requests."""
-    published = _publish(requests_from_csv(uploaded_lines(spark, data_dir, "census")), "district_requests", out_dir, "id")
+    requests = requests_from_district_csv(uploaded_lines(spark, data_dir, "census"))
+    published = _publish(requests, "district_requests", out_dir, "id")
     decoded = decode(published, [*DISTRICT.wire_fields, "actual_price"], ["id"])
     return decoded.select("id", *DISTRICT.as_features(), "actual_price", "payload")
 
@@ -79,3 +88,10 @@ def publish_houses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     published = _publish(requests_from_houses(read_spread(spark, data_dir, HOUSE.table)), "house_requests", out_dir)
     decoded = decode(published, HOUSE.wire_fields)
     return decoded.select(F.col("source_id").alias(HOUSE.key), *HOUSE.wire_fields, "payload")
+
+
+def publish_house_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the files uploaded to ``stream`` as house requests, in file order, skipping malformed lines."""
+    requests = requests_from_house_csv(uploaded_lines(spark, data_dir, "stream"))
+    published = _publish(requests.withColumn("source_id", F.col("id")), "house_requests", out_dir, "id")
+    return decode(published, HOUSE.wire_fields).select(F.col("source_id").alias("position"), *HOUSE.wire_fields)

@@ -1,8 +1,17 @@
 """The results of :mod:`hearthcast.plans.publishing` in DuckDB SQL, where no payload's spelling is in them."""
 
-from hearthcast.plans.shared_sql import finite
+from hearthcast.plans.shared_sql import finite, listed
+from hearthcast.plans.uploads_sql import CSV_SCAN_HOUSES
+from hearthcast.profiles import HOUSE
 
 PUBLISH_FIRST_RECORDS = f"""
 SELECT row_number() OVER (ORDER BY district_id) - 1 AS id, district_id, {finite("target")} AS actual_price
 FROM districts ORDER BY district_id LIMIT 1000
 """
+
+PUBLISH_HOUSE_FILES = f"""
+SELECT row_number() OVER (ORDER BY file_id, line_no) - 1 AS position,
+       {listed(f"{name} AS {wire}" for wire, name in HOUSE.columns.items())}
+FROM ({CSV_SCAN_HOUSES})
+WHERE status = 'ok' AND file_id IN (SELECT file_id FROM csv_lines WHERE folder = 'stream')
+"""

@@ -82,9 +82,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request values outside the range of the house table, where a forest only repeats its nearest leaf."""
     ranges = [F.array(F.min(finite_or_null(name)), F.max(finite_or_null(name))) for name in HOUSE.features]
-    bounds = read_table(spark, data_dir, HOUSE.table).agg(*ranges).first()
+    measured = read_table(spark, data_dir, HOUSE.table).agg(*ranges).first()
+    bounds = [[F.lit(bound).cast("double") for bound in pair] for pair in measured]
     checks = {
-        name: [F.col(wire).alias("requested"), F.lit(low).cast("double").alias("low"), F.lit(high).cast("double").alias("high")]
+        name: [F.col(wire).alias("requested"), low.alias("low"), high.alias("high")]
         for (wire, name), (low, high) in zip(HOUSE.columns.items(), bounds)
     }
     values = _valid_requests(spark, data_dir).select("message_id", one_row_each("feature", checks))

@@ -12,15 +12,17 @@ FROM {decoded("district_requests", [*DISTRICT.wire_fields, "actual_price"])}
 _LACKS_FIELD = " OR ".join(f"coalesce(json_type(doc, '$.{name}'), 'NULL') = 'NULL'" for name in HOUSE.wire_fields)
 _CLASSES = ("empty", "not_object", "missing_field", "bad_value", "valid")
 
-REQUEST_QUALITY_REPORT = f"""
-SELECT {DAY} AS day, sender_id, count(*) AS n_messages,
-       {listed(f"count(*) FILTER (class = '{name}') AS n_{name}" for name in _CLASSES)}
-FROM (
+CLASSED_REQUESTS = f"""(
     SELECT *, CASE WHEN coalesce(payload, '') = '' THEN 'empty' WHEN doc IS NULL THEN 'not_object'
                    WHEN {_LACKS_FIELD} THEN 'missing_field' WHEN {all_finite(HOUSE.wire_fields)} THEN 'valid'
                    ELSE 'bad_value' END AS class
     FROM {decoded("house_requests", HOUSE.wire_fields)}
-)
+)"""
+
+REQUEST_QUALITY_REPORT = f"""
+SELECT {DAY} AS day, sender_id, count(*) AS n_messages,
+       {listed(f"count(*) FILTER (class = '{name}') AS n_{name}" for name in _CLASSES)}
+FROM {CLASSED_REQUESTS}
 GROUP BY ALL
 """
 
@@ -29,7 +31,9 @@ _REQUESTED = feature_values(HOUSE_REQUESTS, HOUSE.features, HOUSE.wire_fields)
 
 FEATURE_DRIFT = f"""
 WITH cuts AS (SELECT feature, list(cut) AS cuts FROM {exact_cuts("houses", HOUSE.features, 10)} GROUP BY ALL),
-    known AS (SELECT feature, len(list_filter(cuts, lambda cut: cut < value)) AS bin FROM {_KNOWN} JOIN cuts USING (feature)),
+    known AS (
+        SELECT feature, len(list_filter(cuts, lambda cut: cut < value)) AS bin FROM {_KNOWN} JOIN cuts USING (feature)
+    ),
     asked AS (
         SELECT {DAY} AS day, feature, value, len(list_filter(cuts, lambda cut: cut < value)) AS bin
         FROM {_REQUESTED} LEFT JOIN cuts USING (feature)
@@ -49,6 +53,7 @@ FROM observed LEFT JOIN expected USING (feature, each_bin) GROUP BY ALL
 
 OUT_OF_RANGE_REQUESTS = f"""
 SELECT message_id, feature, value AS requested, low, high
-FROM {_REQUESTED} JOIN (SELECT feature, min(value) AS low, max(value) AS high FROM {_KNOWN} GROUP BY ALL) USING (feature)
+FROM {_REQUESTED}
+JOIN (SELECT feature, min(value) AS low, max(value) AS high FROM {_KNOWN} GROUP BY ALL) USING (feature)
 WHERE value < low OR value > high
 """

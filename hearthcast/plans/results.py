@@ -81,7 +81,8 @@ def rolling_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     results = _results(spark, data_dir, ["error"])
     errors = results.select(*MESSAGE_ORDER, monitoring.in_thousands(F.col("error")).alias("error_k"))
     samples = F.least("position", F.lit(RECENT_MESSAGES)).alias("samples")
-    return look_back(errors, MESSAGE_ORDER, RECENT_MESSAGES - 1, metrics).select("message_id", samples, "mae_k", "rmse_k")
+    rolled = look_back(errors, MESSAGE_ORDER, RECENT_MESSAGES - 1, metrics)
+    return rolled.select("message_id", samples, "mae_k", "rmse_k")
 
 
 def result_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ SELECT message_id, id, actual_price, predicted_price, coalesce(error, 0) AS erro
 FROM {_RESULTS}
 """
 
-RECENT_ERROR_METRICS = f"SELECT count(*) AS samples, avg(error_k) AS mae_k, sqrt(avg(error_k ** 2)) AS rmse_k FROM {_RECENT}"
+RECENT_ERROR_METRICS = f"""
+SELECT count(*) AS samples, avg(error_k) AS mae_k, sqrt(avg(error_k ** 2)) AS rmse_k FROM {_RECENT}
+"""
 
 RECENT_ERROR_SERIES = f"""
 SELECT (row_number() OVER ({IN_ORDER}) - 1)::INTEGER AS sample_index, message_id, id, actual_price * 100 AS actual_k,
@@ -37,7 +39,8 @@ CALIBRATION_BY_DECILE = f"""
 SELECT decile, count(*) AS n_results, min(predicted_price) AS min_predicted, max(predicted_price) AS max_predicted,
        avg(predicted_price) AS mean_predicted, avg(actual_price) AS mean_actual, avg(abs(true_error)) AS mae
 FROM (
-    SELECT *, ((row_number() OVER (ORDER BY predicted_price, message_id) - 1) * 10 // count(*) OVER () + 1)::INTEGER AS decile
+    SELECT *, ((row_number() OVER (ORDER BY predicted_price, message_id) - 1) * 10 // count(*) OVER () + 1)::INTEGER
+              AS decile
     FROM {_RESULTS}
 )
 GROUP BY decile
@@ -55,7 +58,8 @@ QUALIFY error_rank <= 10
 """
 
 DAILY_SCORECARD = f"""
-SELECT day, count(*) AS n_results, avg(true_error) AS bias, avg(abs(true_error)) AS mae, sqrt(avg(true_error ** 2)) AS rmse,
+SELECT day, count(*) AS n_results, avg(true_error) AS bias, avg(abs(true_error)) AS mae,
+       sqrt(avg(true_error ** 2)) AS rmse,
        {r2("true_error", "actual_price")} AS r2, avg(abs(true_error / nullif(actual_price, 0))) * 100 AS mape,
        sqrt(sum(sum(true_error ** 2)) OVER (ORDER BY day) / sum(count(*)) OVER (ORDER BY day)) AS rmse_to_date
 FROM (SELECT *, {DAY} AS day FROM {_RESULTS}) GROUP BY day

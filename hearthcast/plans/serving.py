@@ -38,7 +38,8 @@ def _calls(spark: SparkSession, data_dir: str, inputs: Column, channel: str | No
 
 def coerce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text inputs of all calls as doubles, with the number of values that do not convert."""
-    inputs = _calls(spark, data_dir, F.col("inputs")).select("call_id", F.posexplode("inputs").alias("position", "texts"))
+    calls = _calls(spark, data_dir, F.col("inputs"))
+    inputs = calls.select("call_id", F.posexplode("inputs").alias("position", "texts"))
     numbers = inputs.withColumns(validation.coerced(F.col("texts"), DISTRICT.features))
     n_unusable = sum(F.isnull(name).cast("int") for name in DISTRICT.features)
     return numbers.select("call_id", "position", *DISTRICT.features, n_unusable.alias("n_unusable"))

@@ -12,7 +12,9 @@ from hearthcast.plans.shared_sql import (
 )
 from hearthcast.profiles import DISTRICT, HOUSE, SIGNED_FEATURES
 
-SCORE_HOUSES = f"{scored_by('houses', HOUSE.features, 'house/model')} SELECT house_id, house_price, prediction FROM scored"
+SCORE_HOUSES = f"""{scored_by("houses", HOUSE.features, "house/model")}
+SELECT house_id, house_price, prediction FROM scored
+"""
 
 _NUMBERS = listed(f"{decimal(f'texts.{name}')} AS {name}" for name in DISTRICT.features)
 
@@ -32,12 +34,14 @@ FROM {_INPUTS}
 SCORE_BATCH_CALLS = f"""{scored_by(f"(FROM {_INPUTS} WHERE channel = 'batch')", DISTRICT.features, "district/model")}
 SELECT call_id, position, success, CASE WHEN success THEN prediction END AS predicted_price
 FROM (
-    SELECT *, bool_and(coalesce({all_finite(DISTRICT.features)}, false)) OVER (PARTITION BY call_id) AS success FROM scored
+    SELECT *, bool_and(coalesce({all_finite(DISTRICT.features)}, false)) OVER (PARTITION BY call_id) AS success
+    FROM scored
 )
 """
 
 _FORMS = f"""(
-    SELECT call_id, {_NUMBERS} FROM (SELECT DISTINCT call_id, inputs[1] AS texts FROM service_calls WHERE channel = 'form')
+    SELECT call_id, {_NUMBERS}
+    FROM (SELECT DISTINCT call_id, inputs[1] AS texts FROM service_calls WHERE channel = 'form')
 )"""
 
 _BAD_FIELD = " ".join(
@@ -46,7 +50,8 @@ _BAD_FIELD = " ".join(
 
 SCORE_FORM_CALLS = f"""{scored_by(_FORMS, DISTRICT.features, "district/model")}
 SELECT call_id, bad_field IS NULL AS success, bad_field, CASE WHEN success THEN prediction END AS predicted_price,
-       predicted_price * 100000 AS predicted_price_usd, '$' || format('{{:,.2f}}', predicted_price_usd) AS formatted_price
+       predicted_price * 100000 AS predicted_price_usd,
+       '$' || format('{{:,.2f}}', predicted_price_usd) AS formatted_price
 FROM (SELECT *, CASE {_BAD_FIELD} END AS bad_field FROM scored)
 """
 

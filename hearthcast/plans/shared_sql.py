@@ -42,7 +42,8 @@ def decoded(topic: str, numbers: Sequence[str] = ()) -> str:
     """A topic with ``doc``, null unless the payload is an object, the integer ``id`` and the ``numbers``."""
 
     def field(name: str, json_types: str, sql_type: str) -> str:
-        return f"CASE WHEN json_type(doc, '$.{name}') IN ({json_types}) THEN TRY_CAST(doc ->> '$.{name}' AS {sql_type}) END"
+        path = f"'$.{name}'"
+        return f"CASE WHEN json_type(doc, {path}) IN ({json_types}) THEN TRY_CAST(doc ->> {path} AS {sql_type}) END"
 
     values = [f"{finite(field(name, _NUMBER_TYPES, 'DOUBLE'))} AS {name}" for name in numbers]
     return f"""(
@@ -104,7 +105,8 @@ def walked(rows: str, inputs: Sequence[str], models: str) -> str:
         WHERE feature_index >= 0
     ),
     leaves AS (
-        SELECT row_no, model_path, tree_id, mean_price FROM steps JOIN nodes USING (tree_id, node) WHERE feature_index < 0
+        SELECT row_no, model_path, tree_id, mean_price
+        FROM steps JOIN nodes USING (tree_id, node) WHERE feature_index < 0
     ),
     predictions AS (
         SELECT row_no, model_path,

@@ -25,11 +25,13 @@ _COLUMNS = rf"""{CSV_LINES},
                count(*) FILTER (cell <> '') AS n_values,
                count(*) FILTER (cell = '') AS n_missing,
                CASE WHEN n_values = 0 THEN 'string'
-                    WHEN n_values = count_if(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL)
+                    WHEN n_values = count_if(regexp_full_match(cell, '[+-]?[0-9]+')
+                                             AND TRY_CAST(cell AS BIGINT) IS NOT NULL)
                         THEN 'integer'
                     WHEN n_values = count({decimal("cell")}) THEN 'double'
                     WHEN n_values = count_if(lower(cell) IN ('true', 'false')) THEN 'boolean'
-                    WHEN n_values = count_if(regexp_full_match(cell, '\d\d\d\d-\d\d-\d\d') AND year(TRY_CAST(cell AS DATE)) > 0)
+                    WHEN n_values = count_if(regexp_full_match(cell, '\d\d\d\d-\d\d-\d\d')
+                                             AND year(TRY_CAST(cell AS DATE)) > 0)
                         THEN 'date'
                     ELSE 'string' END AS inferred_type
         FROM names LEFT JOIN cells USING (folder, file_id, position)
@@ -50,7 +52,8 @@ FROM columns
 RESOLVE_LABEL_FEATURES = f"""{_COLUMNS},
     roles AS (
         SELECT *, inferred_type IN ('integer', 'double') AS is_numeric,
-               position = coalesce(min(position) FILTER (clean_name = 'price') OVER file, max(position) OVER file) AS is_label
+               position = coalesce(min(position) FILTER (clean_name = 'price') OVER file, max(position) OVER file)
+                   AS is_label
         FROM columns WINDOW file AS (PARTITION BY folder, file_id)
     )
 SELECT folder, file_id, min(clean_name) FILTER (is_label) AS label_source,
@@ -68,7 +71,8 @@ _HOUSE_VALUES = listed(
 CSV_SCAN_HOUSES = f"""{CSV_LINES}
 SELECT file_id, line_no,
        CASE WHEN len(cells) <> 8 THEN 'wrong_cell_count'
-            WHEN len(list_filter(cells, lambda cell: trim(cell, ' ') <> '' AND {decimal("cell")} IS NULL)) > 0 THEN 'bad_cell'
+            WHEN len(list_filter(cells, lambda cell: trim(cell, ' ') <> '' AND {decimal("cell")} IS NULL)) > 0
+                THEN 'bad_cell'
             ELSE 'ok' END AS status,
        {_HOUSE_VALUES}
 FROM lines WHERE folder = 'legacy' OR (folder IN ('train', 'stream') AND NOT is_header)

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from hearthcast.storage import Files
 
-# Parsing or scoring a row costs far more than reading it. A table between these sizes is worth
-# sharing out, and too small to be split among all cores by the scan alone.
-SPREAD_FROM_BYTES = 256 * 1024
-SPREAD_BELOW_BYTES_PER_CORE = 2 * 1024 * 1024
+# Parsing or scoring a row costs far more than reading it, so sharing rows out can pay. It does not
+# for a tiny table, nor for one so large that each core has many splits of the scan to work through.
+TINY_BYTES = 256 * 1024
+SMALL_BYTES_PER_CORE = 1024 * 1024
+LARGE_BYTES_PER_CORE = 512 * 1024 * 1024
+
+# A scan is lopsided if one task gets this many times a core's share of the rows.
+LOPSIDED = 2
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,14 +30,23 @@ def uploaded_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFra
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for costly work on each row, on all cores even if the table is small."""
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+    """A table for costly work on each row, shared out among all cores if its scan is lopsided."""
+    rows = read_table(spark, data_dir, name)
+    return spread_evenly(rows, rows, table_path(data_dir, name))
+
 
+def spread_evenly(rows: DataFrame, scan: DataFrame, path: str) -> DataFrame:
+    """``rows``, a batch or stream, shared among all cores if ``scan`` of the same ``path`` is lopsided.
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share ``rows``, read from ``path``, among all cores if the scan would not. Large inputs stay put."""
+    A scan is split by bytes and row groups. A small table has too few of those, and copies of one
+    row compress so well that millions fit in one split. Counting per split reads only file footers.
+    """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if SPREAD_FROM_BYTES <= Files(spark).size(path) < cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    cores, size = spark.sparkContext.defaultParallelism, Files(spark).size(path)
+    if not TINY_BYTES <= size < cores * LARGE_BYTES_PER_CORE:
+        return rows
+    if size >= cores * SMALL_BYTES_PER_CORE:
+        most, total = scan.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        if not total or most * cores < LOPSIDED * total:
+            return rows
+    return rows.repartition(cores)

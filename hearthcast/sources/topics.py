@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hearthcast.operators.lookup import Lookup
 from hearthcast.operators.ordering import place_in_partition
-from hearthcast.sources.tables import spread_if_small, table_path
+from hearthcast.sources.tables import spread_evenly, table_path
 from hearthcast.storage import Files, write_table
 
 ENVELOPE_SCHEMA = (
@@ -28,25 +28,33 @@ EARLIEST, LATEST = "earliest", "latest"
 # Message ids follow partition, then offset, which leaves each partition this many offsets.
 OFFSETS_PER_PARTITION = 10**12
 
-# How much of a backlog one micro-batch takes on, for each core of the cluster.
+# How much of a backlog one micro-batch takes on for each core of the cluster, in bytes of a folder or
+# in messages from Kafka. That is a minute or two of work; a brief one is done in seconds.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+BATCH_MESSAGES_PER_CORE = 4_000_000
+BRIEF_BATCHES_PER_BATCH = 16
 
 
 def _message_id(partition: Column, offset: Column) -> Column:
     return partition * OFFSETS_PER_PARTITION + offset
 
 
+def _batch_limit(spark: SparkSession, per_core: int, brief: bool) -> int:
+    return spark.sparkContext.defaultParallelism * per_core // (BRIEF_BATCHES_PER_BATCH if brief else 1)
+
+
 class Topic(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
     @abstractmethod
-    def stream(self, start: str = EARLIEST, progress_dir: str | None = None) -> DataFrame:
+    def stream(self, start: str = EARLIEST, progress_dir: str | None = None, brief: bool = False) -> DataFrame:
         """The messages as a stream, from the ``earliest`` or only those after the ``latest``.
 
         ``start`` applies to a query's first run; later runs continue from its checkpoint.
-        ``progress_dir`` is the folder in which that query keeps its progress.
+        ``progress_dir`` is the folder in which that query keeps its progress. ``brief`` micro-batches
+        let a query stop soon after it is asked to.
         """
 
     @abstractmethod
@@ -81,8 +89,11 @@ class FolderTopic(Topic):
     def _is_rejected() -> Column:
         return F.col("outcome").eqNullSafe("rejected")
 
+    def _delivered(self, stored: DataFrame) -> DataFrame:
+        return spread_evenly(stored.where(~self._is_rejected()).select(ENVELOPE), self._stored(), self.path)
+
     def read(self) -> DataFrame:
-        return spread_if_small(self._stored().where(~self._is_rejected()).select(ENVELOPE), self.path)
+        return self._delivered(self._stored())
 
     def read_rejects(self) -> DataFrame:
         """The messages that the writing stream turned away, with their payloads and reasons."""
@@ -107,17 +118,16 @@ class FolderTopic(Topic):
             return 0
         return self.offset_ranges().agg(F.max("end_offset")).first()[0] or 0
 
-    def stream(self, start: str = EARLIEST, progress_dir: str | None = None) -> DataFrame:
+    def stream(self, start: str = EARLIEST, progress_dir: str | None = None, brief: bool = False) -> DataFrame:
         if start not in (EARLIEST, LATEST):
             raise ValueError(f"A stream starts at {EARLIEST!r} or {LATEST!r}, not at {start!r}.")
         options = dict(self.options)
         if "maxFilesPerTrigger" not in options:
-            cores = self.spark.sparkContext.defaultParallelism
-            options.setdefault("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+            options.setdefault("maxBytesPerTrigger", _batch_limit(self.spark, BATCH_BYTES_PER_CORE, brief))
         # Files that are copied in keep their old times, and must not be skipped for their age.
         options.setdefault("maxFileAge", "36500d")
         stored = self.spark.readStream.schema(self._STORED_SCHEMA).options(**options).parquet(self._source_path())
-        messages = spread_if_small(stored.where(~self._is_rejected()).select(ENVELOPE), self.path)
+        messages = self._delivered(stored)
         if start == EARLIEST:
             return messages
         if progress_dir is None:
@@ -187,8 +197,9 @@ class KafkaTopic(Topic):
     def read(self) -> DataFrame:
         return self.from_records(self.spark.read.format("kafka").options(**self.source_options).load())
 
-    def stream(self, start: str = EARLIEST, progress_dir: str | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").option("startingOffsets", start)
+    def stream(self, start: str = EARLIEST, progress_dir: str | None = None, brief: bool = False) -> DataFrame:
+        limit = _batch_limit(self.spark, BATCH_MESSAGES_PER_CORE, brief)
+        reader = self.spark.readStream.format("kafka").options(startingOffsets=start, maxOffsetsPerTrigger=limit)
         return self.from_records(reader.options(**self.source_options).load())
 
     def append(self, messages: DataFrame, sequence: str | None = None) -> None:

@@ -8,12 +8,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it."""
@@ -30,7 +33,23 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, grouped by application so it is easy to expire."""
     application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/hearthcast/{application}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/hearthcast/{application}/{label}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the new folders that were made inside. Nothing that reads them may be kept."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for path in made:
+            Files(spark).remove_own_folder(path)
 
 
 def job_folder(spark: SparkSession, out_dir: str | None) -> str:

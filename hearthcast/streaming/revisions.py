@@ -80,8 +80,8 @@ class LatencyTracker(StreamJob):
         self.answers = PeriodTable(spark, f"{folder}/answers", answers, period_ms)
 
     def transform(self, requests: DataFrame, results: DataFrame) -> DataFrame:
-        both = requests.withColumn("is_request", F.lit(True)).unionByName(results.withColumn("is_request", F.lit(False)))
-        return identified(both).select("is_request", "message_id", "sender_id", "id", _millis())
+        asked, answered = requests.withColumn("is_request", F.lit(True)), results.withColumn("is_request", F.lit(False))
+        return identified(asked.unionByName(answered)).select("is_request", "message_id", "sender_id", "id", _millis())
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.seen.add(batch_id, batch)

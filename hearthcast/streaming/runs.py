@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hearthcast.storage import cached
+from hearthcast.storage import cached, temporary_folders
 
 _POLL_SECONDS = 0.02
 
@@ -92,13 +92,14 @@ class StreamJob(ABC):
         """Apply one micro-batch to the stored tables."""
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.rereads_batch:
-            with cached(batch) as kept:
-                # Fill the cache first, or two stages that read it side by side would both decode.
-                kept.count()
-                self.update(kept, batch_id)
-        else:
-            self.update(batch, batch_id)
+        with temporary_folders(self.spark):
+            if self.rereads_batch:
+                with cached(batch) as kept:
+                    # Fill the cache first, or two stages that read it side by side would both decode.
+                    kept.count()
+                    self.update(kept, batch_id)
+            else:
+                self.update(batch, batch_id)
 
     def start(self, *topics: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> StreamingQuery:
         writer = self.transform(*topics).writeStream.outputMode(self.output_mode).foreachBatch(self._process)

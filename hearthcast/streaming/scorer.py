@@ -103,7 +103,8 @@ class Scorer:
 
     def start(self, answer: Answer, schedule: Schedule = UNTIL_DRAINED) -> StreamingQuery:
         """Start from the saved progress and return once the stream is seen to run."""
-        writer = self.replies.writer(answer(self.requests.stream(self.start_at, self.folder)))
+        requests = self.requests.stream(self.start_at, self.folder, brief=schedule.seconds is not None)
+        writer = self.replies.writer(answer(requests))
         query = runs.start(writer.queryName(self.name), self.folder, schedule)
         runs.confirm_started(query)
         return query

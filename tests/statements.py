@@ -37,6 +37,7 @@ BATCH_JOBS = {
     uploads.normalize_columns: uploads_sql.NORMALIZE_COLUMNS,
     uploads.resolve_label_features: uploads_sql.RESOLVE_LABEL_FEATURES,
     publishing.publish_first_records: publishing_sql.PUBLISH_FIRST_RECORDS,
+    publishing.publish_house_files: publishing_sql.PUBLISH_HOUSE_FILES,
     serving.score_houses: serving_sql.SCORE_HOUSES,
     serving.coerce_features: serving_sql.COERCE_FEATURES,
     serving.score_batch_calls: serving_sql.SCORE_BATCH_CALLS,
@@ -78,6 +79,7 @@ BATCH_JOBS = {
 
 STREAM_JOBS = {
     live_scoring.stream_score_houses: live_scoring_sql.SCORED_HOUSE_REQUESTS,
+    live_scoring.stream_rejected_requests: live_scoring_sql.REJECTED_HOUSE_REQUESTS,
     live_scoring.stream_score_districts: live_scoring_sql.SCORED_DISTRICT_REQUESTS,
     live_scoring.launch_scoring_service: live_scoring_sql.SERVED_PREDICTIONS,
     live_scoring.stream_model_rollover: live_scoring_sql.PREDICTIONS_BY_RELEASE,

@@ -73,7 +73,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_same_rows(actual, queried(data_dir, sql))
 
 
-def message(offset: int, payload: Mapping | str | None, seconds: float = 0, sender: int | None = 1, partition: int = 0) -> dict:
+def message(
+    offset: int, payload: Mapping | str | None, seconds: float = 0, sender: int | None = 1, partition: int = 0
+) -> dict:
     """A message sent ``seconds`` into a Monday. A mapping is written as JSON, and text as it is."""
     return {
         "message_id": partition * 10**12 + offset,

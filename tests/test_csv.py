@@ -191,7 +191,8 @@ def test_houses_are_published_without_id_or_price_and_appended(spark, tables, tm
         for row in read_rows(tables, "houses")
     ]
     for row in published:
-        assert json.loads(row.pop("payload")) == {name: row[name] for name in HOUSE.wire_fields if row[name] is not None}
+        sent = {name: row[name] for name in HOUSE.wire_fields if row[name] is not None}
+        assert json.loads(row.pop("payload")) == sent
     assert_same_rows(published, expected)
     topic = FolderTopic(spark, str(tmp_path / "house_requests")).read()
     assert topic.select("message_id").distinct().count() == 2 * len(expected)

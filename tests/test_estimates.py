@@ -55,7 +55,8 @@ def busy_topic(tmp_path_factory):
         return dict.fromkeys(HOUSE.wire_fields, 1) | {"f_4012": area, "f_15": garage} if offset % 50 else "ping"
 
     senders = [None, 1, 1, 1, 2, 3]
-    add_messages(folder, "house_requests", [message(n, request(n), sender=chance.choice(senders)) for n in range(90_000)])
+    messages = [message(n, request(n), sender=chance.choice(senders)) for n in range(90_000)]
+    add_messages(folder, "house_requests", messages)
     valid = queried(folder, f"FROM {HOUSE_REQUESTS}")
     return str(folder), [(row["sender_id"], tuple(row[name] for name in HOUSE.wire_fields)) for row in valid]
 

@@ -27,6 +27,15 @@ ODD_PAYLOADS = [
     '{"a": 1, "b": 2}, {"a": 3}',
     '{"a": 1, "b": 2}, {"end": true}]}',
     '{"a": 1, "b": 2}]}',
+    '{"a": 1, "b": 2}}',
+    "{ \n} ",
+    "{}{}",
+    '{"a": 1, "b": {}',
+    '{"a": 1, "b": "2}',
+    '{"a": 1, "b": 2, "end mark": 8391027465019283} and more}',
+    '{"a": 1, "b": 2, "end mark": 8391027465019283}',
+    '{"a": 8391027465019283, "b": 2, "end mark": "early", "broken text": "no"}',
+    '{"a": 1, "b": 2, "end mark": 5} and more}',
     '{"a": 1, "b": 2',
     '{"a": 1, "b": 2,}',
     "{'a': 1, 'b': 2}",
@@ -117,5 +126,6 @@ def test_requests_keep_every_digit_and_leave_out_what_json_cannot_hold(spark):
 def test_a_filter_does_not_repeat_the_parse(spark):
     messages = spark.range(3).select(F.col("id").cast("string").alias("payload"))
     decoded = decode(messages, ["a", "b"], required=["a", "b"]).where("reject_reason IS NULL AND a > b")
-    operators = decoded._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    assert sum("from_json" in operator for operator in operators) == 1
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    as_numbers, as_text = "from_json(StructField(a,DoubleType", "from_json(StructField( a,StringType"
+    assert (plan.count("from_json"), plan.count(as_numbers), plan.count(as_text)) == (2, 1, 1)

@@ -160,7 +160,8 @@ def test_a_chosen_version_becomes_current_in_the_working_copy_only(spark, tiny_t
 
 
 def test_the_best_model_is_promoted(spark, tables, tmp_path):
-    best = [row["model_path"] for row in rows_of(serving.promote_best_model(spark, tables, str(tmp_path))) if row["best"]]
+    compared = rows_of(serving.promote_best_model(spark, tables, str(tmp_path)))
+    best = [row["model_path"] for row in compared if row["best"]]
     store = ModelStore(spark, str(tmp_path / "store"), tables)
     assert [store.release_name(store.resolve("district"))] == best
 

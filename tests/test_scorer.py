@@ -9,6 +9,7 @@ import pytest
 from hearthcast.models.fitting import ForestSettings
 from hearthcast.plans import live_scoring, live_scoring_sql
 from hearthcast.profiles import DISTRICT, HOUSE
+from hearthcast.sources import topics
 from hearthcast.sources.model_files import ModelNotFound
 from hearthcast.sources.model_store import ModelStore, catalog_model
 from hearthcast.sources.topics import LATEST, FolderTopic, KafkaTopic, open_topic
@@ -73,6 +74,20 @@ def test_a_timed_run_leaves_the_rest_for_the_next(spark, tiny_tables, tmp_path):
     assert answered_after(Schedule()) == list(range(12))
 
 
+def test_a_timed_run_takes_its_backlog_in_brief_batches(spark, tiny_tables, tmp_path, monkeypatch):
+    for n in range(3):
+        add_messages(tmp_path, "requests", [message(n, HOUSE_REQUEST)])
+    monkeypatch.setattr(topics, "BRIEF_BATCHES_PER_BATCH", topics.BATCH_BYTES_PER_CORE)
+    answer = with_prices(catalog_model(spark, tiny_tables, "house/model"))
+
+    def batches(name, schedule):
+        requests, replies = (FolderTopic(spark, str(tmp_path / path)) for path in ("requests.parquet", f"{name}/out"))
+        Scorer(spark, requests, replies, str(tmp_path / name)).run(answer, schedule)
+        return len(list((tmp_path / name / "checkpoint/commits").glob("[0-9]")))
+
+    assert (batches("untimed", Schedule()), batches("timed", Schedule(seconds=600))) == (1, 3)
+
+
 def test_a_timed_run_with_time_to_spare_scores_everything(spark, tiny_tables):
     scored = live_scoring.timed_scoring_run(spark, tiny_tables)
     assert_matches_sql(scored, live_scoring_sql.SCORED_DISTRICT_REQUESTS, tiny_tables)
@@ -119,7 +134,8 @@ def test_the_scorer_retrains_when_prices_shift_and_keeps_the_new_model(spark, ow
                 | {"actual_price": (row["target"] or 0) + shift + chance.random() / 10}
                 for row in rows
             ]
-            add_messages(own_tables, "district_requests", [message(day * 1000 + n, own, day * 86_400 + n) for n, own in enumerate(requests)])
+            messages = [message(day * 1000 + n, own, day * 86_400 + n) for n, own in enumerate(requests)]
+            add_messages(own_tables, "district_requests", messages)
         policy = RetrainPolicy(min_results=100, tolerance=2, settings=ForestSettings(num_trees=10, max_depth=6))
         scored = rows_of(live_scoring.stream_auto_retrain(spark, str(own_tables), str(tmp_path), policy))
         assert len({row["message_id"] for row in scored}) == len(scored)

@@ -111,7 +111,8 @@ def test_a_late_original_replaces_its_copy_across_midnight(spark, tmp_path):
 
     assert kept_after(message(1, "same", day + 10, sender=None)) == [1]
     assert kept_after(message(2, "same", day + 10 - 3600, sender=None), message(3, None)) == [2]
-    assert kept_after(message(4, "same", day + 3610.001, sender=None), message(5, "Same", day, sender=None)) == [2, 4, 5]
+    after_the_hour = message(4, "same", day + 3610.001, sender=None)
+    assert kept_after(after_the_hour, message(5, "Same", day, sender=None)) == [2, 4, 5]
 
 
 def test_a_late_message_joins_two_runs(spark, tmp_path):
@@ -131,7 +132,7 @@ def test_revisions_with_short_periods_and_one_dominant_key(spark, tmp_path, seed
     def burst(first_offset, hours):
         seconds = [chance.choice(hours) * 3600 + chance.randrange(24) * 150 for _ in range(150)]
         return [
-            result(first_offset + n, at, chance.choice([0.1, 0.6]), chance.choice([1, 1, 2, n]), chance.choice([None, 1]))
+            result(first_offset + n, at, *map(chance.choice, ([0.1, 0.6], [1, 1, 2, n], [None, 1])))
             for n, at in enumerate(seconds)
         ]
 
@@ -157,7 +158,7 @@ def test_revisions_with_short_periods_and_one_dominant_key(spark, tmp_path, seed
 def test_consumer_groups_follow_their_latest_commit_or_their_own_rule(spark, tmp_path, tiny_tables):
     for topic in ("house_predictions", "district_results"):
         add_messages(tmp_path, topic, [message(n, "{}", partition=p) for p in (0, 1) for n in range(5, 10)])
-    commit = {"group_name": "dashboard", "topic_name": "house_predictions", "topic_partition": 0, "committed_at": MONDAY}
+    commit = dict(group_name="dashboard", topic_name="house_predictions", topic_partition=0, committed_at=MONDAY)
     commits = [commit | {"commit_id": 1, "next_offset": 9}, commit | {"commit_id": 2, "next_offset": 7}]
     write_rows(tmp_path, "consumer_commits", commits, like=tiny_tables)
 
@@ -193,7 +194,9 @@ def test_a_merged_table_stays_in_few_segments_and_counts_each_batch_once(spark,
     of_earlier_run = set(tmp_path.iterdir())
     partial(1).write.parquet(str(tmp_path / "batches-1-1-unfinished"))
     table = opened()
-    assert [table.add(batch_id, partial(batch_id)) for batch_id in (0, *range(1, 11), 10)] == [False, *[True] * 10, False]
+    added = [table.add(batch_id, partial(batch_id)) for batch_id in (0, *range(1, 11), 10)]
+    assert added == [False, *[True] * 10, False]
     assert sorted(tuple(row.values()) for row in rows_of(table.read())) == [(0, 6), (1, 5)]
-    assert [(segment.first_batch, segment.last_batch) for segment in table._live_segments()] == [(10, 10), (8, 9), (0, 7)]
+    segments = [(segment.first_batch, segment.last_batch) for segment in table._live_segments()]
+    assert segments == [(10, 10), (8, 9), (0, 7)]
     assert of_earlier_run < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 6

@@ -27,7 +27,8 @@ def test_the_house_model_is_trained_on_csv_files_and_saved(spark, tables, tmp_pa
         tables,
         f"""{CSV_LINES}
         SELECT count(*) AS n_rows,
-               count(*) FILTER (len(cells) = 8 AND list_count(list_transform(cells, lambda c: {decimal("c")})) = 8) AS n_usable
+               count(*) FILTER (len(cells) = 8 AND list_count(list_transform(cells, lambda c: {decimal("c")})) = 8)
+                   AS n_usable
         FROM lines WHERE folder = 'train' AND NOT is_header""",
     )
     assert (report["n_rows"], report["n_usable"]) == (counted["n_rows"], counted["n_usable"])
@@ -147,7 +148,8 @@ def test_merging_the_same_rows_again_adds_nothing(spark, tmp_path):
 
 
 def test_the_house_workflow(spark, tables, tmp_path):
-    predicted = {row["message_id"]: row["prediction"] for row in rows_of(workflows.house_end_to_end(spark, tables, str(tmp_path)))}
+    scored = rows_of(workflows.house_end_to_end(spark, tables, str(tmp_path)))
+    predicted = {row["message_id"]: row["prediction"] for row in scored}
     served = {row["message_id"]: row["prediction"] for row in queried(tables, live_scoring_sql.SCORED_HOUSE_REQUESTS)}
     assert predicted.keys() == served.keys()
     assert np.mean([abs(predicted[key] / served[key] - 1) for key in served]) <= 0.1

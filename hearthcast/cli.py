@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast import plans
@@ -75,6 +75,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     to_requests = requests_from_house_csv if args.kind == HOUSE.store else requests_from_district_csv
     requests = to_requests(_lines(spark, args.source, args.folder), args.limit)
     open_topic(spark, args.topic).append(requests, sequence="id")
+    log.info("Published %d requests", requests.count())
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> Forest:
@@ -86,7 +87,10 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> Forest:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     table = spark.read.parquet(args.table) if args.table else read_csv(spark, args.csv)
-    score(with_clean_names(table), _model(spark, args)).write.parquet(args.output)
+    scored, counted = score(with_clean_names(table), _model(spark, args)), Observation()
+    counts = F.count("*").alias("rows"), F.count("prediction").alias("priced")
+    scored.observe(counted, *counts).write.parquet(args.output)
+    log.info("Priced %(priced)d of %(rows)d rows", counted.get)
 
 
 def _schedule(args: argparse.Namespace) -> Schedule:

@@ -53,19 +53,19 @@ def parse_texts(payload: Column, names: Iterable[str]) -> Column:
     return _parse(filled, {f" {name}": "string" for name in names})
 
 
-def numbers_of(texts: Column, types: Mapping[str, str]) -> Column:
-    """What :func:`parse_texts` read, in the form that :func:`parse_numbers` gives.
+def numbers_of(texts: str, types: Mapping[str, str]) -> Column:
+    """What :func:`parse_texts` read into the column ``texts``, in the form that :func:`parse_numbers` gives.
 
     A field that holds anything but null or an unquoted number of its type is NaN, or null for a long.
     """
 
-    def number(name: str) -> Column:
-        text = texts[f" {name}"]
-        value = F.when(~text.startswith(" "), text.try_cast(types[name]))
-        return F.coalesce(value, F.when(text.isNotNull(), float("nan"))) if types[name] == "double" else value
+    def number(name: str) -> str:
+        text = f"{texts}.{quoted(' ' + name)}"
+        value = f"if(startswith({text}, ' '), NULL, try_cast({text} AS {types[name]}))"
+        return f"coalesce({value}, if({text} IS NULL, NULL, double('nan')))" if types[name] == "double" else value
 
-    checks = [texts[name].alias(name) for name in (_END, _BROKEN)]
-    return F.struct(*[number(name).alias(name) for name in types], *checks)
+    numbers = "".join(f"{number(name)} AS {quoted(name)}, " for name in types)
+    return F.expr(f"struct({numbers}{texts}.`{_END}`, {texts}.`{_BROKEN}`)")
 
 
 def json_object(fields: Mapping[str, Column]) -> Column:

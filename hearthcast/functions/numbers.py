@@ -1,8 +1,6 @@
 """Telling usable numbers from nulls, NaN, infinities and words."""
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +18,8 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(column(value).cast("double")) < float("inf")
 
 
-def all_finite(values: Iterable[Column | str]) -> Column:
-    return reduce(operator.and_, map(is_finite, values))
+def all_finite(names: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in names))
 
 
 def finite_or_null(value: Column | str) -> Column:

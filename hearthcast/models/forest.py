@@ -156,7 +156,7 @@ def _apply(
         return pa.StructArray.from_arrays([pa.array(values, mask=unusable) for values in compute(rows)], list(names))
 
     schema = ", ".join(f"{name} double" for name in names)
-    return F.arrow_udf(apply_forest, f"struct<{schema}>")(*[value.cast("double") for value in inputs])
+    return F.arrow_udf(apply_forest, f"struct<{schema}>")(*[value.try_cast("double") for value in inputs])
 
 
 def _own_inputs(forest: Forest, inputs: Mapping[str, Column]) -> list[Column]:

@@ -22,7 +22,7 @@ def _with_object(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     payload, numbers, texts = F.col("payload"), F.col("_numbers"), F.col("_texts")
     parsed = messages.withColumn("_numbers", parse_numbers(payload, types))
     reread = parsed.withColumn("_texts", F.when(~is_whole(numbers), parse_texts(payload, types)))
-    fields = F.when(is_whole(numbers), numbers).when(is_whole(texts), numbers_of(texts, types))
+    fields = F.when(is_whole(numbers), numbers).when(is_whole(texts), numbers_of("_texts", types))
     return evaluate_once(reread, {"_object": fields})
 
 

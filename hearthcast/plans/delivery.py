@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from hearthcast.functions.times import MINUTE_MS, millis_between, utc_day
 from hearthcast.operators.lookup import Lookup, with_count_below
 from hearthcast.operators.messages import identified
-from hearthcast.sources.tables import read_spread, read_table
+from hearthcast.sources.tables import TOPICS, read_spread, read_table
 from hearthcast.streaming.consumers import COMMIT_ORDER
 
-TOPICS = ("house_requests", "house_predictions", "district_requests", "district_results")
-
 LATE_AFTER_MS = 10 * MINUTE_MS
 OFFSETS_PER_BLOCK = 65_536
 

@@ -8,7 +8,7 @@ from hearthcast.operators.messages import RESULT_ERRORS, RESULT_PRICES, decode
 from hearthcast.profiles import DISTRICT, HOUSE
 from hearthcast.sources.model_store import ModelStore, catalog_model
 from hearthcast.sources.tables import read_table
-from hearthcast.sources.topics import EARLIEST, FolderTopic, table_topic
+from hearthcast.sources.topics import BATCH_BYTES_PER_CORE, EARLIEST, FolderTopic, batch_limit, table_topic
 from hearthcast.storage import Files, job_folder
 from hearthcast.streaming import runs
 from hearthcast.streaming.retraining import DEFAULT_POLICY, RetrainPolicy, SelfTrainingScorer
@@ -84,12 +84,13 @@ def timed_scoring_run(
 def _in_installments(topic: FolderTopic, folder: str) -> FolderTopic:
     """The same messages, as a topic that takes more than one micro-batch to read."""
     spark, files = topic.spark, Files(topic.spark)
-    n_files = len(topic.read().inputFiles())
-    if n_files > 1:
-        return FolderTopic(spark, topic.path, {"maxFilesPerTrigger": n_files // 2})
+    if files.count_children(topic.path) > 1:
+        limit = min(files.size(topic.path) // 2, batch_limit(spark, BATCH_BYTES_PER_CORE))
+        return FolderTopic(spark, topic.path, {"maxBytesPerTrigger": limit})
+    # A micro-batch takes whole files, so a topic of one file is first divided into several.
     pieces = max(2, spark.sparkContext.defaultParallelism)
     copy = FolderTopic(spark, f"{folder}/requests", {"maxFilesPerTrigger": pieces // 2})
-    if not files.children(copy.path):
+    if not files.count_children(copy.path):
         copy.replay(topic.read().repartition(pieces))
     return copy
 

@@ -144,7 +144,7 @@ def tune_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def add_new_rows(rows: DataFrame, path: str) -> DataFrame:
     """Append those of the distinct ``rows`` that the table at ``path`` lacks, and return the whole table."""
     spark = rows.sparkSession
-    if Files(spark).children(path):
+    if Files(spark).count_children(path):
         stored = spark.read.schema(rows.schema).parquet(path)
         is_same = reduce(operator.and_, [rows[name].eqNullSafe(stored[name]) for name in rows.columns])
         rows = rows.join(stored, is_same, "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthcast.operators.csv_lines import FILE
+from hearthcast.operators.frames import small_table
 from hearthcast.operators.lookup import Lookup
 from hearthcast.operators.ordering import number_rows
 from hearthcast.storage import Files, materialize
@@ -14,11 +15,18 @@ from hearthcast.storage import Files, materialize
 log = logging.getLogger(__name__)
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
+_STAGED_SCHEMA = "folder string, file_id long, n_lines long, n_bytes long, first_line string, last_line string"
+
+
+def _is_staged(spark: SparkSession, location: str) -> bool:
+    return Files(spark).count_children(location, "folder=*") > 0
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True) -> DataFrame:
     """Well-formed CSV as a table. Without a ``schema`` the types are inferred, at the cost of a pass."""
+    if _is_staged(spark, path):
+        raise ValueError(f"{path} holds staged uploads, whose parts have no headers of their own.")
     return spark.read.options(**_DIALECT).csv(path, schema=schema, header=header, inferSchema=schema is None)
 
 
@@ -40,6 +48,8 @@ def stage_lines(lines: DataFrame, root: str) -> DataFrame:
     bytes. So a huge file is written by many tasks. Earlier copies of these files are replaced,
     and other files stay.
     """
+    if lines.isEmpty():
+        return small_table(lines.sparkSession, [], _STAGED_SCHEMA)
     order = [*FILE, "line_no"]
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select(*FILE, "line")
     Files(lines.sparkSession).make_folder(root)
@@ -116,7 +126,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(location)
-    is_staged = any(name.startswith("folder=") for name in Files(spark).children(location))
+    is_staged = _is_staged(spark, location)
     if is_staged:
         text = materialize(_scan_staged(spark, location))
     else:

@@ -36,7 +36,7 @@ class ModelNotFound(FileNotFoundError):
 
 
 def is_complete(files: Files, folder: str) -> bool:
-    return bool(files.children(f"{folder}/metadata"))
+    return files.count_children(f"{folder}/metadata") > 0
 
 
 def _metadata(files: Files, folder: str) -> dict:

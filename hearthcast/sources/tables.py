@@ -5,6 +5,22 @@ from pyspark.sql import functions as F
 
 from hearthcast.storage import Files
 
+ENVELOPE_SCHEMA = (
+    "message_id long, topic_partition long, topic_offset long, record_ts timestamp, sender_id long, payload string"
+)
+TOPICS = ("house_requests", "house_predictions", "district_requests", "district_results")
+
+# The tables that the service writes itself. The types of the others are those of their files.
+SCHEMAS = dict.fromkeys(TOPICS, ENVELOPE_SCHEMA) | {
+    "saved_models": (
+        "model_id long, model_path string, saved_at timestamp, has_metadata boolean, feature_names array<string>"
+    ),
+    "forest_trees": (
+        "tree_id long, model_id long, nodes array<struct<"
+        "feature_index int, threshold double, left_child int, right_child int, mean_price double, row_count long>>"
+    ),
+}
+
 # Parsing or scoring a row costs far more than reading it, so sharing rows out can pay. It does not
 # for a tiny table, nor for one so large that each core has many splits of the scan to work through.
 TINY_BYTES = 256 * 1024
@@ -20,7 +36,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
 
 
 def uploaded_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
@@ -32,21 +48,24 @@ def uploaded_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFra
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table for costly work on each row, shared out among all cores if its scan is lopsided."""
     rows = read_table(spark, data_dir, name)
-    return spread_evenly(rows, rows, table_path(data_dir, name))
+    return on_all_cores(rows) if is_lopsided(rows, table_path(data_dir, name)) else rows
 
 
-def spread_evenly(rows: DataFrame, scan: DataFrame, path: str) -> DataFrame:
-    """``rows``, a batch or stream, shared among all cores if ``scan`` of the same ``path`` is lopsided.
+def is_lopsided(scan: DataFrame, path: str) -> bool:
+    """True if ``scan``, which reads ``path``, would leave most cores waiting for a few tasks.
 
     A scan is split by bytes and row groups. A small table has too few of those, and copies of one
     row compress so well that millions fit in one split. Counting per split reads only file footers.
     """
-    spark = rows.sparkSession
+    spark = scan.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, Files(spark).size(path)
     if not TINY_BYTES <= size < cores * LARGE_BYTES_PER_CORE:
-        return rows
-    if size >= cores * SMALL_BYTES_PER_CORE:
-        most, total = scan.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
-        if not total or most * cores < LOPSIDED * total:
-            return rows
-    return rows.repartition(cores)
+        return False
+    if size < cores * SMALL_BYTES_PER_CORE:
+        return True
+    most, total = scan.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and most * cores >= LOPSIDED * total
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

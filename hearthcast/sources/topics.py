@@ -15,12 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hearthcast.operators.lookup import Lookup
 from hearthcast.operators.ordering import place_in_partition
-from hearthcast.sources.tables import spread_evenly, table_path
+from hearthcast.sources.tables import ENVELOPE_SCHEMA, is_lopsided, on_all_cores, table_path
 from hearthcast.storage import Files, write_table
 
-ENVELOPE_SCHEMA = (
-    "message_id long, topic_partition long, topic_offset long, record_ts timestamp, sender_id long, payload string"
-)
 ENVELOPE = [field.split()[0] for field in ENVELOPE_SCHEMA.split(", ")]
 
 EARLIEST, LATEST = "earliest", "latest"
@@ -39,7 +36,8 @@ def _message_id(partition: Column, offset: Column) -> Column:
     return partition * OFFSETS_PER_PARTITION + offset
 
 
-def _batch_limit(spark: SparkSession, per_core: int, brief: bool) -> int:
+def batch_limit(spark: SparkSession, per_core: int, brief: bool = False) -> int:
+    """The size of one micro-batch on this cluster."""
     return spark.sparkContext.defaultParallelism * per_core // (BRIEF_BATCHES_PER_BATCH if brief else 1)
 
 
@@ -90,7 +88,8 @@ class FolderTopic(Topic):
         return F.col("outcome").eqNullSafe("rejected")
 
     def _delivered(self, stored: DataFrame) -> DataFrame:
-        return spread_evenly(stored.where(~self._is_rejected()).select(ENVELOPE), self._stored(), self.path)
+        messages = stored.where(~self._is_rejected()).select(ENVELOPE)
+        return on_all_cores(messages) if is_lopsided(self._stored(), self.path) else messages
 
     def read(self) -> DataFrame:
         return self._delivered(self._stored())
@@ -114,7 +113,7 @@ class FolderTopic(Topic):
 
     def end_offset(self) -> int:
         """The offset at which the next append starts, past the end of every partition."""
-        if not self._files.children(self.path):
+        if not self._files.count_children(self.path):
             return 0
         return self.offset_ranges().agg(F.max("end_offset")).first()[0] or 0
 
@@ -123,7 +122,7 @@ class FolderTopic(Topic):
             raise ValueError(f"A stream starts at {EARLIEST!r} or {LATEST!r}, not at {start!r}.")
         options = dict(self.options)
         if "maxFilesPerTrigger" not in options:
-            options.setdefault("maxBytesPerTrigger", _batch_limit(self.spark, BATCH_BYTES_PER_CORE, brief))
+            options.setdefault("maxBytesPerTrigger", batch_limit(self.spark, BATCH_BYTES_PER_CORE, brief))
         # Files that are copied in keep their old times, and must not be skipped for their age.
         options.setdefault("maxFileAge", "36500d")
         stored = self.spark.readStream.schema(self._STORED_SCHEMA).options(**options).parquet(self._source_path())
@@ -198,7 +197,7 @@ class KafkaTopic(Topic):
         return self.from_records(self.spark.read.format("kafka").options(**self.source_options).load())
 
     def stream(self, start: str = EARLIEST, progress_dir: str | None = None, brief: bool = False) -> DataFrame:
-        limit = _batch_limit(self.spark, BATCH_MESSAGES_PER_CORE, brief)
+        limit = batch_limit(self.spark, BATCH_MESSAGES_PER_CORE, brief)
         reader = self.spark.readStream.format("kafka").options(startingOffsets=start, maxOffsetsPerTrigger=limit)
         return self.from_records(reader.options(**self.source_options).load())
 

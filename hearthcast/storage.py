@@ -6,7 +6,7 @@ Every path is a Hadoop URI, so the same code works on a local disk, HDFS or an o
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark and Hadoop ignore names that start with an underscore or a dot.
+_VISIBLE = "[^_.]*"
+
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
@@ -107,13 +110,19 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).getModificationTime()
 
-    def children(self, path: str) -> list[str]:
-        """Sorted names of the visible entries of a folder; none if there is no such folder."""
+    def _entries(self, path: str, pattern: str) -> Sequence:
         system, location = self._locate(path)
         if not system.exists(location) or system.getFileStatus(location).isFile():
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return system.listStatus(location, self._hadoop.GlobFilter(pattern))
+
+    def children(self, path: str) -> list[str]:
+        """Sorted names of the visible entries of a small folder; none if there is no such folder."""
+        return sorted(status.getPath().getName() for status in self._entries(path, _VISIBLE))
+
+    def count_children(self, path: str, pattern: str = _VISIBLE) -> int:
+        """How many entries of a folder match a glob ``pattern``, without fetching their names."""
+        return len(self._entries(path, pattern))
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)

@@ -45,7 +45,7 @@ class Archive:
         decoded = "message_id long, record_ts timestamp, sender_id long"
         decoded += "".join(f", {name} double" for name in self.fields)
         schema = f"{decoded}, payload string, status string, day date"
-        is_empty = not Files(self.spark).children(self.path)
+        is_empty = not Files(self.spark).count_children(self.path)
         stored = small_table(self.spark, [], schema) if is_empty else self.spark.read.schema(schema).parquet(self.path)
         return stored.where(F.col("status") == status).drop("status")
 

@@ -151,7 +151,7 @@ class PeriodTable:
         written.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def read(self) -> DataFrame:
-        if not Files(self.spark).children(self.path):
+        if not Files(self.spark).count_children(self.path):
             return small_table(self.spark, [], self.schema)
         stored = self.spark.read.schema(f"{self.schema}, is_filler boolean, period long").parquet(self.path)
         return stored.where(F.col("is_filler").isNull()).drop("is_filler", "period")

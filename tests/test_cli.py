@@ -3,7 +3,8 @@
 import json
 
 from hearthcast.cli import jobs, main
-from hearthcast.profiles import DISTRICT
+from hearthcast.profiles import DISTRICT, HOUSE
+from hearthcast.sources.model_store import ModelStore
 from tests.support import rows_of, usable_rows
 
 
@@ -33,6 +34,23 @@ def test_stage_train_score_publish_serve_and_monitor(spark, tiny_tables, tmp_pat
     assert json.loads((tmp_path / "dashboard/stats.json").read_text())["total"] == 30
 
 
+def test_scoring_a_csv_file_skips_unreadable_cells_and_refuses_staged_parts(spark, tiny_tables, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "store"), tiny_tables)
+    store.make_current(store.find("house/model"))
+    (tmp_path / "houses").mkdir()
+    lines = [",".join(HOUSE.wire_fields), "1800,3,2,1990,1.25,1,5", "large,3,2,1990,1.25,1,5"]
+    (tmp_path / "houses/all.csv").write_text("\n".join(lines))
+
+    def run(command):
+        return main(command.format(tmp_path).split())
+
+    assert run("score --csv {0}/houses --model {0}/store/house/model_current --output {0}/scored") == 0
+    scored = rows_of(spark.read.parquet(str(tmp_path / "scored")))
+    assert {row["f_4012"]: row["prediction"] is None for row in scored} == {"1800": False, "large": True}
+    assert run("stage --source {0}/houses --target {0}/staged") == 0
+    assert run("score --csv {0}/staged --model {0}/store/house/model_current --output {0}/again") == 1
+
+
 def test_a_failing_step_gives_a_failing_exit_status(spark, tmp_path):
     assert main(["train", "--csv", str(tmp_path / "missing.csv"), "--model", str(tmp_path / "model")]) == 1
 

@@ -104,6 +104,7 @@ def test_damaged_payloads(spark):
     chance = random.Random(1)
     intact = '{"id": 12, "a": -1.5e2, "x": {"a": [1, "s\\"]", null]}, "b": 30}'
 
+    # Made up for the test: one or two characters are dropped, replaced or put in at random.
     def damaged():
         text = intact
         for _ in range(chance.randint(1, 2)):

@@ -112,6 +112,14 @@ def test_a_launch_replaces_the_running_scorer_while_requests_wait(spark, tiny_ta
     assert models == {"house/models/version_10": 1, "house/models/version_8": 3}
 
 
+def test_a_topic_of_several_files_is_served_in_place_across_two_launches(spark, own_tables, tmp_path):
+    for n in range(4):
+        add_messages(own_tables, "house_requests", [message(n, HOUSE_REQUEST)])
+    served = live_scoring.launch_scoring_service(spark, str(own_tables), str(tmp_path / "out"))
+    assert ids_of(served) == [0, 1, 2, 3]
+    assert (tmp_path / "out/checkpoint/commits/1").exists() and not (tmp_path / "out/requests").exists()
+
+
 def test_a_request_sent_at_a_release_gets_that_release(spark, own_tables):
     (release,) = [row for row in read_rows(own_tables, "saved_models") if row["model_path"] == "house/models/version_9"]
     at = (release["saved_at"] - MONDAY).total_seconds()

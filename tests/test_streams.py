@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.times import HOUR_MS
 from hearthcast.plans import live_monitoring, live_monitoring_sql, live_scoring
-from hearthcast.plans.delivery import TOPICS
 from hearthcast.profiles import HOUSE
+from hearthcast.sources.tables import TOPICS
 from hearthcast.sources.topics import table_topic
 from hearthcast.streaming import tables as stream_tables
 from hearthcast.streaming.history import Archive

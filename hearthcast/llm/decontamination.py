@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.rows import keyed_records, left_join_few, row_key, stored_result
 from hearthcast.llm.spans import covered, merge_spans, or_no_spans
+from hearthcast.operators.frames import evaluate_once
 from hearthcast.storage import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -44,9 +45,8 @@ def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
 
 def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each word position and width. Within one generated stage, ``words`` is shared and not copied."""
-    worded = docs.select(row_key().alias("row"), words_of("text").alias("words"))
-    # The outer form keeps Catalyst from inferring a filter that would tokenize each text again.
-    placed = worded.select("row", "words", F.posexplode_outer("words").alias("at", "word"))
+    worded = evaluate_once(docs.select("doc_id", "text"), {"row": row_key(), "words": words_of("text")})
+    placed = worded.select("row", "words", F.posexplode("words").alias("at", "word"))
     shingles = [_shingle("words", F.col("at"), width) for width in widths]
     shingle = shingles[0] if len(shingles) == 1 else F.explode(F.array(*shingles))
     return placed.select("row", "words", "at", shingle.alias("shingle"))
@@ -74,8 +74,9 @@ def _occurrences(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
     long_enough = length <= F.size("words")
     in_place = start.between(0, F.size("words") - length)
     candidates = corpus.join(F.broadcast(prefixes), "shingle").where(long_enough & in_place)
-    placed = candidates.groupBy("row", start.alias("start"), "window", "allowed")
-    stretches = placed.agg(F.first(F.slice("words", start + 1, length)).alias("found"))
+    # The stretch is cut out before the aggregate, which would otherwise sort a copy of the document per candidate.
+    cut = candidates.select("row", start.alias("start"), "window", "allowed", F.slice("words", start + 1, length).alias("found"))
+    stretches = cut.groupBy("row", "start", "window", "allowed").agg(F.first("found").alias("found"))
     wrong = F.size(F.array_remove(F.zip_with("found", "window", lambda found, wanted: found == wanted), True))
     return stretches.where(wrong <= F.col("allowed")).select("row", "start", "window")
 

@@ -13,6 +13,9 @@ UNSET_TIME_TEXT = "N/A"
 _COARSE_DOUBLES = 1e12
 _LONG_LIMIT = 2.0**63
 
+# The largest double has 309 digits, which fit 35 limbs of nine.
+_LIMB, _LIMBS, _STEP_BITS = 10**9, 35, 28
+
 
 def whole_number(value: Column, grouped: bool = True) -> Column:
     """``1,235`` or ``1235``, with halves going up."""
@@ -44,12 +47,31 @@ def two_decimals(value: Column) -> Column:
     """``-1234.50``: rounded from the exact binary value, ties to even, keeping the sign of ``-0.00``."""
     size = F.abs(value)
     fraction = F.format_number(size % 1, 2)
-    whole = size.cast("long") + fraction.startswith("1").cast("long")
-    in_parts = F.concat(F.when(value < 0, "-").otherwise(""), whole.cast("string"), fraction.substr(2, 3))
-    coarse = (size >= _COARSE_DOUBLES) & (size < _LONG_LIMIT)
+    rounded = size.cast("long") + fraction.startswith("1").cast("long")
+    whole = F.when(size < _LONG_LIMIT, rounded.cast("string")).otherwise(_exact_digits(size))
+    in_parts = F.concat(F.when(value < 0, "-").otherwise(""), whole, fraction.substr(2, 3))
+    coarse = (size >= _COARSE_DOUBLES) & (size < float("inf"))
     return F.when(coarse, in_parts).otherwise(_ungrouped(F.format_number(value, 2)))
 
 
+def _exact_digits(size: Column) -> Column:
+    """All digits of a double beyond the longs: its mantissa, doubled by long multiplication in base 10^9."""
+
+    def carry(number: Column) -> Column:
+        return F.call_function("div", number, F.lit(_LIMB))
+
+    def doubled(limbs: Column, step: Column) -> Column:
+        factor = F.pow(2.0, F.greatest(F.least(exponent - step * _STEP_BITS, F.lit(_STEP_BITS)), F.lit(0))).cast("long")
+        return F.transform(limbs, lambda limb, at: limb * factor % _LIMB + carry(F.coalesce(F.get(limbs, at + 1), F.lit(0)) * factor))
+
+    exponent = F.floor(F.log2(size)) - 56
+    mantissa = (size / F.pow(2.0, exponent)).cast("long")
+    start = F.concat(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 2), F.array(carry(mantissa), mantissa % _LIMB))
+    # Each step moves a carry by one limb, so as many steps again settle them all.
+    limbs = F.aggregate(F.sequence(F.lit(0), F.lit(2 * _LIMBS)), start, doubled)
+    return F.ltrim(F.array_join(F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 9, "0")), ""), F.lit("0"))
+
+
 def time_of_day(instant: Column, zone: str = "UTC") -> Column:
     """``9:05:07 PM`` on the clocks of ``zone``, or ``N/A`` for a time that was never set."""
     since_epoch = F.make_dt_interval(secs=F.lit(1)) * time_slot(instant, SECOND_MS)

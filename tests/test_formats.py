@@ -29,6 +29,11 @@ def test_two_decimals_come_from_the_exact_binary_value(spark):
     assert applied(spark, formats.two_decimals, NUMBERS) == [f"{value:.2f}" for value in NUMBERS]
 
 
+def test_two_decimals_beyond_the_longs(spark):
+    huge = [2.0**63, -(2.0**70), 1e22, 1e23, 1.7976931348623157e308, *(_chance.uniform(1, 2) * 2.0**n for n in range(62, 1023))]
+    assert applied(spark, formats.two_decimals, huge) == [f"{value:.2f}" for value in huge]
+
+
 def test_whole_dollars_send_halves_up(spark):
     values = [value for value in NUMBERS if abs(value) < 2**53]
     expected = [f"${math.floor(Fraction(value) + Fraction(1, 2)):,}" for value in values]

@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -51,18 +51,24 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def fit_forest(
-    rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    n_rows: int | None = None,
 ) -> FittedModel:
-    """Fit a forest on all ``rows``, whose features and label must be finite.
+    """Fit a forest on all ``rows``, whose features and label must be finite. ``n_rows`` spares counting them.
 
     The same rows give the same trees, whatever their order, their files or the size of the cluster.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if not n_rows:
         raise ValueError("There are no rows to train on.")
     price = unused_name("price", features)
-    examples = rows.select(*[column(name).cast("double") for name in (*features, label)]).toDF(*features, price)
+    # MLlib cannot resolve every name, so it fits on plain ones. The saved pipeline gets the real names.
+    plain = [f"input_{place}" for place in range(len(features))]
+    examples = rows.select(*[column(name).cast("double") for name in (*features, label)]).toDF(*plain, price)
     partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
     packer = assembler(features)
     regressor = RandomForestRegressor(
@@ -75,8 +81,8 @@ def fit_forest(
         cacheNodeIds=True,
     )
     log.info("Fitting %s on %d rows", settings, n_rows)
-    with cached(scatter(examples, partitions, unused_name("copy_no", features))) as laid_out:
-        pipeline = Pipeline(stages=[packer, regressor]).fit(laid_out)
+    with cached(scatter(examples, partitions, "copy_no")) as laid_out:
+        pipeline = PipelineModel([packer, regressor.fit(packer.transform(laid_out, {packer.inputCols: plain}))])
     folder = new_folder(spark, "model")
     pipeline.write().session(spark).save(folder)
     return FittedModel(pipeline, folder, load_model(spark, folder), n_rows)

@@ -1,8 +1,10 @@
 """The training job: choose label and features, split, fit, evaluate and save."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,14 +18,14 @@ from hearthcast.models.forest import Forest, prediction
 from hearthcast.models.scoring import named_inputs
 from hearthcast.operators.columns import ColumnRoles, Untrainable, assign_roles
 from hearthcast.operators.csv_lines import FolderTable
-from hearthcast.operators.splits import draw, exact_holdout, train_or_test
+from hearthcast.operators.splits import TEST_SHARE, draw, exact_holdout, train_or_test
 from hearthcast.sources.model_files import copy_model
 from hearthcast.storage import cached
 
 log = logging.getLogger(__name__)
 
-MIN_USABLE_ROWS = 10
 PREVIEW_ROWS = 10
+SHARE_TOLERANCE = Fraction(1, 25)
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,15 @@ def predicted_prices(rows: DataFrame, forest: Forest, label: str) -> DataFrame:
 
 
 def train_and_test(
-    rows: DataFrame, features: Sequence[str], label: str, is_test: Column, settings: ForestSettings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    is_test: Column,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    n_train: int | None = None,
 ) -> TrainingRun:
     """Fit on the usable ``rows`` that are not ``is_test``, and measure on those that are."""
-    model = fit_forest(rows.where(~is_test), features, label, settings)
+    model = fit_forest(rows.where(~is_test), features, label, settings, n_train)
     test = rows.where(is_test)
     metrics = regression_metrics(F.col("prediction"), F.col("price"))
     measured = predicted_prices(test, model.forest, label).agg(F.count("*").alias("n_test"), *metrics).first()
@@ -70,10 +77,12 @@ def train_and_test(
     return run
 
 
-def _require_enough(usable: DataFrame) -> None:
-    n_usable = usable.count()
-    if n_usable < MIN_USABLE_ROWS:
-        raise Untrainable("too_few_rows", f"{n_usable} rows are usable, and {MIN_USABLE_ROWS} are needed")
+def _count_split(usable: DataFrame, is_test: Column, min_rows: int) -> tuple[int, int]:
+    """The numbers of training and test rows, from one pass."""
+    n_usable, n_test = usable.agg(F.count("*"), F.count_if(is_test)).first()
+    if n_usable < min_rows:
+        raise Untrainable("too_few_rows", f"{n_usable} rows are usable, and {min_rows} are needed")
+    return n_usable - n_test, n_test
 
 
 def train_on_lines(
@@ -83,22 +92,32 @@ def train_on_lines(
     key: str,
     model_dir: str,
     settings: ForestSettings = DEFAULT_SETTINGS,
+    min_rows: int = 1,
 ) -> TrainingRun:
-    """Train on parsed CSV lines, each with its own ``key``, testing on exactly a fifth of the usable ones."""
+    """Train on parsed CSV lines, each with its own ``key``, testing on about a fifth of the usable ones.
+
+    Among a few lines a hash can stray far from that share. Then exactly a fifth is taken, rounded down.
+    """
     with cached(numbers) as parsed:
         usable = parsed.where(all_finite([*features, label]))
-        _require_enough(usable)
-        run = train_and_test(usable, features, label, exact_holdout(usable, [key]), settings)
+        is_test = train_or_test([key]) == "test"
+        n_train, n_test = _count_split(usable, is_test, min_rows)
+        n_usable = n_train + n_test
+        if abs(n_test - TEST_SHARE * n_usable) > SHARE_TOLERANCE * n_usable:
+            n_test = math.floor(TEST_SHARE * n_usable)
+            is_test, n_train = exact_holdout(usable, [key], Fraction(n_test, n_usable)), n_usable - n_test
+        run = train_and_test(usable, features, label, is_test, settings, n_train)
     copy_model(numbers.sparkSession, run.model.folder, model_dir)
     return run
 
 
 def train_on_folder(
-    table: FolderTable, roles: ColumnRoles, model_dir: str, settings: ForestSettings = DEFAULT_SETTINGS
+    table: FolderTable, roles: ColumnRoles, model_dir: str, settings: ForestSettings = DEFAULT_SETTINGS, min_rows: int = 1
 ) -> TrainingRun:
     """Train on a folder of CSV files and save the model. Lines without all numbers are set aside."""
     key = unused_name("line_key", roles.places)
-    run = train_on_lines(table.numbers(roles.places, key), roles.features, roles.label, key, model_dir, settings)
+    numbers = table.numbers(roles.places, key)
+    run = train_on_lines(numbers, roles.features, roles.label, key, model_dir, settings, min_rows)
     log.info("Set aside %d of %d lines as unusable", table.n_lines - run.n_usable, table.n_lines)
     return run
 
@@ -119,7 +138,8 @@ def train_on_table(
     subset = unused_name("subset", values)
     examples = by_place.select(*[value.alias(name) for name, value in values.items()], side.alias(subset))
     with cached(examples.where(all_finite(values))) as usable:
-        _require_enough(usable)
-        run = train_and_test(usable, roles.features, roles.label, F.col(subset) == "test", settings)
+        is_test = F.col(subset) == "test"
+        n_train, n_test = _count_split(usable, is_test, min_rows=1)
+        run = train_and_test(usable, roles.features, roles.label, is_test & F.lit(n_train > 0), settings, n_train or n_test)
     copy_model(table.sparkSession, run.model.folder, model_dir)
     return roles, run

@@ -1,5 +1,6 @@
 """Training, validating and saving price models."""
 
+import hashlib
 import logging
 import operator
 from dataclasses import asdict
@@ -30,6 +31,7 @@ from hearthcast.storage import Files, job_folder, materialize
 
 log = logging.getLogger(__name__)
 
+MIN_FOLDER_ROWS = 10
 FOLDS = 5
 TUNING_GRID = [ForestSettings(num_trees, max_depth) for num_trees, max_depth in product((20, 100), (5, 10))]
 
@@ -60,6 +62,12 @@ def train_house_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return train_on_csv(uploaded_lines(spark, data_dir, "train"), f"{job_folder(spark, out_dir)}/model")
 
 
+def _path_name(folder: str, limit: int = 150) -> str:
+    """A name that any file system takes, and that no other folder gets."""
+    name = f"folder={quote(folder, safe='')}"
+    return name if len(name) <= limit else f"{name[:limit]}-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
 def train_every_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train one model for each uploaded folder, and say why not where that is impossible."""
     lines, models_dir = uploaded_lines(spark, data_dir), f"{job_folder(spark, out_dir)}/models"
@@ -68,7 +76,7 @@ def train_every_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     def attempt(folder: str) -> dict:
         try:
             roles = assign_roles(tables[folder].names, tables[folder].numeric)
-            run = train_on_folder(tables[folder], roles, f"{models_dir}/folder={quote(folder, safe='')}")
+            run = train_on_folder(tables[folder], roles, f"{models_dir}/{_path_name(folder)}", min_rows=MIN_FOLDER_ROWS)
         except Untrainable as refusal:
             log.warning("Folder %r is not trained on: %s", folder, refusal)
             return {"folder": folder, "status": refusal.status}

@@ -32,10 +32,8 @@ def test_the_house_model_is_trained_on_csv_files_and_saved(spark, tables, tmp_pa
         FROM lines WHERE folder = 'train' AND NOT is_header""",
     )
     assert (report["n_rows"], report["n_usable"]) == (counted["n_rows"], counted["n_usable"])
-    assert (report["n_train"] + report["n_test"], report["n_test"]) == (
-        counted["n_usable"],
-        math.ceil(counted["n_usable"] / 5),
-    )
+    assert report["n_train"] + report["n_test"] == counted["n_usable"]
+    assert 0.16 <= report["n_test"] / counted["n_usable"] <= 0.24
     assert report["label_source"] == "House_Price" and report["r2"] >= 0.8 and report["mae"] < report["rmse"]
     saved = load_model(spark, str(tmp_path / "model"))
     assert (",".join(saved.feature_names), saved.n_trees) == (report["features"], 100)
@@ -49,6 +47,24 @@ def test_lines_without_all_their_numbers_are_set_aside(spark, tmp_path):
     assert [*report.values()][:6] == ["price", "f_2_a,c_d", 24, 20, 16, 4]
 
 
+@pytest.mark.parametrize("n_lines", [1, 9])
+def test_a_few_lines_are_enough_to_train(spark, tmp_path, n_lines):
+    write_lines(tmp_path, {("train", 1): ["size,price", *(f"{n},{2 * n}" for n in range(n_lines))]})
+    (report,) = rows_of(training.train_on_csv(uploaded_lines(spark, str(tmp_path)), str(tmp_path / "model"), SMALL))
+    assert report["n_usable"] == n_lines and report["n_train"] >= 0.75 * n_lines
+
+
+def test_odd_names_are_trained_on_and_a_storage_fault_spares_other_folders(spark, tmp_path, caplog):
+    lines = ["a`b,input_1,price", *(f"{n},{n % 3},{2 * n}" for n in range(12))]
+    write_lines(tmp_path, {("é" * 200, 1): lines, ("blocked", 2): lines})
+    (tmp_path / "out/models").mkdir(parents=True)
+    (tmp_path / "out/models/folder=blocked").write_text("a file in the model's place")
+    outcomes = rows_of(training.train_every_folder(spark, str(tmp_path), str(tmp_path / "out")).orderBy("folder"))
+    assert [row["status"] for row in outcomes] == ["failed", "trained"] and "other than a model" in caplog.text
+    (saved,) = (tmp_path / "out/models").glob("folder=%*")
+    assert load_model(spark, str(saved)).feature_names == ("a`b", "input_1")
+
+
 def test_clashing_names_are_refused_before_anything_is_saved(spark, tmp_path):
     write_lines(tmp_path, {("train", 1): ["a.b,a-b,price", "1,2,3"]})
     with pytest.raises(Untrainable, match="name_clash"):

@@ -1,6 +1,6 @@
 """Positions, moving windows and exact quantiles over a whole table, without a single-task window.
 
-All three start from a distributed sort. Its partitions ("runs") are stored, so that they cannot
+All of them start from a distributed sort. Its partitions ("runs") are stored, so that they cannot
 shift when a task is retried, and only one total per run is collected.
 """
 
@@ -48,6 +48,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return runs.withColumn(name, _totals_before(sizes) + F.col("_place") + start).drop("_run", "_place")
 
 
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the long column ``value`` over each row and all before it in ``order``."""
+    runs = _sorted_runs(rows, order)
+    totals = dict(runs.groupBy("_run").agg(F.sum(value)).collect())
+    within_run = F.sum(value).over(Window.partitionBy("_run").orderBy("_place"))
+    return runs.withColumn(name, _totals_before(totals) + within_run).drop("_run", "_place")
+
+
 def look_back(
     rows: DataFrame,
     order: Sequence[Column | str],

@@ -38,6 +38,12 @@ def summarize_recent(
     )
 
 
+def newest_messages(messages: DataFrame, values: Sequence[str], size: int = RECENT_MESSAGES) -> DataFrame:
+    """The ``recent`` of a summary alone, from one pass."""
+    newest = messages.orderBy(*[F.desc(name) for name in MESSAGE_ORDER]).limit(size)
+    return newest.agg(F.sort_array(F.collect_list(F.struct(*MESSAGE_ORDER, *values)), asc=False).alias("recent"))
+
+
 def merge_recent(summaries: DataFrame, size: int = RECENT_MESSAGES, by: Sequence[str] = ()) -> DataFrame:
     """Merge the few summaries that each key has."""
     return summaries.groupBy(*by).agg(

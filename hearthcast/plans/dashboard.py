@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthcast.functions import formats
@@ -10,10 +10,9 @@ from hearthcast.functions.times import utc_day, utc_hour
 from hearthcast.operators import monitoring
 from hearthcast.operators.frames import literal_array
 from hearthcast.operators.messages import complete_requests, dashboard_messages
-from hearthcast.operators.ordering import look_back, number_rows
-from hearthcast.operators.recent import MESSAGE_ORDER, RECENT_MESSAGES, newest_of, summarize_recent
+from hearthcast.operators.ordering import look_back, number_rows, running_total
+from hearthcast.operators.recent import MESSAGE_ORDER, RECENT_MESSAGES, summarize_recent
 from hearthcast.sources.tables import read_spread
-from hearthcast.storage import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -31,43 +30,42 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as the dashboard shows it now: the newest 50 records, newest first."""
-    messages = materialize(_predictions(spark, data_dir, monitoring.FEED_FIELDS))
+    messages = _predictions(spark, data_dir, monitoring.FEED_FIELDS)
     return monitoring.feed(summarize_recent(messages, monitoring.FEED_FIELDS, monitoring.FEED_LENGTH))
 
 
 def recent_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary as the dashboard shows it now: all predictions counted, the last 100 priced."""
-    summary = summarize_recent(materialize(_predictions(spark, data_dir)), ["prediction"])
+    summary = summarize_recent(_predictions(spark, data_dir), ["prediction"])
     return summary.select(monitoring.price_stats())
 
 
-def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary as it stood after each message."""
-
+def _with_recent_stats(messages: DataFrame) -> DataFrame:
     def stats(in_order: WindowSpec) -> dict[str, Column]:
         recent = in_order.rowsBetween(1 - RECENT_MESSAGES, 0)
         aggregates = {"avg_price": F.avg, "max_price": F.max, "min_price": F.min}
         return {name: aggregate("prediction").over(recent) for name, aggregate in aggregates.items()}
 
-    rolled = look_back(_predictions(spark, data_dir), MESSAGE_ORDER, RECENT_MESSAGES - 1, stats)
+    return look_back(messages, MESSAGE_ORDER, RECENT_MESSAGES - 1, stats)
+
+
+def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary as it stood after each message."""
+    rolled = _with_recent_stats(_predictions(spark, data_dir))
     return rolled.select("message_id", F.col("position").alias("total"), "avg_price", "max_price", "min_price")
 
 
 def dashboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary as it stood at the end of each hour with traffic."""
-    messages = materialize(_predictions(spark, data_dir).withColumn("hour_start", utc_hour("record_ts")))
+    """The summary as it stood at the end of each hour with traffic.
+
+    Only an hour's last 100 messages can be in a snapshot, so tasks pass on no others.
+    """
+    messages = _predictions(spark, data_dir).withColumn("hour_start", utc_hour("record_ts"))
     hours = summarize_recent(messages, ["prediction"], by=["hour_start"]).withColumnRenamed("total", "n_new")
-    # The window sees one row per hour, however busy. Each hour has a message, so 100 hours are enough.
-    by_hour = Window.orderBy("hour_start")
-    carried = hours.withColumns(
-        {
-            "total": F.sum("n_new").over(by_hour),
-            "recent": newest_of(
-                F.collect_list("recent").over(by_hour.rowsBetween(1 - RECENT_MESSAGES, 0)), RECENT_MESSAGES
-            ),
-        }
-    )
-    return carried.select("hour_start", "n_new", *monitoring.price_stats())
+    counted = running_total(hours, ["hour_start"], "n_new", "total")
+    entries = counted.select("hour_start", "n_new", "total", F.posexplode("recent").alias("age", "entry"))
+    rolled = _with_recent_stats(entries.select("*", "entry.*").drop("entry"))
+    return rolled.where("age = 0").select("hour_start", "n_new", "total", "avg_price", "max_price", "min_price")
 
 
 def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:

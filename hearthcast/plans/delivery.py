@@ -1,14 +1,16 @@
 """Whether messages arrive: lost and repeated answers, late messages, and consumers that fall behind."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.times import MINUTE_MS, millis_between, utc_day
 from hearthcast.operators.lookup import Lookup, with_count_below
 from hearthcast.operators.messages import identified
 from hearthcast.sources.tables import TOPICS, read_spread, read_table
+from hearthcast.storage import materialize
 from hearthcast.streaming.consumers import COMMIT_ORDER
 
 LATE_AFTER_MS = 10 * MINUTE_MS
@@ -69,48 +71,59 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("message_id", "topic_partition", "sender_id", "newest_before", "lateness_ms")
 
 
-def waiting_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
+def _with_band(messages: DataFrame, cuts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: how many distinct ``cut`` values with the same ``keys`` lie below a message's ``value``."""
+    lists = Lookup(cuts.groupBy(*keys).agg(F.sort_array(F.collect_set("cut")).alias("cuts")), keys)
+    longest = lists.rows.agg(F.max(F.size("cuts"))).first()[0] or 0
+    placed = lists.attach(messages, spread_by="topic_offset", how="left")
+    return with_count_below(placed, name, "cuts", value, longest).drop("cuts")
+
+
+def _tree_nodes(offset: Column, bit: int) -> Column:
+    """A generator of the nodes of a binary tree over all longs at which the path to ``offset`` takes ``bit``.
+
+    One offset exceeds another exactly if, at one node, the first takes bit 1 and the second bit 0.
+    """
+    unsigned = offset.bitwiseXOR(F.lit(-(2**63)))
+
+    def step(level: Column) -> Column:
+        above = F.call_function("shiftrightunsigned", unsigned, level)
+        return F.when(above.bitwiseAND(1) == bit, F.struct(level.alias("level"), F.shiftright(above, 1).alias("prefix")))
+
+    return F.explode(F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(63)), step))).alias("node")
+
+
+def waiting_messages(commits: DataFrame, messages: DataFrame, block_offsets: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """For the last commit of each group, partition and day: how many messages were waiting, and since when.
 
-    The offsets and times of a partition's daily commits cut its messages into a few cells, all of
-    whose messages wait at the same commits. Each message finds its cell by binary search and is
-    counted there, so only cells are shuffled and compared with commits.
+    Days, blocks of offsets and the commits within them cut a partition into cells, all of whose messages
+    wait at the same commits, so only cells are shuffled. A cell meets each commit below its offset at
+    exactly one node of a tree, where a running sum in time order counts it. No cell is paired with a commit.
     """
     partition = ["topic_name", "topic_partition"]
-    daily = (
-        commits.groupBy("group_name", *partition, utc_day("committed_at").alias("day"))
-        .agg(F.max(F.struct(*COMMIT_ORDER, "next_offset")).alias("last"))
-        .select(*partition, F.struct("group_name", "day", "last.next_offset", "last.committed_at").alias("commit"))
-    )
-    lists = Lookup(
-        daily.groupBy(*partition).agg(
-            F.collect_list("commit").alias("commits"),
-            F.sort_array(F.collect_set(F.col("commit.next_offset") - 1)).alias("last_offsets"),
-            F.sort_array(F.collect_set("commit.committed_at")).alias("times"),
-        ),
-        partition,
-    )
-    longest = lists.rows.agg(F.max(F.size("commits"))).first()[0] or 0
-    placed = lists.attach(messages, spread_by="topic_offset")
-    placed = with_count_below(placed, "offset_band", "last_offsets", "topic_offset", longest)
-    placed = with_count_below(placed, "time_band", "times", "record_ts", longest)
-    cells = placed.groupBy(*partition, "offset_band", "time_band").agg(
+    commit = ["group_name", *partition, "day", "next_offset", "committed_at"]
+    latest = commits.groupBy("group_name", *partition, utc_day("committed_at").alias("day"))
+    daily = materialize(latest.agg(F.max(F.struct(*COMMIT_ORDER, "next_offset")).alias("last")).select("*", "last.*").select(commit))
+    last_read = F.col("next_offset") - 1
+    offset_cuts = daily.select(*partition, last_read.alias("cut")).withColumn("block", F.expr(f"cut div {block_offsets}"))
+    time_cuts = daily.select(*partition, "day", F.col("committed_at").alias("cut"))
+    placed = messages.withColumns({"block": F.expr(f"topic_offset div {block_offsets}"), "day": utc_day("record_ts")})
+    placed = _with_band(placed, offset_cuts, [*partition, "block"], "topic_offset", "offset_band")
+    placed = _with_band(placed, time_cuts, [*partition, "day"], "record_ts", "time_band")
+    cells = placed.groupBy(*partition, "block", "offset_band", "day", "time_band").agg(
         F.count("*").alias("n"), F.min("topic_offset").alias("offset"), F.min("record_ts").alias("oldest")
     )
-    cell_lists = cells.groupBy(*partition).agg(F.collect_list(F.struct("n", "offset", "oldest")).alias("cells"))
-    each_commit = lists.rows.join(cell_lists, partition, "left").select(*partition, "cells", F.inline("commits"))
-    waiting = F.filter(
-        "cells", lambda cell: (cell["offset"] >= F.col("next_offset")) & (cell["oldest"] <= F.col("committed_at"))
-    )
-    n_waiting = F.aggregate(waiting["n"], F.lit(0).cast("long"), lambda total, n: total + n)
-    return each_commit.select(
-        "group_name",
-        *partition,
-        "day",
-        "next_offset",
-        F.coalesce(n_waiting, F.lit(0)).alias("n_waiting"),
-        millis_between(F.array_min(waiting["oldest"]), "committed_at").alias("oldest_wait_ms"),
+    counted = cells.select(*partition, "n", "oldest", F.col("oldest").alias("at"), _tree_nodes(F.col("offset"), 1))
+    asking = daily.select(*commit, F.col("committed_at").alias("at"), _tree_nodes(last_read, 0))
+    so_far = Window.partitionBy(*partition, "node").orderBy("at")
+    swept = counted.unionByName(asking, allowMissingColumns=True).withColumns(
+        {"n": F.sum("n").over(so_far), "oldest": F.min("oldest").over(so_far)}
     )
+    waiting = swept.where(F.col("committed_at").isNotNull()).groupBy(commit)
+    return waiting.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_waiting"),
+        millis_between(F.min("oldest"), "committed_at").alias("oldest_wait_ms"),
+    ).drop("committed_at")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from hearthcast.operators.messages import (
     with_zero_defaults,
 )
 from hearthcast.operators.ordering import look_back, number_rows
-from hearthcast.operators.recent import MESSAGE_ORDER, RECENT_MESSAGES, summarize_recent
+from hearthcast.operators.recent import MESSAGE_ORDER, RECENT_MESSAGES, newest_messages
 from hearthcast.sources.tables import read_spread
-from hearthcast.storage import job_folder, materialize, write_table
+from hearthcast.storage import job_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def valid_results(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def _recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     results = _results(spark, data_dir, ["error"]).select(*MESSAGE_ORDER, *monitoring.SERIES_FIELDS)
-    return summarize_recent(materialize(results), monitoring.SERIES_FIELDS)
+    return newest_messages(results, monitoring.SERIES_FIELDS)
 
 
 def recent_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

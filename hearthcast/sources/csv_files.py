@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,9 +32,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a dataset with a header, in place of an earlier copy; check it and read it back."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", header=True)
+    written = Observation()
+    rows.observe(written, F.count("*").alias("n")).write.options(**_DIALECT).csv(path, mode="overwrite", header=True)
     stored = read_csv(rows.sparkSession, path, rows.schema)
-    expected, found = rows.count(), stored.count()
+    expected, found = written.get["n"], stored.count()
     if found != expected:
         raise OSError(f"{path} holds {found} rows instead of {expected}.")
     log.info("Staged %d rows at %s", found, path)
@@ -66,7 +67,8 @@ def stage_lines(lines: DataFrame, root: str) -> DataFrame:
 
 
 def _checksum() -> Column:
-    return F.bit_xor(F.xxhash64(F.ltrim("line", F.lit(_BYTE_ORDER_MARK))))
+    """A sum of line hashes, in which repeated lines do not cancel out."""
+    return F.sum(F.hash(F.ltrim("line", F.lit(_BYTE_ORDER_MARK))).cast("long"))
 
 
 def _text_rows(text: DataFrame, *columns: Column | str) -> DataFrame:
@@ -114,7 +116,7 @@ def _describe_staged(spark: SparkSession, root: str) -> DataFrame:
         F.sum("size").alias("n_bytes"),
         F.min_by(first, _part_number()).alias("first_line"),
         F.max_by(last, _part_number()).alias("last_line"),
-        F.bit_xor("checksum").alias("checksum"),
+        F.sum("checksum").alias("checksum"),
     )
 
 

@@ -6,6 +6,9 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from hearthcast.models.forest import Forest
 from hearthcast.models.scoring import score
 from hearthcast.models.training import train_on_table
 from hearthcast.operators.columns import with_clean_names
+from hearthcast.plans.deployment import Service
+from hearthcast.plans.pricing import price_files
 from hearthcast.plans.publishing import requests_from_district_csv, requests_from_house_csv
 from hearthcast.plans.training import train_on_csv
 from hearthcast.profiles import DISTRICT, HOUSE
@@ -23,7 +28,7 @@ from hearthcast.sources.csv_files import read_csv, read_lines, stage_lines
 from hearthcast.sources.model_files import load_first_model
 from hearthcast.sources.model_store import ModelStore
 from hearthcast.sources.topics import EARLIEST, LATEST, open_topic
-from hearthcast.streaming import runs
+from hearthcast.streaming.consumers import ConsumerGroup
 from hearthcast.streaming.monitors import Dashboard, ErrorMonitor
 from hearthcast.streaming.runs import Schedule
 from hearthcast.streaming.scorer import Scorer, with_errors, with_prices
@@ -63,9 +68,21 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     stage_lines(_lines(spark, args.source, args.folder), args.target).show(truncate=40)
 
 
+def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
+    return Service(ModelStore(spark, args.root, args.tables), replace(PROFILES[args.kind], store=args.store or args.kind))
+
+
+def _price_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    price_files(_lines(spark, args.source, args.folder), ModelStore(spark, args.root, args.tables), args.output)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = ForestSettings(args.trees, args.depth, args.seed)
-    if args.table:
+    if args.root:
+        if not args.csv:
+            raise ValueError("A version for a store is trained on --csv files.")
+        _service(spark, args).release(_lines(spark, args.csv, args.folder), settings)
+    elif args.table:
         train_on_table(spark.read.parquet(args.table), args.model, args.key, settings)
     else:
         train_on_csv(_lines(spark, args.csv, args.folder), args.model, settings).show(truncate=False)
@@ -107,13 +124,18 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = ModelStore(spark, args.root, args.tables)
-    runs.finish(_scorer(spark, args).launch(store, args.store, _schedule(args)), _schedule(args))
+    _service(spark, args).launch(_scorer(spark, args), _schedule(args))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    messages = open_topic(spark, args.input).stream(args.start, args.progress, brief=args.seconds is not None)
-    args.monitor(spark, args.progress).run(messages, schedule=_schedule(args))
+    topic, monitor = open_topic(spark, args.input), args.monitor(spark, args.progress)
+    if args.group:
+        if not args.commits:
+            raise ValueError("--group needs --commits.")
+        topic_name = args.topic_name or PurePosixPath(urlsplit(args.input).path).name.removesuffix(".parquet")
+        ConsumerGroup(monitor, topic, spark.read.parquet(args.commits), args.group, topic_name, args.start).resume(_schedule(args))
+    else:
+        monitor.run(topic.stream(args.start, args.progress, brief=args.seconds is not None), schedule=_schedule(args))
 
 
 def _add_data_options(command: argparse.ArgumentParser) -> None:
@@ -162,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command("train", _train, "Fit, evaluate and save a forest.")
     _add_data_options(train)
-    train.add_argument("--model", required=True, help="where to save the model")
+    target = train.add_mutually_exclusive_group(required=True)
+    target.add_argument("--model", help="where to save the model")
+    target.add_argument("--root", help="instead, save it as the next version of a store in this folder, and make it current")
     train.add_argument("--key", help="with --table: an id column, which is no feature")
     train.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.num_trees)
     train.add_argument("--depth", type=int, default=DEFAULT_SETTINGS.max_depth)
@@ -174,7 +198,12 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--kind", choices=PROFILES, default=DISTRICT.store, help="only districts carry id and price")
     publish.add_argument("--limit", type=int, help="send only the first records; 0 means all")
 
-    for reads_lines in (stage, train, publish):
+    price = command("price-files", _price_files, "Give CSV files back with a price on every line.")
+    price.add_argument("--source", required=True)
+    price.add_argument("--root", help="the folder that holds the stores")
+    price.add_argument("--output", required=True)
+
+    for reads_lines in (stage, train, publish, price):
         reads_lines.add_argument("--folder", help="use only the CSV files in the folder of this name")
 
     batch = command("score", _score, "Score a table and write it as Parquet.")
@@ -190,14 +219,22 @@ def _parser() -> argparse.ArgumentParser:
 
     launch = command("launch", _launch, "Score a request topic with the model that a store should serve.")
     launch.add_argument("--root", required=True, help="the folder that holds the stores")
-    launch.add_argument("--tables", help="folder of the catalog tables, if models are listed there too")
-    launch.add_argument("--store", default=HOUSE.store)
     _add_stream_options(launch, EARLIEST)
 
+    for uses_store in (train, launch, price):
+        uses_store.add_argument("--tables", help="folder of the catalog tables, if models are listed there too")
+    for serves in (train, launch):
+        serves.add_argument("--kind", choices=PROFILES, default=HOUSE.store, help="whose requests the model answers")
+        serves.add_argument("--store", help="the store's name; by default the kind")
+
     dashboard = command("dashboard", _watch, "Keep the price summary and feed current.", monitor=Dashboard)
     _add_stream_options(dashboard, LATEST, has_output=False)
     monitor = command("monitor", _watch, "Keep the error metrics and chart data current.", monitor=ErrorMonitor)
     _add_stream_options(monitor, EARLIEST, has_output=False)
+    for watches in (dashboard, monitor):
+        watches.add_argument("--group", help="start from this consumer group's commits; --start rules other partitions")
+        watches.add_argument("--commits", help="the Parquet table of commits; new ones go to the progress folder")
+        watches.add_argument("--topic-name", help="the topic's name in the commits; by default that of --input")
     return parser
 
 

@@ -6,7 +6,7 @@ No message is dropped for being late, and neither the order of reading nor a res
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.operators.monitoring import FEED_FIELDS
+from hearthcast.operators.monitoring import FEED_FIELDS, error_metrics
 from hearthcast.parallel import side_by_side
 from hearthcast.profiles import HOUSE
 from hearthcast.sources.tables import read_table
@@ -77,23 +77,36 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     """When the MAE of the last 100 results passed $35,000, and when it fell back."""
     alerts = ErrorAlerts(spark, job_folder(spark, out_dir))
     alerts.run(_stream(spark, data_dir, "district_results"))
-    return alerts.changes.read()
+    return alerts.changes()
 
 
-def resume_consumer_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Restart both monitors from their committed offsets, and tell what each partition delivered."""
+def _resumed_groups(spark: SparkSession, data_dir: str, out_dir: str | None) -> list[ConsumerGroup]:
     folder, commits = job_folder(spark, out_dir), read_table(spark, data_dir, "consumer_commits")
 
-    def resume(name: str) -> DataFrame:
+    def resume(name: str) -> ConsumerGroup:
         monitor, topic, without_commit = CONSUMER_GROUPS[name]
-        own = commits.where((F.col("group_name") == name) & (F.col("topic_name") == topic))
         messages = table_topic(spark, data_dir, topic)
-        group = ConsumerGroup(monitor(spark, f"{folder}/{name}"), messages, own, without_commit)
+        group = ConsumerGroup(monitor(spark, f"{folder}/{name}"), messages, commits, name, topic, without_commit)
         group.resume()
-        return group.positions().select(F.lit(name).alias("group_name"), "*")
+        return group
+
+    return side_by_side(spark, resume, CONSUMER_GROUPS)
+
+
+def resume_consumer_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restart both monitors from their committed offsets, and tell what each partition delivered."""
+    groups = _resumed_groups(spark, data_dir, out_dir)
+    dashboard, errors = (group.positions().select(F.lit(group.name).alias("group_name"), "*") for group in groups)
+    return dashboard.unionByName(errors)
+
 
-    dashboard, error_monitor = side_by_side(spark, resume, CONSUMER_GROUPS)
-    return dashboard.unionByName(error_monitor)
+def stream_monitors_from_commits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run both monitors as consumer groups that commit as they go, and give the figures that each then shows."""
+    dashboard, errors = _resumed_groups(spark, data_dir, out_dir)
+    prices = dashboard.monitor.stats().select(F.lit(dashboard.name).alias("group_name"), "*")
+    total = F.coalesce("total", F.lit(0)).alias("total")
+    metrics = errors.monitor.summary.read().select(F.lit(errors.name).alias("group_name"), total, *error_metrics())
+    return prices.unionByName(metrics.drop("samples"), allowMissingColumns=True)
 
 
 def stream_archive_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +138,7 @@ def stream_dedupe_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     """The district requests that are no resend of one from the hour before. They are stored with payloads."""
     deduplicator = Deduplicator(spark, job_folder(spark, out_dir))
     deduplicator.run(_stream(spark, data_dir, "district_requests"))
-    return deduplicator.kept.read().drop("payload")
+    return deduplicator.kept().drop("payload")
 
 
 def stream_scoring_latency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -50,6 +50,29 @@ CONSUMER_POSITIONS = " UNION ALL ".join(
     )
 )
 
+
+def _unread(messages: str, group: str, topic: str) -> str:
+    """The ``messages`` that a group has yet to read, each with its ``age`` from 1."""
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY record_ts DESC, message_id DESC) AS age FROM {messages}
+        WHERE message_id IN (
+            SELECT message_id FROM {topic} JOIN ({CONSUMER_POSITIONS}) USING (topic_partition)
+            WHERE group_name = '{group}' AND topic_offset >= start_offset
+        )
+    )"""
+
+
+MONITORS_FROM_COMMITS = f"""
+SELECT 'dashboard' AS group_name, count(*) AS total, coalesce(avg(prediction) FILTER (age <= 100), 0) AS avg_price,
+       coalesce(max(prediction) FILTER (age <= 100), 0) AS max_price,
+       coalesce(min(prediction) FILTER (age <= 100), 0) AS min_price, NULL::DOUBLE AS mae_k, NULL::DOUBLE AS rmse_k
+FROM {_unread(DASHBOARD_MESSAGES, "dashboard", "house_predictions")}
+UNION ALL
+SELECT 'error_monitor', count(*), NULL, NULL, NULL, avg(error_k) FILTER (age <= 100),
+       sqrt(avg(error_k ** 2) FILTER (age <= 100))
+FROM {_unread(VALID_RESULTS, "error_monitor", "district_results")}
+"""
+
 ARCHIVED_DAYS = f"""
 SELECT {DAY} AS day, count(*) AS n_messages, count(DISTINCT sender_id) AS n_senders, count(prediction) AS n_priced,
        avg(prediction) AS avg_price, min(prediction) AS min_price, max(prediction) AS max_price

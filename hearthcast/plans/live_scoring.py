@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.times import DAY_MS, time_slot
 from hearthcast.operators.messages import RESULT_ERRORS, RESULT_PRICES, decode
 from hearthcast.profiles import DISTRICT, HOUSE
 from hearthcast.sources.model_store import ModelStore, catalog_model
 from hearthcast.sources.tables import read_table
-from hearthcast.sources.topics import BATCH_BYTES_PER_CORE, EARLIEST, FolderTopic, batch_limit, table_topic
-from hearthcast.storage import Files, job_folder
+from hearthcast.sources.topics import EARLIEST, FolderTopic, table_topic
+from hearthcast.storage import job_folder
 from hearthcast.streaming import runs
+from hearthcast.streaming.learning import OnlineLearner
 from hearthcast.streaming.retraining import DEFAULT_POLICY, RetrainPolicy, SelfTrainingScorer
 from hearthcast.streaming.runs import Schedule
 from hearthcast.streaming.scorer import Scorer, releases, with_errors, with_prices, with_prices_as_of
@@ -18,6 +18,9 @@ from hearthcast.streaming.windows import ShadowScoring
 
 TIMED_RUN_SECONDS = 120
 
+# How long a redeployment waits for the old scorer's micro-batch, before the new scorer takes it over.
+REDEPLOY_SECONDS = 0.05
+
 
 def _scorer(requests: FolderTopic, folder: str, start_at: str = EARLIEST) -> Scorer:
     return Scorer(requests.spark, requests, FolderTopic(requests.spark, f"{folder}/replies"), folder, start_at)
@@ -29,7 +32,8 @@ def scored_results(replies: DataFrame) -> DataFrame:
     return decode(replies, numbers, ["id"]).select("message_id", "id", *numbers)
 
 
-def _prices_by_model(replies: DataFrame) -> DataFrame:
+def prices_by_model(replies: DataFrame) -> DataFrame:
+    """The replies of a launched scorer as ``model_path`` and ``prediction``."""
     reply = F.from_json("payload", "model_path string, prediction double")
     return replies.select("message_id", F.inline(F.array(reply)))
 
@@ -81,34 +85,23 @@ def timed_scoring_run(
     return stream_score_districts(spark, data_dir, out_dir, seconds=seconds)
 
 
-def _in_installments(topic: FolderTopic, folder: str) -> FolderTopic:
-    """The same messages, as a topic that takes more than one micro-batch to read."""
-    spark, files = topic.spark, Files(topic.spark)
-    if files.count_children(topic.path) > 1:
-        limit = min(files.size(topic.path) // 2, batch_limit(spark, BATCH_BYTES_PER_CORE))
-        return FolderTopic(spark, topic.path, {"maxBytesPerTrigger": limit})
-    # A micro-batch takes whole files, so a topic of one file is first divided into several.
-    pieces = max(2, spark.sparkContext.defaultParallelism)
-    copy = FolderTopic(spark, f"{folder}/requests", {"maxFilesPerTrigger": pieces // 2})
-    if not files.count_children(copy.path):
-        copy.replay(topic.read().repartition(pieces))
-    return copy
-
-
-def launch_scoring_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def launch_scoring_service(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, patience_seconds: float = REDEPLOY_SECONDS
+) -> DataFrame:
     """Deploy the house model that the store should serve, then deploy again while requests are waiting.
 
     The second launch stops the first scorer and continues from its progress, as a release would.
     """
     folder = job_folder(spark, out_dir)
     store = ModelStore(spark, f"{folder}/store", data_dir)
-    scorer = _scorer(_in_installments(table_topic(spark, data_dir, "house_requests"), folder), folder)
+    scorer = _scorer(table_topic(spark, data_dir, "house_requests"), folder)
     try:
-        scorer.launch(store, HOUSE.store, Schedule(follow=True, interval_seconds=DAY_MS / 1000))
-        runs.finish(scorer.launch(store, HOUSE.store))
+        scorer.launch(store, HOUSE.store, Schedule(follow=True), HOUSE.wire_fields)
+        scorer.stop(patience_seconds)
+        runs.finish(scorer.launch(store, HOUSE.store, wire_fields=HOUSE.wire_fields))
     finally:
         scorer.stop()
-    return _prices_by_model(scorer.replies.read())
+    return prices_by_model(scorer.replies.read())
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +109,7 @@ def stream_model_rollover(spark: SparkSession, data_dir: str, out_dir: str | Non
     history = releases(ModelStore(spark, catalog_dir=data_dir), HOUSE.store)
     scorer = _scorer(table_topic(spark, data_dir, "house_requests"), job_folder(spark, out_dir))
     scorer.run(with_prices_as_of(history))
-    return _prices_by_model(scorer.replies.read())
+    return prices_by_model(scorer.replies.read())
 
 
 def stream_shadow_scoring(
@@ -130,31 +123,23 @@ def stream_shadow_scoring(
     return shadow.windows()
 
 
+def stream_online_learning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep learning a price formula from the labelled requests, and compare it with the forest on each new hour."""
+    learner = OnlineLearner(spark, job_folder(spark, out_dir), catalog_model(spark, data_dir, "district/model"))
+    learner.run(table_topic(spark, data_dir, "district_requests").stream())
+    return learner.comparison()
+
+
 def stream_auto_retrain(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RetrainPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Score the labelled requests day by day, retraining and switching models whenever the error grows.
+    """Score the labelled requests, retraining and switching models between micro-batches when the error grows.
 
-    Gives each request's prediction with the model that made it. The stored topic is let through a
-    day at a time, so that no model has seen a request from after the ones it scores.
+    Gives each request's prediction with the model that made it. No model has seen a request it scores.
     """
     folder = job_folder(spark, out_dir)
     store = ModelStore(spark, f"{folder}/store", data_dir)
     scorer = SelfTrainingScorer(spark, folder, store, DISTRICT, read_table(spark, data_dir, DISTRICT.table), policy)
-    history = read_table(spark, data_dir, "district_requests")
-    Files(spark).make_folder(f"{folder}/requests")
-    arrivals = FolderTopic(spark, f"{folder}/requests")
-    day = time_slot("record_ts", DAY_MS)
-    days, days_sent = ({row[0] for row in rows.select(day).distinct().collect()} for rows in (history, arrivals.read()))
-
-    query = scorer.start(arrivals.stream(), schedule=Schedule(follow=True, interval_seconds=0))
-    try:
-        query.processAllAvailable()
-        for next_day in sorted(days - days_sent):
-            start, end = (F.timestamp_millis(F.lit(number * DAY_MS)) for number in (next_day, next_day + 1))
-            arrivals.replay(history.where((F.col("record_ts") >= start) & (F.col("record_ts") < end)))
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    scorer.run(table_topic(spark, data_dir, "district_requests").stream(brief=True))
     error = (F.col("predicted_price") - F.col("actual_price")).alias("error")
     return scorer.scored.read().select("message_id", "record_ts", "model_path", *RESULT_PRICES, error)

@@ -1,6 +1,7 @@
 """Scoring tables and service calls with saved models, and choosing which model to serve."""
 
 import logging
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from hearthcast.profiles import DISTRICT, DOLLARS_PER_UNIT, HOUSE, SIGNED_FEATUR
 from hearthcast.sources.model_files import ModelNotFound
 from hearthcast.sources.model_store import CURRENT, ModelStore, catalog_model, served_models, serving_order
 from hearthcast.sources.tables import read_spread, read_table
-from hearthcast.storage import job_folder, write_table
+from hearthcast.storage import Files, job_folder, new_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +81,31 @@ def score_batch_calls(
     return write_table(answers, f"{job_folder(spark, out_dir)}/answers").drop("error")
 
 
+def score_through_outage(spark: SparkSession, data_dir: str, local_model_dir: str | None = None) -> DataFrame:
+    """A drill: answer all calls once with shared storage in reach, and once from the local copy without it.
+
+    The outage is real for the service, as the drill takes its own working copy of the store offline.
+    ``local_model_dir`` is where this machine keeps its copy; the driver alone reads and writes it.
+    """
+    catalog, served = ModelStore(spark, catalog_dir=data_dir), f"{DISTRICT.store}/{CURRENT}"
+    drill, calls = new_folder(spark, "drill"), _calls(spark, data_dir, F.col("inputs"))
+    catalog.copy_to(catalog.find(served), f"{drill}/store/{served}")
+    inputs = calls.select("call_id", F.posexplode("inputs").alias("position", "texts"))
+    numbers = inputs.withColumns(validation.coerced(F.col("texts"), DISTRICT.features))
+
+    def start_service(phase: str, local_copy: str) -> DataFrame:
+        source, model = ModelStore(spark, f"{drill}/store").locate(served, local_copy=local_copy)
+        answers = score(numbers, model, DISTRICT.columns, "predicted_price")
+        return answers.select(F.lit(phase).alias("phase"), "call_id", "position", F.lit(source).alias("source"), "predicted_price")
+
+    with TemporaryDirectory(prefix="hearthcast-") as own_folder:
+        local_copy = local_model_dir or f"{own_folder}/model"
+        catalog.keep_local_copy("district/model", local_copy)
+        normal = start_service("normal", local_copy)
+        Files(spark).rename(f"{drill}/store", f"{drill}/offline")
+        return normal.unionByName(start_service("outage", local_copy))
+
+
 def score_form_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the web form's calls with a price in model units, dollars and text, or the field at fault."""
     calls = _calls(spark, data_dir, F.get("inputs", 0), "form")

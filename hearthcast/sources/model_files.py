@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthcast.models.forest import MAX_NODES, Forest
 from hearthcast.storage import Files
@@ -24,6 +25,7 @@ NODE_SCHEMA = (
 )
 NODE_COLUMNS = [field.split()[0] for field in NODE_SCHEMA.split(", ")]
 
+_MAX_BYTES_PER_NODE = 256
 _ORIGIN_FILE = "_origin.json"
 _NODE_TABLE = "hearthcast.NodeTable"
 _ASSEMBLER = "org.apache.spark.ml.feature.VectorAssembler"
@@ -58,36 +60,41 @@ def feature_names(files: Files, folder: str) -> list[str]:
     return metadata["feature_names"] if metadata["class"] == _NODE_TABLE else _pipeline_stages(files, folder)[0]
 
 
+def _check_size(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"The trees have more than {MAX_NODES} nodes, which is too many to serve.")
+
+
 def collect_nodes(nodes: DataFrame) -> pa.Table:
     """Fetch tree nodes, but never more than can be sent on to the executors."""
     fetched = nodes.limit(MAX_NODES + 1).toArrow()
-    if fetched.num_rows > MAX_NODES:
-        raise ValueError(f"The trees have more than {MAX_NODES} nodes, which is too many to serve.")
+    _check_size(fetched.num_rows)
     return fetched
 
 
+def _read_nodes(files: Files, folder: str) -> pa.Table:
+    """A Parquet table of nodes, read by the driver itself: a local copy is on no other machine."""
+    _check_size(files.size(folder) // _MAX_BYTES_PER_NODE)
+    parts = [pq.ParquetFile(pa.BufferReader(files.read_bytes(f"{folder}/{name}"))) for name in files.children(folder)]
+    _check_size(sum(part.metadata.num_rows for part in parts))
+    return pa.concat_tables(part.read() for part in parts)
+
+
 def load_model(spark: SparkSession, folder: str) -> Forest:
     files = Files(spark)
     if not is_complete(files, folder):
         raise ModelNotFound([folder])
     metadata = _metadata(files, folder)
     if metadata["class"] == _NODE_TABLE:
-        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes")
-        return Forest.from_nodes(metadata["feature_names"], collect_nodes(nodes))
+        return Forest.from_nodes(metadata["feature_names"], _read_nodes(files, f"{folder}/nodes"))
     names, stage = _pipeline_stages(files, folder)
-    node = F.col("nodeData")
-    split = node["split"]
-    categorical = F.raise_error(f"{folder} splits on categories; only numeric splits can be served.")
-    nodes = spark.read.parquet(f"{stage}/data").select(
-        "treeID",
-        node["id"],
-        split["featureIndex"],
-        F.when(split["numCategories"] >= 0, categorical).otherwise(F.get(split["leftCategoriesOrThreshold"], 0)),
-        node["leftChild"],
-        node["rightChild"],
-        node["prediction"],
-    )
-    return Forest.from_nodes(names, collect_nodes(nodes.toDF(*NODE_COLUMNS)))
+    saved = _read_nodes(files, f"{stage}/data").flatten().flatten()
+    if pc.any(pc.greater_equal(saved["nodeData.split.numCategories"], 0)).as_py():
+        raise ValueError(f"{folder} splits on categories; only numeric splits can be served.")
+    threshold = pc.list_flatten(pc.list_slice(saved["nodeData.split.leftCategoriesOrThreshold"], 0, 1, return_fixed_size_list=True))
+    fields = ("id", "split.featureIndex", "leftChild", "rightChild", "prediction")
+    node, feature, left, right, price = (saved[f"nodeData.{name}"] for name in fields)
+    return Forest.from_nodes(names, pa.table([saved["treeID"], node, feature, threshold, left, right, price], NODE_COLUMNS))
 
 
 def load_first_model(spark: SparkSession, folders: Sequence[str]) -> Forest:

@@ -7,11 +7,14 @@ folders hide catalog entries of the same path. The root is thus a working copy o
 """
 
 import logging
+import os
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from hearthcast.operators.frames import small_table
 from hearthcast.sources import model_files
 from hearthcast.sources.model_files import ModelNotFound
 from hearthcast.sources.tables import read_table
-from hearthcast.storage import Files
+from hearthcast.storage import Files, new_folder, temporary_folders
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +34,9 @@ LEGACY = "model"
 
 MAX_LISTED_MODELS = 100_000
 
+# How a location that is unreachable, or holds damaged files, makes itself known.
+_UNREADABLE = (OSError, ValueError, KeyError, PySparkException, Py4JJavaError)
+
 _VERSION_PATH = rf"[^/]*/{VERSION_PREFIX}([0-9]+)"
 _LISTING_SCHEMA = "model_id long, model_path string, saved_ms long, has_metadata boolean, feature_names array<string>"
 
@@ -60,6 +66,11 @@ class SavedModel:
         return self.model_id is None, self.model_id or 0
 
 
+def _on_this_machine(folder: str) -> str:
+    """A path without a scheme would otherwise mean the cluster's default file system."""
+    return folder if re.match(r"\w+:", folder) else f"file://{os.path.abspath(folder)}"
+
+
 def serving_order(store: str) -> list[str]:
     """Where a store's model is looked for."""
     return [f"{store}/{CURRENT}", f"{store}/{VERSION_PREFIX}*", f"{store}/{LEGACY}"]
@@ -178,19 +189,41 @@ class ModelStore:
     def load(self, model_path: str) -> Forest:
         return self.load_all([self.find(model_path)])[0]
 
+    def locate(self, model_path: str, explicit: str | None = None, local_copy: str | None = None) -> tuple[str, Forest]:
+        """The first model that can be read, with its source: ``explicit``, the ``shared`` store, or ``local``.
+
+        ``local_copy`` is a folder on this machine. A location that cannot be reached or read holds no model.
+        """
+        attempts = {
+            "explicit": (explicit, lambda: model_files.load_model(self.spark, explicit)),
+            "shared": (model_path, lambda: self.load(model_path)),
+            "local": (local_copy, lambda: model_files.load_model(self.spark, _on_this_machine(local_copy))),
+        }
+        for source, (location, load) in attempts.items():
+            if location:
+                try:
+                    forest = load()
+                except _UNREADABLE as cause:
+                    log.warning("Passing over the %s model %s: %s", source, location, str(cause).partition("\n")[0])
+                else:
+                    log.info("Serving the %s model %s", source, location)
+                    return source, forest
+        raise ModelNotFound(location for location, _ in attempts.values() if location)
+
     def load_first(self, model_path: str, explicit: str | None = None, local_copy: str | None = None) -> Forest:
         """The model in the folder ``explicit``, else the store's ``model_path``, else that in ``local_copy``."""
-        if explicit and model_files.is_complete(self._files, explicit):
-            return model_files.load_model(self.spark, explicit)
-        if explicit:
-            log.warning("No model at %s; trying %s", explicit, model_path)
-        try:
-            return self.load(model_path)
-        except ModelNotFound:
-            if not (local_copy and model_files.is_complete(self._files, local_copy)):
-                raise ModelNotFound(filter(None, (explicit, model_path, local_copy))) from None
-        log.warning("The store has no %s; serving the copy at %s", model_path, local_copy)
-        return model_files.load_model(self.spark, local_copy)
+        return self.locate(model_path, explicit, local_copy)[1]
+
+    def keep_local_copy(self, model_path: str, local_copy: str) -> None:
+        """Copy a model to a folder on this machine, and verify that it loads from there with all its nodes."""
+        model, target = self.find(model_path), _on_this_machine(local_copy)
+        with temporary_folders(self.spark):
+            # Executors write the nodes, so they go to the shared folder first.
+            shared = f"{new_folder(self.spark, 'model')}/copy"
+            self.copy_to(model, shared)
+            model_files.copy_model(self.spark, shared, target, model_path)
+        if len(model_files.load_model(self.spark, target).value) != len(self.load(model_path).value):
+            raise OSError(f"The copy of {model_path} at {local_copy} is incomplete.")
 
     def folder(self, model_path: str) -> str:
         if not self.root:
@@ -209,12 +242,15 @@ class ModelStore:
         current = f"{model.store}/{CURRENT}"
         if model.model_path == current:
             return
-        target = self.folder(current)
+        self.copy_to(model, self.folder(current))
+        log.info("%s is now %s", model.model_path, current)
+
+    def copy_to(self, model: SavedModel, target: str) -> None:
+        """Save a model as the folder ``target`` on shared storage."""
         if model.model_id is None:
             model_files.copy_model(self.spark, self.folder(model.model_path), target, model.model_path)
         else:
             model_files.save_nodes(self._catalog_nodes([model]), model.feature_names, target, model.model_path)
-        log.info("%s is now %s", model.model_path, current)
 
     def add_version(self, store: str, source_folder: str) -> SavedModel:
         """Copy a model folder to the store's next version. Broken saves keep their numbers too."""

@@ -41,7 +41,16 @@ def batch_limit(spark: SparkSession, per_core: int, brief: bool = False) -> int:
     return spark.sparkContext.defaultParallelism * per_core // (BRIEF_BATCHES_PER_BATCH if brief else 1)
 
 
+def _offset_ranges(messages: DataFrame) -> DataFrame:
+    ends = F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset")
+    return messages.groupBy("topic_partition").agg(*ends)
+
+
 class Topic(ABC):
+    def offset_ranges(self) -> DataFrame:
+        """Each partition's ``first_offset``, and its ``end_offset`` just past the last message."""
+        return _offset_ranges(self.read())
+
     @abstractmethod
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -88,28 +97,27 @@ class FolderTopic(Topic):
         return F.col("outcome").eqNullSafe("rejected")
 
     def _delivered(self, stored: DataFrame) -> DataFrame:
-        messages = stored.where(~self._is_rejected()).select(ENVELOPE)
-        return on_all_cores(messages) if is_lopsided(self._stored(), self.path) else messages
+        return stored.where(~self._is_rejected()).select(ENVELOPE)
 
     def read(self) -> DataFrame:
-        return self._delivered(self._stored())
+        messages = self._delivered(self._stored())
+        return on_all_cores(messages) if is_lopsided(self._stored(), self.path) else messages
 
     def read_rejects(self) -> DataFrame:
         """The messages that the writing stream turned away, with their payloads and reasons."""
         return self._stored().where(self._is_rejected()).select(*ENVELOPE, "reject_reason")
 
+    def outcomes(self) -> tuple[int, int]:
+        """How many messages the writing stream has delivered, and how many it has turned away."""
+        return tuple(self._stored().agg(F.count_if(~self._is_rejected()), F.count_if(self._is_rejected())).first())
+
     def read_with_source(self, from_offset: int = 0) -> DataFrame:
         """Appended messages from an offset on, with the ``source_id`` that each was appended with."""
         stored = self._stored(", source_id long").where(F.col("topic_offset") >= from_offset)
         return stored.select(*ENVELOPE, "source_id")
 
     def offset_ranges(self) -> DataFrame:
-        """Each partition's ``first_offset``, and its ``end_offset`` just past the last message."""
-        return (
-            self._stored()
-            .groupBy("topic_partition")
-            .agg(F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset"))
-        )
+        return _offset_ranges(self._stored())
 
     def end_offset(self) -> int:
         """The offset at which the next append starts, past the end of every partition."""
@@ -159,10 +167,6 @@ class FolderTopic(Topic):
         }
         self._add(placed.withColumns(stamps).select(*ENVELOPE, "source_id"))
 
-    def replay(self, messages: DataFrame) -> None:
-        """Add messages of another topic with their envelopes unchanged."""
-        self._add(messages.select(ENVELOPE))
-
     def _add(self, stored: DataFrame) -> None:
         if self._files.exists(f"{self.path}/_spark_metadata"):
             raise ValueError(f"{self.path} is written by a stream; its readers would not see an append.")

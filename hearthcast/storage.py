@@ -85,8 +85,8 @@ class Files:
     """File operations on whatever file system a path names."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -142,14 +142,29 @@ class Files:
         system, location = self._locate(path)
         system.delete(location, True)
 
-    def read_json(self, path: str) -> Any:
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
+    def publish_json(self, path: str, document: Any) -> None:
+        """Write beside ``path`` and rename, so that a reader sees the old document or the new, never half of one."""
+        parent, separator, name = path.rpartition("/")
+        staged = f"{parent}{separator}_{name}.{uuid.uuid4().hex}"
+        self.write_json(staged, document)
+        system, source = self._locate(staged)
+        target = self._hadoop.Path(path)
+        if not system.rename(source, target):
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(source, target, options)
+
     def write_json(self, path: str, document: Any) -> None:
         system, location = self._locate(path)
         stream = system.create(location, True)

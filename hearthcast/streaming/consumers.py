@@ -1,9 +1,11 @@
 """Taking over a consumer group: a monitor continues from the offsets that the group committed."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.sources.topics import EARLIEST, FolderTopic, from_offsets, remember_offsets
+from hearthcast.sources.topics import EARLIEST, Topic, from_offsets, remember_offsets
 from hearthcast.streaming.monitors import Monitor
 from hearthcast.streaming.runs import UNTIL_DRAINED, Schedule, StreamJob
 from hearthcast.streaming.tables import MergedTable, merge_by
@@ -11,16 +13,28 @@ from hearthcast.streaming.tables import MergedTable, merge_by
 # The order in which commits supersede each other. A rewind counts like any other commit.
 COMMIT_ORDER = ("committed_at", "commit_id")
 
+_COMMIT_SCHEMA = (
+    "commit_id long, group_name string, topic_name string, topic_partition long, next_offset long, committed_at timestamp"
+)
+
 
 class ConsumerGroup(StreamJob):
-    """Feeds ``monitor`` from ``topic``, and stores how far it has read in each partition."""
+    """Feeds ``monitor`` from ``topic``, and commits how far it has read in each partition."""
 
-    def __init__(self, monitor: Monitor, topic: FolderTopic, commits: DataFrame, without_commit: str = EARLIEST):
-        """``commits`` are the group's own for this topic; ``without_commit`` rules the other partitions."""
+    def __init__(
+        self, monitor: Monitor, topic: Topic, commits: DataFrame, name: str, topic_name: str, without_commit: str = EARLIEST
+    ):
+        """``commits`` are those of all groups, and stay unchanged; ``without_commit`` rules partitions without one."""
         super().__init__(monitor.spark, monitor.folder)
         self.monitor = monitor
         self.topic = topic
-        committed = commits.groupBy("topic_partition").agg(
+        self.name = name
+        self.topic_name = topic_name
+        self.given = commits.where((F.col("group_name") == name) & (F.col("topic_name") == topic_name))
+        self.committed = MergedTable(self.spark, f"{self.folder}/commits", _COMMIT_SCHEMA)
+        last_id, last_ms = self.given.agg(F.max("commit_id"), F.max(F.unix_millis("committed_at"))).first()
+        self._last_given = (last_id or 0, last_ms or 0)
+        committed = self.given.groupBy("topic_partition").agg(
             F.max_by("next_offset", F.struct(*COMMIT_ORDER)).alias("committed")
         )
         start = F.coalesce("committed", "first_offset" if without_commit == EARLIEST else "end_offset")
@@ -45,9 +59,23 @@ class ConsumerGroup(StreamJob):
             F.count_if("is_object").alias("n_objects"),
         )
         self.delivered.add(batch_id, progress)
+        last_id, last_ms = self._last_given
+        commits = self.delivered.read().select(
+            F.lit(last_id + 1 + batch_id).cast("long").alias("commit_id"),
+            F.lit(self.name).alias("group_name"),
+            F.lit(self.topic_name).alias("topic_name"),
+            "topic_partition",
+            "next_offset",
+            F.timestamp_millis(F.lit(max(last_ms, round(time.time() * 1000)))).alias("committed_at"),
+        )
+        self.committed.add(batch_id, commits)
 
     def resume(self, schedule: Schedule = UNTIL_DRAINED) -> None:
-        self.run(self.topic.stream(), schedule=schedule)
+        self.run(self.topic.stream(brief=schedule.seconds is not None), schedule=schedule)
+
+    def commits(self) -> DataFrame:
+        """The working copy of the group's commits: those it was given, and one per partition and micro-batch since."""
+        return self.committed.read().unionByName(self.given)
 
     def positions(self) -> DataFrame:
         """For each partition: where the group started, what it has been given since, and where it stands."""

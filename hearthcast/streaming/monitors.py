@@ -18,7 +18,7 @@ from hearthcast.operators.recent import MESSAGE_ORDER, RECENT_MESSAGES, merge_re
 from hearthcast.profiles import FEED_NAMES
 from hearthcast.storage import Files
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable
+from hearthcast.streaming.tables import MergedTable, UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -46,14 +46,14 @@ class Monitor(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.summary.add(batch_id, summarize_recent(accepted(batch), self.fields, self.size, self.by))
-        self.publish(batch)
+        self.publish(batch, batch_id)
 
     @abstractmethod
-    def publish(self, batch: DataFrame) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Write out what the monitor shows, now that ``batch`` is in the summary."""
 
     def _publish_document(self, name: str, document: dict) -> None:
-        Files(self.spark).write_json(f"{self.folder}/{name}.json", document)
+        Files(self.spark).publish_json(f"{self.folder}/{name}.json", document)
 
 
 def _documents(rows: DataFrame, *columns: Column | str) -> list[dict]:
@@ -70,7 +70,7 @@ class PriceSummary(Monitor):
     def stats(self) -> DataFrame:
         return self.summary.read().select(monitoring.price_stats())
 
-    def publish(self, batch: DataFrame) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         self._publish_document("stats", _documents(self.stats())[0])
 
 
@@ -82,7 +82,7 @@ class Dashboard(PriceSummary):
     def feed(self) -> DataFrame:
         return monitoring.feed(self.summary.read())
 
-    def publish(self, batch: DataFrame) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         features = F.struct(*FEED_NAMES.values()).alias("features")
         records = _documents(self.feed(), "id", "prediction", features, F.col("timestamp_ms").alias("timestamp"))
         stats = _documents(self.stats())[0]
@@ -91,17 +91,24 @@ class Dashboard(PriceSummary):
 
 
 class SenderDashboards(Monitor):
-    """A price summary for each sender, published as the table ``senders``."""
+    """A price summary for each sender, published as the table ``senders``. A micro-batch writes only its own."""
 
     fields = ["prediction"]
     by = ["sender_id"]
 
+    def __init__(self, spark: SparkSession, folder: str, size: int = RECENT_MESSAGES):
+        super().__init__(spark, folder, size)
+        stats = "total long, avg_price double, max_price double, min_price double, last_price double"
+        self.senders = UpsertTable(spark, f"{folder}/senders", "sender_id long", stats)
+
     def stats(self) -> DataFrame:
-        last_price = F.get("recent.prediction", 0).alias("last_price")
-        return self.summary.read().select("sender_id", *monitoring.price_stats(), last_price)
+        return self.senders.read()
 
-    def publish(self, batch: DataFrame) -> None:
-        self.stats().write.mode("overwrite").parquet(f"{self.folder}/senders")
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        active = accepted(batch).select(F.col("sender_id").alias("active")).distinct()
+        changed = self.summary.read(lambda rows: rows.join(active, F.expr("sender_id <=> active"), "left_semi"))
+        last_price = F.get("recent.prediction", 0).alias("last_price")
+        self.senders.upsert(batch_id, changed.select("sender_id", *monitoring.price_stats(), last_price))
 
 
 class ErrorMonitor(Monitor):
@@ -118,7 +125,7 @@ class ErrorMonitor(Monitor):
     def series(self) -> DataFrame:
         return monitoring.error_series(self.summary.read())
 
-    def publish(self, batch: DataFrame) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         skipped = dict(batch.where(~is_accepted()).groupBy("reject_reason").count().collect())
         if skipped:
             log.info("Skipped results in this micro-batch: %s", skipped)

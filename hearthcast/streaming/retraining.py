@@ -100,9 +100,7 @@ class SelfTrainingScorer(StreamJob):
         )
         if serving.n_results >= self.policy.min_results:
             serving = self._check(serving, batch_id)
-        staged = f"{self._decision_path(batch_id)}.new"
-        self._files.write_json(staged, asdict(serving))
-        self._files.rename(staged, self._decision_path(batch_id))
+        self._files.publish_json(self._decision_path(batch_id), asdict(serving))
 
     def _decision_path(self, batch_id: int) -> str:
         return f"{self.folder}/decisions/{batch_id}.json"

@@ -1,23 +1,26 @@
 """Streams whose answers a late message can overturn: resends, latencies and alerts.
 
-Each keeps a compact log of what it has seen. A micro-batch adds to the log, then recomputes the
-periods that it touches from the log. The outcome is the same however messages are batched.
+Each keeps a compact log of what it has seen. A micro-batch adds to the log, recomputes only the answers
+that its own messages can change, and stores those as upserts. So its cost follows the batch and not the
+day or the history, and the outcome is the same however messages are batched.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthcast.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from hearthcast.functions.times import HOUR_MS, MINUTE_MS
 from hearthcast.operators.messages import identified, monitored_results
 from hearthcast.operators.monitoring import in_thousands
 from hearthcast.operators.ordering import look_back
 from hearthcast.operators.recent import RECENT_MESSAGES
 from hearthcast.storage import Files
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable, PeriodTable, merge_by
+from hearthcast.streaming.tables import MergedTable, UpsertTable, merge_by, touched_spans, within
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,16 @@ def _millis() -> Column:
     return F.unix_millis("record_ts").alias("ms")
 
 
+def _near(rows: DataFrame, batch: DataFrame, keys: Sequence[str], slot: Column, steps: range) -> DataFrame:
+    """The ``rows`` that have the ``keys`` of a row of ``batch``, in a ``slot`` one of ``steps`` after that row's.
+
+    Structs compare their null fields as equal, so a null sender matches itself.
+    """
+    nearby = F.explode(F.sequence(slot + steps[0], slot + steps[-1])).alias("slot")
+    wanted = batch.select(*keys, nearby).select(F.struct(*keys, "slot").alias("wanted")).distinct()
+    return rows.join(wanted, F.struct(*keys, slot.alias("slot")) == F.col("wanted"), "left_semi")
+
+
 class Deduplicator(StreamJob):
     """Drops resends: messages that follow one with the same sender and payload within ``horizon_ms``.
 
@@ -33,7 +46,7 @@ class Deduplicator(StreamJob):
     matter to the next slot. So any number of copies shrinks to one row per slot before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, horizon_ms: int = HOUR_MS, period_ms: int = DAY_MS):
+    def __init__(self, spark: SparkSession, folder: str, horizon_ms: int = HOUR_MS):
         super().__init__(spark, folder)
         self.horizon_ms = horizon_ms
         self.slots = MergedTable(
@@ -43,8 +56,8 @@ class Deduplicator(StreamJob):
             merge_by(["slot_ms", "sender_id", "payload"], first=F.min, last_ms=F.max),
             sort_by="slot_ms",
         )
-        schema = "message_id long, sender_id long, record_ts timestamp, payload string"
-        self.kept = PeriodTable(spark, f"{folder}/kept", schema, period_ms)
+        keys = "slot_ms long, sender_id long, payload string"
+        self.originals = UpsertTable(spark, f"{folder}/originals", keys, "message_id long, ms long")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         timed = messages.where(F.col("payload").isNotNull()).withColumn("ms", _millis())
@@ -58,26 +71,31 @@ class Deduplicator(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.slots.add(batch_id, self.slots.merge(batch))
-        periods = self.kept.touched(batch, F.col("last_ms"), after_ms=self.horizon_ms)
-        slots = self.slots.read().where(self.kept.within(periods, F.col("slot_ms"), before_ms=2 * self.horizon_ms))
-        previous = F.lag("last_ms").over(Window.partitionBy("sender_id", "payload").orderBy("slot_ms"))
-        is_resend = F.coalesce(F.col("first.ms") - previous <= self.horizon_ms, F.lit(False))
-        originals = slots.withColumn("is_resend", is_resend).where(~F.col("is_resend"))
-        sent_at = F.timestamp_millis("first.ms").alias("record_ts")
-        rows = originals.select("first.message_id", "sender_id", sent_at, "payload")
-        self.kept.replace(periods, rows, _millis())
+        spans = touched_spans(batch, F.col("slot_ms"), self.horizon_ms)
+        keys, slot = ["sender_id", "payload"], F.floor(F.col("slot_ms") / self.horizon_ms)
+        nearby = within(spans, F.col("slot_ms"), self.horizon_ms)
+        # A copy decides about its own slot and the next, and its own depends on the one before.
+        slots = self.slots.read(lambda rows: _near(rows.where(nearby), batch, keys, slot, range(-1, 2)))
+        previous = F.lag("last_ms").over(Window.partitionBy(*keys).orderBy("slot_ms"))
+        judged = slots.withColumn("is_resend", F.coalesce(F.col("first.ms") - previous <= self.horizon_ms, F.lit(False)))
+        revised = _near(judged, batch, keys, slot, range(2)).select("slot_ms", *keys, "first.*", "is_resend")
+        self.originals.upsert(batch_id, revised, ~F.col("is_resend"))
+
+    def kept(self) -> DataFrame:
+        """The messages that are no resends, with their payloads."""
+        return self.originals.read().select("message_id", "sender_id", F.timestamp_millis("ms").alias("record_ts"), "payload")
 
 
 class LatencyTracker(StreamJob):
     """Matches each request with the first result of its sender and id that follows within ``wait_ms``."""
 
-    def __init__(self, spark: SparkSession, folder: str, wait_ms: int = 10 * MINUTE_MS, period_ms: int = DAY_MS):
+    def __init__(self, spark: SparkSession, folder: str, wait_ms: int = 10 * MINUTE_MS):
         super().__init__(spark, folder)
         self.wait_ms = wait_ms
         seen = "is_request boolean, message_id long, sender_id long, id long, ms long"
         self.seen = MergedTable(spark, f"{folder}/seen", seen, sort_by="ms")
-        answers = "message_id long, id long, result_message_id long, latency_ms long, ms long"
-        self.answers = PeriodTable(spark, f"{folder}/answers", answers, period_ms)
+        answer = "id long, result_message_id long, latency_ms long"
+        self.answers = UpsertTable(spark, f"{folder}/latencies", "ms long, message_id long", answer)
 
     def transform(self, requests: DataFrame, results: DataFrame) -> DataFrame:
         asked, answered = requests.withColumn("is_request", F.lit(True)), results.withColumn("is_request", F.lit(False))
@@ -85,9 +103,11 @@ class LatencyTracker(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.seen.add(batch_id, batch)
-        periods = self.answers.touched(batch, F.col("ms"), before_ms=self.wait_ms)
-        seen = self.seen.read().where(self.answers.within(periods, F.col("ms"), after_ms=self.wait_ms))
-        self.answers.replace(periods, first_answers(seen, self.wait_ms), F.col("ms"))
+        keys, slot = ["sender_id", "id"], F.floor(F.col("ms") / self.wait_ms)
+        nearby = within(touched_spans(batch, F.col("ms"), self.wait_ms), F.col("ms"), self.wait_ms)
+        # A message can change the answers of its own slot and the one before, and those look one slot ahead.
+        seen = self.seen.read(lambda rows: _near(rows.where(nearby), batch, keys, slot, range(-1, 2)))
+        self.answers.upsert(batch_id, _near(first_answers(seen, self.wait_ms), batch, keys, slot, range(-1, 1)))
 
     def latencies(self) -> DataFrame:
         return self.answers.read().drop("ms")
@@ -124,13 +144,14 @@ def first_answers(seen: DataFrame, wait_ms: int) -> DataFrame:
     # share a moment, but there is one answer for each, so adaptive execution can split such a key.
     requests = seen.where("is_request").withColumn("moment", F.struct(*key, "ms"))
     joined = requests.join(answered.hint("merge"), "moment", "left")
-    return joined.select("message_id", "id", "result_message_id", "latency_ms", "ms")
+    return joined.select("message_id", "sender_id", "id", "result_message_id", "latency_ms", "ms")
 
 
 class ErrorAlerts(StreamJob):
     """Records each change between ``alert`` and ``normal``, by the MAE of the last ``size`` results.
 
-    The newest change is published as ``alert.json``.
+    The newest change is published as ``alert.json``. Results are counted per ``period_ms``, which is
+    how closely a micro-batch finds the ``size`` results on either side of its own.
     """
 
     def __init__(
@@ -139,15 +160,15 @@ class ErrorAlerts(StreamJob):
         folder: str,
         limit_k: float = 35.0,
         size: int = RECENT_MESSAGES,
-        period_ms: int = DAY_MS,
+        period_ms: int = MINUTE_MS,
     ):
         super().__init__(spark, folder)
         self.limit_k = limit_k
         self.size = size
+        self.period_ms = period_ms
         self.errors = MergedTable(spark, f"{folder}/errors", "ms long, message_id long, error_k double", sort_by="ms")
-        self.counts = MergedTable(spark, f"{folder}/counts", "period long, n long", merge_by(["period"], n=F.sum))
-        schema = "message_id long, record_ts timestamp, state string, mae_k double"
-        self.changes = PeriodTable(spark, f"{folder}/changes", schema, period_ms)
+        self.counts = MergedTable(spark, f"{folder}/periods", "start_ms long, n long", merge_by(["start_ms"], n=F.sum))
+        self.states = UpsertTable(spark, f"{folder}/states", "ms long, message_id long", "state string, mae_k double")
 
     def transform(self, results: DataFrame) -> DataFrame:
         error = in_thousands(F.col("error")).alias("error_k")
@@ -155,16 +176,33 @@ class ErrorAlerts(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.errors.add(batch_id, batch)
-        arrived = batch.groupBy(self.changes.period_of(F.col("ms")).alias("period")).agg(F.count("*").alias("n"))
-        self.counts.add(batch_id, arrived)
-        counts = dict(self.counts.read().collect())
-        # A result affects the next `size` results, and each of those depends on `size` before it.
-        stale = _widen(self.changes.touched(batch, F.col("ms")), counts, sorted(counts), self.size)
-        needed = _widen(stale, counts, sorted(counts, reverse=True), self.size)
-        errors = self.errors.read().where(self.changes.within(needed, F.col("ms")))
-        self.changes.replace(stale, self._state_changes(errors), _millis())
+        period = F.col("ms") - F.pmod("ms", F.lit(self.period_ms))
+        self.counts.add(batch_id, batch.groupBy(period.alias("start_ms")).agg(F.count("*").alias("n")))
+        if spans := touched_spans(batch, F.col("ms"), self.period_ms):
+            # A result affects the next `size` results, and each of those depends on `size` before it.
+            needed = self._widened(spans)
+            stale = within([(first, last) for (first, _), (_, last) in zip(spans, needed)], F.col("ms"))
+            fresh = self._state_changes(self.errors.read().where(within(needed, F.col("ms")))).where(stale)
+            before = self.states.read(lambda rows: rows.where(stale)).select("ms", "message_id", F.col("mae_k").alias("was"))
+            revised = fresh.join(before, ["ms", "message_id"], "full").where(~F.col("mae_k").eqNullSafe(F.col("was")))
+            self.states.upsert(batch_id, revised, F.col("state").isNotNull())
         self._publish()
 
+    def _widened(self, spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Each span with the periods that hold the ``size`` results before it and after it."""
+        counts, start = self.counts.read(), F.col("start_ms")
+        before = counts.where(start < spans[0][0]).orderBy(start.desc()).limit(self.size)
+        after = counts.where(start > spans[-1][1]).orderBy(start).limit(self.size)
+        starts, sizes = zip(*sorted(counts.where(start.between(spans[0][0], spans[-1][1])).union(before).union(after).collect()))
+        totals = list(accumulate(sizes, initial=0))
+
+        def widen(first_ms: int, last_ms: int) -> tuple[int, int]:
+            first = bisect_right(totals, totals[bisect_left(starts, first_ms)] - self.size) - 1
+            end = bisect_left(totals, totals[bisect_right(starts, last_ms)] + self.size)
+            return starts[max(first, 0)], starts[min(end, len(starts)) - 1] + self.period_ms - 1
+
+        return [widen(*span) for span in spans]
+
     def _state_changes(self, errors: DataFrame) -> DataFrame:
         def means(in_order: WindowSpec) -> dict[str, Column]:
             return {
@@ -179,21 +217,14 @@ class ErrorAlerts(StreamJob):
             (position == self.size) | ((position > self.size) & has_changed)
         )
         state = F.when(is_alert, "alert").otherwise("normal")
-        return changes.select("message_id", F.timestamp_millis("ms").alias("record_ts"), state.alias("state"), "mae_k")
+        return changes.select("ms", "message_id", state.alias("state"), "mae_k")
+
+    def changes(self) -> DataFrame:
+        """The 100th result, and each later one at which the state changes."""
+        return self.states.read().select("message_id", F.timestamp_millis("ms").alias("record_ts"), "state", "mae_k")
 
     def _publish(self) -> None:
-        changes = self.changes.read().select(_millis(), "message_id", "state", "mae_k")
-        newest = changes.orderBy(F.desc("ms"), F.desc("message_id")).first()
+        newest = self.states.read().orderBy(F.desc("ms"), F.desc("message_id")).first()
         if newest:
-            Files(self.spark).write_json(f"{self.folder}/alert.json", newest.asDict())
+            Files(self.spark).publish_json(f"{self.folder}/alert.json", newest.asDict())
             log.log(logging.WARNING if newest.state == "alert" else logging.INFO, "Error state: %s", newest)
-
-
-def _widen(periods: Iterable[int], counts: Mapping[int, int], direction: Iterable[int], rows: int) -> list[int]:
-    """``periods``, each with those that hold the next ``rows`` rows when going through ``direction``."""
-    given, widened, missing = set(periods), [], 0
-    for period in direction:
-        if period in given or missing > 0:
-            widened.append(period)
-            missing = rows if period in given else missing - counts[period]
-    return sorted(widened)

@@ -4,6 +4,7 @@ import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,13 +12,18 @@ from hearthcast.storage import cached, temporary_folders
 
 _POLL_SECONDS = 0.02
 
+# How long a stop waits for the micro-batch in flight: at most this long, and this share of a time limit.
+PATIENCE_SECONDS = 600
+PATIENCE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Schedule:
     """How long a stream runs.
 
     By default it works off what the topic holds and ends. With ``follow`` it waits for more,
-    looking every ``interval_seconds``. Either way it stops after ``seconds``, if that is given.
+    looking every ``interval_seconds``. Either way it stops after ``seconds``, if that is given. A
+    micro-batch that needs over a tenth of that time more is left to the next run.
     """
 
     follow: bool = False
@@ -43,7 +49,7 @@ def finish(query: StreamingQuery, schedule: Schedule = UNTIL_DRAINED) -> None:
         if schedule.seconds is None:
             query.awaitTermination()
         elif not query.awaitTermination(schedule.seconds):
-            stop_gracefully(query)
+            stop_gracefully(query, min(PATIENCE_SECONDS, PATIENCE_SHARE * schedule.seconds))
     finally:
         query.stop()
 
@@ -54,7 +60,7 @@ def confirm_started(query: StreamingQuery) -> None:
         pass
 
 
-def stop_gracefully(query: StreamingQuery, patience_seconds: float = 600) -> None:
+def stop_gracefully(query: StreamingQuery, patience_seconds: float = PATIENCE_SECONDS) -> None:
     """Let the micro-batch in flight commit, then stop. One that is cut short is redone at the next start."""
 
     def last_batch() -> int | None:
@@ -62,7 +68,11 @@ def stop_gracefully(query: StreamingQuery, patience_seconds: float = 600) -> Non
         return progress and progress["batchId"]
 
     before, deadline = last_batch(), time.monotonic() + patience_seconds
-    while query.status["isTriggerActive"] and last_batch() == before and time.monotonic() < deadline:
+    while query.status["isTriggerActive"] and last_batch() == before:
+        if time.monotonic() >= deadline:
+            # A plain stop can miss a micro-batch that has not yet submitted its job, and would wait for all of it.
+            SparkContext.getOrCreate()._jsc.sc().cancelJobGroupAndFutureJobs(query.runId)
+            break
         if query.awaitTermination(_POLL_SECONDS):
             break
     query.stop()

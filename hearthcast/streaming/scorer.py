@@ -109,11 +109,11 @@ class Scorer:
         runs.confirm_started(query)
         return query
 
-    def stop(self) -> None:
-        """Stop this scorer gracefully if it is running in this session."""
+    def stop(self, patience_seconds: float = runs.PATIENCE_SECONDS) -> None:
+        """Stop this scorer if it runs in this session. A micro-batch that outlasts the patience is redone later."""
         for query in self.spark.streams.active:
             if query.name == self.name:
-                runs.stop_gracefully(query)
+                runs.stop_gracefully(query, patience_seconds)
                 log.info("Stopped the %s", self.name)
 
     def run(self, answer: Answer, schedule: Schedule = UNTIL_DRAINED, console: bool = False) -> None:
@@ -132,13 +132,19 @@ class Scorer:
         writer = self.replies.stream().select("payload").writeStream.format("console").option("truncate", False)
         return runs.start(writer, f"{self.folder}/console", schedule)
 
-    def launch(self, store: ModelStore, name: str, schedule: Schedule = UNTIL_DRAINED) -> StreamingQuery:
+    def launch(
+        self, store: ModelStore, name: str, schedule: Schedule = UNTIL_DRAINED, wire_fields: Sequence[str] | None = None
+    ) -> StreamingQuery:
         """Deploy the model that store ``name`` should serve, in place of the scorer that is running.
 
-        The model is found and loaded first, so a store without one leaves the old scorer at work.
+        A model that was trained under other names takes the ``wire_fields`` in their order. It is found,
+        loaded and matched first, so a store without a fitting one leaves the old scorer at work.
         """
         model = store.resolve(name)
-        answer = with_prices(store.load_all([model])[0], store.release_name(model))
+        forest = store.load_all([model])[0]
+        if wire_fields and set(forest.feature_names) != set(wire_fields):
+            forest = forest.renamed(wire_fields)
+        answer = with_prices(forest, store.release_name(model))
         if model.version is not None:
             store.make_current(model)
         self.stop()

@@ -6,21 +6,32 @@ store, and they send all rows of a key to one task. These two patterns do neithe
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.times import DAY_MS
 from hearthcast.operators.frames import small_table
 from hearthcast.storage import Files
 
 # A segment of up to this size is merged with every new micro-batch.
 SMALL_SEGMENT_BYTES = 1024 * 1024
 
+# The times that a micro-batch touches are covered by at most this many ranges.
+MAX_SPANS = 32
+
 _COMMITTED = "_COMMITTED"
 
+Restriction = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class _Segment:
@@ -42,7 +53,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Callable[[DataFrame], DataFrame] = _everything,
         sort_by: str | None = None,
     ):
         self.spark = spark
@@ -69,9 +80,11 @@ class MergedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[segment.path for segment in segments])
 
-    def read(self) -> DataFrame:
+    def read(self, restrict: Restriction = _everything) -> DataFrame:
+        """The merged rows. ``restrict`` picks keys before the merge, so that the others are never shuffled."""
         live = self._live_segments()
-        return self._scan(live) if len(live) == 1 else self.merge(self._scan(live))
+        rows = restrict(self._scan(live))
+        return rows if len(live) == 1 else self.merge(rows)
 
     def add(self, batch_id: int, partial: DataFrame) -> bool:
         """Store a micro-batch's result, itself merged. False, changing nothing, if it is already there."""
@@ -105,61 +118,38 @@ def merge_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Call
     return lambda rows: rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in aggregates.items()])
 
 
-class PeriodTable:
-    """A table divided by period, for results that a late message can revise.
+class UpsertTable:
+    """A table in which a micro-batch replaces or deletes rows by ``keys``, and writes only those.
 
-    A micro-batch recomputes only the periods that it touches, so its cost does not grow with the
-    history. Use shorter periods on a busy topic, and never change them for an existing table.
+    ``keys`` and ``values`` are schemas. Rows are sorted by the first key, so scans can skip by it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period_ms: int = DAY_MS):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.period_ms = period_ms
-
-    def period_of(self, millis: Column) -> Column:
-        return F.floor(millis / self.period_ms)
-
-    def touched(self, rows: DataFrame, millis: Column, before_ms: int = 0, after_ms: int = 0) -> list[int]:
-        """The periods that come within the given distances of a row's time."""
-        near = F.sequence(self.period_of(millis - before_ms), self.period_of(millis + after_ms))
-        return sorted(row[0] for row in rows.select(F.explode(near)).distinct().collect())
-
-    def within(self, periods: Iterable[int], millis: Column, before_ms: int = 0, after_ms: int = 0) -> Column:
-        """A condition for times in ``periods`` or just around them, as ranges that a scan can skip by."""
-        spans: list[list[int]] = []
-        for period in sorted(periods):
-            if spans and spans[-1][1] == period:
-                spans[-1][1] += 1
-            else:
-                spans.append([period, period + 1])
-        ranges = [
-            millis.between(start * self.period_ms - before_ms, end * self.period_ms - 1 + after_ms)
-            for start, end in spans
-        ]
-        return _any_of(ranges)
-
-    def replace(self, periods: Sequence[int], rows: DataFrame, millis: Column) -> None:
-        """Make ``rows`` the content of ``periods``; rows of other periods are ignored."""
-        fresh = rows.where(self.within(periods, millis)).withColumn("period", self.period_of(millis))
-        # Only periods that get a row are overwritten, so each gets a filler, in case it has become empty.
-        fillers = small_table(
-            self.spark, [{"period": period, "is_filler": True} for period in periods], "period long, is_filler boolean"
-        )
-        written = fresh.unionByName(fillers, allowMissingColumns=True).write.partitionBy("period")
-        written.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def read(self) -> DataFrame:
-        if not Files(self.spark).count_children(self.path):
-            return small_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, is_filler boolean, period long").parquet(self.path)
-        return stored.where(F.col("is_filler").isNull()).drop("is_filler", "period")
+    def __init__(self, spark: SparkSession, path: str, keys: str, values: str):
+        self.keys = [field.split()[0] for field in keys.split(", ")]
+        self.values = [field.split()[0] for field in values.split(", ")]
+        schema = f"{keys}, latest struct<batch_id long, is_live boolean, {values}>"
+        self.versions = MergedTable(spark, path, schema, merge_by(self.keys, latest=F.max), sort_by=self.keys[0])
+
+    def upsert(self, batch_id: int, rows: DataFrame, is_live: Column | None = None) -> None:
+        """Store ``rows``, one for each key. Those that are not ``is_live`` delete their key."""
+        live = F.lit(True) if is_live is None else is_live
+        version = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), live.alias("is_live"), *self.values)
+        self.versions.add(batch_id, rows.select(*self.keys, version.alias("latest")))
+
+    def read(self, restrict: Restriction = _everything) -> DataFrame:
+        current = self.versions.read(restrict).where("latest.is_live")
+        return current.select(*self.keys, *(F.col("latest")[name].alias(name) for name in self.values))
+
+
+def touched_spans(rows: DataFrame, millis: Column, period_ms: int) -> list[tuple[int, int]]:
+    """At most ``MAX_SPANS`` ranges, first and last millisecond, that cover the periods of ``rows``."""
+    periods = sorted(row[0] for row in rows.select(F.floor(millis / period_ms)).distinct().collect())
+    gaps = [(after - before, before, after) for before, after in pairwise(periods) if after - before > 1]
+    widest = sorted(gap[1:] for gap in sorted(gaps, reverse=True)[: MAX_SPANS - 1])
+    ends = [*periods[:1], *chain.from_iterable(widest), *periods[-1:]]
+    return [(first * period_ms, (last + 1) * period_ms - 1) for first, last in batched(ends, 2)]
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """The conditions joined by ``or``, as a balanced tree so that many of them nest only a little."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+def within(spans: Sequence[tuple[int, int]], millis: Column, margin_ms: int = 0) -> Column:
+    """A condition for times in ``spans`` or up to ``margin_ms`` around them, which a scan can skip by."""
+    return reduce(or_, (millis.between(first - margin_ms, last + margin_ms) for first, last in spans), F.lit(False))

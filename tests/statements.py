@@ -15,6 +15,8 @@ from hearthcast.plans import (
     live_monitoring_sql,
     live_scoring,
     live_scoring_sql,
+    pricing,
+    pricing_sql,
     publishing,
     publishing_sql,
     requests,
@@ -75,6 +77,8 @@ BATCH_JOBS = {
     delivery.reconcile_requests_results: delivery_sql.RECONCILE_REQUESTS_RESULTS,
     delivery.late_messages: delivery_sql.LATE_MESSAGES,
     delivery.consumer_lag: delivery_sql.CONSUMER_LAG,
+    serving.score_through_outage: serving_sql.PRICES_THROUGH_OUTAGE,
+    pricing.score_uploaded_files: pricing_sql.PRICED_LINES,
 }
 
 STREAM_JOBS = {
@@ -92,6 +96,7 @@ STREAM_JOBS = {
     live_monitoring.stream_sliding_errors: live_monitoring_sql.SLIDING_ERRORS,
     live_monitoring.stream_error_alerts: live_monitoring_sql.ERROR_ALERTS,
     live_monitoring.resume_consumer_groups: live_monitoring_sql.CONSUMER_POSITIONS,
+    live_monitoring.stream_monitors_from_commits: live_monitoring_sql.MONITORS_FROM_COMMITS,
     live_monitoring.stream_archive_predictions: live_monitoring_sql.ARCHIVED_DAYS,
     live_monitoring.stream_upsert_results: live_monitoring_sql.LATEST_RESULTS,
     live_monitoring.stream_dedupe_requests: live_monitoring_sql.ORIGINAL_REQUESTS,

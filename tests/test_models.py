@@ -14,12 +14,12 @@ from hearthcast.models import forest as forests
 from hearthcast.models.fitting import ForestSettings, fit_forest
 from hearthcast.models.forest import Forest
 from hearthcast.models.scoring import score
-from hearthcast.plans import serving
+from hearthcast.plans import live_scoring, serving
 from hearthcast.profiles import DISTRICT
 from hearthcast.sources import model_files
 from hearthcast.sources.model_files import ModelNotFound
 from hearthcast.sources.model_store import ModelStore
-from tests.statements import BATCH_JOBS
+from tests.statements import BATCH_JOBS, STREAM_JOBS
 from tests.support import MONDAY, assert_matches_sql, read_rows, rows_of, write_rows
 
 SMALL = ForestSettings(num_trees=7, max_depth=6)
@@ -175,6 +175,21 @@ def test_models_are_looked_for_in_order(spark, tiny_tables, fitted, tmp_path):
         store.load_first("trial/model_current", explicit=missing)
 
 
+@pytest.mark.parametrize("damage", ["absent", "unreadable"])
+def test_the_local_copy_serves_without_the_catalog(spark, tiny_tables, tmp_path, damage):
+    local, tables = str(tmp_path / "local"), tmp_path / "tables"
+    ModelStore(spark, catalog_dir=tiny_tables).keep_local_copy("district/model", local)
+    tables.mkdir()
+    for name in ("service_calls.parquet", "district_requests.parquet"):
+        (tables / name).symlink_to(f"{tiny_tables}/{name}")
+    if damage == "unreadable":
+        (tables / "saved_models.parquet").write_text("deliberately not Parquet")
+    for job in (serving.score_batch_calls, live_scoring.stream_score_districts):
+        assert_matches_sql(job(spark, str(tables), local_model_dir=local), (BATCH_JOBS | STREAM_JOBS)[job], tiny_tables)
+        with pytest.raises(ModelNotFound, match=f"district/model, {tmp_path}/none"):
+            job(spark, str(tables), local_model_dir=str(tmp_path / "none"))
+
+
 def test_one_bad_value_fails_its_whole_batch_call_with_a_message(spark, own_tables, tiny_tables, tmp_path):
     good = dict.fromkeys(DISTRICT.features, " 2.5 ")
     lists = [[good, good | {"med_inc": "-1"}], [good, good | {"latitude": "3,5"}], [good, None], [], None]

@@ -4,10 +4,12 @@ import json
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from hearthcast.models.fitting import ForestSettings
 from hearthcast.plans import live_scoring, live_scoring_sql
+from hearthcast.plans.shared_sql import HOUR, LABELLED_REQUESTS
 from hearthcast.profiles import DISTRICT, HOUSE
 from hearthcast.sources import topics
 from hearthcast.sources.model_files import ModelNotFound
@@ -16,7 +18,7 @@ from hearthcast.sources.topics import LATEST, FolderTopic, KafkaTopic, open_topi
 from hearthcast.streaming.retraining import RetrainPolicy
 from hearthcast.streaming.runs import Schedule
 from hearthcast.streaming.scorer import Scorer, with_prices
-from tests.support import MONDAY, add_messages, assert_matches_sql, message, read_rows, rows_of, write_rows
+from tests.support import MONDAY, add_messages, assert_matches_sql, message, queried, read_rows, rows_of, write_rows
 
 HOUSE_REQUEST = dict(zip(HOUSE.wire_fields, [1800, 3, 2, 1990, 1.25, 1, 5]))
 
@@ -70,7 +72,7 @@ def test_a_timed_run_leaves_the_rest_for_the_next(spark, tiny_tables, tmp_path):
         assert not spark.streams.active
         return ids_of(replies.read())
 
-    assert 0 < len(answered_after(Schedule(seconds=0.01), maxFilesPerTrigger=1)) < 12
+    assert len(answered_after(Schedule(seconds=0.01), maxFilesPerTrigger=1)) < 12
     assert answered_after(Schedule()) == list(range(12))
 
 
@@ -112,12 +114,50 @@ def test_a_launch_replaces_the_running_scorer_while_requests_wait(spark, tiny_ta
     assert models == {"house/models/version_10": 1, "house/models/version_8": 3}
 
 
-def test_a_topic_of_several_files_is_served_in_place_across_two_launches(spark, own_tables, tmp_path):
-    for n in range(4):
+def test_a_time_limit_holds_within_one_large_file(spark, tables, tmp_path):
+    assert live_scoring.timed_scoring_run(spark, tables, str(tmp_path), seconds=0.01).isEmpty()
+    assert_matches_sql(live_scoring.timed_scoring_run(spark, tables, str(tmp_path)), live_scoring_sql.SCORED_DISTRICT_REQUESTS, tables)
+
+
+def test_a_relaunch_serves_a_topic_that_has_grown_from_one_file(spark, own_tables, tmp_path):
+    for n in range(3):
         add_messages(own_tables, "house_requests", [message(n, HOUSE_REQUEST)])
-    served = live_scoring.launch_scoring_service(spark, str(own_tables), str(tmp_path / "out"))
-    assert ids_of(served) == [0, 1, 2, 3]
-    assert (tmp_path / "out/checkpoint/commits/1").exists() and not (tmp_path / "out/requests").exists()
+        assert ids_of(live_scoring.launch_scoring_service(spark, str(own_tables), str(tmp_path / "out"))) == [*range(n + 1)]
+
+
+def test_the_self_training_scorer_takes_same_day_and_late_requests_once(spark, own_tables, tiny_tables, tmp_path):
+    write_rows(own_tables, "districts", [], like=tiny_tables)
+    request = dict.fromkeys([*DISTRICT.wire_fields, "actual_price"], 1)
+
+    def scored_after(times):
+        add_messages(own_tables, "district_requests", [message(n, request, seconds) for n, seconds in times.items()])
+        return ids_of(live_scoring.stream_auto_retrain(spark, str(own_tables), str(tmp_path / "out")))
+
+    assert scored_after({0: 10, 1: 20, 2: 30}) == [0, 1, 2]
+    assert scored_after({3: 40, 4: -100_000, 5: 100_000}) == [0, 1, 2, 3, 4, 5]
+
+
+def test_the_online_formula_equals_a_direct_fit_after_late_requests(spark, tables, own_tables, tmp_path):
+    messages = read_rows(tables, "district_requests")
+    for part in (messages[::2], messages[1::2]):
+        add_messages(own_tables, "district_requests", part)
+        found = rows_of(live_scoring.stream_online_learning(spark, str(own_tables), str(tmp_path)).orderBy("hour_start"))
+    columns = f"epoch({HOUR}), 1, {', '.join(DISTRICT.wire_fields)}, actual_price"
+    rows = np.array([[*row.values()] for row in queried(tables, f"SELECT {columns} FROM {LABELLED_REQUESTS}")])
+    number, inputs, prices = np.unique(rows[:, 0], return_inverse=True)[1], rows[:, 1:-1], rows[:, -1]
+    served = catalog_model(spark, tables, "district/model").predict(inputs[:, 1:].copy())
+
+    def formula(hour):
+        scale = np.where(number < hour, 0.95 ** ((hour - 1.0 - number) / 2), 0)
+        return np.linalg.lstsq(np.vstack([inputs * scale[:, None], np.eye(9)[1:]]), np.append(prices * scale, np.zeros(8)))[0]
+
+    assert len(found) == number.max() + 1 and found[0]["online_rmse"] is None
+    for hour, row in enumerate(found[1:], start=1):
+        own = number == hour
+        errors = [np.sqrt(np.mean((guess[own] - prices[own]) ** 2)) for guess in (inputs @ formula(hour), served)]
+        assert [*row.values()][1:] == pytest.approx([own.sum(), (number < hour).sum(), *errors], rel=1e-7)
+    published = json.loads((tmp_path / "formula.json").read_text())
+    assert [published["intercept"], *published["coefficients"].values()] == pytest.approx(formula(len(found)), rel=1e-6)
 
 
 def test_a_request_sent_at_a_release_gets_that_release(spark, own_tables):

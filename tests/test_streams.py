@@ -10,21 +10,34 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hearthcast.functions.times import HOUR_MS
 from hearthcast.plans import live_monitoring, live_monitoring_sql, live_scoring
 from hearthcast.profiles import HOUSE
 from hearthcast.sources.tables import TOPICS
-from hearthcast.sources.topics import table_topic
+from hearthcast.sources.topics import FolderTopic, table_topic
+from hearthcast.storage import materialize
 from hearthcast.streaming import tables as stream_tables
 from hearthcast.streaming.history import Archive
+from hearthcast.streaming.monitors import SenderDashboards
 from hearthcast.streaming.revisions import Deduplicator, ErrorAlerts, LatencyTracker
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable, merge_by
+from hearthcast.streaming.tables import MergedTable, UpsertTable, merge_by
 from tests.statements import STREAM_JOBS
 from tests.support import MONDAY, add_messages, assert_matches_sql, message, queried, rows_of, write_rows
 
-# These two fix where they start when they first run, so their topics are complete by then.
-STARTED_ONCE = [live_monitoring.resume_consumer_groups, live_scoring.launch_scoring_service]
+# These fix where they start when they first run, so their topics are complete by then.
+STARTED_ONCE = [live_monitoring.resume_consumer_groups, live_monitoring.stream_monitors_from_commits]
+
+# These write through Spark's file sink, and not through ``StreamJob._process``.
+FILE_SINKS = [
+    live_scoring.stream_score_houses,
+    live_scoring.stream_score_districts,
+    live_scoring.stream_rejected_requests,
+    live_scoring.stream_model_rollover,
+    live_scoring.launch_scoring_service,
+    live_monitoring.stream_archive_predictions,
+]
+
+REVISING = (Deduplicator, LatencyTracker, ErrorAlerts)
 
 
 def by_name(job):
@@ -51,15 +64,21 @@ def test_with_late_messages_restarts_and_a_crash(spark, tables, own_tables, tmp_
     out_dir = str(tmp_path / "out")
     for name, messages in early.items():
         add_messages(own_tables, name, messages)
-    with monkeypatch.context() as patch:
-        patch.setattr(StreamJob, "_process", crash_before_commit)
-        try:
+    commit = tmp_path / "out/checkpoint/commits/0"
+    if job in FILE_SINKS:
+        # The sink has written the micro-batch. Without its commit, Spark must run it again.
+        job(spark, str(own_tables), out_dir)
+        commit.unlink()
+        commit.with_name(".0.crc").unlink(missing_ok=True)
+    else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the commit"):
+            patch.setattr(StreamJob, "_process", crash_before_commit)
             job(spark, str(own_tables), out_dir)
-        except StreamingQueryException as failure:
-            assert "lost before the commit" in str(failure)
+    assert (tmp_path / "out/checkpoint/offsets/0").exists() and not commit.exists()
     for name, messages in late.items():
         add_messages(own_tables, name, messages)
     assert_matches_sql(job(spark, str(own_tables), out_dir), STREAM_JOBS[job], tables)
+    assert commit.exists()
 
 
 @pytest.mark.parametrize("job", STARTED_ONCE, ids=by_name)
@@ -126,7 +145,7 @@ def test_a_late_message_joins_two_runs(spark, tmp_path):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_revisions_with_short_periods_and_one_dominant_key(spark, tmp_path, seed):
+def test_revisions_with_late_bursts_and_one_dominant_key(spark, tmp_path, seed):
     chance = random.Random(seed)
 
     def burst(first_offset, hours):
@@ -136,11 +155,7 @@ def test_revisions_with_short_periods_and_one_dominant_key(spark, tmp_path, seed
             for n, at in enumerate(seconds)
         ]
 
-    jobs = [
-        kind(spark, str(tmp_path / kind.__name__), period_ms=HOUR_MS)
-        for kind in (Deduplicator, LatencyTracker, ErrorAlerts)
-    ]
-    deduplicator, tracker, alerts = jobs
+    deduplicator, tracker, alerts = (kind(spark, str(tmp_path / kind.__name__)) for kind in REVISING)
     for step, hours in enumerate([range(3, 40), [1, 2, 20], [0, 39, 41]]):
         add_messages(tmp_path, "district_requests", burst(step * 1000, hours))
         add_messages(tmp_path, "district_results", burst(step * 1000, hours) + burst(step * 1000 + 500, hours))
@@ -148,13 +163,37 @@ def test_revisions_with_short_periods_and_one_dominant_key(spark, tmp_path, seed
         deduplicator.run(requests.stream())
         tracker.run(requests.stream(), results.stream())
         alerts.run(results.stream())
-    assert_matches_sql(deduplicator.kept.read().drop("payload"), live_monitoring_sql.ORIGINAL_REQUESTS, tmp_path)
+    assert_matches_sql(deduplicator.kept().drop("payload"), live_monitoring_sql.ORIGINAL_REQUESTS, tmp_path)
     assert_matches_sql(tracker.latencies(), live_monitoring_sql.SCORING_LATENCY, tmp_path)
-    assert_matches_sql(alerts.changes.read(), live_monitoring_sql.ERROR_ALERTS, tmp_path)
+    assert_matches_sql(alerts.changes(), live_monitoring_sql.ERROR_ALERTS, tmp_path)
     newest = queried(tmp_path, f"FROM ({live_monitoring_sql.ERROR_ALERTS}) ORDER BY record_ts, message_id")[-1]
     assert json.loads((tmp_path / "ErrorAlerts/alert.json").read_text())["message_id"] == newest["message_id"]
 
 
+@pytest.mark.parametrize("kind", [*REVISING, SenderDashboards], ids=by_name)
+def test_rows_written_follow_the_batch_and_not_the_day(spark, tmp_path, monkeypatch, setting, kind):
+    setting("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(stream_tables, "SMALL_SEGMENT_BYTES", 0)
+    n_batches, size, upsert, written = 20, 30, UpsertTable.upsert, []
+    for batch in range(n_batches):
+        own = range(batch * size, (batch + 1) * size)
+        add_messages(tmp_path, "topic", [result(n, 100 * n, error=batch % 8 // 4, key=n, sender=n) for n in own])
+
+    def counting(table, batch_id, rows, is_live=None):
+        rows = materialize(rows)
+        written.append(rows.count())
+        upsert(table, batch_id, rows, is_live)
+
+    monkeypatch.setattr(UpsertTable, "upsert", counting)
+    topic = FolderTopic(spark, str(tmp_path / "topic.parquet"), {"maxFilesPerTrigger": 1})
+    kind(spark, str(tmp_path / "out")).run(*(topic.stream() for _ in range(1 + (kind is LatencyTracker))))
+    assert len(written) == n_batches and 0 < max(written) <= size
+
+
+def test_a_stream_is_not_shuffled_however_small_its_topic_starts(spark, tables):
+    assert "Repartition" not in table_topic(spark, tables, "house_predictions").stream()._jdf.queryExecution().logical().toString()
+
+
 def test_consumer_groups_follow_their_latest_commit_or_their_own_rule(spark, tmp_path, tiny_tables):
     for topic in ("house_predictions", "district_results"):
         add_messages(tmp_path, topic, [message(n, "{}", partition=p) for p in (0, 1) for n in range(5, 10)])
@@ -171,6 +210,8 @@ def test_consumer_groups_follow_their_latest_commit_or_their_own_rule(spark, tmp
     add_messages(tmp_path, "house_predictions", [message(10, "?", partition=1), message(4, "{}", partition=2)])
     assert positions()[1:3] == [("dashboard", 1, 10, 1, 0, 11), ("dashboard", 2, 4, 1, 1, 5)]
     assert json.loads((tmp_path / "out/dashboard/stats.json").read_text())["total"] == 4
+    latest = spark.read.parquet(*map(str, (tmp_path / "out/dashboard/commits").iterdir())).where("commit_id = 4")
+    assert sorted(latest.select("topic_partition", "next_offset").collect()) == [(0, 10), (1, 11), (2, 5)]
 
 
 def test_the_archive_quarantines_unreadable_payloads(spark, tmp_path):

@@ -28,12 +28,20 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def fit_boosted_trees(
-    rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 4, bins: int = 64, rate: float = 0.1, l2: float = 2.0
+    rows: np.ndarray,
+    labels: np.ndarray,
+    trees: int = 80,
+    depth: int = 4,
+    bins: int = 64,
+    rate: float = 0.1,
+    l2: float = 2.0,
 ) -> BoostedTrees:
     """Minimize the log loss by Newton steps. Without rows, every probability is one half."""
     inner = 2**depth - 1
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    model = BoostedTrees(bias, np.zeros((trees, inner), np.intp), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1)))
+    model = BoostedTrees(
+        bias, np.zeros((trees, inner), np.intp), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1))
+    )
     if not len(rows):
         return model
     edges = np.quantile(rows, np.arange(1, bins) / bins, axis=0).T
@@ -49,7 +57,9 @@ def fit_boosted_trees(
             model.feature[tree, nodes] = feature
             model.threshold[tree, nodes] = np.where(useful, edges[feature, edge], np.inf)
             place = 2 * place + (useful[place] & (binned[feature[place], everyone] > edge[place]))
-        model.leaf[tree] = -rate * np.bincount(place, gradient, inner + 1) / (np.bincount(place, hessian, inner + 1) + l2)
+        model.leaf[tree] = -rate * np.bincount(place, gradient, inner + 1) / (
+            np.bincount(place, hessian, inner + 1) + l2
+        )
         margin += model.leaf[tree, place]
     return model
 
@@ -64,7 +74,9 @@ def _best_splits(binned, place, nodes, bins, gradient, hessian, l2) -> tuple[np.
     slope, curvature = running_histograms(gradient), running_histograms(hessian)
     left, right = slope[..., :-1], slope[..., -1:] - slope[..., :-1]
     left_weight, right_weight = curvature[..., :-1], curvature[..., -1:] - curvature[..., :-1]
-    gain = left**2 / (left_weight + l2) + right**2 / (right_weight + l2) - slope[..., -1:] ** 2 / (curvature[..., -1:] + l2)
+    gain = left**2 / (left_weight + l2) + right**2 / (right_weight + l2) - slope[..., -1:] ** 2 / (
+        curvature[..., -1:] + l2
+    )
     gain = gain.reshape(nodes, -1)
     feature, edge = np.divmod(gain.argmax(axis=1), bins - 1)
     return feature, edge, gain.max(axis=1) > 1e-6

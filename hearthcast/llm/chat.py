@@ -145,7 +145,10 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     tables = _prior_counts()
     for table, state, value, count in partial_counts.groupBy("table", "state", "value").sum("count").collect():
         tables[table][state, value] += count
-    *emissions, transitions = (np.log(table / table.sum(axis=1, keepdims=True), np.full(table.shape, -math.inf), where=table > 0) for table in tables)
+    *emissions, transitions = (
+        np.log(table / table.sum(axis=1, keepdims=True), np.full(table.shape, -math.inf), where=table > 0)
+        for table in tables
+    )
     return TranscriptModel(transitions, emissions)
 
 
@@ -154,7 +157,9 @@ def _turns(transcript: str | None, model: TranscriptModel) -> list[dict]:
     if not lines.numbers:
         return []
     states = model.viterbi(lines.features)
-    openings = [(number, state, cut) for number, state, cut in zip(lines.numbers, states, lines.marker_ends) if state % 2 == 0]
+    openings = [
+        (number, state, cut) for number, state, cut in zip(lines.numbers, states, lines.marker_ends) if state % 2 == 0
+    ]
     ends = [number for number, _, _ in openings[1:]] + [len(lines.texts)]
     return [
         {"role": ROLES[state // 2], "content": "\n".join(lines.texts[number:end])[cut:].strip(), "line": number}

@@ -37,7 +37,9 @@ def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     labels = passes.pop() if passes else links.toDF("node", "label")
     for earlier in reversed(passes):
         later = labels.toDF("label", "final")
-        labels = materialize(earlier.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label")))
+        labels = materialize(
+            earlier.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+        )
     return labels
 
 

@@ -75,7 +75,9 @@ def _occurrences(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
     in_place = start.between(0, F.size("words") - length)
     candidates = corpus.join(F.broadcast(prefixes), "shingle").where(long_enough & in_place)
     # The stretch is cut out before the aggregate, which would otherwise sort a copy of the document per candidate.
-    cut = candidates.select("row", start.alias("start"), "window", "allowed", F.slice("words", start + 1, length).alias("found"))
+    cut = candidates.select(
+        "row", start.alias("start"), "window", "allowed", F.slice("words", start + 1, length).alias("found")
+    )
     stretches = cut.groupBy("row", "start", "window", "allowed").agg(F.first("found").alias("found"))
     wrong = F.size(F.array_remove(F.zip_with("found", "window", lambda found, wanted: found == wanted), True))
     return stretches.where(wrong <= F.col("allowed")).select("row", "start", "window")

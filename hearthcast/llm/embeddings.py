@@ -35,7 +35,7 @@ class Forest(NamedTuple):
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, leaf_size: int, spill: float = 0.1) -> "Forest":
-        """Deep enough for leaves of ``leaf_size``, with enough trees to find ``recall`` of the pairs at ``threshold``."""
+        """Deep enough for leaves of ``leaf_size``, with trees to find ``recall`` of the pairs at ``threshold``."""
         normal = NormalDist()
         depth = max(1, math.ceil(math.log(max(vectors, 1) / leaf_size) / -math.log(normal.cdf(spill))))
         # A plane parts a pair if one projection is above the overlap and the other below it.
@@ -55,7 +55,9 @@ class Forest(NamedTuple):
                 planes = random.standard_normal((units.shape[1], _PLANES_PER_LEVEL))
                 side = (units @ planes)[owner, node % _PLANES_PER_LEVEL]
                 left, right = side <= self.spill, side >= -self.spill
-                owner, node = np.concatenate([owner[left], owner[right]]), mix(np.concatenate([node[left] + 1, node[right] + 2]))
+                owner, node = np.concatenate([owner[left], owner[right]]), mix(
+                    np.concatenate([node[left] + 1, node[right] + 2])
+                )
             owners.append(owner)
             names.append(node)
         owner = np.concatenate(owners)
@@ -105,7 +107,9 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
             close[np.ix_(some_rows, some_columns)] = False
     row_places, column_places = np.nonzero(close)
     left, right = rows[row_places], columns[column_places]
-    links = (np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))).astype(np.int64)
+    links = (
+        np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+    ).astype(np.int64)
     roots = nodes[least_linked(len(nodes), left, right)]
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
@@ -113,11 +117,17 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
 def _compare_leaves(routed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """No plane parts a crowd of near copies, so a large leaf is cut into tiles, and each pair of tiles is a cell."""
     placed = routed.withColumn("leaf", F.explode("leaves"))
-    tiles = placed.groupBy("leaf").count().where("count > 1").select("leaf", F.ceil(F.col("count") / tile_size).alias("tiles"))
+    tiles = placed.groupBy("leaf").count().where("count > 1").select(
+        "leaf", F.ceil(F.col("count") / tile_size).alias("tiles")
+    )
     tiled = placed.join(materialize(tiles), "leaf").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    cells = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("tiles", "other")
-    return cells.groupBy("leaf", "low", "high").applyInArrow(lambda cell: _compare(cell, threshold), "node long, root long, links long")
+    cells = paired.withColumns(
+        {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    ).drop("tiles", "other")
+    return cells.groupBy("leaf", "low", "high").applyInArrow(
+        lambda cell: _compare(cell, threshold), "node long, root long, links long"
+    )
 
 
 @stored_result
@@ -144,9 +154,13 @@ def near_duplicate_vectors(
     schema = distinct.withColumn("leaves", F.array().cast("array<long>")).schema.toNullable()
     routed = materialize(distinct.mapInArrow(partial(_route, forest=forest), schema))
     found = materialize(_compare_leaves(routed, threshold, tile_size))
-    labels = component_labels(found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct())
+    labels = component_labels(
+        found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct()
+    )
     degrees = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    classes = degrees.select("embedding", "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    classes = degrees.select(
+        "embedding", "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    )
     linked = with_leaders(rows.join(classes, "embedding").drop("embedding"), labels, "vec_id")
     apart = vectors.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     result = linked.select("vec_id", "n_links", F.col("leader").alias("component_id")).union(apart)

@@ -70,7 +70,10 @@ def _lettered() -> Column:
 
 
 def _bags_of(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(buckets.values.to_numpy(), shares.values.to_numpy()) for buckets, shares in zip(table["buckets"], table["shares"])]
+    return [
+        (buckets.values.to_numpy(), shares.values.to_numpy())
+        for buckets, shares in zip(table["buckets"], table["shares"])
+    ]
 
 
 def _examples(docs: DataFrame, max_training_rows: int) -> DataFrame:
@@ -80,16 +83,24 @@ def _examples(docs: DataFrame, max_training_rows: int) -> DataFrame:
     def bags(texts: pa.Array) -> pa.Array:
         buckets, shares = zip(*map(_bag, values(texts)))
         bounds = offsets([len(own) for own in buckets])
-        return pa.StructArray.from_arrays([list_array(np.concatenate(part), bounds) for part in (buckets, shares)], ["buckets", "shares"])
+        return pa.StructArray.from_arrays(
+            [list_array(np.concatenate(part), bounds) for part in (buckets, shares)], ["buckets", "shares"]
+        )
 
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     keyed = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("key"), "text")
     keys = materialize(keyed.select("lang", "key").distinct())
     turn = F.pmod("key", F.lit(1 << 32)) * F.col("count").cast("double")
-    sample = keys.join(materialize(keys.groupBy("lang").count()), "lang").orderBy(turn, "key", "lang").limit(max_training_rows)
+    sample = keys.join(
+        materialize(keys.groupBy("lang").count()), "lang"
+    ).orderBy(turn, "key", "lang").limit(max_training_rows)
     texts = keyed.join(F.broadcast(sample.select("lang", "key")), ["lang", "key"]).dropDuplicates(["lang", "key"])
     shard = F.pmod(F.xxhash64("key"), F.lit(_SHARDS))
-    return materialize(texts.select("lang", "key", shard.alias("shard"), bags(_lettered()).alias("bag")).select("*", "bag.*").drop("bag"))
+    return materialize(
+        texts.select(
+            "lang", "key", shard.alias("shard"), bags(_lettered()).alias("bag")
+        ).select("*", "bag.*").drop("bag")
+    )
 
 
 def _descend(model: LanguageModel, shard: pa.Table, number: int) -> pa.Table:
@@ -114,9 +125,13 @@ def _descend(model: LanguageModel, shard: pa.Table, number: int) -> pa.Table:
 
 def _trained(model: LanguageModel, examples: DataFrame, number: int) -> LanguageModel:
     schema = "shard long, size long, parameters array<float>"
-    results = examples.groupBy("shard").applyInArrow(lambda shard: _descend(model, shard, number), schema).toArrow().sort_by("shard")
+    results = examples.groupBy("shard").applyInArrow(
+        lambda shard: _descend(model, shard, number), schema
+    ).toArrow().sort_by("shard")
     stacked = results["parameters"].combine_chunks().flatten().to_numpy().reshape(len(results), -1)
-    embeddings, weights = np.split(np.average(stacked, 0, results["size"].to_numpy()).astype(np.float32), [model.embeddings.size])
+    embeddings, weights = np.split(
+        np.average(stacked, 0, results["size"].to_numpy()).astype(np.float32), [model.embeddings.size]
+    )
     return model._replace(embeddings=embeddings.reshape(-1, DIMENSIONS), weights=weights.reshape(DIMENSIONS, -1))
 
 
@@ -125,7 +140,9 @@ def _calibrated(model: LanguageModel, examples: DataFrame, precision: float) ->
 
     def score(shard: pa.Table) -> pa.Table:
         logits = model.logits(_bags_of(shard))
-        return pa.table({"lang": shard["lang"], "logits": list_array(logits.ravel(), np.arange(len(logits) + 1) * logits.shape[1])})
+        return pa.table(
+            {"lang": shard["lang"], "logits": list_array(logits.ravel(), np.arange(len(logits) + 1) * logits.shape[1])}
+        )
 
     scored = examples.groupBy("shard").applyInArrow(score, "lang string, logits array<double>").toArrow()
     logits = scored["logits"].combine_chunks().flatten().to_numpy().reshape(len(scored), -1)
@@ -133,7 +150,9 @@ def _calibrated(model: LanguageModel, examples: DataFrame, precision: float) ->
     # As in Platt scaling, the targets stop short of certainty, the more so the fewer the examples.
     doubt = 1 / (len(truth) + 2)
     targets = (1 - doubt) * np.eye(logits.shape[1])[truth] + doubt / logits.shape[1]
-    temperature = min(np.geomspace(0.1, 10, 41), key=lambda value: -(targets * np.log(_softmax(logits / value) + 1e-300)).sum())
+    temperature = min(
+        np.geomspace(0.1, 10, 41), key=lambda value: -(targets * np.log(_softmax(logits / value) + 1e-300)).sum()
+    )
     scores = _softmax(logits / temperature).max(axis=1)
     ranking = np.argsort(-scores, kind="stable")
     precise = np.cumsum((logits.argmax(axis=1) == truth)[ranking]) >= precision * np.arange(1, len(truth) + 1)
@@ -141,8 +160,10 @@ def _calibrated(model: LanguageModel, examples: DataFrame, precision: float) ->
     return model._replace(temperature=float(temperature), min_score=max(model.min_score, float(needed)))
 
 
-def fit_language_model(docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, precision: float = 0.95) -> LanguageModel:
-    """Learn ``lang`` from the whole ``text`` of at most ``max_training_rows`` documents, a sixth of them for calibration.
+def fit_language_model(
+    docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, precision: float = 0.95
+) -> LanguageModel:
+    """Learn ``lang`` from the whole ``text`` of at most ``max_training_rows`` documents; a sixth is for calibration.
 
     Rows without a language or a letter are ignored, and copies of a text count once. A sample too small
     to spare that sixth is all trained on, and the model stays uncalibrated. Without any example, the
@@ -156,7 +177,9 @@ def fit_language_model(docs: DataFrame, max_training_rows: int = MAX_TRAINING_RO
             raise ValueError(f"More than {MAX_LANGUAGES} languages; is `lang` a language column?")
         random = np.random.default_rng(0)
         weights = random.normal(0, 1 / math.sqrt(DIMENSIONS), (DIMENSIONS, len(census))).astype(np.float32)
-        model = LanguageModel(sorted(row.lang for row in census), np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32), weights)
+        model = LanguageModel(
+            sorted(row.lang for row in census), np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32), weights
+        )
         if not census:
             return model
         can_spare = any(row.spare for row in census) and all(row.n - row.spare >= _SHARDS for row in census)
@@ -180,7 +203,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             if text is not None and model.languages:
                 chances = _softmax(model.logits([_bag(text)])[0] / model.temperature)
                 languages[number], scores[number] = model.languages[chances.argmax()], chances.max()
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["language", "score"]
+        )
 
     identified = docs.select("doc_id", identify(_lettered()).alias("best")).select("doc_id", "best.*")
     return identified.withColumn("rejected", F.col("score") < model.min_score)

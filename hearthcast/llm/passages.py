@@ -18,7 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hearthcast.llm.arrays import chain_hashes, list_array, minimizers, mix, offsets, rolling_hashes, run_starts, slices, values
+from hearthcast.llm.arrays import (
+    chain_hashes,
+    list_array,
+    minimizers,
+    mix,
+    offsets,
+    rolling_hashes,
+    run_starts,
+    slices,
+    values,
+)
 from hearthcast.llm.components import component_labels
 from hearthcast.llm.rows import keyed_content, maybe_among, stored_result, type_of
 from hearthcast.llm.spans import covered, cut_spans, merge_spans, read_spans
@@ -28,7 +38,7 @@ _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 class Settings(NamedTuple):
-    """``recall`` is the chance that a pair right at ``threshold`` collides. One task compares about ``tile`` paragraphs."""
+    """``recall`` is the chance that a pair at ``threshold`` collides. About ``tile`` paragraphs meet at a time."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -147,12 +157,16 @@ def _cells_across_tiles(members: DataFrame, labels: DataFrame, settings: Setting
     """Cells in which every member outside its bucket's largest cluster meets every member of the bucket."""
     labelled = materialize(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     clusters = labelled.groupBy("bucket", "label").count()
-    largest = clusters.groupBy("bucket").agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total"))
+    largest = clusters.groupBy("bucket").agg(
+        F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total")
+    )
     strays = largest.select("bucket", F.col("main.label").alias("main"), F.expr("total - main.count").alias("strays"))
     unsettled = labelled.join(materialize(strays.where("strays > 0")), "bucket")
     as_stray = unsettled.where("label != main").withColumn("i", _own_tile("strays", settings))
     as_stray = as_stray.withColumn("j", F.explode(_every_tile("size", settings)))
-    as_member = unsettled.withColumn("i", F.explode(_every_tile("strays", settings))).withColumn("j", _own_tile("size", settings))
+    as_member = unsettled.withColumn("i", F.explode(_every_tile("strays", settings))).withColumn(
+        "j", _own_tile("size", settings)
+    )
     return as_stray.unionByName(as_member).select("bucket", F.struct("i", "j").alias("cell"), "node")
 
 
@@ -169,15 +183,23 @@ def _cluster_labels(docs: DataFrame, units: DataFrame, settings: Settings) -> Da
         F.count("*").alias("size"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     # Close paragraphs collide in several bands. Buckets with the same members are compared once.
-    buckets = materialize(sized.where("size > 1").groupBy("size", "pivot", "roster").agg(F.min("bucket").alias("bucket")))
+    buckets = materialize(
+        sized.where("size > 1").groupBy("size", "pivot", "roster").agg(F.min("bucket").alias("bucket"))
+    )
     members = materialize(collided.join(buckets.drop("roster"), "bucket"))
-    sources = maybe_among(units, members, "node").groupBy("node").agg(F.min(F.struct("row", "start", "stop")).alias("first"))
+    sources = maybe_among(units, members, "node").groupBy("node").agg(
+        F.min(F.struct("row", "start", "stop")).alias("first")
+    )
     paragraphs = materialize(read_spans(docs, materialize(sources.select("node", "first.*"))).select("node", "content"))
-    cell = F.when(F.col("node") == F.col("pivot"), _every_tile("size", settings)).otherwise(F.array(_own_tile("size", settings)))
+    cell = F.when(F.col("node") == F.col("pivot"), _every_tile("size", settings)).otherwise(
+        F.array(_own_tile("size", settings))
+    )
     links = _verified(members.select("bucket", F.explode(cell).alias("cell"), "node"), paragraphs, settings)
     tiled = members.where(F.col("size") > settings.tile)
     if not tiled.isEmpty():
-        links = links.union(_verified(_cells_across_tiles(tiled, component_labels(links), settings), paragraphs, settings))
+        links = links.union(
+            _verified(_cells_across_tiles(tiled, component_labels(links), settings), paragraphs, settings)
+        )
     return component_labels(links)
 
 
@@ -207,5 +229,7 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     if settings.min_words < settings.shingle_words:
         raise ValueError("min_words must be at least shingle_words.")
     return cut_spans(docs, _removals(docs, settings)).select(
-        F.col("row.id").alias("doc_id"), "spans", covered("spans").alias("n_removed"), F.col("kept").cast("string").alias("text")
+        F.col("row.id").alias("doc_id"), "spans", covered("spans").alias("n_removed"), F.col("kept").cast(
+            "string"
+        ).alias("text")
     )

@@ -103,14 +103,21 @@ RECOGNIZERS = (
     Recognizer("card", _confirmed(r"[0-9](?:[ -]?[0-9])++", _is_card), 0.85, "amex card credit debit mastercard visa"),
     Recognizer("phone", _confirmed(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone), 0.8, "call fax mobile phone tel"),
     Recognizer("iban", _ibans, 0.85, "account bank iban konto transfer"),
-    Recognizer("ssn", _confirmed(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_ssn), 0.4, "security social ssn"),
+    Recognizer(
+        "ssn", _confirmed(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_ssn), 0.4, "security social ssn"
+    ),
     Recognizer(
         "local_phone",
         _confirmed(r"(?<![\w-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
         0.4,
         "call fax mobile phone tel telephone",
     ),
-    Recognizer("secret", _confirmed(r"(?<![\w/+-])[A-Za-z0-9_/+-]{20,}+", _is_secret), 0.3, "apikey bearer key password secret token"),
+    Recognizer(
+        "secret",
+        _confirmed(r"(?<![\w/+-])[A-Za-z0-9_/+-]{20,}+", _is_secret),
+        0.3,
+        "apikey bearer key password secret token",
+    ),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 

@@ -29,7 +29,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["stop"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["stop"])), ","
+        )
 
     return pii.find_personal_data(read_spread(spark, data_dir, "documents")).select(
         "doc_id",
@@ -72,7 +74,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_removed") > 0).alias("has_repeats"),
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
-        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["stop"])), ",").alias("spans"),
+        F.array_join(
+            F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["stop"])), ","
+        ).alias("spans"),
         "text",
     )
 
@@ -80,7 +84,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every byte of every 400-byte string that occurs twice in the corpus."""
     return repeats.remove_repeats(read_spread(spark, data_dir, "documents"), min_bytes=400).select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), _sha256("kept").alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), _sha256("kept").alias(
+            "kept_sha256"
+        )
     )
 
 

@@ -70,7 +70,9 @@ def close_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     flipped = distinct.select("node", F.explode(masks).alias("mask"))
     variants = flipped.select(F.col("node").bitwiseXOR(F.col("mask")).alias("variant"), "mask")
     nearest = F.first("mask").over(Window.partitionBy("variant").orderBy(F.bit_count("mask"), "mask"))
-    met = variants.select(*(F.col("variant").bitwiseXOR(mask).alias(end) for end, mask in (("a", F.col("mask")), ("b", nearest))))
+    met = variants.select(
+        *(F.col("variant").bitwiseXOR(mask).alias(end) for end, mask in (("a", F.col("mask")), ("b", nearest)))
+    )
     pairs = met.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 

@@ -17,15 +17,45 @@ def definition():
 
 
 def plain_ids(definition, texts):
-    return [tuple(one.ids) for one in Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [
+        tuple(one.ids)
+        for one in Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    ]
 
 
 @pytest.mark.parametrize("chunk_bytes", [8, 64, bpe.CHUNK_BYTES])
 def test_ids_equal_the_tokenizers_and_decode_to_the_text(spark, definition, chunk_bytes):
     chance = random.Random(chunk_bytes)
-    parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", " ", " ", "　", "\x85", "\x1c", "'s", "'ll", "it", "123", "é", "à", "你好", "🙂", "?!"]
+    parts = [
+        " ",
+        "  ",
+        "\n",
+        "\n\n",
+        "\t",
+        "\r\n",
+        " ",
+        " ",
+        "　",
+        "\x85",
+        "\x1c",
+        "'s",
+        "'ll",
+        "it",
+        "123",
+        "é",
+        "à",
+        "你好",
+        "🙂",
+        "?!",
+    ]
     awkward = ["".join(chance.choices([*parts, "<|endoftext|>", "<|end"], k=300)) for _ in range(30)]
-    texts = [*awkward, *(f"x{text[7:]} " for text in awkward), *(edited(prose(1, 900), n) for n in (5, 400)), "ab" * 5000, " " * 3000]
+    texts = [
+        *awkward,
+        *(f"x{text[7:]} " for text in awkward),
+        *(edited(prose(1, 900), n) for n in (5, 400)),
+        "ab" * 5000,
+        " " * 3000,
+    ]
     rows = [*enumerate(texts), *odd_documents()]
     found = bpe.encode_documents(documents(spark, rows), definition, chunk_bytes, round_trip=True)
     expected = plain_ids(definition, [text for _, text in rows])
@@ -42,8 +72,12 @@ def test_a_copied_passage_is_encoded_once(spark):
 
 def test_decoding_any_ids(spark, definition):
     lists = [[15496, 995, 50256], [], [127], [447, 247, 10**6], [8582, 25081]]
-    found = spark.createDataFrame([(one,) for one in [*lists, None, [None, -1]]], "ids array<int>").select(bpe.decoded("ids", definition))
-    assert [row[0] for row in found.collect()] == [*Tokenizer.from_str(definition).decode_batch(lists, skip_special_tokens=False), "", ""]
+    found = spark.createDataFrame(
+        [(one,) for one in [*lists, None, [None, -1]]], "ids array<int>"
+    ).select(bpe.decoded("ids", definition))
+    assert [row[0] for row in found.collect()] == [
+        *Tokenizer.from_str(definition).decode_batch(lists, skip_special_tokens=False), "", ""
+    ]
 
 
 def test_a_tokenizer_that_rewrites_its_input_is_refused(definition, tmp_path):

@@ -41,7 +41,9 @@ def test_viterbi_equals_trying_every_path(untrained):
     def likelihood(path):
         return untrained.transitions[[-1, *path[:-1]], path].sum() + evidence[np.arange(len(path)), path].sum()
 
-    assert likelihood(untrained.viterbi(features)) == pytest.approx(max(map(likelihood, map(list, product(range(6), repeat=4)))))
+    assert likelihood(untrained.viterbi(features)) == pytest.approx(
+        max(map(likelihood, map(list, product(range(6), repeat=4))))
+    )
 
 
 def test_common_markers_need_no_training(spark, untrained):
@@ -50,7 +52,11 @@ def test_common_markers_need_no_training(spark, untrained):
         "### Instruction:\r\nBe brief.\r\n\r\n### Human:\r\nHi\r\n\r\n### Response:\r\nHello.\r\nSecond line.\r\n",
         "[sys] Be brief.\n[customer] Hi\n[agent] Hello.\nSecond line.",
     ]
-    expected = "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello.\nSecond line.<|im_end|>\n"
+    expected = (
+        "<|im_start|>system\nBe brief.<|im_end|>\n"
+        "<|im_start|>user\nHi<|im_end|>\n"
+        "<|im_start|>assistant\nHello.\nSecond line.<|im_end|>\n"
+    )
     assert [row.chat for row in formatted(spark, transcripts, untrained)] == [expected] * 3
 
 
@@ -67,6 +73,8 @@ def test_odd_transcripts(spark, untrained):
     long = "User: ask\nAssistant: answer\n" * 10_000
     rows = formatted(spark, [None, "", " \n ", "no marker", "no marker", quoting, forging, long], untrained)
     assert [len(row.turns) for row in rows] == [0, 0, 0, 1, 1, 2, 1, 20_000]
-    assert rows[0].chat == "" and rows[3].turns[0].content == "no marker" and rows[5].turns[1].content.endswith("User: quoted\n```")
+    assert rows[0].chat == "" and rows[3].turns[0].content == "no marker" and rows[5].turns[1].content.endswith(
+        "User: quoted\n```"
+    )
     assert rows[6].chat.count(chat.TURN_START) == rows[6].chat.count(chat.TURN_END) == 1
     assert formatted(spark, [], untrained) == []

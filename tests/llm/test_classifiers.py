@@ -33,11 +33,21 @@ def test_boosting_learns_an_interaction_and_traverses_like_a_plain_walk():
 def test_quality_of_held_out_documents_without_seeing_their_labels(spark, tables, tmp_path):
     scored = {row["doc_id"]: row for row in rows_of(queries.quality_scores(spark, tables))}
     labels = read_rows(tables, "labels")
-    assert all(row["held_out"] == (fold(one, 5) == 0) and row["predicted"] == (row["score"] >= 0.3) for one, row in scored.items())
-    assert np.mean([scored[row["doc_id"]]["predicted"] == row["quality"] for row in labels if fold(row["doc_id"], 5) == 0]) > 0.93
+    assert all(
+        row["held_out"] == (fold(one, 5) == 0) and row["predicted"] == (row["score"] >= 0.3)
+        for one, row in scored.items()
+    )
+    assert np.mean(
+        [scored[row["doc_id"]]["predicted"] == row["quality"] for row in labels if fold(row["doc_id"], 5) == 0]
+    ) > 0.93
 
     write_rows(tmp_path, "documents", read_rows(tables, "documents")[::-1], like=tables)
-    write_rows(tmp_path, "labels", [row | {"quality": 0} if fold(row["doc_id"], 5) == 0 else row for row in labels], like=tables)
+    write_rows(
+        tmp_path,
+        "labels",
+        [row | {"quality": 0} if fold(row["doc_id"], 5) == 0 else row for row in labels],
+        like=tables,
+    )
     assert {row["doc_id"]: row for row in rows_of(queries.quality_scores(spark, str(tmp_path)))} == scored
 
 
@@ -53,7 +63,9 @@ def test_quality_of_odd_rows_and_with_odd_labels(spark):
     assert len({row["score"] for row in scores if row["doc_id"] in (9000, 9001, 9002)}) == 1
     kept = quality.drop_low_quality(docs, model)
     assert kept.columns == docs.columns and bag_of(kept.where("doc_id < 80"), "doc_id", "text") == Counter(good)
-    assert set(bag_of(quality.score_quality(docs, quality.fit_quality_model(docs, labels.limit(0))), "score")) == {(0.5,)}
+    assert set(
+        bag_of(quality.score_quality(docs, quality.fit_quality_model(docs, labels.limit(0))), "score")
+    ) == {(0.5,)}
 
 
 def test_languages_of_held_out_documents(spark, tables):
@@ -70,14 +82,21 @@ def test_languages_of_odd_rows_and_rejection(spark):
     training = documents(spark, [(n, prose(n, 40, alphabets[n % 3])) for n in range(150)] + odd_documents())
     name = F.when(F.col("doc_id") < 150, F.concat(F.lit("l"), F.col("doc_id") % 3))
     model = language.fit_language_model(training.withColumn("lang", name), max_training_rows=120)
-    rows = [*((n, prose(500 + n, 30, alphabets[n]).upper()) for n in range(3)), (3, "12 + 34!"), (4, "ΩΨΧ ΦΥ"), *odd_documents()]
+    rows = [
+        *((n, prose(500 + n, 30, alphabets[n]).upper()) for n in range(3)),
+        (3, "12 + 34!"),
+        (4, "ΩΨΧ ΦΥ"),
+        *odd_documents(),
+    ]
     identified = language.identify_language(documents(spark, rows), model)
     found = {row["doc_id"]: (row["language"], row["rejected"]) for row in rows_of(identified)}
     assert identified.count() == len(rows) and identified.where("score NOT BETWEEN 0 AND 1").isEmpty()
     assert [found[n] for n in range(3)] == [(f"l{n}", False) for n in range(3)]
     assert {found[n] for n in (3, 9000, 9001, 9002)} == {("und", True)}
     assert found[4][0] in model.languages and found[4][1]
-    assert "Exchange" not in plan_of(language.identify_language(spark.range(1).selectExpr("id AS doc_id", "'a' AS text"), model))
+    assert "Exchange" not in plan_of(
+        language.identify_language(spark.range(1).selectExpr("id AS doc_id", "'a' AS text"), model)
+    )
 
 
 @pytest.mark.parametrize("lang, expected", [(None, "und"), ("xx", "xx")])

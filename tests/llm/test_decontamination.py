@@ -42,7 +42,9 @@ def test_hits_equal_brute_force(spark, block_bytes):
     def babble(n_words):
         return " ".join(chance.choices(["a", "B"], k=n_words))
 
-    items = [(2, passage), (10, passage), (10, passage), (3, "Lone"), (4, "two words"), (5, "École of five short words")]
+    items = [
+        (2, passage), (10, passage), (10, passage), (3, "Lone"), (4, "two words"), (5, "École of five short words")
+    ]
     items += [(6, None), (7, "?!"), (None, prose(2, 12)), (8, babble(25)), (9, babble(7))]
     rows = [
         (1, f"{prose(3, 20)} {passage.replace(' ', ',  ')} end"),

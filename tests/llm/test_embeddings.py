@@ -9,7 +9,9 @@ from tests.llm.support import bag_of, components
 
 
 def table(spark, rows):
-    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS node", "2 AS label", "3 AS kept")
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr(
+        "*", "1 AS node", "2 AS label", "3 AS kept"
+    )
 
 
 def at_cosine(random, vectors, cosine):
@@ -29,12 +31,23 @@ def test_links_and_components_equal_brute_force(spark, tile_size):
     random = np.random.default_rng(1)
     base = units(random, 200)
     crowd = at_cosine(random, np.repeat(base[:1], 60, axis=0), 0.95)
-    vectors = np.concatenate([base, at_cosine(random, base[:40], 0.901), at_cosine(random, base[40:80], 0.899), crowd, base[:5], 4 * base[:3]])
+    vectors = np.concatenate(
+        [
+            base,
+            at_cosine(random, base[:40], 0.901),
+            at_cosine(random, base[40:80], 0.899),
+            crowd,
+            base[:5],
+            4 * base[:3],
+        ]
+    )
     normed = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = (normed @ normed.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     groups = components(range(len(vectors)), zip(*np.nonzero(close)))
     expected = Counter((n, int(close[n].sum()), min(groups[n]), n == min(groups[n])) for n in range(len(vectors)))
-    found = near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist()))), recall=1 - 1e-7, leaf_size=64, tile_size=tile_size)
+    found = near_duplicate_vectors(
+        table(spark, list(enumerate(vectors.tolist()))), recall=1 - 1e-7, leaf_size=64, tile_size=tile_size
+    )
     assert bag_of(found) == expected
 
 
@@ -49,5 +62,7 @@ def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     linked = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e200, 1e200]), (21, [1e-200, 1e-200])]
     rows = [*enumerate(unusable), *linked, (22, [1.0, 1.0, 0.0]), (None, [-1.0, 1.0])]
-    expected = [(n, 0, n, True) for n in (*range(len(unusable)), 22, None)] + [(one, 3, 20, one == 20) for one, _ in linked]
+    expected = [(n, 0, n, True) for n in (*range(len(unusable)), 22, None)] + [
+        (one, 3, 20, one == 20) for one, _ in linked
+    ]
     assert bag_of(near_duplicate_vectors(table(spark, rows))) == Counter(expected)

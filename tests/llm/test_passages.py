@@ -57,7 +57,9 @@ def test_clusters_equal_brute_force_however_buckets_are_tiled(spark, tile):
     # Each step of a chain is similar to the next, but its ends are not similar to each other.
     texts = [edited(prose(base, 150), *range(3, 3 + 7 * steps, 7)) for base in (1, 2) for steps in (*range(12), 20)]
     sets = [shingle_set(text.encode(), 5) for text in texts]
-    similar = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    similar = [
+        (a, b) for a, b in combinations(range(len(texts)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    ]
     groups = components(range(len(texts)), similar)
     expected = Counter((n, text if n == min(groups[n]) else "") for n, text in enumerate(texts))
     assert len({min(group) for group in groups.values()}) == 4

@@ -40,7 +40,27 @@ def plain_spans(text):
 
 def test_base_spans_equal_the_plain_patterns(spark):
     chance = random.Random(3)
-    parts = ["a", "b.c", "@", "@x.y", "_", ".", "-", " ", "+", "(", ")", "1", "25", "256", "0.0", "1.2.3", "🙂", "4111111111111111", "555 01"]
+    parts = [
+        "a",
+        "b.c",
+        "@",
+        "@x.y",
+        "_",
+        ".",
+        "-",
+        " ",
+        "+",
+        "(",
+        ")",
+        "1",
+        "25",
+        "256",
+        "0.0",
+        "1.2.3",
+        "🙂",
+        "4111111111111111",
+        "555 01",
+    ]
     rows = [(n, "".join(chance.choices(parts, k=30))) for n in range(1500)] + odd_documents()
     found = bag_of(pii.find_personal_data(documents(spark, rows)), "doc_id", "spans").elements()
     base = Counter((one, tuple(span[:3] for span in spans if span[0] in pii.BASE_KINDS)) for one, spans in found)
@@ -88,6 +108,6 @@ def test_context_moves_the_score(spark):
     assert "Exchange" not in plan_of(found)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "1 "])
+@pytest.mark.parametrize("unit", ["a", "1", "999.", "+1 ", "a@", "1 "])
 def test_long_runs_take_linear_time(unit):
-    assert pii._spans(unit * 300_000 + "@", pii.MIN_SCORE) == [] or unit == "1."
+    assert pii._spans(unit * 300_000 + "@", pii.MIN_SCORE) == []

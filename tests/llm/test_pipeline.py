@@ -34,7 +34,9 @@ def test_empty_tables_give_an_empty_result(spark, tiny_tables, tmp_path, job):
 def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tables, tmp_path):
     rows, labels = read_rows(tables, "documents"), read_rows(tables, "labels")
     good = [rows[label["doc_id"]]["text"] for label in labels if label["quality"]]
-    one, two, three, four = (" ".join(text.split(" ")[::-1]) for text in [text for text in good if len(text) > 3000][:4])
+    one, two, three, four = (
+        " ".join(text.split(" ")[::-1]) for text in [text for text in good if len(text) > 3000][:4]
+    )
     # Planted for the test: corrupted text, a copy, a benchmark passage and a made-up address.
     planted = {
         5000: one,
@@ -45,16 +47,22 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, table
     }
     extra = [*planted.items(), *odd_documents()]
     write_rows(tmp_path, "documents", rows + [{"doc_id": one, "text": text} for one, text in extra], like=tables)
-    docs = spark.read.parquet(str(tmp_path / "documents.parquet")).select("*", *(F.lit(1).alias(name) for name in CLASHING_NAMES))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet")).select(
+        "*", *(F.lit(1).alias(name) for name in CLASHING_NAMES)
+    )
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, tables))
         assert kept.dtypes == docs.dtypes
         docs = kept
         survivors.append({row["doc_id"]: row for row in rows_of(docs.where(F.col("doc_id").isin(list(planted))))})
-    assert [sorted(ids) for ids in survivors] == [[5000, 5002, 5003, 5004], [5000, 5003, 5004], [5000, 5004], [5000, 5004]]
+    assert [sorted(ids) for ids in survivors] == [
+        [5000, 5002, 5003, 5004], [5000, 5003, 5004], [5000, 5004], [5000, 5004]
+    ]
     redacted = survivors[-1][5004]
-    assert "<EMAIL>" in redacted["text"] and "@" not in redacted["text"] and redacted["n_chars"] == len(redacted["text"])
+    assert "<EMAIL>" in redacted["text"] and "@" not in redacted["text"] and redacted["n_chars"] == len(
+        redacted["text"]
+    )
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     ids = encoded.where("doc_id = 5004").first().ids
     assert encoded.count() == docs.count() and Tokenizer.from_str(bpe.read_tokenizer()).decode(ids) == redacted["text"]

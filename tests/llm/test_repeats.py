@@ -29,7 +29,9 @@ def plain_removal(rows, width):
 @given(st.lists(st.integers(0, 2), max_size=60), st.integers(1, 4))
 def test_suffixes_are_sorted(unit, times):
     symbols = unit * times
-    assert suffix_array(np.array(symbols, np.uint64)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    assert suffix_array(np.array(symbols, np.uint64)).tolist() == sorted(
+        range(len(symbols)), key=lambda at: symbols[at:]
+    )
 
 
 @pytest.mark.parametrize("width, segments_per_array", [(400, repeats.SEGMENTS_PER_ARRAY), (400, 3), (21, 50)])
@@ -56,5 +58,7 @@ def test_removal_equals_brute_force(spark, width, segments_per_array):
 
 def test_the_job_equals_brute_force(spark, tiny_tables):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny_tables, "documents")]
-    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in plain_removal(rows, 400)]
+    expected = [
+        (*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in plain_removal(rows, 400)
+    ]
     assert bag_of(queries.repeated_bytes(spark, tiny_tables)) == Counter(expected)

@@ -39,7 +39,9 @@ def corpus():
 def test_groups_equal_brute_force(spark):
     found = bag_of(simhash.near_duplicate_groups(documents(spark, corpus())), "doc_id", "fingerprint", "component_id")
     expected = plain_groups(corpus())
-    assert Counter((one, fingerprint % 2**64, group) for one, fingerprint, group in found.elements()) == Counter(expected)
+    assert Counter(
+        (one, fingerprint % 2**64, group) for one, fingerprint, group in found.elements()
+    ) == Counter(expected)
     assert len({fingerprint for _, fingerprint, group in expected if group == 1}) > 3
 
 
@@ -64,11 +66,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.where(F.col("row") != "row").isEmpty()
     leaders = {(one, fingerprint) for one, fingerprint, group in plain_groups(corpus()) if one == group}
-    assert Counter((one, plain_fingerprint(text)) for one, text in bag_of(kept, "doc_id", "text").elements()) == Counter(leaders)
+    assert Counter(
+        (one, plain_fingerprint(text)) for one, text in bag_of(kept, "doc_id", "text").elements()
+    ) == Counter(leaders)
 
 
 def test_components_of_chains_and_hubs_when_no_task_sees_them_whole(spark):
-    links = [*((n, n + 1) for n in range(150)), *((1000, n) for n in range(1001, 1100)), (-5, 2000), (2000, -5), (3000, 3000)]
+    links = [
+        *((n, n + 1) for n in range(150)), *((1000, n) for n in range(1001, 1100)), (-5, 2000), (2000, -5), (3000, 3000)
+    ]
     random.Random(0).shuffle(links)
     labels = dict(component_labels(spark.createDataFrame(links, "a long, b long"), links_per_task=60).collect())
     expected = components({node for link in links for node in link}, links)

@@ -69,7 +69,9 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
-    return Service(ModelStore(spark, args.root, args.tables), replace(PROFILES[args.kind], store=args.store or args.kind))
+    return Service(
+        ModelStore(spark, args.root, args.tables), replace(PROFILES[args.kind], store=args.store or args.kind)
+    )
 
 
 def _price_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,7 +135,9 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.commits:
             raise ValueError("--group needs --commits.")
         topic_name = args.topic_name or PurePosixPath(urlsplit(args.input).path).name.removesuffix(".parquet")
-        ConsumerGroup(monitor, topic, spark.read.parquet(args.commits), args.group, topic_name, args.start).resume(_schedule(args))
+        ConsumerGroup(
+            monitor, topic, spark.read.parquet(args.commits), args.group, topic_name, args.start
+        ).resume(_schedule(args))
     else:
         monitor.run(topic.stream(args.start, args.progress, brief=args.seconds is not None), schedule=_schedule(args))
 
@@ -186,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_data_options(train)
     target = train.add_mutually_exclusive_group(required=True)
     target.add_argument("--model", help="where to save the model")
-    target.add_argument("--root", help="instead, save it as the next version of a store in this folder, and make it current")
+    target.add_argument(
+        "--root", help="instead, save it as the next version of a store in this folder, and make it current"
+    )
     train.add_argument("--key", help="with --table: an id column, which is no feature")
     train.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.num_trees)
     train.add_argument("--depth", type=int, default=DEFAULT_SETTINGS.max_depth)

@@ -62,7 +62,9 @@ def _exact_digits(size: Column) -> Column:
 
     def doubled(limbs: Column, step: Column) -> Column:
         factor = F.pow(2.0, F.greatest(F.least(exponent - step * _STEP_BITS, F.lit(_STEP_BITS)), F.lit(0))).cast("long")
-        return F.transform(limbs, lambda limb, at: limb * factor % _LIMB + carry(F.coalesce(F.get(limbs, at + 1), F.lit(0)) * factor))
+        return F.transform(
+            limbs, lambda limb, at: limb * factor % _LIMB + carry(F.coalesce(F.get(limbs, at + 1), F.lit(0)) * factor)
+        )
 
     exponent = F.floor(F.log2(size)) - 56
     mantissa = (size / F.pow(2.0, exponent)).cast("long")

@@ -112,7 +112,11 @@ def train_on_lines(
 
 
 def train_on_folder(
-    table: FolderTable, roles: ColumnRoles, model_dir: str, settings: ForestSettings = DEFAULT_SETTINGS, min_rows: int = 1
+    table: FolderTable,
+    roles: ColumnRoles,
+    model_dir: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    min_rows: int = 1,
 ) -> TrainingRun:
     """Train on a folder of CSV files and save the model. Lines without all numbers are set aside."""
     key = unused_name("line_key", roles.places)
@@ -140,6 +144,8 @@ def train_on_table(
     with cached(examples.where(all_finite(values))) as usable:
         is_test = F.col(subset) == "test"
         n_train, n_test = _count_split(usable, is_test, min_rows=1)
-        run = train_and_test(usable, roles.features, roles.label, is_test & F.lit(n_train > 0), settings, n_train or n_test)
+        run = train_and_test(
+            usable, roles.features, roles.label, is_test & F.lit(n_train > 0), settings, n_train or n_test
+        )
     copy_model(table.sparkSession, run.model.folder, model_dir)
     return roles, run

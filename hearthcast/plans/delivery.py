@@ -88,7 +88,9 @@ def _tree_nodes(offset: Column, bit: int) -> Column:
 
     def step(level: Column) -> Column:
         above = F.call_function("shiftrightunsigned", unsigned, level)
-        return F.when(above.bitwiseAND(1) == bit, F.struct(level.alias("level"), F.shiftright(above, 1).alias("prefix")))
+        return F.when(
+            above.bitwiseAND(1) == bit, F.struct(level.alias("level"), F.shiftright(above, 1).alias("prefix"))
+        )
 
     return F.explode(F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(63)), step))).alias("node")
 
@@ -103,9 +105,13 @@ def waiting_messages(commits: DataFrame, messages: DataFrame, block_offsets: int
     partition = ["topic_name", "topic_partition"]
     commit = ["group_name", *partition, "day", "next_offset", "committed_at"]
     latest = commits.groupBy("group_name", *partition, utc_day("committed_at").alias("day"))
-    daily = materialize(latest.agg(F.max(F.struct(*COMMIT_ORDER, "next_offset")).alias("last")).select("*", "last.*").select(commit))
+    daily = materialize(
+        latest.agg(F.max(F.struct(*COMMIT_ORDER, "next_offset")).alias("last")).select("*", "last.*").select(commit)
+    )
     last_read = F.col("next_offset") - 1
-    offset_cuts = daily.select(*partition, last_read.alias("cut")).withColumn("block", F.expr(f"cut div {block_offsets}"))
+    offset_cuts = daily.select(*partition, last_read.alias("cut")).withColumn(
+        "block", F.expr(f"cut div {block_offsets}")
+    )
     time_cuts = daily.select(*partition, "day", F.col("committed_at").alias("cut"))
     placed = messages.withColumns({"block": F.expr(f"topic_offset div {block_offsets}"), "day": utc_day("record_ts")})
     placed = _with_band(placed, offset_cuts, [*partition, "block"], "topic_offset", "offset_band")

@@ -31,7 +31,7 @@ class Service:
     profile: Profile
 
     def release(self, lines: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> SavedModel:
-        """Train on CSV files of the profile's features and then the price; save the next version and make it current."""
+        """Train on CSV files of the profile's features and then the price, and make that the current version."""
         spark, width = self.store.spark, len(self.profile.wire_fields) + 1
         with temporary_folders(spark):
             table = folder_tables(lines.withColumn("folder", F.lit("all"))).get("all")
@@ -41,7 +41,9 @@ class Service:
             if len(names) != width:
                 raise ValueError(f"The columns {names} cannot stand for {self.profile.wire_fields} and a price.")
             trained = f"{new_folder(spark, 'release')}/model"
-            train_on_folder(table, ColumnRoles(names[-1], names[:-1], dict(zip(names, range(width)))), trained, settings)
+            train_on_folder(
+                table, ColumnRoles(names[-1], names[:-1], dict(zip(names, range(width)))), trained, settings
+            )
             version = self.store.add_version(self.profile.store, trained)
         self.store.make_current(version)
         return version

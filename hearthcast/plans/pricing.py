@@ -35,11 +35,15 @@ _INPUTS = [f"input_{place}" for place in range(max(map(len, _WIRE_FIELDS)))]
 
 
 def _layouts(lines: DataFrame) -> Lookup:
-    """Each file's ``model``, the ``places`` of its inputs, its ``width``, and for each model what its header ``lacks``."""
+    """Each file's ``model``, the ``places`` of its inputs, its ``width``, and what it ``lacks`` for each model."""
     headerless = F.col("folder") == HEADERLESS_FOLDER
-    folded = F.transform("header", lambda name: F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase))
+    folded = F.transform(
+        "header", lambda name: F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+    )
     names = F.when(headerless, F.lit([*HOUSE.features, HOUSE.label])).otherwise(folded)
-    named = file_headers(lines).rows.select(*FILE, F.when(~headerless, F.col("header_no")).alias("header_no"), names.alias("names"))
+    named = file_headers(lines).rows.select(
+        *FILE, F.when(~headerless, F.col("header_no")).alias("header_no"), names.alias("names")
+    )
 
     def place(name: Column) -> Column:
         return (F.array_position("names", F.lower(name)) - 1).cast("int")
@@ -61,7 +65,9 @@ def price_files(lines: DataFrame, store: ModelStore, folder: str) -> DataFrame:
     forests = store.load_all([store.find(path) for path in _PATHS])
     aligned = [forest.with_inputs(wire).renamed(_INPUTS[: len(wire)]) for forest, wire in zip(forests, _WIRE_FIELDS)]
     layouts = _layouts(lines)
-    split = evaluate_once(layouts.attach(non_blank(lines), spread_by="line_no"), {"cells": csv_cells.split_cells(F.col("line"))})
+    split = evaluate_once(
+        layouts.attach(non_blank(lines), spread_by="line_no"), {"cells": csv_cells.split_cells(F.col("line"))}
+    )
     inputs = {
         name: F.when(F.size("places") <= at, 0.0).otherwise(decimal_value(F.get("cells", F.get("places", at))))
         for at, name in enumerate(_INPUTS)
@@ -76,12 +82,18 @@ def price_files(lines: DataFrame, store: ModelStore, folder: str) -> DataFrame:
     )
     dollars = F.when(status == "priced", F.col("price") * literal_array(_DOLLARS, "double")[F.col("model")])
     model_path = literal_array(_PATHS, "string")[F.col("model")].alias("model_path")
-    priced = materialize(scored.select(*FILE, "line_no", "line", model_path, status.alias("status"), dollars.alias("price_usd")))
+    priced = materialize(
+        scored.select(*FILE, "line_no", "line", model_path, status.alias("status"), dollars.alias("price_usd"))
+    )
 
     is_header = F.col("status") == "header"
     closing_quote = F.repeat(F.lit('"'), F.regexp_count("line", F.lit('"')) % 2)
-    added = F.when(is_header, "status,price_usd").otherwise(F.concat("status", F.lit(","), F.concat_ws("", "price_usd")))
-    copies = priced.where(F.col("model_path").isNotNull()).withColumn("line", F.concat("line", closing_quote, F.lit(","), added))
+    added = F.when(is_header, "status,price_usd").otherwise(
+        F.concat("status", F.lit(","), F.concat_ws("", "price_usd"))
+    )
+    copies = priced.where(F.col("model_path").isNotNull()).withColumn(
+        "line", F.concat("line", closing_quote, F.lit(","), added)
+    )
     stage_lines(copies.select(*FILE, "line_no", "line"), f"{folder}/files")
     counts = priced.groupBy(*FILE, "model_path").agg(F.count_if(F.col("status") == "priced").alias("n_priced"))
     lacking = F.when(F.col("model").isNull(), F.map_from_arrays(F.lit(list(_PATHS)), F.col("lacks")))

@@ -96,7 +96,9 @@ def score_through_outage(spark: SparkSession, data_dir: str, local_model_dir: st
     def start_service(phase: str, local_copy: str) -> DataFrame:
         source, model = ModelStore(spark, f"{drill}/store").locate(served, local_copy=local_copy)
         answers = score(numbers, model, DISTRICT.columns, "predicted_price")
-        return answers.select(F.lit(phase).alias("phase"), "call_id", "position", F.lit(source).alias("source"), "predicted_price")
+        return answers.select(
+            F.lit(phase).alias("phase"), "call_id", "position", F.lit(source).alias("source"), "predicted_price"
+        )
 
     with TemporaryDirectory(prefix="hearthcast-") as own_folder:
         local_copy = local_model_dir or f"{own_folder}/model"

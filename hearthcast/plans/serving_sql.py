@@ -42,7 +42,9 @@ FROM (
 PRICES_THROUGH_OUTAGE = " UNION ALL ".join(
     f"""({scored_by(_INPUTS, DISTRICT.features, model_path)}
     SELECT '{phase}' AS phase, call_id, position, '{source}' AS source, prediction AS predicted_price FROM scored)"""
-    for phase, source, model_path in (("normal", "shared", "district/model_current"), ("outage", "local", "district/model"))
+    for phase, source, model_path in (
+        ("normal", "shared", "district/model_current"), ("outage", "local", "district/model")
+    )
 )
 
 _FORMS = f"""(

@@ -91,10 +91,14 @@ def load_model(spark: SparkSession, folder: str) -> Forest:
     saved = _read_nodes(files, f"{stage}/data").flatten().flatten()
     if pc.any(pc.greater_equal(saved["nodeData.split.numCategories"], 0)).as_py():
         raise ValueError(f"{folder} splits on categories; only numeric splits can be served.")
-    threshold = pc.list_flatten(pc.list_slice(saved["nodeData.split.leftCategoriesOrThreshold"], 0, 1, return_fixed_size_list=True))
+    threshold = pc.list_flatten(
+        pc.list_slice(saved["nodeData.split.leftCategoriesOrThreshold"], 0, 1, return_fixed_size_list=True)
+    )
     fields = ("id", "split.featureIndex", "leftChild", "rightChild", "prediction")
     node, feature, left, right, price = (saved[f"nodeData.{name}"] for name in fields)
-    return Forest.from_nodes(names, pa.table([saved["treeID"], node, feature, threshold, left, right, price], NODE_COLUMNS))
+    return Forest.from_nodes(
+        names, pa.table([saved["treeID"], node, feature, threshold, left, right, price], NODE_COLUMNS)
+    )
 
 
 def load_first_model(spark: SparkSession, folders: Sequence[str]) -> Forest:

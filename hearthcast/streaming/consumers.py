@@ -14,7 +14,8 @@ from hearthcast.streaming.tables import MergedTable, merge_by
 COMMIT_ORDER = ("committed_at", "commit_id")
 
 _COMMIT_SCHEMA = (
-    "commit_id long, group_name string, topic_name string, topic_partition long, next_offset long, committed_at timestamp"
+    "commit_id long, group_name string, topic_name string, topic_partition long, next_offset long, "
+    "committed_at timestamp"
 )
 
 
@@ -22,7 +23,13 @@ class ConsumerGroup(StreamJob):
     """Feeds ``monitor`` from ``topic``, and commits how far it has read in each partition."""
 
     def __init__(
-        self, monitor: Monitor, topic: Topic, commits: DataFrame, name: str, topic_name: str, without_commit: str = EARLIEST
+        self,
+        monitor: Monitor,
+        topic: Topic,
+        commits: DataFrame,
+        name: str,
+        topic_name: str,
+        without_commit: str = EARLIEST,
     ):
         """``commits`` are those of all groups, and stay unchanged; ``without_commit`` rules partitions without one."""
         super().__init__(monitor.spark, monitor.folder)

@@ -40,20 +40,28 @@ class OnlineLearner(StreamJob):
         self.pairs = {f"sum_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(self.terms)), 2)}
         sums = ["served_squares", *self.pairs]
         schema = ", ".join(["hour_start timestamp", *(f"{name} double" for name in sums)])
-        self.hours = MergedTable(spark, f"{folder}/hours", schema, merge_by(["hour_start"], **dict.fromkeys(sums, F.sum)))
+        self.hours = MergedTable(
+            spark, f"{folder}/hours", schema, merge_by(["hour_start"], **dict.fromkeys(sums, F.sum))
+        )
 
     def transform(self, requests: DataFrame) -> DataFrame:
         error = prediction(self.served, named_inputs(self.features)) - F.col("actual_price")
         labelled = labelled_requests(requests, self.features)
-        return labelled.select(utc_hour("record_ts").alias("hour_start"), *self.features, "actual_price", error.alias("error"))
+        return labelled.select(
+            utc_hour("record_ts").alias("hour_start"), *self.features, "actual_price", error.alias("error")
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         products = [F.sum(self.terms[i] * self.terms[j]).alias(name) for name, (i, j) in self.pairs.items()]
-        self.hours.add(batch_id, batch.groupBy("hour_start").agg(F.sum(F.col("error") ** 2).alias("served_squares"), *products))
+        self.hours.add(
+            batch_id, batch.groupBy("hour_start").agg(F.sum(F.col("error") ** 2).alias("served_squares"), *products)
+        )
         newest = self.hours.read().orderBy(F.desc("hour_start")).limit(int(np.log(_FADED) / np.log(self.fading)))
         moments = self._moments(newest.toArrow().sort_by([("hour_start", "descending")]))
         if len(moments):
-            intercept, *coefficients = self._formula(np.tensordot(self.fading ** np.arange(len(moments)), moments, 1)).tolist()
+            intercept, *coefficients = self._formula(
+                np.tensordot(self.fading ** np.arange(len(moments)), moments, 1)
+            ).tolist()
             formula = {"intercept": intercept, "coefficients": dict(zip(self.features, coefficients))}
             Files(self.spark).publish_json(f"{self.folder}/formula.json", formula)
 
@@ -81,4 +89,6 @@ class OnlineLearner(StreamJob):
             learned = self.fading * learned + own
         served = np.sqrt(hours["served_squares"].to_numpy() / counts)
         columns = [hours["hour_start"], counts, counts.cumsum() - counts, pa.array(online, pa.float64()), served]
-        return self.spark.createDataFrame(pa.table(columns, [field.split()[0] for field in _REPORT_SCHEMA.split(", ")]), _REPORT_SCHEMA)
+        return self.spark.createDataFrame(
+            pa.table(columns, [field.split()[0] for field in _REPORT_SCHEMA.split(", ")]), _REPORT_SCHEMA
+        )

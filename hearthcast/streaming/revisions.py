@@ -77,13 +77,17 @@ class Deduplicator(StreamJob):
         # A copy decides about its own slot and the next, and its own depends on the one before.
         slots = self.slots.read(lambda rows: _near(rows.where(nearby), batch, keys, slot, range(-1, 2)))
         previous = F.lag("last_ms").over(Window.partitionBy(*keys).orderBy("slot_ms"))
-        judged = slots.withColumn("is_resend", F.coalesce(F.col("first.ms") - previous <= self.horizon_ms, F.lit(False)))
+        judged = slots.withColumn(
+            "is_resend", F.coalesce(F.col("first.ms") - previous <= self.horizon_ms, F.lit(False))
+        )
         revised = _near(judged, batch, keys, slot, range(2)).select("slot_ms", *keys, "first.*", "is_resend")
         self.originals.upsert(batch_id, revised, ~F.col("is_resend"))
 
     def kept(self) -> DataFrame:
         """The messages that are no resends, with their payloads."""
-        return self.originals.read().select("message_id", "sender_id", F.timestamp_millis("ms").alias("record_ts"), "payload")
+        return self.originals.read().select(
+            "message_id", "sender_id", F.timestamp_millis("ms").alias("record_ts"), "payload"
+        )
 
 
 class LatencyTracker(StreamJob):
@@ -183,7 +187,9 @@ class ErrorAlerts(StreamJob):
             needed = self._widened(spans)
             stale = within([(first, last) for (first, _), (_, last) in zip(spans, needed)], F.col("ms"))
             fresh = self._state_changes(self.errors.read().where(within(needed, F.col("ms")))).where(stale)
-            before = self.states.read(lambda rows: rows.where(stale)).select("ms", "message_id", F.col("mae_k").alias("was"))
+            before = self.states.read(lambda rows: rows.where(stale)).select(
+                "ms", "message_id", F.col("mae_k").alias("was")
+            )
             revised = fresh.join(before, ["ms", "message_id"], "full").where(~F.col("mae_k").eqNullSafe(F.col("was")))
             self.states.upsert(batch_id, revised, F.col("state").isNotNull())
         self._publish()
@@ -193,7 +199,9 @@ class ErrorAlerts(StreamJob):
         counts, start = self.counts.read(), F.col("start_ms")
         before = counts.where(start < spans[0][0]).orderBy(start.desc()).limit(self.size)
         after = counts.where(start > spans[-1][1]).orderBy(start).limit(self.size)
-        starts, sizes = zip(*sorted(counts.where(start.between(spans[0][0], spans[-1][1])).union(before).union(after).collect()))
+        starts, sizes = zip(
+            *sorted(counts.where(start.between(spans[0][0], spans[-1][1])).union(before).union(after).collect())
+        )
         totals = list(accumulate(sizes, initial=0))
 
         def widen(first_ms: int, last_ms: int) -> tuple[int, int]:

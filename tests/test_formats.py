@@ -30,7 +30,14 @@ def test_two_decimals_come_from_the_exact_binary_value(spark):
 
 
 def test_two_decimals_beyond_the_longs(spark):
-    huge = [2.0**63, -(2.0**70), 1e22, 1e23, 1.7976931348623157e308, *(_chance.uniform(1, 2) * 2.0**n for n in range(62, 1023))]
+    huge = [
+        2.0**63,
+        -(2.0**70),
+        1e22,
+        1e23,
+        1.7976931348623157e308,
+        *(_chance.uniform(1, 2) * 2.0**n for n in range(62, 1023)),
+    ]
     assert applied(spark, formats.two_decimals, huge) == [f"{value:.2f}" for value in huge]
 
 

@@ -16,10 +16,26 @@ from tests.support import assert_matches_sql, queried, read_rows, rows_of, usabl
 
 def test_files_come_back_with_status_and_price(spark, own_tables, tmp_path):
     header, house = ",".join(f" {name.upper()}" for name in reversed(HOUSE.features)), "5,1,1.25,1990,2,3,1800"
-    files = {("a", 1): ["", header, house, house.replace("5", "x", 1), '1,"2'], ("a", 2): ["lot_size,other", "1,2"], ("legacy", 3): [f"{house},"]}
+    files = {
+        ("a", 1): ["", header, house, house.replace("5", "x", 1), '1,"2'],
+        ("a", 2): ["lot_size,other", "1,2"],
+        ("legacy", 3): [f"{house},"],
+    }
     write_lines(own_tables, files)
-    assert main(["price-files", "--source", f"{own_tables}/csv_lines.parquet", "--tables", str(own_tables), "--output", str(tmp_path)]) == 0
-    assert_matches_sql(pricing.score_uploaded_files(spark, str(own_tables), str(tmp_path)), pricing_sql.PRICED_LINES, own_tables)
+    assert main(
+        [
+            "price-files",
+            "--source",
+            f"{own_tables}/csv_lines.parquet",
+            "--tables",
+            str(own_tables),
+            "--output",
+            str(tmp_path),
+        ]
+    ) == 0
+    assert_matches_sql(
+        pricing.score_uploaded_files(spark, str(own_tables), str(tmp_path)), pricing_sql.PRICED_LINES, own_tables
+    )
     copy = "".join(part.read_text() for part in sorted(tmp_path.glob("files/folder=a/file_id=1/part-*"))).splitlines()
     assert copy[0] == f"{header},status,price_usd" and float(copy[1].removeprefix(f"{house},priced,")) > 0
     assert copy[2].endswith(",bad_input,") and copy[3:] == ['1,"2",wrong_cell_count,']
@@ -28,14 +44,19 @@ def test_files_come_back_with_status_and_price(spark, own_tables, tmp_path):
 
 
 def test_comparable_houses_are_near_the_true_nearest(spark, tables):
-    listings = np.unique([[row[name] for name in (*HOUSE.features, HOUSE.key, HOUSE.label)] for row in usable_rows(tables, HOUSE)], axis=0)
+    listings = np.unique(
+        [[row[name] for name in (*HOUSE.features, HOUSE.key, HOUSE.label)] for row in usable_rows(tables, HOUSE)],
+        axis=0,
+    )
     points, found = listings[:, :7], {}
     for row in rows_of(pricing.comparable_houses(spark, tables).orderBy("match_rank")):
         found.setdefault(row["message_id"], []).append(row)
     requests = queried(tables, f"FROM {HOUSE_REQUESTS}")
     assert set(found) == {row["message_id"] for row in requests}
     for request in requests:
-        distances = np.linalg.norm((points - [request[name] for name in HOUSE.wire_fields]) / points.std(axis=0), axis=1)
+        distances = np.linalg.norm(
+            (points - [request[name] for name in HOUSE.wire_fields]) / points.std(axis=0), axis=1
+        )
         matches = found[request["message_id"]]
         assert [row["match_rank"] for row in matches] == [1, 2, 3, 4, 5]
         assert matches[-1]["distance"] <= 1.1 * np.sort(distances)[4] * (1 + 1e-9)
@@ -45,18 +66,26 @@ def test_comparable_houses_are_near_the_true_nearest(spark, tables):
 @pytest.mark.parametrize("n_items", [0, 2, 400])
 def test_the_search_is_exact_without_slack_also_among_copies(spark, n_items):
     random = np.random.default_rng(0)
-    points, asked = random.integers(0, 6, (n_items, 2)) * (np.arange(n_items) % 3 > 0)[:, None] / 1, random.normal(2, 4, (50, 2))
+    points, asked = random.integers(0, 6, (n_items, 2)) * (np.arange(n_items) % 3 > 0)[:, None] / 1, random.normal(
+        2, 4, (50, 2)
+    )
     items = spark.createDataFrame(list(zip(points.tolist(), range(n_items))), "point array<double>, item long")
-    found = nearest_items(spark.createDataFrame([(one,) for one in asked.tolist()], "point array<double>"), items, 3, 1.0, 8).collect()
+    found = nearest_items(
+        spark.createDataFrame([(one,) for one in asked.tolist()], "point array<double>"), items, 3, 1.0, 8
+    ).collect()
     assert len(found) == (50 if n_items else 0)
     for point, matches in found:
-        assert [match.distance for match in matches] == pytest.approx(np.sort(np.linalg.norm(points - point, axis=1))[:3])
+        assert [match.distance for match in matches] == pytest.approx(
+            np.sort(np.linalg.norm(points - point, axis=1))[:3]
+        )
 
 
 def test_the_launched_service_answers_with_the_model_just_trained(spark, tables):
     found = rows_of(deployment.train_then_launch(spark, tables, settings=ForestSettings(num_trees=20, max_depth=8)))
     saved = {row["message_id"]: row["prediction"] for row in queried(tables, live_scoring_sql.SCORED_HOUSE_REQUESTS)}
-    paths = [row["model_path"] for row in read_rows(tables, "saved_models") if row["model_path"].startswith("house/models/")]
+    paths = [
+        row["model_path"] for row in read_rows(tables, "saved_models") if row["model_path"].startswith("house/models/")
+    ]
     assert len(found) == len(read_rows(tables, "house_requests"))
     assert {row["version"] for row in found} == {1 + max(int(path.rpartition("_")[2]) for path in paths)}
     answered = {row["message_id"]: row["prediction"] for row in found if row["answered"]}
@@ -65,10 +94,23 @@ def test_the_launched_service_answers_with_the_model_just_trained(spark, tables)
 
 def test_train_launch_and_watch_as_a_group_from_the_command_line(spark, tiny_tables, tmp_path, caplog):
     store = ["--root", str(tmp_path / "models")]
-    topics = ["--input", f"{tiny_tables}/house_requests.parquet", "--output", str(tmp_path / "replies"), "--progress", str(tmp_path / "scorer")]
-    assert main(["train", "--csv", f"{tiny_tables}/csv_lines.parquet", "--folder", "train", "--trees", "2", *store]) == 0
-    assert main(["launch", *store, *topics, "--kind", "district", "--store", "house"]) == 1 and "Square_Footage" in caplog.text
+    topics = [
+        "--input",
+        f"{tiny_tables}/house_requests.parquet",
+        "--output",
+        str(tmp_path / "replies"),
+        "--progress",
+        str(tmp_path / "scorer"),
+    ]
+    assert main(
+        ["train", "--csv", f"{tiny_tables}/csv_lines.parquet", "--folder", "train", "--trees", "2", *store]
+    ) == 0
+    assert main(
+        ["launch", *store, *topics, "--kind", "district", "--store", "house"]
+    ) == 1 and "Square_Footage" in caplog.text
     assert main(["launch", *store, *topics]) == 0
     group = ["--group", "newcomer", "--commits", f"{tiny_tables}/consumer_commits.parquet", "--start", "earliest"]
     assert main(["dashboard", "--input", str(tmp_path / "replies"), "--progress", str(tmp_path / "board"), *group]) == 0
-    assert json.loads((tmp_path / "board/stats.json").read_text())["total"] == len(queried(tiny_tables, f"FROM {HOUSE_REQUESTS}"))
+    assert json.loads((tmp_path / "board/stats.json").read_text())["total"] == len(
+        queried(tiny_tables, f"FROM {HOUSE_REQUESTS}")
+    )

@@ -116,13 +116,17 @@ def test_a_launch_replaces_the_running_scorer_while_requests_wait(spark, tiny_ta
 
 def test_a_time_limit_holds_within_one_large_file(spark, tables, tmp_path):
     assert live_scoring.timed_scoring_run(spark, tables, str(tmp_path), seconds=0.01).isEmpty()
-    assert_matches_sql(live_scoring.timed_scoring_run(spark, tables, str(tmp_path)), live_scoring_sql.SCORED_DISTRICT_REQUESTS, tables)
+    assert_matches_sql(
+        live_scoring.timed_scoring_run(spark, tables, str(tmp_path)), live_scoring_sql.SCORED_DISTRICT_REQUESTS, tables
+    )
 
 
 def test_a_relaunch_serves_a_topic_that_has_grown_from_one_file(spark, own_tables, tmp_path):
     for n in range(3):
         add_messages(own_tables, "house_requests", [message(n, HOUSE_REQUEST)])
-        assert ids_of(live_scoring.launch_scoring_service(spark, str(own_tables), str(tmp_path / "out"))) == [*range(n + 1)]
+        assert ids_of(
+            live_scoring.launch_scoring_service(spark, str(own_tables), str(tmp_path / "out"))
+        ) == [*range(n + 1)]
 
 
 def test_the_self_training_scorer_takes_same_day_and_late_requests_once(spark, own_tables, tiny_tables, tmp_path):
@@ -141,7 +145,9 @@ def test_the_online_formula_equals_a_direct_fit_after_late_requests(spark, table
     messages = read_rows(tables, "district_requests")
     for part in (messages[::2], messages[1::2]):
         add_messages(own_tables, "district_requests", part)
-        found = rows_of(live_scoring.stream_online_learning(spark, str(own_tables), str(tmp_path)).orderBy("hour_start"))
+        found = rows_of(
+            live_scoring.stream_online_learning(spark, str(own_tables), str(tmp_path)).orderBy("hour_start")
+        )
     columns = f"epoch({HOUR}), 1, {', '.join(DISTRICT.wire_fields)}, actual_price"
     rows = np.array([[*row.values()] for row in queried(tables, f"SELECT {columns} FROM {LABELLED_REQUESTS}")])
     number, inputs, prices = np.unique(rows[:, 0], return_inverse=True)[1], rows[:, 1:-1], rows[:, -1]
@@ -149,7 +155,9 @@ def test_the_online_formula_equals_a_direct_fit_after_late_requests(spark, table
 
     def formula(hour):
         scale = np.where(number < hour, 0.95 ** ((hour - 1.0 - number) / 2), 0)
-        return np.linalg.lstsq(np.vstack([inputs * scale[:, None], np.eye(9)[1:]]), np.append(prices * scale, np.zeros(8)))[0]
+        return np.linalg.lstsq(
+            np.vstack([inputs * scale[:, None], np.eye(9)[1:]]), np.append(prices * scale, np.zeros(8))
+        )[0]
 
     assert len(found) == number.max() + 1 and found[0]["online_rmse"] is None
     for hour, row in enumerate(found[1:], start=1):

@@ -191,7 +191,9 @@ def test_rows_written_follow_the_batch_and_not_the_day(spark, tmp_path, monkeypa
 
 
 def test_a_stream_is_not_shuffled_however_small_its_topic_starts(spark, tables):
-    assert "Repartition" not in table_topic(spark, tables, "house_predictions").stream()._jdf.queryExecution().logical().toString()
+    assert "Repartition" not in table_topic(
+        spark, tables, "house_predictions"
+    ).stream()._jdf.queryExecution().logical().toString()
 
 
 def test_consumer_groups_follow_their_latest_commit_or_their_own_rule(spark, tmp_path, tiny_tables):

@@ -25,7 +25,14 @@ def test_consumer_lag(spark, tmp_path, tiny_tables):
     sent = {0: 10, 1: 50, 65_535: 20, 65_536: 100, 65_537: 101, 200_000: -500, 200_001: 86_500}
     for topic in TOPICS:
         add_messages(tmp_path, topic, [message(offset, None, seconds) for offset, seconds in sent.items()])
-    commits = [("a", 0, 9, 30), ("a", 0, 1, 100), ("a", 0, 65_537, 86_600), ("b", 0, 0, 10), ("b", 0, 200_002, 86_600), ("b", 7, 0, 10)]
+    commits = [
+        ("a", 0, 9, 30),
+        ("a", 0, 1, 100),
+        ("a", 0, 65_537, 86_600),
+        ("b", 0, 0, 10),
+        ("b", 0, 200_002, 86_600),
+        ("b", 7, 0, 10),
+    ]
     rows = [
         dict(commit_id=n, group_name=group, topic_name="house_requests", topic_partition=partition, next_offset=offset)
         | {"committed_at": MONDAY + timedelta(seconds=seconds)}
@@ -33,7 +40,9 @@ def test_consumer_lag(spark, tmp_path, tiny_tables):
     ]
     write_rows(tmp_path, "consumer_commits", rows, like=tiny_tables)
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
-    assert values(delivery.consumer_lag(spark, str(tmp_path)).drop("topic_name"), "group_name", "topic_partition", "day") == [
+    assert values(
+        delivery.consumer_lag(spark, str(tmp_path)).drop("topic_name"), "group_name", "topic_partition", "day"
+    ) == [
         ("a", 0, monday, 1, 4, 600_000),
         ("a", 0, tuesday, 65_537, 3, 87_100_000),
         ("b", 0, monday, 0, 2, 510_000),
@@ -65,8 +74,18 @@ def test_worst_results(spark, tmp_path):
 
 
 def test_audit_result_errors(spark, tmp_path):
-    fields = [{"error": 1, "error_percentage": 50}, {"error": "1"}, {"error": -1}, {"error": 1}, {"error": 1, "error_percentage": 0.5}]
-    add_messages(tmp_path, "district_results", [*(result(n, 2, 3, **own) for n, own in enumerate(fields)), result(9, 0, 3, error=3)])
+    fields = [
+        {"error": 1, "error_percentage": 50},
+        {"error": "1"},
+        {"error": -1},
+        {"error": 1},
+        {"error": 1, "error_percentage": 0.5},
+    ]
+    add_messages(
+        tmp_path,
+        "district_results",
+        [*(result(n, 2, 3, **own) for n, own in enumerate(fields)), result(9, 0, 3, error=3)],
+    )
     assert values(results.audit_result_errors(spark, str(tmp_path))) == [
         (1, 1, "missing_error", None, 1),
         (2, 1, "wrong_error", -1, 1),
@@ -86,19 +105,43 @@ def test_feature_drift(spark, tmp_path, tiny_tables):
 
 def test_prediction_contributions(spark, tmp_path, tiny_tables):
     def node(price, feature=-1, threshold=0.0, left=-1, right=-1):
-        return dict(feature_index=feature, threshold=threshold, left_child=left, right_child=right, mean_price=price, row_count=1)
+        return dict(
+            feature_index=feature,
+            threshold=threshold,
+            left_child=left,
+            right_child=right,
+            mean_price=price,
+            row_count=1,
+        )
 
     trees = [[node(2, 0, 5, 1, 2), node(1), node(4, 1, 30, 3, 4), node(3), node(8)], [node(6)]]
-    model = dict(model_id=1, model_path="district/model", saved_at=MONDAY, has_metadata=True, feature_names=DISTRICT.wire_fields)
+    model = dict(
+        model_id=1, model_path="district/model", saved_at=MONDAY, has_metadata=True, feature_names=DISTRICT.wire_fields
+    )
     write_rows(tmp_path, "saved_models", [model], like=tiny_tables)
-    write_rows(tmp_path, "forest_trees", [dict(tree_id=n, model_id=1, nodes=own) for n, own in enumerate(trees)], like=tiny_tables)
-    write_rows(tmp_path, "districts", [dict.fromkeys(DISTRICT.features, n) | {"district_id": n} for n in (5, 40)], like=tiny_tables)
+    write_rows(
+        tmp_path,
+        "forest_trees",
+        [dict(tree_id=n, model_id=1, nodes=own) for n, own in enumerate(trees)],
+        like=tiny_tables,
+    )
+    write_rows(
+        tmp_path,
+        "districts",
+        [dict.fromkeys(DISTRICT.features, n) | {"district_id": n} for n in (5, 40)],
+        like=tiny_tables,
+    )
     found = explanations.prediction_contributions(spark, str(tmp_path))
     assert values(found) == [(5, 4, -0.5, *[0] * 7, 3.5), (40, 4, 1, 2, *[0] * 6, 7)]
 
 
 @pytest.mark.parametrize(
-    "job", [dashboard.latest_predictions, dashboard.recent_price_stats, results.recent_error_metrics, results.recent_error_series]
+    "job", [
+        dashboard.latest_predictions,
+        dashboard.recent_price_stats,
+        results.recent_error_metrics,
+        results.recent_error_series,
+    ]
 )
 def test_reports_on_the_latest_messages_store_nothing(spark, tiny_tables, job):
     shared = Path(shared_root(spark).removeprefix("file:"))

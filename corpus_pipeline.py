@@ -14,7 +14,7 @@ from hearthcast.storage import materialize, new_folder, temporary_folders, write
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score under 0.3. A null text is scored as an empty one; without labels, all stay."""
-    return quality.drop_low_quality(docs, queries.quality_model(docs, sf_dir), threshold=0.3)
+    return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir), threshold=0.3)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

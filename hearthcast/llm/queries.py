@@ -54,15 +54,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> BoostedTrees:
-    """The quality classifier for ``docs``, learned from four fifths of the labels."""
-    return quality.fit_quality_model(docs, read_table(docs.sparkSession, data_dir, "labels").where(_fold(5) != 0))
+def quality_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
+    """The quality classifier, learned from four fifths of the labels and the documents that they belong to."""
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
+    return quality.fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and mark the fifth whose labels the classifier has not seen."""
     docs = read_spread(spark, data_dir, "documents")
-    return quality.score_quality(docs, quality_model(docs, data_dir), threshold=0.3).select(
+    return quality.score_quality(docs, quality_model(spark, data_dir), threshold=0.3).select(
         "doc_id", _fold(5).eqNullSafe(0).alias("held_out"), "score", F.col("accepted").cast("int").alias("predicted")
     )
 

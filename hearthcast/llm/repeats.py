@@ -119,10 +119,11 @@ def _compare_crowded(segments: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _repeated_ranges(docs: DataFrame, distinct: DataFrame, min_bytes: int, segments_per_array: int) -> DataFrame:
-    """``from`` and ``to`` of the repeated bytes in the segments that share their anchor with a different one."""
+    """``row``, ``start`` and ``stop`` of the repeats in segments that occur once, but share their anchor."""
     rivals = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1"))
     total, most = rivals.agg(F.sum("rivals"), F.max("rivals")).first()
-    wanted = materialize(distinct.join(rivals, "anchor").select(*_SEGMENT, "rivals", "first.*"))
+    contested = maybe_among(distinct, rivals, "anchor").join(rivals, "anchor")
+    wanted = materialize(contested.select(*_SEGMENT, "rivals", "n", "first.*"))
     segments = read_spans(docs, wanted).select(*_SEGMENT, "rivals", "lead", "content")
     crowded = F.col("rivals") > segments_per_array
     array = F.pmod("anchor", F.lit(math.ceil((total or 1) / segments_per_array)))
@@ -132,7 +133,8 @@ def _repeated_ranges(docs: DataFrame, distinct: DataFrame, min_bytes: int, segme
     ranges = arrays.applyInArrow(lambda table: _compare(table, min_bytes), "anchor long, digest long, from long, to long")
     if (most or 0) > segments_per_array:
         ranges = ranges.unionByName(_compare_crowded(segments.where(crowded), min_bytes))
-    return materialize(ranges)
+    placed = wanted.where("n = 1").select(*_SEGMENT, "row", "start").join(materialize(ranges), list(_SEGMENT))
+    return placed.select("row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"))
 
 
 @stored_result
@@ -145,9 +147,8 @@ def _removals(docs: DataFrame, min_bytes: int, segments_per_array: int) -> DataF
     first = F.min(F.struct("row", "start", "stop", "lead")).alias("first")
     distinct = materialize(candidates.groupBy(*_SEGMENT).agg(F.sum("copies").alias("n"), first))
     copied = candidates.join(distinct.where("n > 1").select(*_SEGMENT), list(_SEGMENT))
-    single = distinct.where("n = 1").join(_repeated_ranges(docs, distinct, min_bytes, segments_per_array), list(_SEGMENT))
-    shifted = ((F.col("first.start") + F.col(end)).alias(name) for name, end in (("start", "from"), ("stop", "to")))
-    return merge_spans(copied.select("row", "start", F.col("reach").alias("stop")).union(single.select("first.row", *shifted)))
+    whole = copied.select("row", "start", F.col("reach").alias("stop"))
+    return merge_spans(whole.union(_repeated_ranges(docs, distinct, min_bytes, segments_per_array)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, segments_per_array: int = SEGMENTS_PER_ARRAY) -> DataFrame:

@@ -15,7 +15,9 @@ FILTER_WORDS = 1 << 20
 def row_key(id_column: str = "doc_id", value_column: str = "text") -> Column:
     """What tells rows apart even where ids are null or repeated. It sorts by id, with null ids last."""
     identifier = F.col(id_column)
-    return F.struct(identifier.isNull().alias("unnamed"), identifier.alias("id"), F.xxhash64(value_column).alias("hash"))
+    # nullif makes the fields nullable, as they are when read back. A join then needs no cast and no further shuffle.
+    unnamed, hashed = (F.nullif(field, F.lit(None)) for field in (identifier.isNull(), F.xxhash64(value_column)))
+    return F.struct(unnamed.alias("unnamed"), identifier.alias("id"), hashed.alias("hash"))
 
 
 def content() -> Column:
@@ -57,8 +59,8 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame,
     """
     hashed = F.xxhash64(on)
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
-    one, two = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, at).bitwiseAND(63).cast("int"))
-                for at in (32, 48))
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 48))
+    one, two = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = one.bitwiseOR(two)
     words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
@@ -77,4 +79,5 @@ def left_join_few(rows: DataFrame, few: DataFrame, on: str, keys: DataFrame | No
     ``keys`` may hold the values of ``on`` in ``few``, if they are cheaper to read there.
     """
     maybe, never = split_by_keys(rows, few if keys is None else keys, on)
-    return maybe.join(few, on, "left").unionByName(never, allowMissingColumns=True)
+    # A hash join spares sorting the texts. And ``few`` grows with the corpus, so it is never broadcast.
+    return maybe.join(few.hint("shuffle_hash"), on, "left").unionByName(never, allowMissingColumns=True)

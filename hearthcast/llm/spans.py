@@ -10,9 +10,10 @@ NO_SPANS = "array<struct<start:int,stop:int>>"
 
 def merge_spans(ranges: DataFrame) -> DataFrame:
     """Each ``row`` of ``ranges`` with its ``spans``: the maximal runs that its ranges cover, in order."""
-    in_order = Window.partitionBy("row").orderBy("start", "stop")
+    in_order = Window.partitionBy("row").orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = ranges.select("row", "start", "stop").distinct().withColumn("opens", F.col("start") > reached)
+    distinct = ranges.groupBy("row", "start").agg(F.max("stop").alias("stop"))
+    opened = distinct.withColumn("opens", F.col("start") > reached)
     runs = opened.withColumn("run", F.count_if("opens").over(in_order)).groupBy("row", "run")
     span = F.struct(F.min("start").cast("int").alias("start"), F.max("stop").cast("int").alias("stop"))
     return runs.agg(span.alias("span")).groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))

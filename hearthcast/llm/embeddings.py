@@ -107,11 +107,9 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
             close[np.ix_(some_rows, some_columns)] = False
     row_places, column_places = np.nonzero(close)
     left, right = rows[row_places], columns[column_places]
-    links = (
-        np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    ).astype(np.int64)
+    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
     roots = nodes[least_linked(len(nodes), left, right)]
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+    return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
 def _compare_leaves(routed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
@@ -122,9 +120,8 @@ def _compare_leaves(routed: DataFrame, threshold: float, tile_size: int) -> Data
     )
     tiled = placed.join(materialize(tiles), "leaf").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    cells = paired.withColumns(
-        {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
-    ).drop("tiles", "other")
+    ends = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    cells = paired.withColumns(ends).drop("tiles", "other")
     return cells.groupBy("leaf", "low", "high").applyInArrow(
         lambda cell: _compare(cell, threshold), "node long, root long, links long"
     )

@@ -91,16 +91,12 @@ def _examples(docs: DataFrame, max_training_rows: int) -> DataFrame:
     keyed = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("key"), "text")
     keys = materialize(keyed.select("lang", "key").distinct())
     turn = F.pmod("key", F.lit(1 << 32)) * F.col("count").cast("double")
-    sample = keys.join(
-        materialize(keys.groupBy("lang").count()), "lang"
-    ).orderBy(turn, "key", "lang").limit(max_training_rows)
+    sizes = materialize(keys.groupBy("lang").count())
+    sample = keys.join(sizes, "lang").orderBy(turn, "key", "lang").limit(max_training_rows)
     texts = keyed.join(F.broadcast(sample.select("lang", "key")), ["lang", "key"]).dropDuplicates(["lang", "key"])
     shard = F.pmod(F.xxhash64("key"), F.lit(_SHARDS))
-    return materialize(
-        texts.select(
-            "lang", "key", shard.alias("shard"), bags(_lettered()).alias("bag")
-        ).select("*", "bag.*").drop("bag")
-    )
+    bagged = texts.withColumn("bag", bags(_lettered()))
+    return materialize(bagged.select("lang", "key", shard.alias("shard"), "bag.*"))
 
 
 def _descend(model: LanguageModel, shard: pa.Table, number: int) -> pa.Table:
@@ -125,9 +121,8 @@ def _descend(model: LanguageModel, shard: pa.Table, number: int) -> pa.Table:
 
 def _trained(model: LanguageModel, examples: DataFrame, number: int) -> LanguageModel:
     schema = "shard long, size long, parameters array<float>"
-    results = examples.groupBy("shard").applyInArrow(
-        lambda shard: _descend(model, shard, number), schema
-    ).toArrow().sort_by("shard")
+    descended = examples.groupBy("shard").applyInArrow(lambda shard: _descend(model, shard, number), schema)
+    results = descended.toArrow().sort_by("shard")
     stacked = results["parameters"].combine_chunks().flatten().to_numpy().reshape(len(results), -1)
     embeddings, weights = np.split(
         np.average(stacked, 0, results["size"].to_numpy()).astype(np.float32), [model.embeddings.size]

@@ -229,7 +229,8 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     if settings.min_words < settings.shingle_words:
         raise ValueError("min_words must be at least shingle_words.")
     return cut_spans(docs, _removals(docs, settings)).select(
-        F.col("row.id").alias("doc_id"), "spans", covered("spans").alias("n_removed"), F.col("kept").cast(
-            "string"
-        ).alias("text")
+        F.col("row.id").alias("doc_id"),
+        "spans",
+        covered("spans").alias("n_removed"),
+        F.col("kept").cast("string").alias("text"),
     )

@@ -85,7 +85,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from at most ``max_training_rows`` labelled documents.
 
     The rows are chosen by a hash of their id, so the fit repeats; that bound also covers the broadcast
-    and what reaches the driver. Other labels and null ids are ignored, and repeated rows count once.
+    and the rows that are fetched. Other labels and null ids are ignored, and repeated rows count once.
     Without any example, the model gives every text one half.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")

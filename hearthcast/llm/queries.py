@@ -70,14 +70,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the passages that an earlier one already has, exactly or nearly."""
+    ranges = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["stop"]))
     return passages.remove_repeated_passages(read_spread(spark, data_dir, "documents")).select(
         "doc_id",
         (F.col("n_removed") > 0).alias("has_repeats"),
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
-        F.array_join(
-            F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["stop"])), ","
-        ).alias("spans"),
+        F.array_join(ranges, ",").alias("spans"),
         "text",
     )
 

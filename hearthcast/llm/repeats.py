@@ -31,6 +31,7 @@ SEGMENTS_PER_ARRAY = 2000
 _WINDOWS_AT_ONCE = 1 << 16
 _SYMBOL_BYTES = 8
 _SEGMENT = ("anchor", "digest")
+_SEGMENT_COLUMNS = ("start", "stop", "lead", *_SEGMENT, "copies", "reach")
 
 
 def _segments(content: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -50,7 +51,9 @@ def _segments(content: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]
         after = np.append(first[1:], len(digests))
         at = chosen[starts[first]]
         identity = hashes[at].view(np.int64), digests[first].view(np.int64)
-        yield base + starts[first], base + stops[first], at - starts[first], *identity, after - first, base + stops[after - 1]
+        yield base + starts[first], base + stops[first], at - starts[first], *identity, after - first, base + stops[
+            after - 1
+        ]
 
 
 def _list_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -62,8 +65,7 @@ def _list_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
         ]
         if parts:
             numbers, *columns = map(np.concatenate, zip(*parts))
-            names = ["row", "start", "stop", "lead", "anchor", "digest", "copies", "reach"]
-            yield pa.record_batch([batch["row"].take(numbers), *columns], names=names)
+            yield pa.record_batch([batch["row"].take(numbers), *columns], names=["row", *_SEGMENT_COLUMNS])
 
 
 def repeated_windows(segments: list[bytes], leads: list[int], min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,17 +132,21 @@ def _repeated_ranges(docs: DataFrame, distinct: DataFrame, min_bytes: int, segme
     # The fixed number of partitions keeps this costly work from being packed into few tasks.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arrays = segments.where(~crowded).withColumn("array", array).repartition(tasks, "array").groupBy("array")
-    ranges = arrays.applyInArrow(lambda table: _compare(table, min_bytes), "anchor long, digest long, from long, to long")
+    ranges = arrays.applyInArrow(
+        lambda table: _compare(table, min_bytes), "anchor long, digest long, from long, to long"
+    )
     if (most or 0) > segments_per_array:
         ranges = ranges.unionByName(_compare_crowded(segments.where(crowded), min_bytes))
     placed = wanted.where("n = 1").select(*_SEGMENT, "row", "start").join(materialize(ranges), list(_SEGMENT))
-    return placed.select("row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"))
+    return placed.select(
+        "row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop")
+    )
 
 
 @stored_result
 def _removals(docs: DataFrame, min_bytes: int, segments_per_array: int) -> DataFrame:
     keyed = keyed_content(docs)
-    schema = f"row {type_of(keyed, 'row')}, start long, stop long, lead long, anchor long, digest long, copies long, reach long"
+    schema = ", ".join([f"row {type_of(keyed, 'row')}", *(f"{name} long" for name in _SEGMENT_COLUMNS)])
     segments = materialize(keyed.mapInArrow(partial(_list_segments, min_bytes=min_bytes), schema))
     recurring = segments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
     candidates = materialize(maybe_among(segments, recurring, "anchor"))
@@ -151,7 +157,9 @@ def _removals(docs: DataFrame, min_bytes: int, segments_per_array: int) -> DataF
     return merge_spans(whole.union(_repeated_ranges(docs, distinct, min_bytes, segments_per_array)))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, segments_per_array: int = SEGMENTS_PER_ARRAY) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, segments_per_array: int = SEGMENTS_PER_ARRAY
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes of each document.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else in the input: in

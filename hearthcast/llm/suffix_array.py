@@ -23,9 +23,8 @@ def _lyndon_groups(text: np.ndarray) -> tuple[list[int], list[int], list[int]]:
     firsts = run_starts(text[by_symbol])
     sizes = np.zeros(len(text), np.int64)
     sizes[firsts] = np.diff(firsts, append=len(text))
-    order, place, start, size = by_symbol.tolist(), np.argsort(by_symbol).tolist(), firsts[
-        text
-    ].tolist(), sizes.tolist()
+    order, place = by_symbol.tolist(), np.argsort(by_symbol).tolist()
+    start, size = firsts[text].tolist(), sizes.tolist()
     previous = [-1] * len(text)
     end = len(text)
     while end > 1:

@@ -135,9 +135,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.commits:
             raise ValueError("--group needs --commits.")
         topic_name = args.topic_name or PurePosixPath(urlsplit(args.input).path).name.removesuffix(".parquet")
-        ConsumerGroup(
-            monitor, topic, spark.read.parquet(args.commits), args.group, topic_name, args.start
-        ).resume(_schedule(args))
+        group = ConsumerGroup(monitor, topic, spark.read.parquet(args.commits), args.group, topic_name, args.start)
+        group.resume(_schedule(args))
     else:
         monitor.run(topic.stream(args.start, args.progress, brief=args.seconds is not None), schedule=_schedule(args))
 

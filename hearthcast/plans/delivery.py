@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from hearthcast.functions.times import MINUTE_MS, millis_between, utc_day
 from hearthcast.operators.lookup import Lookup, with_count_below
 from hearthcast.operators.messages import identified
+from hearthcast.parallel import side_by_side
+from hearthcast.sources.retention import RetainedTopic
 from hearthcast.sources.tables import TOPICS, read_spread, read_table
-from hearthcast.storage import materialize
+from hearthcast.sources.topics import table_topic
+from hearthcast.storage import job_folder, materialize
 from hearthcast.streaming.consumers import COMMIT_ORDER
 
 LATE_AFTER_MS = 10 * MINUTE_MS
 OFFSETS_PER_BLOCK = 65_536
 
+# The consumer group that reads each house topic.
+HOUSE_READERS = {"house_requests": "house_scorer", "house_predictions": "dashboard"}
+
 
 def reconcile_requests_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sender and id, its requests against its results. Both topics are counted, not joined."""
@@ -141,3 +147,17 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in TOPICS
     ]
     return waiting_messages(read_table(spark, data_dir, "consumer_commits"), reduce(DataFrame.unionByName, topics))
+
+
+def expire_topic_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the 24-hour retention to working copies of the house topics, and count what their readers lose."""
+    folder, commits = job_folder(spark, out_dir), read_table(spark, data_dir, "consumer_commits")
+
+    def expire(topic_name: str) -> DataFrame:
+        own = commits.where((F.col("topic_name") == topic_name) & (F.col("group_name") == HOUSE_READERS[topic_name]))
+        latest = F.max_by("next_offset", F.struct(*COMMIT_ORDER)).alias("next_offset")
+        topic = RetainedTopic(spark, f"{folder}/{topic_name}", table_topic(spark, data_dir, topic_name))
+        report = topic.expire(own.groupBy("topic_partition").agg(latest))
+        return report.select(F.lit(topic_name).alias("topic_name"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, expire, HOUSE_READERS))

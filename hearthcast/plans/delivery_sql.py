@@ -40,3 +40,25 @@ FROM daily LEFT JOIN messages
     AND topic_offset >= next_offset AND record_ts <= committed_at
 GROUP BY ALL
 """
+
+EXPIRED_MESSAGES = " UNION ALL ".join(
+    f"""
+    SELECT '{topic}' AS topic_name, topic_partition, first_offset,
+           count(*) FILTER (topic_offset < first_offset) AS n_expired,
+           count(*) FILTER (topic_offset >= first_offset) AS n_kept,
+           CASE WHEN next_offset IS NOT NULL
+                THEN count(*) FILTER (topic_offset BETWEEN next_offset AND first_offset - 1) END AS n_lost
+    FROM (
+        SELECT *, coalesce(
+            min(topic_offset) FILTER (epoch_ms(record_ts) >= cutoff) OVER own, max(topic_offset) OVER own + 1
+        ) AS first_offset
+        FROM (SELECT *, max(epoch_ms(record_ts)) OVER () - 86400000 AS cutoff FROM {topic})
+        WINDOW own AS (PARTITION BY topic_partition)
+    ) LEFT JOIN (
+        SELECT topic_partition, last(next_offset ORDER BY committed_at, commit_id) AS next_offset
+        FROM consumer_commits WHERE group_name = '{group}' AND topic_name = '{topic}' GROUP BY ALL
+    ) USING (topic_partition)
+    GROUP BY topic_partition, first_offset, next_offset
+    """
+    for topic, group in (("house_requests", "house_scorer"), ("house_predictions", "dashboard"))
+)

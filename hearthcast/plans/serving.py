@@ -85,7 +85,7 @@ def score_through_outage(spark: SparkSession, data_dir: str, local_model_dir: st
     """A drill: answer all calls once with shared storage in reach, and once from the local copy without it.
 
     The outage is real for the service, as the drill takes its own working copy of the store offline.
-    ``local_model_dir`` is where this machine keeps its copy; the driver alone reads and writes it.
+    ``local_model_dir`` is where this machine keeps its copy; no executor reads or writes it.
     """
     catalog, served = ModelStore(spark, catalog_dir=data_dir), f"{DISTRICT.store}/{CURRENT}"
     drill, calls = new_folder(spark, "drill"), _calls(spark, data_dir, F.col("inputs"))

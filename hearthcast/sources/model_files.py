@@ -73,7 +73,7 @@ def collect_nodes(nodes: DataFrame) -> pa.Table:
 
 
 def _read_nodes(files: Files, folder: str) -> pa.Table:
-    """A Parquet table of nodes, read by the driver itself: a local copy is on no other machine."""
+    """A Parquet table of nodes, read without the executors: a local copy is on no other machine."""
     _check_size(files.size(folder) // _MAX_BYTES_PER_NODE)
     parts = [pq.ParquetFile(pa.BufferReader(files.read_bytes(f"{folder}/{name}"))) for name in files.children(folder)]
     _check_size(sum(part.metadata.num_rows for part in parts))

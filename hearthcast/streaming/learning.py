@@ -59,9 +59,8 @@ class OnlineLearner(StreamJob):
         newest = self.hours.read().orderBy(F.desc("hour_start")).limit(int(np.log(_FADED) / np.log(self.fading)))
         moments = self._moments(newest.toArrow().sort_by([("hour_start", "descending")]))
         if len(moments):
-            intercept, *coefficients = self._formula(
-                np.tensordot(self.fading ** np.arange(len(moments)), moments, 1)
-            ).tolist()
+            learned = np.tensordot(self.fading ** np.arange(len(moments)), moments, 1)
+            intercept, *coefficients = self._formula(learned).tolist()
             formula = {"intercept": intercept, "coefficients": dict(zip(self.features, coefficients))}
             Files(self.spark).publish_json(f"{self.folder}/formula.json", formula)
 

@@ -77,6 +77,7 @@ BATCH_JOBS = {
     delivery.reconcile_requests_results: delivery_sql.RECONCILE_REQUESTS_RESULTS,
     delivery.late_messages: delivery_sql.LATE_MESSAGES,
     delivery.consumer_lag: delivery_sql.CONSUMER_LAG,
+    delivery.expire_topic_messages: delivery_sql.EXPIRED_MESSAGES,
     serving.score_through_outage: serving_sql.PRICES_THROUGH_OUTAGE,
     pricing.score_uploaded_files: pricing_sql.PRICED_LINES,
 }

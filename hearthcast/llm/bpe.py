@@ -215,8 +215,8 @@ def _shared_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     chunks = materialize(keyed.mapInArrow(partial(_list_chunks, chunk_bytes=chunk_bytes), schema))
     place = F.struct("row", "start")
     repeated = materialize(chunks.groupBy("chunk").agg(F.min(place).alias("least"), F.count("*").alias("n")).where("n > 1"))
-    occurrences = maybe_among(chunks, repeated, "chunk").join(repeated, "chunk")
-    return occurrences.select("row", "start", "stop", "chunk", (place == F.col("least")).alias("first")).distinct()
+    occurrences = maybe_among(chunks, repeated, "chunk").distinct().join(repeated, "chunk")
+    return occurrences.select("row", "start", "stop", "chunk", (place == F.col("least")).alias("first"))
 
 
 def encode_documents(docs: DataFrame, definition: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +31,7 @@ CHUNK_BYTES = 1024
 _HASHED_BYTES = 16
 _CACHED_WORDS = 400_000
 _CACHED_WORD_BYTES = 64
-_WORDS_AT_ONCE = 8192
+_WORDS_AT_ONCE = 512
 _SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 
 
@@ -114,15 +114,19 @@ class Codec:
         return ids, np.searchsorted(self.positions(ids), bounds)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, packed. New words go to the tokenizer many at a time, which keeps them apart."""
         packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            places = new[start : start + _WORDS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast([words[place].decode() for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = np.array(encoding.ids, np.int32).tobytes()
-                if len(self._known) < _CACHED_WORDS and len(words[place]) <= _CACHED_WORD_BYTES:
-                    self._known[words[place]] = packed[place]
+        for places in batched([place for place, ids in enumerate(packed) if ids is None], _WORDS_AT_ONCE):
+            new = [words[place] for place in places]
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [[word.decode() for word in new]], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(encoding.ids, np.int32)
+            cuts = np.searchsorted(self.positions(ids), offsets([len(word) for word in new])).tolist()
+            for place, word, (first, last) in zip(places, new, pairwise(cuts)):
+                packed[place] = ids[first:last].tobytes()
+                if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+                    self._known[word] = packed[place]
         return packed
 
     def decode(self, lists: pa.ListArray) -> pa.Array:

@@ -36,17 +36,23 @@ _SPACES = [character.encode() for character in map(chr, range(0x3001)) if charac
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a ``tokenizers`` JSON file on the driver; by default ``DEFAULT_FILE`` in $TOKENIZER_DIR.
+    """The definition in a ``tokenizers`` JSON file of this machine; by default ``DEFAULT_FILE`` in $TOKENIZER_DIR.
 
     It must be a byte-level BPE that does not rewrite its input, or joins could not be repaired exactly.
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
     parsed = json.loads(definition)
-    splitter, added = parsed["pre_tokenizer"] or {}, parsed["added_tokens"]
-    plain_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    plain_added = not any(one["lstrip"] or one["rstrip"] or one["single_word"] or len(one["content"].split()) != 1 for one in added)
-    if not (plain_split and plain_added and parsed["model"]["type"] == "BPE") or parsed["normalizer"] or parsed["model"]["dropout"]:
-        raise ValueError("Need a byte-level BPE without normalizer, prefix space, dropout or tokens that take white space.")
+    splitter, model, added = parsed["pre_tokenizer"] or {}, parsed["model"], parsed["added_tokens"]
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model["type"] == "BPE"
+    rewrites = parsed["normalizer"] or splitter.get("add_prefix_space") or model.get("dropout")
+    takes_space = any(
+        one["lstrip"] or one["rstrip"] or one["single_word"] or one["content"].split() != [one["content"]]
+        for one in added
+    )
+    if not is_byte_level or rewrites or takes_space:
+        raise ValueError(
+            "Need a byte-level BPE without normalizer, prefix space, dropout or tokens that take white space."
+        )
     return definition
 
 
@@ -68,7 +74,9 @@ def word_breaks(content: bytes, bounds: np.ndarray) -> np.ndarray:
 
 
 def _binary_array(content, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    )
 
 
 class Codec:
@@ -93,7 +101,9 @@ class Codec:
         to_byte = {0x100 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(printable)))}
         plain = self._tokenizer.get_vocab(with_added_tokens=False)
         table = {number: token.translate(to_byte).encode("latin-1") for token, number in plain.items()}
-        table |= {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        table |= {
+            number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()
+        }
         return pa.array([table.get(number, b"") for number in range(max(table) + 1)], pa.binary())
 
     @cached_property
@@ -180,7 +190,9 @@ def _repair_joins(codec: Codec, content: bytes, bounds: np.ndarray, joins: np.nd
     starts, stops = breaks[words], breaks[words + 1]
     repaired, parts = codec.encode([content[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())])
     positions = codec.positions(ids)
-    kept_from, kept_to = np.r_[0, np.searchsorted(positions, stops)], np.r_[np.searchsorted(positions, starts), len(ids)]
+    kept_from, kept_to = np.r_[0, np.searchsorted(positions, stops)], np.r_[
+        np.searchsorted(positions, starts), len(ids)
+    ]
     pieces = [ids[: kept_to[0]]]
     for number in range(len(words)):
         pieces += [repaired[parts[number] : parts[number + 1]], ids[kept_from[number + 1] : kept_to[number + 1]]]
@@ -208,7 +220,9 @@ def _assemble(batches: Iterator[pa.RecordBatch], definition: str, round_trip: bo
     codec = Codec(definition)
     for batch in slices(batches, "content"):
         ids = _encode_texts(codec, batch["content"].to_pylist(), batch["shared"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": codec.decode(ids)} if round_trip else {}))
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": codec.decode(ids)} if round_trip else {})
+        )
 
 
 @stored_result
@@ -218,12 +232,16 @@ def _shared_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     schema = f"row {type_of(keyed, 'row')}, start long, stop long, chunk binary"
     chunks = materialize(keyed.mapInArrow(partial(_list_chunks, chunk_bytes=chunk_bytes), schema))
     place = F.struct("row", "start")
-    repeated = materialize(chunks.groupBy("chunk").agg(F.min(place).alias("least"), F.count("*").alias("n")).where("n > 1"))
+    repeated = materialize(
+        chunks.groupBy("chunk").agg(F.min(place).alias("least"), F.count("*").alias("n")).where("n > 1")
+    )
     occurrences = maybe_among(chunks, repeated, "chunk").distinct().join(repeated, "chunk")
     return occurrences.select("row", "start", "stop", "chunk", (place == F.col("least")).alias("first"))
 
 
-def encode_documents(docs: DataFrame, definition: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, definition: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """``doc_id`` and token ``ids`` of each document, exactly as the tokenizer encodes the whole text.
 
     ``definition`` comes from ``read_tokenizer``. No token is added, nothing is truncated or padded, and
@@ -234,8 +252,12 @@ def encode_documents(docs: DataFrame, definition: str, chunk_bytes: int = CHUNK_
     docs = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     occurrences = _shared_chunks(docs, chunk_bytes)
     once = read_spans(docs, occurrences.where("first").drop("first")).select("chunk", "content")
-    encoded = materialize(once.mapInArrow(partial(_encode_chunks, definition=definition), "chunk binary, ids array<int>"))
-    shared = occurrences.join(encoded, "chunk").groupBy("row").agg(F.collect_list(F.struct("start", "stop", "ids")).alias("shared"))
+    encoded = materialize(
+        once.mapInArrow(partial(_encode_chunks, definition=definition), "chunk binary, ids array<int>")
+    )
+    shared = occurrences.join(encoded, "chunk").groupBy("row").agg(
+        F.collect_list(F.struct("start", "stop", "ids")).alias("shared")
+    )
     keyed = docs.select(row_key().alias("row"), "doc_id", F.col("text").cast("binary").alias("content"))
     schema = f"doc_id {type_of(docs, 'doc_id')}, ids array<int>" + (", decoded string" if round_trip else "")
     assemble = partial(_assemble, definition=definition, round_trip=round_trip)

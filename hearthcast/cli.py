@@ -69,9 +69,8 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
-    return Service(
-        ModelStore(spark, args.root, args.tables), replace(PROFILES[args.kind], store=args.store or args.kind)
-    )
+    profile = PROFILES.get(args.kind or args.store, HOUSE)
+    return Service(ModelStore(spark, args.root, args.tables), replace(profile, store=args.store or profile.store))
 
 
 def _price_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -229,8 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     for uses_store in (train, launch, price):
         uses_store.add_argument("--tables", help="folder of the catalog tables, if models are listed there too")
     for serves in (train, launch):
-        serves.add_argument("--kind", choices=PROFILES, default=HOUSE.store, help="whose requests the model answers")
-        serves.add_argument("--store", help="the store's name; by default the kind")
+        serves.add_argument("--kind", choices=PROFILES, help="whose requests it answers; by default as the store")
+        serves.add_argument("--store", help="the store's name; by default the kind, else 'house'")
 
     dashboard = command("dashboard", _watch, "Keep the price summary and feed current.", monitor=Dashboard)
     _add_stream_options(dashboard, LATEST, has_output=False)

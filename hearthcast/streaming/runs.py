@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark import SparkContext
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -67,14 +68,19 @@ def stop_gracefully(query: StreamingQuery, patience_seconds: float = PATIENCE_SE
         progress = query.lastProgress
         return progress and progress["batchId"]
 
-    before, deadline = last_batch(), time.monotonic() + patience_seconds
-    while query.status["isTriggerActive"] and last_batch() == before:
-        if time.monotonic() >= deadline:
-            # A plain stop can miss a micro-batch that has not yet submitted its job, and would wait for all of it.
-            SparkContext.getOrCreate()._jsc.sc().cancelJobGroupAndFutureJobs(query.runId)
-            break
-        if query.awaitTermination(_POLL_SECONDS):
-            break
+    before, deadline, is_cut_short = last_batch(), time.monotonic() + patience_seconds, False
+    try:
+        while query.status["isTriggerActive"] and last_batch() == before:
+            if not is_cut_short and time.monotonic() >= deadline:
+                # Cancelling its jobs ends the micro-batch at a safe point. A plain stop would interrupt it anywhere,
+                # also while it writes its checkpoint.
+                SparkContext.getOrCreate()._jsc.sc().cancelJobGroupAndFutureJobs(query.runId)
+                is_cut_short = True
+            if query.awaitTermination(_POLL_SECONDS):
+                break
+    except StreamingQueryException:
+        if not is_cut_short:
+            raise
     query.stop()
 
 

@@ -14,7 +14,7 @@ from hearthcast.models.scoring import named_inputs
 from hearthcast.operators.frames import one_row_each
 from hearthcast.operators.splits import draw, scatter, uniform
 
-RESAMPLES = 400
+RESAMPLES = 200
 SHUFFLE_GROUP_ROWS = 4_096
 SCORED_ROWS_PER_PARTITION = 1_000_000
 

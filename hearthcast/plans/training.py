@@ -27,7 +27,7 @@ from hearthcast.profiles import DISTRICT, HOUSE, Profile
 from hearthcast.sources.model_files import copy_model, load_model
 from hearthcast.sources.model_store import ModelStore
 from hearthcast.sources.tables import read_spread, read_table, uploaded_lines
-from hearthcast.storage import Files, job_folder, materialize
+from hearthcast.storage import Files, job_folder, materialize, temporary_folders
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +43,12 @@ def examples(table: DataFrame, profile: Profile) -> DataFrame:
 
 def train_on_csv(lines: DataFrame, model_dir: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train on CSV files as one table, save the model at ``model_dir``, and report on it in one row."""
-    table = folder_tables(lines.withColumn("folder", F.lit("all"))).get("all")
-    if table is None:
-        raise Untrainable("too_few_rows", "no file has a header")
-    roles = assign_roles(table.names, table.numeric, allow_text_label=True)
-    run = train_on_folder(table, roles, model_dir, settings)
+    with temporary_folders(lines.sparkSession):
+        table = folder_tables(lines.withColumn("folder", F.lit("all"))).get("all")
+        if table is None:
+            raise Untrainable("too_few_rows", "no file has a header")
+        roles = assign_roles(table.names, table.numeric, allow_text_label=True)
+        run = train_on_folder(table, roles, model_dir, settings)
     report = {"label_source": roles.label, "features": ",".join(roles.features), "n_rows": table.n_lines}
     return small_table(
         lines.sparkSession,
@@ -96,9 +97,10 @@ def train_district_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """Train and save the district model, and show the saved model's prediction for every usable row."""
     rows = examples(read_spread(spark, data_dir, DISTRICT.table), DISTRICT)
     split = rows.withColumn("subset", train_or_test([DISTRICT.key]))
-    run = train_and_test(split, DISTRICT.wire_fields, DISTRICT.label, F.col("subset") == "test")
     model_dir = f"{job_folder(spark, out_dir)}/model"
-    copy_model(spark, run.model.folder, model_dir)
+    with temporary_folders(spark):
+        run = train_and_test(split, DISTRICT.wire_fields, DISTRICT.label, F.col("subset") == "test")
+        copy_model(spark, run.model.folder, model_dir)
     return score(split, load_model(spark, model_dir)).select(DISTRICT.key, "subset", DISTRICT.label, "prediction")
 
 
@@ -119,7 +121,8 @@ def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = rows.withColumn("fold", fold_number([DISTRICT.key], FOLDS))
 
     def fit_without(fold: int):
-        return fit_forest(dealt.where(F.col("fold") != fold), DISTRICT.wire_fields, DISTRICT.label).forest
+        with temporary_folders(spark):
+            return fit_forest(dealt.where(F.col("fold") != fold), DISTRICT.wire_fields, DISTRICT.label).forest
 
     forests = side_by_side(spark, fit_without, range(1, FOLDS + 1))
     unseen = chosen_prediction(forests, F.col("fold") - 1, named_inputs(DISTRICT.wire_fields))

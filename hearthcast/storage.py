@@ -6,9 +6,10 @@ Every path is a Hadoop URI, so the same code works on a local disk, HDFS or an o
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "rows"))
 
 
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what ``build`` returns in the shared folder, and remove the tables it wrote on the way."""
+
+    @wraps(build)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = new_folder(rows.sparkSession, build.__name__.strip("_"))
+        with temporary_folders(rows.sparkSession):
+            return write_table(build(rows, *args, **kwargs), path)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand for several actions. Lost blocks are recomputed from their lineage."""

@@ -21,9 +21,9 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
 from hearthcast.llm.arrays import SLICE_BYTES, byte_hashes, list_array, offsets, rolling_hashes, slices, values
-from hearthcast.llm.rows import left_join_few, maybe_among, row_key, stored_result, type_of
+from hearthcast.llm.rows import left_join_few, maybe_among, row_key, type_of
 from hearthcast.llm.spans import read_spans
-from hearthcast.storage import materialize
+from hearthcast.storage import materialize, stored_result
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 CHUNK_BYTES = 1024
@@ -190,9 +190,8 @@ def _repair_joins(codec: Codec, content: bytes, bounds: np.ndarray, joins: np.nd
     starts, stops = breaks[words], breaks[words + 1]
     repaired, parts = codec.encode([content[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())])
     positions = codec.positions(ids)
-    kept_from, kept_to = np.r_[0, np.searchsorted(positions, stops)], np.r_[
-        np.searchsorted(positions, starts), len(ids)
-    ]
+    kept_from = np.r_[0, np.searchsorted(positions, stops)]
+    kept_to = np.r_[np.searchsorted(positions, starts), len(ids)]
     pieces = [ids[: kept_to[0]]]
     for number in range(len(words)):
         pieces += [repaired[parts[number] : parts[number + 1]], ids[kept_from[number + 1] : kept_to[number + 1]]]

@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.llm.rows import keyed_records, left_join_few, row_key, stored_result
+from hearthcast.llm.rows import keyed_records, left_join_few, row_key
 from hearthcast.llm.spans import covered, merge_spans, or_no_spans
 from hearthcast.operators.frames import evaluate_once
-from hearthcast.storage import materialize
+from hearthcast.storage import materialize, stored_result
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import least_linked, list_array, mix, offsets
 from hearthcast.llm.components import component_labels, with_leaders
-from hearthcast.llm.rows import stored_result
-from hearthcast.storage import materialize
+from hearthcast.storage import materialize, stored_result
 
 _PLANES_PER_LEVEL = 16
 _VECTORS_AT_ONCE = 2048
@@ -55,9 +54,8 @@ class Forest(NamedTuple):
                 planes = random.standard_normal((units.shape[1], _PLANES_PER_LEVEL))
                 side = (units @ planes)[owner, node % _PLANES_PER_LEVEL]
                 left, right = side <= self.spill, side >= -self.spill
-                owner, node = np.concatenate([owner[left], owner[right]]), mix(
-                    np.concatenate([node[left] + 1, node[right] + 2])
-                )
+                owner = np.concatenate([owner[left], owner[right]])
+                node = mix(np.concatenate([node[left] + 1, node[right] + 2]))
             owners.append(owner)
             names.append(node)
         owner = np.concatenate(owners)

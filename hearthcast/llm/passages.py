@@ -30,9 +30,9 @@ from hearthcast.llm.arrays import (
     values,
 )
 from hearthcast.llm.components import component_labels
-from hearthcast.llm.rows import keyed_content, maybe_among, stored_result, type_of
+from hearthcast.llm.rows import keyed_content, maybe_among, type_of
 from hearthcast.llm.spans import covered, cut_spans, merge_spans, read_spans
-from hearthcast.storage import materialize
+from hearthcast.storage import materialize, stored_result
 
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 

@@ -84,9 +84,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every byte of every 400-byte string that occurs twice in the corpus."""
     return repeats.remove_repeats(read_spread(spark, data_dir, "documents"), min_bytes=400).select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), _sha256("kept").alias(
-            "kept_sha256"
-        )
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
     )
 
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from hearthcast.llm.arrays import byte_hashes, minimizers, offsets, rolling_hashes, run_starts, slices, values
-from hearthcast.llm.rows import keyed_content, maybe_among, stored_result, type_of
+from hearthcast.llm.rows import keyed_content, maybe_among, type_of
 from hearthcast.llm.spans import covered, cut_spans, merge_spans, read_spans
 from hearthcast.llm.suffix_array import common_prefixes, suffix_array
-from hearthcast.storage import materialize
+from hearthcast.storage import materialize, stored_result
 
 MIN_BYTES = 400
 

@@ -1,13 +1,8 @@
 """Identify input rows, and bring results back to them without shuffling the whole corpus."""
 
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.storage import new_folder, temporary_folders, write_table
-
 # The Bloom filter has at most this many rows of two longs, whatever the data, so it may be broadcast.
 FILTER_WORDS = 1 << 20
 
@@ -39,18 +34,6 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
-def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Store what ``build`` returns in the shared folder, and remove the tables it wrote on the way."""
-
-    @wraps(build)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        path = new_folder(rows.sparkSession, build.__name__.strip("_"))
-        with temporary_folders(rows.sparkSession):
-            return write_table(build(rows, *args, **kwargs), path)
-
-    return run
-
-
 def split_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``on`` may occur in ``keys``, and the rows whose ``on`` surely does not.
 

@@ -12,8 +12,8 @@ from xxhash import xxh64_intdigest
 
 from hearthcast.llm.arrays import values
 from hearthcast.llm.components import component_labels, with_leaders
-from hearthcast.llm.rows import content, keyed_records, row_key, split_by_keys, stored_result
-from hearthcast.storage import materialize
+from hearthcast.llm.rows import content, keyed_records, row_key, split_by_keys
+from hearthcast.storage import materialize, stored_result
 
 BITS = 64
 SEED = 42

@@ -1,8 +1,9 @@
 """CSV files on shared storage: typed datasets, and uploads that are kept line for line."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,24 +52,56 @@ def stage_lines(lines: DataFrame, root: str) -> DataFrame:
     """
     if lines.isEmpty():
         return small_table(lines.sparkSession, [], _STAGED_SCHEMA)
-    order = [*FILE, "line_no"]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select(*FILE, "line")
+    in_order = _in_file_order(lines).select(*FILE, "line")
     Files(lines.sparkSession).make_folder(root)
     in_order.write.partitionBy(*FILE).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
-    sent = lines.groupBy(*FILE).agg(
-        F.struct(F.count("*"), F.sum(F.octet_length("line") + 1), _checksum()).alias("sent")
-    )
-    compared = materialize(sent.join(_describe_staged(lines.sparkSession, root), FILE, "left"))
+    compared = materialize(_describe_sent(lines).join(_describe_staged(lines.sparkSession, root), FILE, "left"))
     intact = F.col("sent").eqNullSafe(F.struct("n_lines", "n_bytes", "checksum"))
     damaged = compared.where(~intact).select(*FILE).take(5)
     if damaged:
-        raise OSError(f"Files under {root} are missing or incomplete, such as {[tuple(row) for row in damaged]}.")
+        raise OSError(f"Files under {root} are incomplete or altered, such as {[tuple(row) for row in damaged]}.")
     return compared.drop("sent", "checksum")
 
 
-def _checksum() -> Column:
-    """A sum of line hashes, in which repeated lines do not cancel out."""
-    return F.sum(F.hash(F.ltrim("line", F.lit(_BYTE_ORDER_MARK))).cast("long"))
+def _in_file_order(lines: DataFrame) -> DataFrame:
+    order = [*FILE, "line_no"]
+    return lines.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _line_measures() -> dict[str, Column]:
+    return {"line_hash": F.hash(F.ltrim("line", F.lit(_BYTE_ORDER_MARK))), "line_bytes": F.octet_length("line") + 1}
+
+
+def _block_totals(blocks: GroupedData, order: Sequence[Column | str], *further: Column) -> DataFrame:
+    """``n_lines``, ``n_bytes`` and ``checksum`` of each block of consecutive lines, to be added up by file.
+
+    The checksum sums each line's hash times its position in the file, so it tells of lines that
+    changed places, and does not depend on where the blocks, which follow in ``order``, are cut.
+    """
+    line_hash = F.col("line_hash").cast("decimal(10, 0)")
+    totals = blocks.agg(
+        F.count("*").alias("n_lines"),
+        F.sum("line_bytes").alias("n_bytes"),
+        F.min("_row").alias("first_row"),
+        F.sum(line_hash).alias("hashes"),
+        F.sum(line_hash * F.col("_row")).alias("weighted"),
+        *further,
+    )
+    return totals.withColumn("checksum", F.col("weighted") + F.col("hashes") * _shift_to_position(order))
+
+
+def _shift_to_position(order: Sequence[Column | str]) -> Column:
+    """For a block, what turns the ``_row`` of its lines into their position in the file, from 1."""
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy(*FILE).orderBy(*order))
+    return lines_so_far - F.col("n_lines") - F.col("first_row") + 1
+
+
+def _describe_sent(lines: DataFrame) -> DataFrame:
+    """Line numbers may have gaps, so positions take a sort. It moves the measures of the lines, not their text."""
+    measured = _in_file_order(lines.withColumns(_line_measures()).select(*FILE, "line_no", *_line_measures()))
+    placed = measured.withColumns({"block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    blocks = _block_totals(placed.groupBy(*FILE, "block"), ["block"])
+    return blocks.groupBy(*FILE).agg(F.struct(F.sum("n_lines"), F.sum("n_bytes"), F.sum("checksum")).alias("sent"))
 
 
 def _text_rows(text: DataFrame, *columns: Column | str) -> DataFrame:
@@ -96,16 +129,15 @@ def _part_number() -> Column:
 
 def _describe_staged(spark: SparkSession, root: str) -> DataFrame:
     placed = F.struct("block", "_row", "line")
-    parts = (
-        _scan_staged(spark, root)
-        .groupBy("size", *FILE, "path")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum(F.octet_length("line") + 1).alias("bytes_read"),
-            _checksum().alias("checksum"),
-            F.min(placed)["line"].alias("first"),
-            F.max(placed)["line"].alias("last"),
-        )
+    by_block = _scan_staged(spark, root).withColumns(_line_measures()).groupBy("size", *FILE, "path", "block")
+    ends = F.min(placed).alias("first"), F.max(placed).alias("last")
+    blocks = _block_totals(by_block, [_part_number(), "block"], *ends)
+    parts = blocks.groupBy("size", *FILE, "path").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_bytes").alias("bytes_read"),
+        F.sum("checksum").alias("checksum"),
+        F.min("first")["line"].alias("first"),
+        F.max("last")["line"].alias("last"),
     )
     # Spark's reader drops a byte order mark from the start of a part; the part's size tells of it.
     dropped = F.when(F.col("size") > F.col("bytes_read"), _BYTE_ORDER_MARK).otherwise("")
@@ -140,8 +172,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     if not is_staged:
         files = number_rows(blocks.select("path").distinct(), ["path"], "file_id")
         blocks = blocks.join(files, "path").withColumn("folder", F.element_at(F.split("path", "/"), -2))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy(*FILE).orderBy(_part_number(), "block"))
-    shift = lines_so_far - F.col("n_lines") - F.col("first_row") + 1
+    shift = _shift_to_position([_part_number(), "block"])
     shifts = Lookup(blocks.select("path", "block", *FILE, shift.alias("shift")), ["path", "block"])
     placed = shifts.attach(text.drop(*known_file), spread_by="_row")
     return placed.select("file_id", "folder", (F.col("_row") + F.col("shift")).alias("line_no"), "line")

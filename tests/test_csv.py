@@ -144,6 +144,24 @@ def test_staging_notices_a_short_file(spark, tmp_path, monkeypatch):
         uploads.stage_csv_files(spark, str(tmp_path))
 
 
+def test_staging_notices_lines_that_changed_places(spark, tmp_path, monkeypatch):
+    write_lines(tmp_path, {("train", 1): ["h1,h2", "1,a", "2,b", "3,c"]})
+    scan = csv_files._scan_staged
+    swapped = {"1,a": "2,b", "2,b": "1,a"}
+    monkeypatch.setattr(csv_files, "_scan_staged", lambda *where: scan(*where).replace(swapped, subset=["line"]))
+    with pytest.raises(OSError, match="altered"):
+        uploads.stage_csv_files(spark, str(tmp_path))
+
+
+def test_staging_verifies_lines_with_gaps_in_their_numbers_however_they_are_cut(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    lines = spark.range(4000).selectExpr("'big' folder", "id % 2 file_id", "id * id + 5 line_no", "string(id) line")
+    described = csv_files.stage_lines(lines, str(tmp_path / "out"))
+    ends = described.select("file_id", "n_lines", "first_line", "last_line")
+    assert sorted(map(tuple, ends.collect())) == [(0, 2000, "0", "3998"), (1, 2000, "1", "3999")]
+
+
 def test_plain_files_keep_their_line_numbers_when_split_among_tasks(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 1000)
     texts = {"b.csv": [f"{number},b" for number in range(2000)], "a.csv": ["h1,h2", "", "1,a"]}

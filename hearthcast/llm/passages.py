@@ -3,9 +3,10 @@
 A paragraph is a line of ``min_words`` words or more. Paragraphs that collide in a band are compared by
 their exact Jaccard similarity, similar ones are clustered, and each cluster keeps its first member.
 
-A passage pasted into the middle of a line is no paragraph. So each text also contributes excerpts of
-``min_words`` words at points chosen by content. They are too short to stay similar after an edit,
-so they need no bands: they cluster only with their exact copies.
+A passage pasted into the middle of a line is no paragraph. So every window of ``min_words`` words also
+goes if it occurs earlier. Each window chooses a few of its words as an anchor, by content alone, and
+neighbours with the same anchor form an excerpt. Copies of an excerpt go whole. Different excerpts that
+share an anchor are where a match ends, so they are read again and compared window by window.
 """
 
 from collections.abc import Iterator
@@ -56,24 +57,43 @@ class Settings(NamedTuple):
         raise ValueError("max_hashes is too small for this recall.")
 
 
-def _units(content: bytes, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Byte start, stop and key of a text's paragraphs and then its excerpts, and each paragraph's shingle hashes."""
+def _words(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, byte start and byte stop of each word."""
     words = np.array([xxh3_64_intdigest(word) for word in content.lower().split()], np.uint64)
-    data = np.frombuffer(content, np.uint8)
-    edges = np.flatnonzero(np.diff(_IS_SPACE.take(data), prepend=True, append=True))
-    word_starts, word_stops = edges[0::2], edges[1::2]
-    firsts = run_starts(np.searchsorted(np.flatnonzero(data == 0x0A), word_starts))
+    edges = np.flatnonzero(np.diff(_IS_SPACE.take(np.frombuffer(content, np.uint8)), prepend=True, append=True))
+    return words, edges[0::2], edges[1::2]
+
+
+def _excerpts(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end, key and anchor of each excerpt. Every window of ``min_words`` belongs to one."""
+    # Shorter anchors recur by chance, and longer ones make more excerpts.
+    anchor_words = max(1, min_words // 3)
+    anchors = rolling_hashes(words, anchor_words)
+    chosen = minimizers(anchors, min_words - anchor_words + 1)
+    firsts = run_starts(chosen)
+    keys = np.add.reduceat(mix(rolling_hashes(words, min_words)), firsts)
+    return firsts, np.append(firsts, len(chosen))[1:] + min_words - 1, keys, anchors[chosen[firsts]]
+
+
+def _units(
+    content: bytes, settings: Settings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Byte start, stop, key and anchor of a text's paragraphs and then its excerpts, and each paragraph's shingles.
+
+    A paragraph's anchor is its key.
+    """
+    words, word_starts, word_stops = _words(content)
+    firsts = run_starts(np.searchsorted(np.flatnonzero(np.frombuffer(content, np.uint8) == 0x0A), word_starts))
     lines = [(a, b) for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(words)]) if b - a >= settings.min_words]
     shingles = rolling_hashes(words, settings.shingle_words)
-    excerpts = rolling_hashes(words, settings.min_words)
-    chosen = minimizers(excerpts, min(settings.min_words, len(excerpts)))
-    chosen = chosen[run_starts(chosen)]
+    excerpt_first, excerpt_after, excerpt_keys, anchors = _excerpts(words, settings.min_words)
     first, after = np.array(lines, np.int64).reshape(-1, 2).T
     keys = np.array([xxh3_64_intdigest(words[a:b].tobytes()) for a, b in lines], np.uint64)
     return (
-        word_starts[np.concatenate([first, chosen])],
-        word_stops[np.concatenate([after, chosen + settings.min_words]) - 1],
-        np.concatenate([keys, excerpts[chosen]]).view(np.int64),
+        word_starts[np.concatenate([first, excerpt_first])],
+        word_stops[np.concatenate([after, excerpt_after]) - 1],
+        np.concatenate([keys, excerpt_keys]).view(np.int64),
+        np.concatenate([keys, anchors]).view(np.int64),
         [shingles[a : b - settings.shingle_words + 1] for a, b in lines],
     )
 
@@ -91,7 +111,8 @@ def _buckets(paragraphs: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
 def _list_units(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     bands, rows = settings.bands()
     for batch in slices(batches, "content"):
-        starts, stops, keys, shingles = zip(*(_units(content, settings) for content in values(batch["content"])))
+        units = (_units(content, settings) for content in values(batch["content"]))
+        starts, stops, keys, anchors, shingles = zip(*units)
         is_paragraph = np.concatenate([np.arange(len(own)) < len(lines) for own, lines in zip(keys, shingles)])
         buckets = _buckets([line for lines in shingles for line in lines], bands, rows)
         yield pa.record_batch(
@@ -100,11 +121,32 @@ def _list_units(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterat
                 "start": np.concatenate(starts),
                 "stop": np.concatenate(stops),
                 "node": np.concatenate(keys),
+                "anchor": np.concatenate(anchors),
                 "buckets": list_array(buckets.ravel(), offsets(is_paragraph * bands)),
             }
         )
 
 
+def _list_windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The windows of each excerpt, with their byte ranges in its document."""
+    for batch in slices(batches, "content"):
+        contents = list(values(batch["content"]))
+        words, word_starts, word_stops = _words(b" ".join(contents))
+        begins = offsets([len(content) + 1 for content in contents])
+        owners = np.searchsorted(begins, word_starts, side="right") - 1
+        hashes = rolling_hashes(words, min_words)
+        first = np.flatnonzero(owners[: len(hashes)] == owners[min_words - 1 :])
+        shift = (batch["start"].to_numpy() - begins[:-1])[owners[first]]
+        yield pa.record_batch(
+            {
+                "row": batch["row"].take(owners[first]),
+                "start": word_starts[first] + shift,
+                "stop": word_stops[first + min_words - 1] + shift,
+                "label": hashes[first].view(np.int64),
+            }
+        )
+
+
 def shingle_set(paragraph: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     words = paragraph.lower().split()
     return set(zip(*(words[skip:] for skip in range(shingle_words))))
@@ -203,26 +245,55 @@ def _cluster_labels(docs: DataFrame, units: DataFrame, settings: Settings) -> Da
     return component_labels(links)
 
 
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where("count > 1").select(key)
+
+
+def _firsts(ranges: DataFrame, *carried: str) -> DataFrame:
+    """Each ``label`` with its ``first`` range."""
+    return materialize(ranges.groupBy("label").agg(F.min(F.struct("row", "start", *carried)).alias("first")))
+
+
+def _later(ranges: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ranges that are not the first of their ``label``."""
+    is_first = (F.col("row") == F.col("first.row")) & (F.col("start") == F.col("first.start"))
+    return ranges.join(firsts, "label").where(~is_first).select("row", "start", "stop")
+
+
+def _repeated_windows(docs: DataFrame, firsts: DataFrame, settings: Settings) -> DataFrame:
+    """The windows that occur earlier in a different excerpt, which has to have the same anchor."""
+    distinct = firsts.select("first.*").where("is_excerpt")
+    contested = maybe_among(distinct, _recurring(distinct, "anchor"), "anchor")
+    excerpts = read_spans(docs, materialize(contested.select("row", "start", "stop")).withColumn("owner", F.col("row")))
+    schema = f"row {type_of(distinct, 'row')}, start long, stop long, label long"
+    split = partial(_list_windows, min_words=settings.min_words)
+    windows = materialize(excerpts.withColumnRenamed("owner", "row").mapInArrow(split, schema))
+    shared = materialize(maybe_among(windows, _recurring(windows, "label"), "label"))
+    return _later(shared, _firsts(shared))
+
+
 @stored_result
 def _removals(docs: DataFrame, settings: Settings) -> DataFrame:
     keyed = keyed_content(docs)
-    schema = f"row {type_of(keyed, 'row')}, start long, stop long, node long, buckets array<long>"
+    schema = f"row {type_of(keyed, 'row')}, start long, stop long, node long, anchor long, buckets array<long>"
     units = materialize(keyed.mapInArrow(partial(_list_units, settings=settings), schema))
     labels = _cluster_labels(docs, units, settings)
-    recurring = units.groupBy("node").count().where("count > 1").select("node").union(labels.select("node"))
-    labelled = maybe_among(units.drop("buckets"), recurring, "node").join(labels, "node", "left")
-    clustered = materialize(labelled.select("row", "start", "stop", F.coalesce("label", "node").alias("label")))
-    place = F.struct("row", "start")
-    firsts = materialize(clustered.groupBy("label").agg(F.min(place).alias("first")))
-    return merge_spans(clustered.join(firsts, "label").where(place != F.col("first")))
+    recurring = _recurring(units, "anchor").union(labels.select("node"))
+    labelled = maybe_among(units.drop("buckets"), recurring, "anchor").join(labels, "node", "left")
+    is_excerpt = (F.col("anchor") != F.col("node")).alias("is_excerpt")
+    clustered = materialize(
+        labelled.select("row", "start", "stop", "anchor", is_excerpt, F.coalesce("label", "node").alias("label"))
+    )
+    firsts = _firsts(clustered, "stop", "anchor", "is_excerpt")
+    return merge_spans(_later(clustered, firsts).union(_repeated_windows(docs, firsts, settings)))
 
 
 def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``doc_id``, the removed byte ``spans``, their total ``n_removed`` and the remaining ``text`` of each document.
 
     Each cluster stays where it comes first: in the least ``doc_id`` (null ids last), then at the least
-    position. An exact passage of twice ``min_words`` words is always found, wherever it begins, though
-    a few words at its ends may stay. Words are split at ASCII white space and A-Z is lower-cased.
+    position. An exact passage of ``min_words`` words or more always goes whole, wherever it begins and
+    ends. Words are split at ASCII white space and A-Z is lower-cased.
     Texts under ``min_words`` stay as they are, and a null one becomes empty. Rows with the same id and
     text are one document and get the same result. Exact copies are recognized by a 64-bit hash.
     """

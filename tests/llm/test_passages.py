@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -52,6 +53,33 @@ def test_a_passage_of_fifty_words_is_found_inside_other_lines(spark):
         assert len(later.split()) <= len(host(n + 20).split()) - 25
 
 
+def test_a_passage_inside_a_line_goes_whole(spark):
+    lengths = [24, 25, 26, 37, 50, 51, 80, 200]
+    earlier = [(n, f"{prose(100 + n, 300)} {prose(n, size)} end{n}") for n, size in enumerate(lengths)]
+    hosts = [(50 + n, f"{prose(200 + n, 30 + n)} ", f" {prose(300 + n, 300)}") for n in range(len(lengths))]
+    later = [(one, f"{head}{prose(n, lengths[n]).replace('a', 'A')}{tail}") for n, (one, head, tail) in enumerate(hosts)]
+    expected = [*earlier, later[0], *((one, head + tail) for one, head, tail in hosts[1:])]
+    assert cleaned(spark, earlier + later) == Counter(expected)
+
+
+def test_overlapping_matches_in_several_documents_equal_brute_force(spark):
+    chance, source = random.Random(5), prose(1, 400).split()
+    rows, expected, seen = [], [], set()
+    for n in range(30):
+        words = prose(100 + n, 200).split()
+        for _ in range(3):
+            first = chance.randrange(len(source))
+            words += source[first : first + chance.randint(20, 70)]
+        gone = set()
+        for first in range(len(words) - 24):
+            window = tuple(words[first : first + 25])
+            gone.update(range(first, first + 25) if window in seen else ())
+            seen.add(window)
+        rows.append((n, " ".join(words)))
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+    assert [text.split() for _, text in sorted(cleaned(spark, rows).elements())] == expected
+
+
 @pytest.mark.parametrize("tile", [256, 4])
 def test_clusters_equal_brute_force_however_buckets_are_tiled(spark, tile):
     # Each step of a chain is similar to the next, but its ends are not similar to each other.

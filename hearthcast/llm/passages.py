@@ -1,7 +1,8 @@
 """Removal of repeated passages, exact or slightly edited, by MinHash banding of paragraphs.
 
-A paragraph is a line of ``min_words`` words or more. Paragraphs that collide in a band are compared by
-their exact Jaccard similarity, similar ones are clustered, and each cluster keeps its first member.
+A paragraph is a line, or a run of shorter lines, of ``min_words`` words or more. Paragraphs that collide
+in a band are compared by their exact Jaccard similarity, similar ones are clustered, and each cluster
+keeps its first member.
 
 A passage pasted into the middle of a line is no paragraph. So every window of ``min_words`` words also
 goes if it occurs earlier. Each window chooses a few of its words as an anchor, by content alone, and
@@ -11,6 +12,7 @@ share an anchor are where a match ends, so they are read again and compared wind
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -64,6 +66,20 @@ def _words(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, edges[0::2], edges[1::2]
 
 
+def _paragraphs(line_of_word: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """First word and end of each paragraph.
+
+    Short lines are joined up to the next blank or long line. Runs that are still short are then joined
+    across blank lines, as in double-spaced text.
+    """
+    bounds = [*run_starts(line_of_word).tolist(), len(line_of_word)]
+    after_blank = set((np.flatnonzero(np.diff(line_of_word) > 1) + 1).tolist())
+    for breaks in (after_blank, ()):
+        inner = [b for a, b, c in zip(bounds, bounds[1:], bounds[2:]) if b in breaks or max(b - a, c - b) >= min_words]
+        bounds = [0, *inner, len(line_of_word)]
+    return [(a, b) for a, b in pairwise(bounds) if b - a >= min_words]
+
+
 def _excerpts(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First word, end, key and anchor of each excerpt. Every window of ``min_words`` belongs to one."""
     # Shorter anchors recur by chance, and longer ones make more excerpts.
@@ -83,18 +99,18 @@ def _units(
     A paragraph's anchor is its key.
     """
     words, word_starts, word_stops = _words(content)
-    firsts = run_starts(np.searchsorted(np.flatnonzero(np.frombuffer(content, np.uint8) == 0x0A), word_starts))
-    lines = [(a, b) for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(words)]) if b - a >= settings.min_words]
+    line_of_word = np.searchsorted(np.flatnonzero(np.frombuffer(content, np.uint8) == 0x0A), word_starts)
+    paragraphs = _paragraphs(line_of_word, settings.min_words)
     shingles = rolling_hashes(words, settings.shingle_words)
     excerpt_first, excerpt_after, excerpt_keys, anchors = _excerpts(words, settings.min_words)
-    first, after = np.array(lines, np.int64).reshape(-1, 2).T
-    keys = np.array([xxh3_64_intdigest(words[a:b].tobytes()) for a, b in lines], np.uint64)
+    first, after = np.array(paragraphs, np.int64).reshape(-1, 2).T
+    keys = np.array([xxh3_64_intdigest(words[a:b].tobytes()) for a, b in paragraphs], np.uint64)
     return (
         word_starts[np.concatenate([first, excerpt_first])],
         word_stops[np.concatenate([after, excerpt_after]) - 1],
         np.concatenate([keys, excerpt_keys]).view(np.int64),
         np.concatenate([keys, anchors]).view(np.int64),
-        [shingles[a : b - settings.shingle_words + 1] for a, b in lines],
+        [shingles[a : b - settings.shingle_words + 1] for a, b in paragraphs],
     )
 
 

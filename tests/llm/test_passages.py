@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import batched, combinations
 
 import pytest
 
@@ -80,6 +80,23 @@ def test_overlapping_matches_in_several_documents_equal_brute_force(spark):
     assert [text.split() for _, text in sorted(cleaned(spark, rows).elements())] == expected
 
 
+def test_an_edited_copy_of_a_hard_wrapped_paragraph_goes(spark):
+    def wrapped(text, width, line_break="\n"):
+        return line_break.join(map(" ".join, batched(text.split(), width)))
+
+    first, second, third, fourth = (prose(n, 60) for n in range(1, 5))
+    before, after = wrapped(prose(5, 60), 10), wrapped(prose(6, 60), 10)
+    earlier = [(1, f"{wrapped(first, 10)}\n\n{wrapped(second, 10)}"), (2, third), (3, wrapped(fourth, 10, "\n\n"))]
+    later = [
+        (4, f"{before}\n\n{wrapped(edited(first, 30), 12)}\n\n{after}"),
+        (5, f"{prose(7, 40)}\n{wrapped(edited(second, 30), 7)}"),
+        (6, wrapped(edited(third, 30), 9, "\r\n")),
+        (7, wrapped(edited(fourth, 30), 10, "\n\n")),
+    ]
+    expected = [(4, f"{before}\n\n\n\n{after}"), (5, f"{prose(7, 40)}\n"), (6, ""), (7, "")]
+    assert cleaned(spark, earlier + later) == Counter(earlier + expected)
+
+
 @pytest.mark.parametrize("tile", [256, 4])
 def test_clusters_equal_brute_force_however_buckets_are_tiled(spark, tile):
     # Each step of a chain is similar to the next, but its ends are not similar to each other.

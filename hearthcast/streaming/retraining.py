@@ -4,7 +4,7 @@ import logging
 import math
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.metrics import rmse
@@ -24,11 +24,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RetrainPolicy:
-    """Check the error after every ``min_results`` or more; retrain at ``tolerance`` times the usual RMSE."""
+    """Check the error after every ``min_results`` or more; retrain at ``tolerance`` times the usual RMSE.
+
+    A check judges the results of the newest ``recent_hours`` of event time, or of as many more hours as
+    hold ``min_results``, and also all results since the last check.
+    """
 
     min_results: int = 200
     tolerance: float = 1.2
     settings: ForestSettings = DEFAULT_SETTINGS
+    recent_hours: int = 24
 
 
 DEFAULT_POLICY = RetrainPolicy()
@@ -48,8 +53,9 @@ class _Serving:
 class SelfTrainingScorer(StreamJob):
     """Scores labelled requests, and switches to a retrained model between two micro-batches.
 
-    A candidate is fitted on ``base_rows`` and the requests seen so far, and goes live only if it beats
-    the model in use on recent requests that were held out from it. What is served after each
+    The first usual error is the served model's on ``base_rows``, so the first micro-batch can already
+    cause a switch. A candidate is fitted on ``base_rows`` and the requests seen so far, and goes live only
+    if it beats the model in use on recent requests that were held out from it. What is served after each
     micro-batch is stored, so a restart continues with the same model.
     """
 
@@ -115,29 +121,52 @@ class SelfTrainingScorer(StreamJob):
             self._loaded = {model_path: self.store.load(model_path)}
         return self._loaded[model_path]
 
+    def _error(self, forest: Forest) -> Column:
+        return prediction(forest, named_inputs(self.features)) - F.col("actual_price")
+
+    def _newest_hours(self, unchecked: Column) -> tuple[Column, float] | None:
+        """A condition for the newest hours of ``unchecked`` results, and their RMSE; None if too few are timed."""
+        hour = F.floor(F.unix_seconds("record_ts") / 3600)
+        error = F.col("predicted_price") - F.col("actual_price")
+        timed = self.scored.read().where(unchecked & hour.isNotNull())
+        hours = timed.groupBy(hour.alias("hour")).agg(F.count("*").alias("n"), F.sum(error * error).alias("squared"))
+        newest = hours.orderBy(F.desc("hour")).take(max(self.policy.recent_hours, self.policy.min_results))
+        first_hour, count, squared = None, 0, 0.0
+        for one in newest:
+            if count >= self.policy.min_results and one.hour <= newest[0].hour - self.policy.recent_hours:
+                break
+            first_hour, count, squared = one.hour, count + one.n, squared + (one.squared or 0.0)
+        if count < self.policy.min_results:
+            return None
+        return unchecked & F.coalesce(hour >= first_hour, F.lit(False)), math.sqrt(squared / count)
+
     def _check(self, serving: _Serving, batch_id: int) -> _Serving:
-        live_rmse = math.sqrt(serving.squared_errors / serving.n_results)
-        usual_rmse = live_rmse if serving.usual_rmse is None else serving.usual_rmse
+        unchecked = F.col("batch_id") >= serving.since_batch
+        overall_rmse = math.sqrt(serving.squared_errors / serving.n_results)
+        usual_rmse = serving.usual_rmse
+        if usual_rmse is None:
+            (base_rmse,) = self.base_rows.agg(rmse(self._error(self._forest(serving.model_path)))).first()
+            usual_rmse = overall_rmse if base_rmse is None else base_rmse
+        judged, live_rmse = self._newest_hours(unchecked) or (unchecked, overall_rmse)
+        if live_rmse <= self.policy.tolerance * usual_rmse < overall_rmse:
+            judged, live_rmse = unchecked, overall_rmse
         log.info("%s has an RMSE of %.4f; %.4f is usual", serving.model_path, live_rmse, usual_rmse)
         if live_rmse <= self.policy.tolerance * usual_rmse:
             return _Serving(serving.model_path, batch_id + 1, usual_rmse)
-        better = self._retrain(serving)
+        better = self._retrain(serving, judged)
         # Without a better model the new error becomes the usual one, or every check would retrain.
         model_path, expected_rmse = better or (serving.model_path, live_rmse)
         return _Serving(model_path, batch_id + 1, expected_rmse)
 
-    def _retrain(self, serving: _Serving) -> tuple[str, float] | None:
-        """The new version and its held-out RMSE, if it is better than the model in use."""
+    def _retrain(self, serving: _Serving, judged: Column) -> tuple[str, float] | None:
+        """The new version and its held-out RMSE, if it is better than the model in use on ``judged`` results."""
         example = [*self.features, "actual_price"]
-        seen = self.scored.read().groupBy(*example).agg(F.max("batch_id").alias("batch_id"))
-        is_held_out = (F.col("batch_id") >= serving.since_batch) & (train_or_test(example) == "test")
+        seen = self.scored.read().groupBy(*example).agg(F.bool_or(judged).alias("is_judged"))
+        is_held_out = F.col("is_judged") & (train_or_test(example) == "test")
         with cached(seen) as distinct:
             training = self.base_rows.unionByName(distinct.where(~is_held_out).select(example))
             candidate = fit_forest(training, self.features, "actual_price", self.policy.settings)
-            errors = [
-                prediction(forest, named_inputs(self.features)) - F.col("actual_price")
-                for forest in (self._forest(serving.model_path), candidate.forest)
-            ]
+            errors = map(self._error, (self._forest(serving.model_path), candidate.forest))
             old_rmse, new_rmse = distinct.where(is_held_out).agg(*map(rmse, errors)).first()
         if new_rmse is None or new_rmse >= old_rmse:
             log.info("The retrained model is no better than %s, and is not used", serving.model_path)

@@ -210,6 +210,35 @@ def test_the_scorer_retrains_when_prices_shift_and_keeps_the_new_model(spark, ow
     assert after < 0.8 * before
 
 
+def test_a_shift_in_the_newest_hours_of_the_first_batch_causes_a_switch(spark, own_tables, tiny_tables, tmp_path):
+    chance, rows = random.Random(12), read_rows(tiny_tables, "districts")
+    districts = [row for row in rows if all(value is not None and np.isfinite(value) for value in row.values())]
+    write_rows(own_tables, "districts", districts, like=tiny_tables)
+
+    def sent(day, count, shift, among=districts):
+        requests = [
+            {wire: row[name] for wire, name in DISTRICT.columns.items()}
+            | {"actual_price": row["target"] + shift + chance.random() / 10}
+            for row in chance.choices(among, k=count)
+        ]
+        return [message(day * 10_000 + n, own, day * 86_400 + n) for n, own in enumerate(requests)]
+
+    def run_after(messages):
+        add_messages(own_tables, "district_requests", messages)
+        policy = RetrainPolicy(min_results=100, tolerance=2, settings=ForestSettings(num_trees=10, max_depth=6))
+        return rows_of(live_scoring.stream_auto_retrain(spark, str(own_tables), str(tmp_path), policy))
+
+    # The dearer houses are much older than any before, so that a new forest can tell them from the others.
+    older = [row | {"house_age": row["house_age"] + 100} for row in districts]
+    first = run_after(sent(0, 6000, shift=0) + sent(3, 150, shift=3, among=older))
+    assert Counter(row["model_path"] for row in first) == {"district/model_current": 6150}
+    # Over the whole batch, the shift drowns in the older requests.
+    squared = np.array([row["error"] for row in sorted(first, key=lambda row: row["message_id"])]) ** 2
+    assert squared.mean() < 2**2 * squared[:6000].mean()
+    served = Counter(row["model_path"] for row in run_after(sent(4, 10, shift=3)))
+    assert served == {"district/model_current": 6150, "district/models/version_4": 10}
+
+
 def test_kafka_records_carry_the_same_envelope(spark):
     topic = open_topic(spark, "kafka://broker:9092/prices?maxOffsetsPerTrigger=5&kafka.client.id=me")
     assert isinstance(topic, KafkaTopic) and topic.source_options["maxOffsetsPerTrigger"] == "5"

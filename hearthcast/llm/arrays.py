@@ -42,6 +42,31 @@ def list_array(items: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
 
 
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values laid end to end, and the bounds of each value among them. None may be null."""
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset :][: len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def split_words(
+    data: np.ndarray, bounds: np.ndarray, is_gap: np.ndarray, is_cut: np.ndarray | None = None
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the texts in ``flat_bytes`` form, and the bounds of each text among the words.
+
+    Bytes marked ``is_gap`` separate words and are dropped; one marked ``is_cut`` begins a new word.
+    """
+    opens = np.append(True, is_gap)
+    opens[bounds] = True
+    if is_cut is not None:
+        opens[:-1] |= is_cut
+    opens = opens[:-1] & ~is_gap
+    letters = data[~is_gap]
+    ends = np.append(np.flatnonzero(opens[~is_gap]), len(letters))
+    words = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(opens), bounds)
+
+
 def mix(numbers: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finalizer of SplitMix64."""
     numbers = (numbers ^ (numbers >> 30)) * 0xBF58476D1CE4E5B9

@@ -3,7 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.llm import bpe, decontamination, embeddings, language, passages, pii, quality, repeats, simhash
+from hearthcast.llm import (
+    bpe,
+    decontamination,
+    divergence,
+    embeddings,
+    infill,
+    language,
+    packing,
+    passages,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    tokens,
+)
 from hearthcast.llm.boosting import BoostedTrees
 from hearthcast.sources.tables import read_spread, read_table
 
@@ -119,3 +133,22 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors that are linked by a cosine of 0.9 or more."""
     return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source, the other sources of its language by divergence, and its ten most overused terms."""
+    return divergence.audit_sources(read_spread(spark, data_dir, "documents"), min_documents=10, top_terms=10)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize every document and pack the pieces into sequences of 4,096 tokens. Only checksums of the ids move."""
+    docs, definition = read_spread(spark, data_dir, "documents"), tokens.read_definition("word_bpe_49k.json")
+    pieces = tokens.token_pieces(docs, definition, max_tokens=4096, end_id=1)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=4096)
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, and rebuild its text from that."""
+    examples = infill.fill_in_middle(read_spread(spark, data_dir, "documents"), seed=7)
+    digests = {"output_sha256": _sha256("output"), "restored_sha256": _sha256(infill.restored())}
+    return examples.withColumns(digests).drop("output")

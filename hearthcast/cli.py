@@ -3,10 +3,11 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast import plans
+from hearthcast.functions.times import HOUR_MS
 from hearthcast.models.fitting import DEFAULT_SETTINGS, ForestSettings
 from hearthcast.models.forest import Forest
 from hearthcast.models.scoring import score
@@ -27,8 +29,10 @@ from hearthcast.profiles import DISTRICT, HOUSE
 from hearthcast.sources.csv_files import read_csv, read_lines, stage_lines
 from hearthcast.sources.model_files import load_first_model
 from hearthcast.sources.model_store import ModelStore
-from hearthcast.sources.topics import EARLIEST, LATEST, open_topic
+from hearthcast.sources.retention import RetainedTopic
+from hearthcast.sources.topics import EARLIEST, LATEST, PARTITIONS, FolderTopic, open_topic
 from hearthcast.streaming.consumers import ConsumerGroup
+from hearthcast.streaming.launches import GRACE_SECONDS, Launches, Status
 from hearthcast.streaming.monitors import Dashboard, ErrorMonitor
 from hearthcast.streaming.runs import Schedule
 from hearthcast.streaming.scorer import Scorer, with_errors, with_prices
@@ -112,7 +116,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _schedule(args: argparse.Namespace) -> Schedule:
-    return Schedule(follow=args.follow, seconds=args.seconds)
+    return Schedule(follow=args.follow, seconds=args.seconds, max_messages=args.batch)
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
@@ -125,7 +129,32 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
-    _service(spark, args).launch(_scorer(spark, args), _schedule(args))
+    _service(spark, args).launch(_scorer(spark, args), _schedule(args), args.release)
+
+
+def _print_status(status: Status | None) -> None:
+    print(json.dumps(asdict(status)) if status else "No scorer is running.")
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    _print_status(Launches(spark, args.progress).status())
+
+
+def _stop(spark: SparkSession, args: argparse.Namespace) -> None:
+    _print_status(Launches(spark, args.progress).stop(args.grace))
+
+
+def _create_topic(spark: SparkSession, args: argparse.Namespace) -> None:
+    topic = FolderTopic(spark, args.topic)
+    log.info("Created %s" if topic.create(args.partitions) else "%s is already there", args.topic)
+    topic.offset_ranges().show()
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    topic = RetainedTopic(spark, args.topic)
+    topic.expire(retention_ms=round(args.hours * HOUR_MS)).drop("n_lost").show()
+    for row in topic.expired_files().toLocalIterator():
+        print(f"{topic.path}/{row.file}")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +166,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         group = ConsumerGroup(monitor, topic, spark.read.parquet(args.commits), args.group, topic_name, args.start)
         group.resume(_schedule(args))
     else:
-        monitor.run(topic.stream(args.start, args.progress, brief=args.seconds is not None), schedule=_schedule(args))
+        monitor.run(_schedule(args).stream(topic, args.progress, args.start), schedule=_schedule(args))
 
 
 def _add_data_options(command: argparse.ArgumentParser) -> None:
@@ -161,6 +190,7 @@ def _add_stream_options(command: argparse.ArgumentParser, start: str, has_output
     command.add_argument("--start", choices=[EARLIEST, LATEST], default=start, help="where the first run starts")
     command.add_argument("--follow", action="store_true", help="keep waiting for new messages")
     command.add_argument("--seconds", type=float, help="stop cleanly after this long")
+    command.add_argument("--batch", type=int, help="at most about this many messages in a micro-batch")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -223,8 +253,22 @@ def _parser() -> argparse.ArgumentParser:
 
     launch = command("launch", _launch, "Score a request topic with the model that a store should serve.")
     launch.add_argument("--root", required=True, help="the folder that holds the stores")
+    launch.add_argument("--release", help="serve this model instead, such as house/models/version_10")
     _add_stream_options(launch, EARLIEST)
 
+    status = command("status", _status, "Tell which scorer runs on a progress folder, and how far it has come.")
+    stop = command("stop", _stop, "Stop the scorer of a progress folder, wherever it runs.")
+    stop.add_argument("--grace", type=float, default=GRACE_SECONDS, help="seconds until the stop is forced")
+    for controls in (status, stop):
+        controls.add_argument("--progress", required=True)
+
+    create = command("create-topic", _create_topic, "Set up a folder topic unless it exists, and show its offsets.")
+    create.add_argument("--partitions", type=int, default=PARTITIONS)
+    expire = command("expire", _expire, "Expire a folder topic's old messages, and list the files that may go.")
+    expire.add_argument("--hours", type=float, default=24, help="keep what is this close to the newest message")
+    for manages in (create, expire):
+        manages.add_argument("--topic", required=True)
+
     for uses_store in (train, launch, price):
         uses_store.add_argument("--tables", help="folder of the catalog tables, if models are listed there too")
     for serves in (train, launch):

@@ -4,6 +4,7 @@ All of them start from a distributed sort. Its partitions ("runs") are stored, s
 shift when a task is retried, and only one total per run is collected.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.numbers import is_finite
 from hearthcast.operators.frames import feature_values, literal_array
+from hearthcast.operators.lookup import with_count_below
 from hearthcast.storage import cached, materialize
 
+# Moving windows run over blocks of about this many rows, or of more if there would be over that many blocks.
 BLOCK_ROWS = 8192
+MAX_BLOCKS = 20_000
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -25,11 +29,14 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
 
 
+def _stored_runs(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumns({"_run": F.spark_partition_id(), "_place": place_in_partition()}))
+
+
 def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Choosing the ranges takes a pass of its own, which the cache serves.
     with cached(rows) as kept:
-        runs = kept.repartitionByRange(*order).sortWithinPartitions(*order)
-        return materialize(runs.withColumns({"_run": F.spark_partition_id(), "_place": place_in_partition()}))
+        return _stored_runs(kept.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def _totals_before(totals: Mapping[int, int]) -> Column:
@@ -42,8 +49,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     """Add ``name``: each row's position in ``order``, from ``start`` and without gaps.
 
     ``order`` must tell all rows apart. That also lets the sort split a value that many rows share.
+    Without an order the rows are numbered as they come, and not shuffled.
     """
-    runs = _sorted_runs(rows, order)
+    runs = _sorted_runs(rows, order) if order else _stored_runs(rows)
     sizes = dict(runs.groupBy("_run").count().collect())
     return runs.withColumn(name, _totals_before(sizes) + F.col("_place") + start).drop("_run", "_place")
 
@@ -56,24 +64,41 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str)
     return runs.withColumn(name, _totals_before(totals) + within_run).drop("_run", "_place")
 
 
+def _with_run(rows: DataFrame, order: Sequence[str], run_rows: int) -> DataFrame:
+    """Add ``_run``, which rises along ``order``. About one row in ``run_rows``, chosen by its hash, ends a run."""
+    keyed = rows.withColumn("_key", F.struct(*order))
+    chosen = keyed.where(F.pmod(F.xxhash64("_key"), F.lit(run_rows)) == 0).select(F.to_json("_key"))
+    keys = [json.loads(row[0]) for row in chosen.collect()]
+    ends = F.sort_array(literal_array(keys, keyed.schema["_key"].dataType.simpleString()))
+    return with_count_below(keyed.withColumn("_ends", ends), "_run", "_ends", "_key", len(keys)).drop("_ends", "_key")
+
+
 def look_back(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    rows: DataFrame, order: Sequence[str], reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``position``, from 1, and window ``columns`` that see up to ``reach`` earlier rows.
 
-    ``columns`` gets a window over the whole table in ``order`` and sets its frame. The sequence is
-    cut into blocks, and the end of each block is copied to the next, so blocks run independently.
+    ``columns`` gets a window over the whole table in ``order``, which tells all rows apart, and sets its
+    frame. The rows are shuffled once, into runs, and the windows are computed as each run is sorted. That
+    is right for all but a run's first ``reach`` rows. Only those and the ``reach`` before them move again.
     """
-    block_rows = max(BLOCK_ROWS, 8 * reach)
+    with cached(rows) as kept:
+        block_rows = max(BLOCK_ROWS, 8 * reach, kept.count() // MAX_BLOCKS)
+        in_run = Window.partitionBy("_run").orderBy(*order)
+        windowed = {"_place": F.row_number().over(in_run), **columns(in_run)}
+        runs = materialize(_with_run(kept, order, block_rows).withColumns(windowed))
+    sizes = dict(runs.groupBy("_run").count().collect())
+    size = literal_array([sizes.get(run, 0) for run in range(max(sizes, default=0) + 1)], "long")[F.col("_run")]
+    numbered = runs.withColumn("position", _totals_before(sizes) + F.col("_place"))
+
+    is_head = F.col("_place") <= reach
     own_block = F.expr(f"(position - 1) div {block_rows}")
     last_block = F.expr(f"(position - 1 + {reach}) div {block_rows}")
-    numbered = number_rows(rows, order, "position")
-    blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-    window = Window.partitionBy("_block").orderBy("position")
-    return blocks.withColumns(dict(columns(window))).where(F.col("_block") == own_block).drop("_block")
+    edges = numbered.where(is_head | (F.col("_place") > size - reach)).select(*rows.columns, "_place", "position")
+    blocks = edges.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+    mended = blocks.withColumns(dict(columns(Window.partitionBy("_block").orderBy("position"))))
+    heads = mended.where(is_head & (F.col("_block") == own_block)).drop("_block")
+    return heads.unionByName(numbered.where(~is_head).drop("_run")).drop("_place")
 
 
 def exact_cuts(table: DataFrame, features: Sequence[str], parts: int) -> dict[str, list[float]]:

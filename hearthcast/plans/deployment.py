@@ -10,13 +10,12 @@ from hearthcast.models.fitting import DEFAULT_SETTINGS, ForestSettings
 from hearthcast.models.training import train_on_folder
 from hearthcast.operators.columns import ColumnRoles, Untrainable, clean_names
 from hearthcast.operators.csv_lines import folder_tables
-from hearthcast.plans.live_scoring import prices_by_model
+from hearthcast.plans.live_scoring import paced, prices_by_model
 from hearthcast.profiles import HOUSE, Profile
 from hearthcast.sources.model_store import VERSION_PREFIX, ModelStore, SavedModel
 from hearthcast.sources.tables import uploaded_lines
 from hearthcast.sources.topics import FolderTopic, table_topic
 from hearthcast.storage import job_folder, new_folder, temporary_folders
-from hearthcast.streaming import runs
 from hearthcast.streaming.runs import UNTIL_DRAINED, Schedule
 from hearthcast.streaming.scorer import Scorer
 
@@ -48,9 +47,10 @@ class Service:
         self.store.make_current(version)
         return version
 
-    def launch(self, scorer: Scorer, schedule: Schedule = UNTIL_DRAINED) -> None:
-        """Answer requests with the model that the store should serve, whatever names it was trained under."""
-        runs.finish(scorer.launch(self.store, self.profile.store, schedule, self.profile.wire_fields), schedule)
+    def launch(self, scorer: Scorer, schedule: Schedule = UNTIL_DRAINED, model_path: str | None = None) -> None:
+        """Answer requests with a model of the store, by default the one it should serve, in any scorer's place."""
+        model = self.store.find(model_path) if model_path else self.store.resolve(self.profile.store)
+        scorer.deploy(self.store, model, schedule, self.profile.wire_fields).finish()
         if isinstance(scorer.replies, FolderTopic):
             log.info("So far %d requests are answered and %d rejected", *scorer.replies.outcomes())
 
@@ -74,3 +74,32 @@ def train_then_launch(
     outcomes = prices_by_model(replies.read()).unionByName(rejected, allowMissingColumns=True)
     version = F.substring_index("model_path", VERSION_PREFIX, -1).cast("int").alias("version")
     return outcomes.select("message_id", version, F.col("prediction").isNotNull().alias("answered"), "prediction")
+
+
+def replace_running_scorer(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    old_model: str = "house/model",
+    new_model: str = "house/models/version_10",
+) -> DataFrame:
+    """Hand the service over to a new release while requests are waiting, and tell which launch answered each.
+
+    The deployment knows the first scorer only through its progress folder, as if it ran on another machine.
+    """
+    folder = job_folder(spark, out_dir)
+
+    def opened() -> tuple[ModelStore, Scorer]:
+        requests, replies = table_topic(spark, data_dir, "house_requests"), FolderTopic(spark, f"{folder}/replies")
+        return ModelStore(spark, catalog_dir=data_dir), Scorer(spark, requests, replies, folder)
+
+    store, scorer = opened()
+    first = scorer.deploy(store, store.find(old_model), paced(scorer.requests), HOUSE.wire_fields)
+    try:
+        first.wait_until(lambda: first.query.lastProgress)
+        store, scorer = opened()
+        Service(store, HOUSE).launch(scorer, model_path=new_model)
+    finally:
+        first.stop()
+    reply = F.from_json("payload", "launch int, model_path string, prediction double")
+    return scorer.replies.read().select("message_id", "topic_partition", "topic_offset", F.inline(F.array(reply)))

@@ -25,34 +25,30 @@ CONSUMER_GROUPS = {
 }
 
 
-def _stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return table_topic(spark, data_dir, topic).stream()
-
-
 def stream_price_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dashboard's summary: the count of all predictions, and the prices of the last 100."""
     summary = PriceSummary(spark, job_folder(spark, out_dir))
-    summary.run(_stream(spark, data_dir, "house_predictions"))
+    summary.run(table_topic(spark, data_dir, "house_predictions"))
     return summary.stats()
 
 
 def stream_dashboard_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dashboard's feed: the newest 50 predictions, numbered, with readable feature names."""
     dashboard = Dashboard(spark, job_folder(spark, out_dir))
-    dashboard.run(_stream(spark, data_dir, "house_predictions"))
+    dashboard.run(table_topic(spark, data_dir, "house_predictions"))
     return dashboard.feed()
 
 
 def stream_price_stats_by_sender(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A summary for each sender, over its own last 100 predictions."""
     dashboards = SenderDashboards(spark, job_folder(spark, out_dir))
-    dashboards.run(_stream(spark, data_dir, "house_predictions"))
+    dashboards.run(table_topic(spark, data_dir, "house_predictions"))
     return dashboards.stats()
 
 
 def _error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None) -> ErrorMonitor:
     monitor = ErrorMonitor(spark, job_folder(spark, out_dir))
-    monitor.run(_stream(spark, data_dir, "district_results"))
+    monitor.run(table_topic(spark, data_dir, "district_results"))
     return monitor
 
 
@@ -69,14 +65,14 @@ def stream_error_series(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_sliding_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """MAE and RMSE over one-hour windows of record time that start every 15 minutes."""
     errors = SlidingErrors(spark, job_folder(spark, out_dir))
-    errors.run(_stream(spark, data_dir, "district_results"))
+    errors.run(table_topic(spark, data_dir, "district_results"))
     return errors.windows()
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """When the MAE of the last 100 results passed $35,000, and when it fell back."""
     alerts = ErrorAlerts(spark, job_folder(spark, out_dir))
-    alerts.run(_stream(spark, data_dir, "district_results"))
+    alerts.run(table_topic(spark, data_dir, "district_results"))
     return alerts.changes()
 
 
@@ -105,14 +101,14 @@ def stream_monitors_from_commits(spark: SparkSession, data_dir: str, out_dir: st
     dashboard, errors = _resumed_groups(spark, data_dir, out_dir)
     prices = dashboard.monitor.stats().select(F.lit(dashboard.name).alias("group_name"), "*")
     total = F.coalesce("total", F.lit(0)).alias("total")
-    metrics = errors.monitor.summary.read().select(F.lit(errors.name).alias("group_name"), total, *error_metrics())
+    metrics = errors.monitor.summary().select(F.lit(errors.name).alias("group_name"), total, *error_metrics())
     return prices.unionByName(metrics.drop("samples"), allowMissingColumns=True)
 
 
 def stream_archive_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the predictions by day, so that they outlive the topic, and describe each archived day."""
     archive = Archive(spark, job_folder(spark, out_dir), FEED_FIELDS)
-    archive.run(_stream(spark, data_dir, "house_predictions"))
+    archive.run(table_topic(spark, data_dir, "house_predictions"))
     return (
         archive.messages()
         .groupBy("day")
@@ -130,26 +126,26 @@ def stream_archive_predictions(spark: SparkSession, data_dir: str, out_dir: str
 def stream_upsert_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest result of each request, although the topic repeats and reorders them."""
     latest = LatestResults(spark, job_folder(spark, out_dir))
-    latest.run(_stream(spark, data_dir, "district_results"))
+    latest.run(table_topic(spark, data_dir, "district_results"))
     return latest.results()
 
 
 def stream_dedupe_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The district requests that are no resend of one from the hour before. They are stored with payloads."""
     deduplicator = Deduplicator(spark, job_folder(spark, out_dir))
-    deduplicator.run(_stream(spark, data_dir, "district_requests"))
-    return deduplicator.kept().drop("payload")
+    deduplicator.run(table_topic(spark, data_dir, "district_requests"))
+    return deduplicator.originals()
 
 
 def stream_scoring_latency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How long each district request waited for its result; nulls if none came within ten minutes."""
     tracker = LatencyTracker(spark, job_folder(spark, out_dir))
-    tracker.run(_stream(spark, data_dir, "district_requests"), _stream(spark, data_dir, "district_results"))
+    tracker.run(table_topic(spark, data_dir, "district_requests"), table_topic(spark, data_dir, "district_results"))
     return tracker.latencies()
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each sender's runs of house requests, which end at a pause of over five minutes."""
     producers = ProducerRuns(spark, job_folder(spark, out_dir), HOUSE.wire_fields)
-    producers.run(_stream(spark, data_dir, "house_requests"))
+    producers.run(table_topic(spark, data_dir, "house_requests"))
     return producers.runs()

@@ -1,5 +1,7 @@
 """Scoring the request topics as streams. Each job works off its topic and returns what it stored."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hearthcast.sources.model_store import ModelStore, catalog_model
 from hearthcast.sources.tables import read_table
 from hearthcast.sources.topics import EARLIEST, FolderTopic, table_topic
 from hearthcast.storage import job_folder
-from hearthcast.streaming import runs
+from hearthcast.streaming.experiments import Experiment
 from hearthcast.streaming.learning import OnlineLearner
 from hearthcast.streaming.retraining import DEFAULT_POLICY, RetrainPolicy, SelfTrainingScorer
 from hearthcast.streaming.runs import Schedule
@@ -18,8 +20,22 @@ from hearthcast.streaming.windows import ShadowScoring
 
 TIMED_RUN_SECONDS = 120
 
-# How long a redeployment waits for the old scorer's micro-batch, before the new scorer takes it over.
-REDEPLOY_SECONDS = 0.05
+# A paced scorer takes at most this share of the waiting requests at a time, this often.
+PACED_SHARE = 0.25
+PACED_INTERVAL_SECONDS = 60
+
+# The self-training scorer gets at least this many chances to switch models while it works off a backlog.
+RETRAINING_BATCHES = 8
+
+
+def batch_of(topic: FolderTopic, share: float) -> int:
+    """This share of a topic's messages, and at least one."""
+    return max(1, math.ceil(topic.count() * share))
+
+
+def paced(requests: FolderTopic) -> Schedule:
+    """The schedule of a service that is still far from the end of its backlog when a release comes."""
+    return Schedule(follow=True, interval_seconds=PACED_INTERVAL_SECONDS, max_messages=batch_of(requests, PACED_SHARE))
 
 
 def _scorer(requests: FolderTopic, folder: str, start_at: str = EARLIEST) -> Scorer:
@@ -85,22 +101,20 @@ def timed_scoring_run(
     return stream_score_districts(spark, data_dir, out_dir, seconds=seconds)
 
 
-def launch_scoring_service(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, patience_seconds: float = REDEPLOY_SECONDS
-) -> DataFrame:
+def launch_scoring_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deploy the house model that the store should serve, then deploy again while requests are waiting.
 
-    The second launch stops the first scorer and continues from its progress, as a release would.
+    The second launch stops the first scorer after a committed micro-batch and continues from there.
     """
     folder = job_folder(spark, out_dir)
     store = ModelStore(spark, f"{folder}/store", data_dir)
     scorer = _scorer(table_topic(spark, data_dir, "house_requests"), folder)
+    first = scorer.launch(store, HOUSE.store, paced(scorer.requests), HOUSE.wire_fields)
     try:
-        scorer.launch(store, HOUSE.store, Schedule(follow=True), HOUSE.wire_fields)
-        scorer.stop(patience_seconds)
-        runs.finish(scorer.launch(store, HOUSE.store, wire_fields=HOUSE.wire_fields))
+        first.wait_until(lambda: first.query.lastProgress)
+        scorer.launch(store, HOUSE.store, wire_fields=HOUSE.wire_fields).finish()
     finally:
-        scorer.stop()
+        first.stop()
     return prices_by_model(scorer.replies.read())
 
 
@@ -119,19 +133,34 @@ def stream_shadow_scoring(
     store = ModelStore(spark, catalog_dir=data_dir)
     models = store.load_all([store.find("district/model_current"), store.find(candidate)])
     shadow = ShadowScoring(spark, job_folder(spark, out_dir), *models)
-    shadow.run(table_topic(spark, data_dir, "district_requests").stream())
+    shadow.run(table_topic(spark, data_dir, "district_requests"))
     return shadow.windows()
 
 
+def stream_ab_test(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, candidate: str = "district/models/version_3"
+) -> DataFrame:
+    """Answer each sender with the current district model or a candidate, and measure the difference in error."""
+    store, paths = ModelStore(spark, catalog_dir=data_dir), ["district/model_current", candidate]
+    models = dict(zip(paths, store.load_all([store.find(path) for path in paths])))
+    experiment = Experiment(table_topic(spark, data_dir, "district_requests"), job_folder(spark, out_dir), models)
+    experiment.run()
+    return experiment.results()
+
+
 def stream_online_learning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep learning a price formula from the labelled requests, and compare it with the forest on each new hour."""
     learner = OnlineLearner(spark, job_folder(spark, out_dir), catalog_model(spark, data_dir, "district/model"))
-    learner.run(table_topic(spark, data_dir, "district_requests").stream())
+    learner.run(table_topic(spark, data_dir, "district_requests"))
     return learner.comparison()
 
 
 def stream_auto_retrain(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RetrainPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: RetrainPolicy = DEFAULT_POLICY,
+    n_batches: int = RETRAINING_BATCHES,
 ) -> DataFrame:
     """Score the labelled requests, retraining and switching models between micro-batches when the error grows.
 
@@ -140,6 +169,9 @@ def stream_auto_retrain(
     folder = job_folder(spark, out_dir)
     store = ModelStore(spark, f"{folder}/store", data_dir)
     scorer = SelfTrainingScorer(spark, folder, store, DISTRICT, read_table(spark, data_dir, DISTRICT.table), policy)
-    scorer.run(table_topic(spark, data_dir, "district_requests").stream(brief=True))
+    requests = table_topic(spark, data_dir, "district_requests")
+    # A micro-batch is not made so small that a few unusable requests would leave too few results to check.
+    size = max(2 * policy.min_results, batch_of(requests, 1 / n_batches))
+    scorer.run(requests, schedule=Schedule(max_messages=size))
     error = (F.col("predicted_price") - F.col("actual_price")).alias("error")
     return scorer.scored.read().select("message_id", "record_ts", "model_path", *RESULT_PRICES, error)

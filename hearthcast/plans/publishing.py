@@ -61,9 +61,8 @@ def _publish(requests: DataFrame, topic_name: str, out_dir: str | None, sequence
     """Append ``requests`` to the job's topic, and read just those back."""
     spark = requests.sparkSession
     topic = FolderTopic(spark, f"{job_folder(spark, out_dir)}/{topic_name}")
-    start = topic.end_offset()
     topic.append(requests, sequence)
-    return topic.read_with_source(start)
+    return topic.read_traced(own_only=True)
 
 
 def publish_districts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

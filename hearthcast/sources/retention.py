@@ -1,7 +1,12 @@
-"""A folder topic whose old messages expire.
+"""A folder topic whose old messages expire, also while streams read it.
 
-Expiring writes the messages that stay as a new generation, which counts only once it is complete. So an
-interruption loses nothing. A superseded generation is read by nobody, and may be deleted by its owner.
+An expiry takes effect in one step, by publishing where each partition now begins. The topic's path and the
+offsets of its messages never change, so a reader that has fallen behind simply goes on from there. Storage
+is freed afterwards: files that have expired whole are removed, and of the others only those that hold a
+partition's new beginning are written again. An interruption at any point loses no message that is kept.
+
+Only loads that were written in this run are freed. Expired messages of earlier runs are hidden from every
+reader, and :meth:`RetainedTopic.expired_files` lists their files for whoever owns the storage.
 """
 
 import logging
@@ -11,70 +16,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.times import DAY_MS
+from hearthcast.operators.frames import small_table
 from hearthcast.operators.lookup import Lookup
-from hearthcast.sources.topics import ENVELOPE, FolderTopic, Topic, from_offsets
-from hearthcast.storage import Files, materialize
+from hearthcast.sources.offset_source import LOAD_PREFIX, RETENTION_FILE
+from hearthcast.sources.topics import FolderTopic, Topic, from_offsets, is_expired, per_partition, with_first_offset
+from hearthcast.storage import temporary_folders
 
 log = logging.getLogger(__name__)
 
-_RANGES_SCHEMA = "topic_partition long, first_offset long, end_offset long"
+_REPORT_SCHEMA = "topic_partition long, first_offset long, n_expired long, n_kept long, n_lost long"
+
+
+def first_recent_offsets(messages: DataFrame, retention_ms: int) -> dict[int, int]:
+    """Each partition's first message within ``retention_ms`` of the newest of all, or else the partition's end."""
+    offset, millis = F.col("topic_offset"), F.unix_millis("record_ts")
+    cutoff = (messages.agg(F.max(millis)).first()[0] or 0) - retention_ms
+    first = F.coalesce(F.min(F.when(millis >= cutoff, offset)), F.max(offset) + 1)
+    found = per_partition(messages.groupBy("topic_partition").agg(first))
+    return {partition: values[0] for partition, values in found.items()}
 
 
 class RetainedTopic(FolderTopic):
-    """The working copy of ``origin`` in ``root``. It is made by the first ``expire``; ``origin`` never changes."""
+    """With an ``origin``, it is that topic's working copy: the first ``expire`` makes it, of the kept messages."""
 
-    def __init__(self, spark: SparkSession, root: str, origin: Topic):
-        self.root = root
+    def __init__(self, spark: SparkSession, path: str, origin: Topic | None = None):
+        super().__init__(spark, path)
         self.origin = origin
-        files = Files(spark)
-        pointer = f"{root}/current.json"
-        self.generation = files.read_json(pointer) if files.exists(pointer) else None
-        super().__init__(spark, f"{root}/{self.generation}/messages")
-
-    def offset_ranges(self) -> DataFrame:
-        """As for any topic, but an emptied partition keeps its offsets, and appends continue them."""
-        recorded = self.spark.read.schema(_RANGES_SCHEMA).parquet(f"{self.root}/{self.generation}/ranges")
-        both = recorded.unionByName(super().offset_ranges()).groupBy("topic_partition")
-        return both.agg(F.min("first_offset").alias("first_offset"), F.max("end_offset").alias("end_offset"))
 
     def read_from(self, positions: DataFrame) -> DataFrame:
         """The messages from each partition's ``next_offset`` on, or from the first kept one if that has expired."""
         behind = positions.join(self.offset_ranges(), "topic_partition").where("next_offset < first_offset")
         partitions, skipped = behind.agg(F.count("*"), F.sum(F.col("first_offset") - F.col("next_offset"))).first()
         if partitions:
-            log.warning("%d offsets in %d partitions of %s expired unread", skipped, partitions, self.root)
+            log.warning("%d offsets in %d partitions of %s expired unread", skipped, partitions, self.path)
         return from_offsets(self.read(), positions.withColumnRenamed("next_offset", "start_offset"))
 
-    def expire(self, positions: DataFrame, retention_ms: int = DAY_MS) -> DataFrame:
+    def expire(self, positions: DataFrame | None = None, retention_ms: int = DAY_MS) -> DataFrame:
         """Drop each partition's messages before its first one within ``retention_ms`` of the topic's newest.
 
         Gives ``first_offset``, ``n_expired`` and ``n_kept`` for each partition that had messages, and ``n_lost``:
         how many expired at or after the reader's ``next_offset`` in ``positions``, null if it has none.
         """
-        messages = self.read() if self.generation else self.origin.read()
-        offset, millis = F.col("topic_offset"), F.unix_millis("record_ts")
-        cutoff = (messages.agg(F.max(millis)).first()[0] or 0) - retention_ms
-        first_recent, end = F.min(F.when(millis >= cutoff, offset)), F.max(offset) + 1
-        found = messages.groupBy("topic_partition").agg(
-            F.coalesce(first_recent, end).alias("first_offset"), end.alias("end_offset")
-        )
-        ranges = Lookup(found.join(positions, "topic_partition", "left"), ["topic_partition"])
-        placed, is_expired = ranges.attach(messages, spread_by="topic_offset"), offset < F.col("first_offset")
-        is_unread = (offset >= F.col("next_offset")).cast("long")
-        lost = F.sum(is_unread * is_expired.cast("long"))
-        by_partition = placed.groupBy("topic_partition", "first_offset")
-        losses = materialize(by_partition.agg(F.count_if(is_expired).alias("n_expired"), lost.alias("n_lost")))
-        if not self.generation or not losses.where("n_expired > 0").isEmpty():
-            self._switch_to(placed.where(~is_expired).select(ENVELOPE), ranges.rows.drop("next_offset"))
-        kept = self._stored().groupBy("topic_partition").agg(F.count("*").alias("n_kept"))
-        report = losses.join(kept, "topic_partition", "left").fillna({"n_kept": 0})
-        return materialize(report.select("topic_partition", "first_offset", "n_expired", "n_kept", "n_lost"))
-
-    def _switch_to(self, messages: DataFrame, ranges: DataFrame) -> None:
-        if self.generation:
-            ranges = ranges.unionByName(self.offset_ranges().join(ranges, "topic_partition", "left_anti"))
-        generation = f"generation-{uuid.uuid4().hex}"
-        messages.write.parquet(f"{self.root}/{generation}/messages")
-        ranges.write.parquet(f"{self.root}/{generation}/ranges")
-        self._files.publish_json(f"{self.root}/current.json", generation)
-        self.generation, self.path = generation, f"{self.root}/{generation}/messages"
+        is_to_copy = self.origin is not None and not self.n_loads()
+        messages = self.origin.read() if is_to_copy else self._kept(self._stored())
+        firsts = first_recent_offsets(messages, retention_ms)
+        placed = with_first_offset(messages, firsts)
+        with temporary_folders(self.spark):
+            losses = self._count_losses(placed, positions)
+            self._files.publish_json(f"{self.path}/{RETENTION_FILE}", self.first_offsets() | firsts)
+            if is_to_copy:
+                emptied = {partition: (first, first, 0) for partition, first in firsts.items()}
+                self._add_load(self._in_blocks(placed.where(~is_expired())), self._ledger() | {"extents": emptied})
+            elif self._own_loads:
+                self._free_own_loads()
+        n_kept = per_partition(self._kept(self._stored()).groupBy("topic_partition").count())
+        report = [
+            (partition, firsts[partition], n_expired, n_kept.get(partition, [0])[0], n_lost)
+            for partition, (n_expired, n_lost) in losses.items()
+        ]
+        names = [field.split()[0] for field in _REPORT_SCHEMA.split(", ")]
+        return small_table(self.spark, [dict(zip(names, row)) for row in report], _REPORT_SCHEMA)
+
+    def _count_losses(self, placed: DataFrame, positions: DataFrame | None) -> dict[int, list]:
+        if positions is None:
+            read = placed.withColumn("next_offset", F.lit(None))
+        else:
+            read = Lookup(positions, ["topic_partition"]).attach(placed, spread_by="topic_offset", how="left")
+        lost = F.sum((F.col("topic_offset") >= F.col("next_offset")).cast("long") * is_expired().cast("long"))
+        return per_partition(read.groupBy("topic_partition").agg(F.count_if(is_expired()), lost))
+
+    def _by_file(self, *paths: str) -> DataFrame:
+        """The stored messages, expired ones too, with their ``first_offset`` and their ``file`` within the topic."""
+        file = F.regexp_extract("_metadata.file_path", rf"({LOAD_PREFIX}\d+/messages/[^/]+/)?[^/]+\z", 0)
+        stored = self._stored(*paths).withColumn("file", file).where(~self._is_rejected())
+        return with_first_offset(stored, self.first_offsets())
+
+    def expired_files(self) -> DataFrame:
+        """Each ``file`` that is still stored, but holds only expired messages."""
+        files = self._by_file().groupBy("file").agg(F.bool_and(is_expired()).alias("is_spent"))
+        return files.where("is_spent").select("file")
+
+    def _free_own_loads(self) -> None:
+        by_file = self._by_file(*self._own_loads).groupBy("file")
+        files = by_file.agg(F.bool_or(is_expired()).alias("has_expired"), F.bool_and(is_expired()).alias("is_spent"))
+        boundaries = []
+        for file, _, is_spent in files.where("has_expired").toLocalIterator():
+            if is_spent:
+                self._files.remove_own(f"{self.path}/{file}")
+            else:
+                boundaries.append(file)
+        if boundaries:
+            self._trim(boundaries)
+        self._drop_empty_loads()
+
+    def _trim(self, files: list[str]) -> None:
+        """Write files again without their expired messages. They keep their names, so nothing is ever there twice."""
+        numbers = [{"file": file, "part": part} for part, file in enumerate(files)]
+        parts = Lookup(small_table(self.spark, numbers, "file string, part long"), ["file"])
+        kept = self._by_file(*(f"{self.path}/{file}" for file in files)).where(~is_expired())
+        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
+        try:
+            self._write_sorted(parts.attach(kept, spread_by="topic_offset").drop("file", "first_offset"), staged)
+            for part, file in enumerate(files):
+                (rest,) = self._files.children(f"{staged}/part={part}")
+                self._files.replace(f"{staged}/part={part}/{rest}", f"{self.path}/{file}")
+        finally:
+            self._files.remove_own(staged)
+
+    def _drop_empty_loads(self) -> None:
+        """The newest load stays, as its ledger tells where the partitions end."""
+        for load in self._own_loads[:-1]:
+            parts = self._files.children(f"{load}/messages")
+            if not any(self._files.count_children(f"{load}/messages/{part}") for part in parts):
+                self._files.remove_own(load)
+                self._own_loads.remove(load)

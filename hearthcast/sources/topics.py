@@ -4,7 +4,9 @@ Both kinds give and take the same envelope, so every job runs on either. A strea
 topic may mark messages with a ``reject_reason``; those go to the topic's reject output instead.
 """
 
+import json
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from urllib.parse import parse_qsl, urlsplit
@@ -13,40 +15,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthcast.operators.frames import literal_array, small_table
 from hearthcast.operators.lookup import Lookup
-from hearthcast.operators.ordering import place_in_partition
+from hearthcast.operators.ordering import number_rows
+from hearthcast.sources.offset_source import (
+    LEDGER_FILE,
+    LOAD_PREFIX,
+    REJECTS_PART,
+    RETENTION_FILE,
+    Extent,
+    TopicFiles,
+    TopicSource,
+    can_open,
+    joined_extents,
+)
 from hearthcast.sources.tables import ENVELOPE_SCHEMA, is_lopsided, on_all_cores, table_path
-from hearthcast.storage import Files, write_table
+from hearthcast.storage import Files, cached, temporary_folders, write_table
 
 ENVELOPE = [field.split()[0] for field in ENVELOPE_SCHEMA.split(", ")]
 
 EARLIEST, LATEST = "earliest", "latest"
 
+PARTITIONS = 3
+MAX_PARTITIONS = 100_000
+
 # Message ids follow partition, then offset, which leaves each partition this many offsets.
 OFFSETS_PER_PARTITION = 10**12
 
-# How much of a backlog one micro-batch takes on for each core of the cluster, in bytes of a folder or
-# in messages from Kafka. That is a minute or two of work; a brief one is done in seconds.
-BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-BATCH_MESSAGES_PER_CORE = 4_000_000
-BRIEF_BATCHES_PER_BATCH = 16
+# A written file holds at most this many messages of one partition. Retention rewrites one such file each.
+FILE_MESSAGES = 2_000_000
+
+# The size of a stored message, for sources that limit a micro-batch by bytes.
+MESSAGE_BYTES = 64
+
+# A stream that is read by offsets names, under this key in the metadata of its ``topic_offset``, the file
+# whose presence keeps it from starting another micro-batch.
+HOLD_KEY = "hold"
+
+_SETTINGS_FILE = "_topic.json"
 
 
 def _message_id(partition: Column, offset: Column) -> Column:
     return partition * OFFSETS_PER_PARTITION + offset
 
 
-def batch_limit(spark: SparkSession, per_core: int, brief: bool = False) -> int:
-    """The size of one micro-batch on this cluster."""
-    return spark.sparkContext.defaultParallelism * per_core // (BRIEF_BATCHES_PER_BATCH if brief else 1)
+def _offset_ranges(messages: DataFrame, *further: Column) -> DataFrame:
+    ends = F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset")
+    return messages.groupBy("topic_partition").agg(*ends, *further)
 
 
-def _offset_ranges(messages: DataFrame) -> DataFrame:
-    ends = F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset")
-    return messages.groupBy("topic_partition").agg(*ends)
+def per_partition(rows: DataFrame) -> dict[int, list]:
+    """Fetch a table of one row for each partition, whose number comes first."""
+    fetched = rows.limit(MAX_PARTITIONS + 1).collect()
+    if len(fetched) > MAX_PARTITIONS:
+        raise ValueError(f"A topic can have {MAX_PARTITIONS} partitions at most.")
+    return {partition: values for partition, *values in fetched}
+
+
+def measured_extents(messages: DataFrame) -> dict[int, Extent]:
+    return joined_extents(per_partition(_offset_ranges(messages, F.count("*"))))
 
 
 class Topic(ABC):
+    spark: SparkSession
+
     def offset_ranges(self) -> DataFrame:
         """Each partition's ``first_offset``, and its ``end_offset`` just past the last message."""
         return _offset_ranges(self.read())
@@ -56,12 +88,18 @@ class Topic(ABC):
         """All messages that the topic holds now."""
 
     @abstractmethod
-    def stream(self, start: str = EARLIEST, progress_dir: str | None = None, brief: bool = False) -> DataFrame:
+    def stream(
+        self,
+        start: str = EARLIEST,
+        progress_dir: str | None = None,
+        max_messages: int | None = None,
+        follow: bool = True,
+    ) -> DataFrame:
         """The messages as a stream, from the ``earliest`` or only those after the ``latest``.
 
         ``start`` applies to a query's first run; later runs continue from its checkpoint.
-        ``progress_dir`` is the folder in which that query keeps its progress. ``brief`` micro-batches
-        let a query stop soon after it is asked to.
+        ``progress_dir`` is the folder in which that query keeps its progress. A micro-batch takes about
+        ``max_messages`` at most. Unless it is to ``follow``, the stream need not look for later messages.
         """
 
     @abstractmethod
@@ -74,34 +112,108 @@ class Topic(ABC):
 
 
 class FolderTopic(Topic):
-    """A topic kept as Parquet files. It is filled by appends or by one stream, not by both.
+    """A topic kept as Parquet files, which is filled in one of three ways.
+
+    - By appends, and by streams once it has been created. Messages are dealt to the partitions in turn and
+      get gap-free offsets. Each append or micro-batch is a load: a folder that appears whole, by a rename.
+    - By one stream, without having been created. Spark's file sink stores each reply under the envelope
+      of its request.
+    - By other programs, which drop finished files of envelopes there and never touch them again.
 
-    A stream's messages are stored exactly once and keep the envelope they come with, so a reply
-    has the ``message_id`` of its request. ``options`` go to the file source, such as
-    ``maxFilesPerTrigger``.
+    A stream's messages are stored exactly once. ``options`` may set ``maxOffsetsPerTrigger``; any other
+    option, such as ``maxFilesPerTrigger``, asks for Spark's file source and goes to it.
     """
 
-    _STORED_SCHEMA = f"{ENVELOPE_SCHEMA}, reject_reason string, outcome string"
+    _STORED_SCHEMA = f"{ENVELOPE_SCHEMA}, source_id long, sequence_no long, reject_reason string, outcome string"
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, object] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.options = dict(options or {})
         self._files = Files(spark)
+        self._own_loads: list[str] = []
+
+    def create(self, partitions: int = PARTITIONS) -> bool:
+        """Set the topic up with this many partitions. False, changing nothing, if it is already there."""
+        if not 1 <= partitions <= MAX_PARTITIONS:
+            raise ValueError(f"A topic has 1 to {MAX_PARTITIONS} partitions, not {partitions}.")
+        if self.exists():
+            return False
+        self._files.publish_json(f"{self.path}/{_SETTINGS_FILE}", {"partitions": partitions})
+        return True
+
+    def exists(self) -> bool:
+        is_filled = self._files.is_file(self.path) or self._files.count_children(self.path) > 0
+        return is_filled or self._is_file_sink() or self._declared_partitions() > 0
+
+    def _declared_partitions(self) -> int:
+        return self._document(_SETTINGS_FILE).get("partitions", 0)
+
+    def _document(self, name: str) -> dict:
+        return self._files.read_published(f"{self.path}/{name}", {})
+
+    def _is_file_sink(self) -> bool:
+        return self._files.exists(f"{self.path}/_spark_metadata")
+
+    def n_loads(self) -> int:
+        """How many appends and micro-batches the topic has taken."""
+        newest = self._files.last_child(self.path, f"{LOAD_PREFIX}{'[0-9]' * 10}")
+        return int(newest.removeprefix(LOAD_PREFIX)) if newest else 0
+
+    def _load_path(self, number: int) -> str:
+        return f"{self.path}/{LOAD_PREFIX}{number:010d}"
+
+    def _ledger(self) -> dict:
+        """Where the topic stands. Its newest load tells that; only a topic without loads is scanned."""
+        if number := self.n_loads():
+            return self._files.read_json(f"{self._load_path(number)}/{LEDGER_FILE}")
+        is_filled = self._files.is_file(self.path) or self._files.count_children(self.path)
+        extents = measured_extents(self._stored()) if is_filled else {}
+        return {"load": 0, "extents": extents, "n_appended": 0, "last_batches": {}}
+
+    def n_appended(self) -> int:
+        """How many messages have ever been appended, which is the ``sequence_no`` of the next one."""
+        return self._ledger()["n_appended"]
+
+    def first_offsets(self) -> dict[int, int]:
+        """Where retention has made each partition begin."""
+        return {int(partition): first for partition, first in self._document(RETENTION_FILE).items()}
+
+    def _extents(self, ledger: dict) -> dict[int, Extent]:
+        return dict.fromkeys(range(self._declared_partitions()), Extent(0, 0, 0)) | joined_extents(ledger["extents"])
+
+    def end_offsets(self) -> dict[int, int]:
+        """The offset that each partition's next message will get."""
+        return {partition: extent.end for partition, extent in self._extents(self._ledger()).items()}
+
+    def offset_ranges(self) -> DataFrame:
+        """As for any topic. An emptied partition keeps its offsets, and appends continue them."""
+        firsts = self.first_offsets()
+        rows = [
+            {"topic_partition": partition, "first_offset": firsts.get(partition, first), "end_offset": end}
+            for partition, (first, end, _) in self._extents(self._ledger()).items()
+        ]
+        return small_table(self.spark, rows, "topic_partition long, first_offset long, end_offset long")
 
-    def _stored(self, extra_columns: str = "") -> DataFrame:
-        return self.spark.read.schema(self._STORED_SCHEMA + extra_columns).parquet(self.path)
+    def _stored(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self._STORED_SCHEMA).option("recursiveFileLookup", not self._is_file_sink())
+        return reader.parquet(*(paths or [self.path]))
 
     @staticmethod
     def _is_rejected() -> Column:
         return F.col("outcome").eqNullSafe("rejected")
 
-    def _delivered(self, stored: DataFrame) -> DataFrame:
-        return stored.where(~self._is_rejected()).select(ENVELOPE)
+    def _kept(self, stored: DataFrame) -> DataFrame:
+        messages, firsts = stored.where(~self._is_rejected()), self.first_offsets()
+        return with_first_offset(messages, firsts).where(~is_expired()).select(stored.columns) if firsts else messages
 
     def read(self) -> DataFrame:
-        messages = self._delivered(self._stored())
-        return on_all_cores(messages) if is_lopsided(self._stored(), self.path) else messages
+        stored = self._stored()
+        messages = self._kept(stored).select(ENVELOPE)
+        return on_all_cores(messages) if is_lopsided(stored, self.path) else messages
+
+    def count(self) -> int:
+        return self._kept(self._stored()).count()
 
     def read_rejects(self) -> DataFrame:
         """The messages that the writing stream turned away, with their payloads and reasons."""
@@ -111,71 +223,190 @@ class FolderTopic(Topic):
         """How many messages the writing stream has delivered, and how many it has turned away."""
         return tuple(self._stored().agg(F.count_if(~self._is_rejected()), F.count_if(self._is_rejected())).first())
 
-    def read_with_source(self, from_offset: int = 0) -> DataFrame:
-        """Appended messages from an offset on, with the ``source_id`` that each was appended with."""
-        stored = self._stored(", source_id long").where(F.col("topic_offset") >= from_offset)
-        return stored.select(*ENVELOPE, "source_id")
-
-    def offset_ranges(self) -> DataFrame:
-        return _offset_ranges(self._stored())
-
-    def end_offset(self) -> int:
-        """The offset at which the next append starts, past the end of every partition."""
-        if not self._files.count_children(self.path):
-            return 0
-        return self.offset_ranges().agg(F.max("end_offset")).first()[0] or 0
+    def read_traced(self, own_only: bool = False) -> DataFrame:
+        """Messages with the ``source_id`` that each was appended with, and its ``sequence_no`` in the topic.
 
-    def stream(self, start: str = EARLIEST, progress_dir: str | None = None, brief: bool = False) -> DataFrame:
+        ``own_only`` reads just the loads that this object has written.
+        """
+        stored = self._stored(*self._own_loads) if own_only else self._stored()
+        return self._kept(stored).select(*ENVELOPE, "source_id", "sequence_no")
+
+    def stream(
+        self,
+        start: str = EARLIEST,
+        progress_dir: str | None = None,
+        max_messages: int | None = None,
+        follow: bool = True,
+    ) -> DataFrame:
+        """As for any topic. Micro-batches are ranges of offsets, and the position is one offset per partition.
+
+        Three kinds of topic go through Spark's file source instead, in whole files: one that Spark's file
+        sink writes, one on storage that Arrow cannot open, and one whose query has started that way.
+        """
         if start not in (EARLIEST, LATEST):
             raise ValueError(f"A stream starts at {EARLIEST!r} or {LATEST!r}, not at {start!r}.")
         options = dict(self.options)
-        if "maxFilesPerTrigger" not in options:
-            options.setdefault("maxBytesPerTrigger", batch_limit(self.spark, BATCH_BYTES_PER_CORE, brief))
-        # Files that are copied in keep their old times, and must not be skipped for their age.
-        options.setdefault("maxFileAge", "36500d")
-        stored = self.spark.readStream.schema(self._STORED_SCHEMA).options(**options).parquet(self._source_path())
-        messages = self._delivered(stored)
+        max_messages = int(options.pop("maxOffsetsPerTrigger", 0)) or max_messages
+        if progress_dir is None and (start == LATEST or max_messages):
+            raise ValueError("A stream needs its progress folder to start at the latest offset or limit its batches.")
+        uri, planned = self._files.qualified(self.path), _planned_positions(self._files, progress_dir)
+        position = next((one for one in planned if one.get("topic") == uri), None)
+        has_taken_files = any("logOffset" in one for one in planned)
+        if not position and (options or has_taken_files or self._is_file_sink() or not can_open(uri)):
+            messages = self._stream_files(options, max_messages)
+        elif planned and not position:
+            raise ValueError(f"{progress_dir} holds the progress of a stream that does not read {self.path}.")
+        else:
+            messages = self._stream_offsets(uri, progress_dir, position, max_messages, follow)
         if start == EARLIEST:
             return messages
-        if progress_dir is None:
-            raise ValueError("Starting at the latest offset needs a folder to remember that offset in.")
         ends = self.offset_ranges().select("topic_partition", F.col("end_offset").alias("start_offset"))
         return from_offsets(messages, remember_offsets(ends, progress_dir))
 
-    def _source_path(self) -> str:
-        """The file source takes no single file, but it does take a pattern that matches only that file."""
-        if self._files.is_file(self.path):
-            folder, separator, name = self.path.rpartition("/")
-            return folder + separator + "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
-        return self.path
+    def _stream_offsets(
+        self, uri: str, progress_dir: str | None, position: dict | None, max_messages: int | None, follow: bool
+    ) -> DataFrame:
+        hold = ""
+        if progress_dir:
+            self._files.make_folder(progress_dir)
+            if can_open(folder := self._files.qualified(progress_dir)):
+                hold = f"{folder}/_hold-{uuid.uuid4().hex}"
+        settings = {
+            "topic": uri,
+            "measured": max(TopicFiles(uri).listing()[1].values(), default=[0, ""]),
+            "extents": self._ledger()["extents"],
+            "position": position,
+            "max_messages": max_messages,
+            "follow": follow,
+            "hold": hold,
+            "cores": self.spark.sparkContext.defaultParallelism,
+        }
+        self.spark.dataSource.register(TopicSource)
+        reader = self.spark.readStream.format(TopicSource.name()).schema(ENVELOPE_SCHEMA)
+        return reader.option("settings", json.dumps(settings)).load().withMetadata("topic_offset", {HOLD_KEY: hold})
+
+    def _stream_files(self, options: dict, max_messages: int | None) -> DataFrame:
+        """Spark forgets a file a week after its time, and from then on passes over any that is as old."""
+        if max_messages and "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", max_messages * MESSAGE_BYTES)
+        path = self.path
+        if self._files.is_file(path):
+            # The file source takes no single file, but it does take a pattern that matches only that file.
+            folder, separator, name = path.rpartition("/")
+            path = folder + separator + "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
+        reader = self.spark.readStream.schema(self._STORED_SCHEMA).options(**options)
+        return self._kept(reader.parquet(path, recursiveFileLookup=not self._is_file_sink())).select(ENVELOPE)
 
     def append(self, messages: DataFrame, sequence: str | None = None) -> None:
-        """Numbered rows go to partition 0 in order; others get a partition for each task.
+        """Rows are dealt to the partitions in turn, so in each the offsets rise with ``sequence``.
 
         A ``source_id`` column is stored beside the payload, to trace a message back to its row.
+        Nothing is shuffled, and no earlier message is read.
         """
-        partition = (F.lit(0) if sequence else F.spark_partition_id()).cast("long")
-        offset = (F.col(sequence) if sequence else place_in_partition()) + self.end_offset()
-        optional = {
-            name: (F.col(name) if name in messages.columns else F.lit(None)).cast("long")
+        if self._is_file_sink():
+            raise ValueError(f"{self.path} is written by a stream; its readers would not see an append.")
+        with temporary_folders(self.spark):
+            ledger = self._ledger()
+            self._add_load(self._dealt(messages, sequence, ledger), ledger)
+
+    def add_unchanged(self, messages: DataFrame) -> None:
+        """Add messages under their own envelopes, whose offsets must lie past those that the topic has."""
+        self._add_load(self._in_blocks(messages), self._ledger())
+
+    @staticmethod
+    def _in_blocks(messages: DataFrame) -> DataFrame:
+        return messages.select(ENVELOPE).repartitionByRange("topic_partition", "topic_offset")
+
+    def _dealt(self, messages: DataFrame, sequence: str | None, ledger: dict) -> DataFrame:
+        if not self._extents(ledger):
+            self._files.publish_json(f"{self.path}/{_SETTINGS_FILE}", {"partitions": PARTITIONS})
+        ends = [{"number": partition, "end": extent.end} for partition, extent in self._extents(ledger).items()]
+        optional = [
+            (F.col(name) if name in messages.columns else F.lit(None)).cast("long").alias(name)
             for name in ("sender_id", "source_id")
-        }
-        placed = messages.withColumns({"topic_partition": partition, "topic_offset": offset, **optional})
+        ]
+        if sequence:
+            numbered = messages.select("payload", *optional, F.col(sequence).alias("place"))
+        else:
+            numbered = number_rows(messages.select("payload", *optional), [], "place", start=0)
+        sequence_no = F.col("place").cast("long") + ledger["n_appended"]
+        partition = literal_array(ends, "struct<number: long, end: long>")[(sequence_no % len(ends)).cast("int")]
+        offset = partition["end"] + F.expr(f"place div {len(ends)}")
         stamps = {
-            "message_id": _message_id(F.col("topic_partition"), F.col("topic_offset")),
+            "message_id": _message_id(partition["number"], offset),
+            "topic_partition": partition["number"],
+            "topic_offset": offset,
             "record_ts": F.timestamp_millis(F.unix_millis(F.current_timestamp())),
+            "sequence_no": sequence_no,
         }
-        self._add(placed.withColumns(stamps).select(*ENVELOPE, "source_id"))
+        return numbered.withColumns(stamps).select(*ENVELOPE, "source_id", "sequence_no")
+
+    def _add_load(self, rows: DataFrame, ledger: dict) -> None:
+        """Write ``rows`` out of sight with the ledger that follows ``ledger``, and rename both into place."""
+        staged, path = f"{self.path}/_staged-{uuid.uuid4().hex}", self._load_path(ledger["load"] + 1)
+        part = F.col("topic_partition")
+        if "outcome" in rows.columns:
+            part = F.when(self._is_rejected(), REJECTS_PART).otherwise(part)
+        try:
+            self._write_sorted(rows.withColumn("part", part), f"{staged}/messages")
+            added = measured_extents(self._stored(f"{staged}/messages").where(~self._is_rejected()))
+            before = joined_extents(ledger["extents"])
+            if any(partition in before and own.first < before[partition].end for partition, own in added.items()):
+                raise ValueError(f"The messages have offsets that {self.path} has already given out.")
+            n_appended = ledger["n_appended"] + sum(own.count for own in added.values())
+            after = {"load": ledger["load"] + 1, "extents": joined_extents(before, added), "n_appended": n_appended}
+            self._files.write_json(f"{staged}/{LEDGER_FILE}", ledger | after)
+            self._files.rename_to_new(staged, path)
+        finally:
+            self._files.remove_own(staged)
+        self._own_loads.append(path)
 
-    def _add(self, stored: DataFrame) -> None:
-        if self._files.exists(f"{self.path}/_spark_metadata"):
-            raise ValueError(f"{self.path} is written by a stream; its readers would not see an append.")
-        stored.write.mode("append").parquet(self.path)
+    @staticmethod
+    def _write_sorted(rows: DataFrame, path: str) -> None:
+        in_order = rows.sortWithinPartitions("part", "topic_offset")
+        in_order.write.partitionBy("part").option("maxRecordsPerFile", FILE_MESSAGES).parquet(path)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
         stored = messages.select(*ENVELOPE, "reject_reason", outcome.alias("outcome"))
-        return stored.writeStream.format("parquet").partitionBy("outcome").option("path", self.path)
+        if self._declared_partitions():
+            return stored.writeStream.foreachBatch(self._append_batch)
+        plain = stored.withMetadata("topic_offset", {})
+        return plain.writeStream.format("parquet").partitionBy("outcome").option("path", self.path)
+
+    def _append_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append a micro-batch unless the ledger has it. A reply's ``source_id`` is its request's ``message_id``."""
+        ledger, query_id = self._ledger(), self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if ledger["last_batches"].get(query_id, -1) >= batch_id:
+            return
+        ledger["last_batches"][query_id] = batch_id
+        with temporary_folders(self.spark), cached(batch) as answered:
+            accepted = answered.where(~self._is_rejected()).withColumn("source_id", F.col("message_id"))
+            rejected = answered.where(self._is_rejected())
+            self._add_load(self._dealt(accepted, None, ledger).unionByName(rejected, allowMissingColumns=True), ledger)
+
+
+def with_first_offset(messages: DataFrame, first_offsets: Mapping[int, int]) -> DataFrame:
+    """Add each partition's ``first_offset``, for :func:`is_expired`. There are ``MAX_PARTITIONS`` at most."""
+    rows = [{"topic_partition": partition, "first_offset": first} for partition, first in first_offsets.items()]
+    firsts = small_table(messages.sparkSession, rows, "topic_partition long, first_offset long")
+    return messages.join(F.broadcast(firsts), "topic_partition", "left")
+
+
+def is_expired() -> Column:
+    return F.coalesce(F.col("topic_offset") < F.col("first_offset"), F.lit(False))
+
+
+def _planned_positions(files: Files, progress_dir: str | None) -> list[dict]:
+    """Where each source of a query ended in its newest micro-batch.
+
+    Spark does not tell a Python source this after a restart, so it is read from the checkpoint, whose
+    entries hold a version, settings and then one line for each source.
+    """
+    log = f"{progress_dir}/checkpoint/offsets"
+    batches = [int(name) for name in files.children(log) if name.isdigit()] if progress_dir else []
+    lines = files.read_bytes(f"{log}/{max(batches)}").splitlines()[2:] if batches else []
+    return [json.loads(line) for line in lines if line.startswith(b"{")]
 
 
 class KafkaTopic(Topic):
@@ -200,9 +431,15 @@ class KafkaTopic(Topic):
     def read(self) -> DataFrame:
         return self.from_records(self.spark.read.format("kafka").options(**self.source_options).load())
 
-    def stream(self, start: str = EARLIEST, progress_dir: str | None = None, brief: bool = False) -> DataFrame:
-        limit = batch_limit(self.spark, BATCH_MESSAGES_PER_CORE, brief)
-        reader = self.spark.readStream.format("kafka").options(startingOffsets=start, maxOffsetsPerTrigger=limit)
+    def stream(
+        self,
+        start: str = EARLIEST,
+        progress_dir: str | None = None,
+        max_messages: int | None = None,
+        follow: bool = True,
+    ) -> DataFrame:
+        limit = {"maxOffsetsPerTrigger": max_messages} if max_messages else {}
+        reader = self.spark.readStream.format("kafka").options(startingOffsets=start, **limit)
         return self.from_records(reader.options(**self.source_options).load())
 
     def append(self, messages: DataFrame, sequence: str | None = None) -> None:

@@ -5,6 +5,7 @@ Every path is a Hadoop URI, so the same code works on a local disk, HDFS or an o
 
 import json
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from contextvars import ContextVar
 from functools import wraps
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,7 +55,7 @@ def temporary_folders(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folders.reset(outer)
         for path in made:
-            Files(spark).remove_own_folder(path)
+            Files(spark).remove_own(path)
 
 
 def job_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -106,6 +108,11 @@ class Files:
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._conf), location
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme, and made absolute."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -137,6 +144,16 @@ class Files:
         """How many entries of a folder match a glob ``pattern``, without fetching their names."""
         return len(self._entries(path, pattern))
 
+    def last_child(self, path: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob ``pattern``, without fetching the others."""
+        entries = self._entries(path, pattern)
+        if not len(entries):
+            return None
+        java = self._gateway.jvm.java
+        comparable = self._gateway.new_array(java.lang.Object, len(entries))
+        java.lang.System.arraycopy(entries, 0, comparable, 0, len(entries))
+        return java.util.Collections.max(java.util.Arrays.asList(comparable)).getPath().getName()
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
@@ -150,8 +167,26 @@ class Files:
         if not system.rename(location, self._hadoop.Path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
 
-    def remove_own_folder(self, path: str) -> None:
-        """Remove a folder that the caller has itself made, under a name it chose, in this run."""
+    def rename_to_new(self, source: str, target: str) -> None:
+        """Give the hidden folder ``source`` a name that nobody has taken. Of two rivals, only one succeeds."""
+        if not self.exists(target):
+            self.rename(source, target)
+            # Hadoop moves a folder into one that has just appeared.
+            if not self.exists(f"{target}/{source.rpartition('/')[2]}"):
+                return
+        raise FileExistsError(f"{target} was written by someone else in the meantime.")
+
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file over another, so that a reader gets the one or the other."""
+        system, location = self._locate(source)
+        place = self._hadoop.Path(target)
+        if not system.rename(location, place):
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(location, place, options)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller has itself made, under a name it chose, in this run."""
         system, location = self._locate(path)
         system.delete(location, True)
 
@@ -171,12 +206,19 @@ class Files:
         parent, separator, name = path.rpartition("/")
         staged = f"{parent}{separator}_{name}.{uuid.uuid4().hex}"
         self.write_json(staged, document)
-        system, source = self._locate(staged)
-        target = self._hadoop.Path(path)
-        if not system.rename(source, target):
-            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-            options[0] = self._hadoop.Options.Rename.OVERWRITE
-            self._hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(source, target, options)
+        self.replace(staged, path)
+
+    def read_published(self, path: str, default: Any = None) -> Any:
+        """A published document, or ``default`` if there is none.
+
+        A local disk keeps a file's checksum beside it and renames the two in turn, so a read may need a retry.
+        """
+        for pause_seconds in (0.05, 0.2, 1):
+            try:
+                return self.read_json(path) if self.exists(path) else default
+            except Py4JJavaError:
+                time.sleep(pause_seconds)
+        return self.read_json(path)
 
     def write_json(self, path: str, document: Any) -> None:
         system, location = self._locate(path)

@@ -5,10 +5,13 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.operators.frames import small_table
 from hearthcast.sources.topics import EARLIEST, Topic, from_offsets, remember_offsets
+from hearthcast.storage import Files
 from hearthcast.streaming.monitors import Monitor
 from hearthcast.streaming.runs import UNTIL_DRAINED, Schedule, StreamJob
-from hearthcast.streaming.tables import MergedTable, merge_by
+from hearthcast.streaming.state import OUTCOMES
+from hearthcast.streaming.tables import BatchTable
 
 # The order in which commits supersede each other. A rewind counts like any other commit.
 COMMIT_ORDER = ("committed_at", "commit_id")
@@ -17,11 +20,17 @@ _COMMIT_SCHEMA = (
     "commit_id long, group_name string, topic_name string, topic_partition long, next_offset long, "
     "committed_at timestamp"
 )
+_DELIVERED_SCHEMA = "topic_partition long, first_offset long, next_offset long, n_delivered long, n_objects long"
+_NO_OBJECT = [OUTCOMES.index("empty"), OUTCOMES.index("not_object")]
 
 
 class ConsumerGroup(StreamJob):
     """Feeds ``monitor`` from ``topic``, and commits how far it has read in each partition."""
 
+    output_mode = Monitor.output_mode
+    settings = Monitor.settings
+    rereads_batch = False
+
     def __init__(
         self,
         monitor: Monitor,
@@ -38,7 +47,7 @@ class ConsumerGroup(StreamJob):
         self.name = name
         self.topic_name = topic_name
         self.given = commits.where((F.col("group_name") == name) & (F.col("topic_name") == topic_name))
-        self.committed = MergedTable(self.spark, f"{self.folder}/commits", _COMMIT_SCHEMA)
+        self.committed = BatchTable(self.spark, f"{self.folder}/commits", _COMMIT_SCHEMA)
         last_id, last_ms = self.given.agg(F.max("commit_id"), F.max(F.unix_millis("committed_at"))).first()
         self._last_given = (last_id or 0, last_ms or 0)
         committed = self.given.groupBy("topic_partition").agg(
@@ -47,27 +56,22 @@ class ConsumerGroup(StreamJob):
         start = F.coalesce("committed", "first_offset" if without_commit == EARLIEST else "end_offset")
         starts = topic.offset_ranges().join(committed, "topic_partition", "left")
         self.starts = remember_offsets(starts.select("topic_partition", start.alias("start_offset")), self.folder)
-        self.delivered = MergedTable(
-            self.spark,
-            f"{self.folder}/positions",
-            "topic_partition long, first_offset long, next_offset long, n_delivered long, n_objects long",
-            merge_by(["topic_partition"], first_offset=F.min, next_offset=F.max, n_delivered=F.sum, n_objects=F.sum),
-        )
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return self.monitor.transform(from_offsets(messages, self.starts))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.monitor.update(batch, batch_id)
-        progress = batch.groupBy("topic_partition").agg(
-            F.min("topic_offset").alias("first_offset"),
-            (F.max("topic_offset") + 1).alias("next_offset"),
-            F.count("*").alias("n_delivered"),
-            F.count_if("is_object").alias("n_objects"),
-        )
-        self.delivered.add(batch_id, progress)
+        """The monitor's state also counts what each partition has delivered, so the two never disagree."""
+        rows = self.monitor.merged(batch)
+        self.monitor.show(rows)
+        if not len(rows):
+            return
+        counted = rows.assign(n_delivered=rows["n"], n_objects=rows["n"] * ~rows["outcome"].isin(_NO_OBJECT))
+        totals = {"first_offset": "min", "next_offset": "max", "n_delivered": "sum", "n_objects": "sum"}
+        delivered = counted.groupby("topic_partition", as_index=False).agg(totals)
+        Files(self.spark).publish_json(f"{self.folder}/positions.json", delivered.to_dict("records"))
         last_id, last_ms = self._last_given
-        commits = self.delivered.read().select(
+        commits = self._delivered().select(
             F.lit(last_id + 1 + batch_id).cast("long").alias("commit_id"),
             F.lit(self.name).alias("group_name"),
             F.lit(self.topic_name).alias("topic_name"),
@@ -75,18 +79,22 @@ class ConsumerGroup(StreamJob):
             "next_offset",
             F.timestamp_millis(F.lit(max(last_ms, round(time.time() * 1000)))).alias("committed_at"),
         )
-        self.committed.add(batch_id, commits)
+        self.committed.write(batch_id, commits)
+
+    def _delivered(self) -> DataFrame:
+        rows = Files(self.spark).read_published(f"{self.folder}/positions.json", [])
+        return small_table(self.spark, rows, _DELIVERED_SCHEMA)
 
     def resume(self, schedule: Schedule = UNTIL_DRAINED) -> None:
-        self.run(self.topic.stream(brief=schedule.seconds is not None), schedule=schedule)
+        self.run(self.topic, schedule=schedule)
 
     def commits(self) -> DataFrame:
         """The working copy of the group's commits: those it was given, and one per partition and micro-batch since."""
-        return self.committed.read().unionByName(self.given)
+        return self.committed.read().drop("batch_id").unionByName(self.given)
 
     def positions(self) -> DataFrame:
         """For each partition: where the group started, what it has been given since, and where it stands."""
-        return self.starts.join(self.delivered.read(), "topic_partition", "full").select(
+        return self.starts.join(self._delivered(), "topic_partition", "full").select(
             "topic_partition",
             F.coalesce("start_offset", "first_offset").alias("start_offset"),
             F.coalesce("n_delivered", F.lit(0)).alias("n_delivered"),

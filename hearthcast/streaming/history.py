@@ -9,10 +9,10 @@ from hearthcast.functions.times import MINUTE_MS, millis_between, time_slot, utc
 from hearthcast.operators.frames import small_table
 from hearthcast.operators.messages import RESULT_PRICES, decode, is_accepted, monitored_results
 from hearthcast.operators.recent import MESSAGE_ORDER
+from hearthcast.sources.topics import Topic
 from hearthcast.storage import Files
-from hearthcast.streaming import runs
-from hearthcast.streaming.runs import UNTIL_DRAINED, Schedule, StreamJob
-from hearthcast.streaming.tables import MergedTable, merge_by
+from hearthcast.streaming.runs import UNTIL_DRAINED, Run, Schedule, StreamJob
+from hearthcast.streaming.tables import BatchTable, merge_by
 
 
 class Archive:
@@ -28,7 +28,8 @@ class Archive:
         self.fields = list(fields)
         self.path = f"{folder}/archive"
 
-    def run(self, messages: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> None:
+    def run(self, topic: Topic | DataFrame, schedule: Schedule = UNTIL_DRAINED) -> None:
+        messages = schedule.stream(topic, self.folder) if isinstance(topic, Topic) else topic
         rows = decode(messages, self.fields).select(
             "message_id",
             "record_ts",
@@ -39,7 +40,7 @@ class Archive:
             utc_day("record_ts").alias("day"),
         )
         writer = rows.writeStream.format("parquet").partitionBy("status", "day").option("path", self.path)
-        runs.finish(runs.start(writer, self.folder, schedule), schedule)
+        Run(writer, [messages], self.folder, schedule).finish()
 
     def _division(self, status: str) -> DataFrame:
         decoded = "message_id long, record_ts timestamp, sender_id long"
@@ -63,24 +64,24 @@ class LatestResults(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergedTable(
+        self.table = BatchTable(
             spark,
             f"{folder}/results",
             "sender_id long, id long, n_received long, "
             "latest struct<record_ts timestamp, message_id long, actual_price double, predicted_price double>",
-            merge_by(["id", "sender_id"], n_received=F.sum, latest=F.max),
         )
+        self._merge = merge_by(["id", "sender_id"], n_received=F.sum, latest=F.max)
 
     def transform(self, results: DataFrame) -> DataFrame:
         latest = F.struct(*MESSAGE_ORDER, *RESULT_PRICES).alias("latest")
         return monitored_results(results).select("sender_id", "id", F.lit(1).alias("n_received"), latest)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.add(batch_id, self.table.merge(batch))
+        self.table.write(batch_id, self._merge(batch))
 
     def results(self) -> DataFrame:
         latest = [f"latest.{name}" for name in ("message_id", "record_ts", *RESULT_PRICES)]
-        return self.table.read().select("sender_id", "id", *latest, "n_received")
+        return self._merge(self.table.read()).select("sender_id", "id", *latest, "n_received")
 
 
 class ProducerRuns(StreamJob):
@@ -97,12 +98,12 @@ class ProducerRuns(StreamJob):
         self.features = list(features)
         self.gap_ms = gap_ms
         self._totals = {"run_start": F.min, "run_end": F.max, "n_messages": F.sum, "n_valid": F.sum}
-        self.slots = MergedTable(
+        self.slots = BatchTable(
             spark,
             f"{folder}/slots",
             "sender_id long, slot long, run_start timestamp, run_end timestamp, n_messages long, n_valid long",
-            merge_by(["sender_id", "slot"], **self._totals),
         )
+        self._merge = merge_by(["sender_id", "slot"], **self._totals)
 
     def transform(self, requests: DataFrame) -> DataFrame:
         return decode(requests, self.features, required=self.features).select(
@@ -115,10 +116,10 @@ class ProducerRuns(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.add(batch_id, self.slots.merge(batch))
+        self.slots.write(batch_id, self._merge(batch))
 
     def runs(self) -> DataFrame:
         in_time = Window.partitionBy("sender_id").orderBy("slot")
         after_gap = millis_between(F.lag("run_end").over(in_time), "run_start") > self.gap_ms
-        numbered = self.slots.read().withColumn("run", F.count_if(after_gap).over(in_time))
+        numbered = self._merge(self.slots.read()).withColumn("run", F.count_if(after_gap).over(in_time))
         return merge_by(["sender_id", "run"], **self._totals)(numbered).drop("run")

@@ -1,32 +1,80 @@
 """A price formula that keeps learning from the labelled stream, while old hours fade.
 
-Ridge regression needs only the sums of products of its inputs. Those are kept for each hour and simply
-add up, so a late request or a restart changes nothing but its own hour's row.
+Least squares needs only a small factor of its rows: any matrix whose columns have the same products. Tasks
+reduce their requests to one factor for each hour, and factors merge by being stacked and reduced again. So a
+late request or a restart changes nothing but its own hour. No value is ever squared, so a request with
+huge values neither overflows nor wipes out the digits of the others.
 """
 
-from itertools import combinations_with_replacement
+import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.times import utc_hour
 from hearthcast.models.forest import Forest, prediction
 from hearthcast.models.scoring import named_inputs
+from hearthcast.operators.frames import small_table
 from hearthcast.operators.messages import labelled_requests
 from hearthcast.storage import Files
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable, merge_by
+from hearthcast.streaming.tables import BatchTable
+
+# Executors get this module's code with the query, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The published formula leaves out hours whose weight has faded below this, far beyond a double's digits.
 _FADED = 1e-30
 
-_REPORT_SCHEMA = "hour_start timestamp, n_requests long, n_learned long, online_rmse double, served_rmse double"
+# Factors are kept in this unit, which is exact and leaves room for the norm of many of the largest doubles.
+_UNIT = 2.0**40
+
+_FACTOR_SCHEMA = "hour_ms long, n long, factor array<double>"
+
+
+def reduced(rows: np.ndarray, n_pivots: int | None = None) -> tuple[np.ndarray, list[int]]:
+    """A factor of ``rows`` by Householder reflections, and the order of columns in which it is triangular.
+
+    The largest entry among the first ``n_pivots`` columns is always the pivot, which keeps a huge row
+    out of all the others (Powell and Reid, 1969).
+    """
+    rest, factor, pivots = rows.copy(), [], []
+    while (sizes := np.abs(rest[:, :n_pivots])).any():
+        row, column = np.unravel_index(sizes.argmax(), sizes.shape)
+        mirror = rest[:, column] / rest[row, column]
+        mirror[row] += np.linalg.norm(mirror)
+        rest -= np.outer(mirror, mirror @ rest * (2 / (mirror @ mirror)))
+        factor.append(rest[row].copy())
+        pivots.append(column)
+        rest[row] = rest[:, column] = 0
+    return np.array(factor).reshape(-1, rows.shape[1]), pivots
+
+
+def _merge_hours(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One factor for each hour of the input, in which a request is a factor of one row."""
+    hours: dict[int, tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        times = batch["hour_ms"].to_numpy()
+        for hour in np.unique(times).tolist():
+            own = batch.filter(times == hour)
+            n, factor = hours.get(hour, (0, np.empty((0, width))))
+            rows = own["factor"].flatten().to_numpy().reshape(-1, width)
+            hours[hour] = n + int(own["n"].to_numpy().sum()), reduced(np.vstack([factor, rows]))[0]
+    if hours:
+        counts, factors = zip(*hours.values())
+        yield pa.record_batch({"hour_ms": list(hours), "n": counts, "factor": [one.ravel() for one in factors]})
 
 
 class OnlineLearner(StreamJob):
-    """Publishes the current formula as ``formula.json``, and compares each hour's with the ``served`` forest."""
+    """Publishes the current formula as ``formula.json``, and compares each hour's with the ``served`` forest.
+
+    The columns of a factor are a constant, the features, the price and the forest's error.
+    """
 
     rereads_batch = False
 
@@ -36,58 +84,56 @@ class OnlineLearner(StreamJob):
         self.fading = fading
         self.ridge = ridge
         self.features = list(served.feature_names)
-        self.terms = [F.lit(1.0), *map(F.col, self.features), F.col("actual_price")]
-        self.pairs = {f"sum_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(self.terms)), 2)}
-        sums = ["served_squares", *self.pairs]
-        schema = ", ".join(["hour_start timestamp", *(f"{name} double" for name in sums)])
-        self.hours = MergedTable(
-            spark, f"{folder}/hours", schema, merge_by(["hour_start"], **dict.fromkeys(sums, F.sum))
-        )
+        self.width = len(self.features) + 3
+        self.hours = BatchTable(spark, f"{folder}/hours", _FACTOR_SCHEMA)
 
     def transform(self, requests: DataFrame) -> DataFrame:
         error = prediction(self.served, named_inputs(self.features)) - F.col("actual_price")
-        labelled = labelled_requests(requests, self.features)
-        return labelled.select(
-            utc_hour("record_ts").alias("hour_start"), *self.features, "actual_price", error.alias("error")
+        terms = [F.lit(1.0), *map(F.col, self.features), F.col("actual_price"), error]
+        return labelled_requests(requests, self.features).select(
+            F.unix_millis(utc_hour("record_ts")).alias("hour_ms"),
+            F.lit(1).alias("n"),
+            F.array(*(term / _UNIT for term in terms)).alias("factor"),
         )
 
+    def _merged(self, factors: DataFrame) -> DataFrame:
+        width = self.width
+        return factors.mapInArrow(lambda batches: _merge_hours(batches, width), _FACTOR_SCHEMA)
+
+    def _by_hour(self) -> DataFrame:
+        return self._merged(self.hours.read().repartition("hour_ms"))
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        products = [F.sum(self.terms[i] * self.terms[j]).alias(name) for name, (i, j) in self.pairs.items()]
-        self.hours.add(
-            batch_id, batch.groupBy("hour_start").agg(F.sum(F.col("error") ** 2).alias("served_squares"), *products)
-        )
-        newest = self.hours.read().orderBy(F.desc("hour_start")).limit(int(np.log(_FADED) / np.log(self.fading)))
-        moments = self._moments(newest.toArrow().sort_by([("hour_start", "descending")]))
-        if len(moments):
-            learned = np.tensordot(self.fading ** np.arange(len(moments)), moments, 1)
+        self.hours.write(batch_id, self._merged(self._merged(batch).repartition("hour_ms")))
+        newest = self._by_hour().orderBy(F.desc("hour_ms")).take(int(math.log(_FADED, self.fading)))
+        learned = np.empty((0, self.width))
+        for hour in reversed(newest):
+            learned = self._learn(learned, np.reshape(hour.factor, (-1, self.width)))
+        if newest:
             intercept, *coefficients = self._formula(learned).tolist()
             formula = {"intercept": intercept, "coefficients": dict(zip(self.features, coefficients))}
             Files(self.spark).publish_json(f"{self.folder}/formula.json", formula)
 
-    def _moments(self, hours: pa.Table) -> np.ndarray:
-        moments = np.zeros((len(hours), len(self.terms), len(self.terms)))
-        for name, (i, j) in self.pairs.items():
-            moments[:, i, j] = moments[:, j, i] = hours[name].to_numpy()
-        return moments
+    def _learn(self, learned: np.ndarray, hour: np.ndarray) -> np.ndarray:
+        return reduced(np.vstack([math.sqrt(self.fading) * learned, hour]))[0]
 
-    def _formula(self, moments: np.ndarray) -> np.ndarray:
-        """The intercept, which is not penalized, and the coefficients. Centring first keeps their digits."""
-        means = moments[0, 1:] / moments[0, 0]
-        centred = moments[1:, 1:] - moments[0, 0] * np.outer(means, means)
-        coefficients = np.linalg.solve(centred[:-1, :-1] + self.ridge * np.eye(len(self.features)), centred[:-1, -1])
-        return np.concatenate([[means[-1] - coefficients @ means[:-1]], coefficients])
+    def _formula(self, learned: np.ndarray) -> np.ndarray:
+        """The intercept, which is not penalized, and the coefficients."""
+        n_terms = len(self.features) + 1
+        penalty = math.sqrt(self.ridge) / _UNIT * np.eye(n_terms - 1, self.width, 1)
+        factor, pivots = reduced(np.vstack([learned, penalty]), n_terms)
+        formula = np.zeros(n_terms)
+        formula[pivots] = np.linalg.solve(factor[:, pivots], factor[:, n_terms])
+        return formula
 
     def comparison(self) -> DataFrame:
         """For each hour, the RMSE of the formula learned before it and of the forest. Fetches one row per hour."""
-        hours = self.hours.read().toArrow().sort_by("hour_start")
-        moments = self._moments(hours)
-        counts, learned, online = moments[:, 0, 0].astype(np.int64), np.zeros(moments.shape[1:]), []
-        for own, count in zip(moments, counts):
-            residual = np.append(self._formula(learned), -1) if learned[0, 0] else None
-            online.append(None if residual is None else float(np.sqrt(max(residual @ own @ residual, 0) / count)))
-            learned = self.fading * learned + own
-        served = np.sqrt(hours["served_squares"].to_numpy() / counts)
-        columns = [hours["hour_start"], counts, counts.cumsum() - counts, pa.array(online, pa.float64()), served]
-        return self.spark.createDataFrame(
-            pa.table(columns, [field.split()[0] for field in _REPORT_SCHEMA.split(", ")]), _REPORT_SCHEMA
-        )
+        learned, n_learned, report = np.empty((0, self.width)), 0, []
+        for hour_ms, n, flat in sorted(self._by_hour().collect()):
+            own, scale = np.reshape(flat, (-1, self.width)), _UNIT / math.sqrt(n)
+            online = math.hypot(*own @ [*self._formula(learned), -1, 0]) * scale if n_learned else None
+            errors = {"online_rmse": online, "served_rmse": math.hypot(*own[:, -1]) * scale}
+            report.append({"hour_start": hour_ms, "n_requests": n, "n_learned": n_learned} | errors)
+            learned, n_learned = self._learn(learned, own), n_learned + n
+        schema = "hour_start long, n_requests long, n_learned long, online_rmse double, served_rmse double"
+        return small_table(self.spark, report, schema).withColumn("hour_start", F.timestamp_millis("hour_start"))

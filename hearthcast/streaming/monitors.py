@@ -1,7 +1,8 @@
 """The dashboard and the error monitor, kept current on a live topic.
 
-Every task reduces its share of a micro-batch to a count and its newest messages; those are merged
-with the stored summary. Each monitor then publishes what it shows, for a page or a chart to read.
+Their state is the newest messages and a few counts, in Spark's state store (see
+:mod:`hearthcast.streaming.state`). After each micro-batch they publish what they show, for a page or a
+chart to read. Neither grows with the topic's history, however often a monitor is started and stopped.
 """
 
 import json
@@ -9,48 +10,70 @@ import logging
 from abc import abstractmethod
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators import monitoring
-from hearthcast.operators.messages import accepted, decode, decode_results, is_accepted, with_zero_defaults
-from hearthcast.operators.recent import MESSAGE_ORDER, RECENT_MESSAGES, merge_recent, summarize_recent
+from hearthcast.operators.frames import small_table
+from hearthcast.operators.messages import decode, decode_results, is_accepted, with_zero_defaults
+from hearthcast.operators.recent import RECENT_MESSAGES
 from hearthcast.profiles import FEED_NAMES
 from hearthcast.storage import Files
+from hearthcast.streaming import state
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable, UpsertTable
+from hearthcast.streaming.tables import BatchTable, latest_rows
 
 log = logging.getLogger(__name__)
 
 
+def _decode_predictions(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return with_zero_defaults(decode(messages, fields), fields)
+
+
 class Monitor(StreamJob):
-    """Keeps a summary of the last ``size`` usable messages: the ``fields`` of each, for each key in ``by``."""
+    """Keeps the ``fields`` of the last ``size`` usable messages, and publishes them as ``summary.json``."""
 
+    output_mode = "update"
+    rereads_batch = False
+    settings = state.BOUNDED_HISTORY | {"spark.sql.shuffle.partitions": state.SALTS}
     fields: Sequence[str]
-    by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str, size: int = RECENT_MESSAGES):
         super().__init__(spark, folder)
         self.size = size
-        entry = ", ".join(f"{name} {'long' if name == 'id' else 'double'}" for name in self.fields)
-        keys = "".join(f"{name} long, " for name in self.by)
-        schema = f"{keys}total long, recent array<struct<record_ts timestamp, message_id long, {entry}>>"
-        self.summary = MergedTable(spark, f"{folder}/summary", schema, lambda rows: merge_recent(rows, size, self.by))
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return with_zero_defaults(decode(messages, self.fields), self.fields)
+        return _decode_predictions(messages, self.fields)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        delivery = ["topic_partition", "topic_offset", "is_object", "reject_reason"]
-        return self.decode(messages).select(*delivery, *self.by, *MESSAGE_ORDER, *self.fields)
+        return state.recent_state(self.decode(messages), self.fields, self.size)
+
+    def merged(self, batch: DataFrame) -> pd.DataFrame:
+        """The state of all salts as one. Each has ``size`` messages at most, and a few tallies per partition."""
+        return state.condense([batch.toArrow().to_pandas().assign(key=0)], self.size)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.add(batch_id, summarize_recent(accepted(batch), self.fields, self.size, self.by))
-        self.publish(batch, batch_id)
+        self.show(self.merged(batch))
+
+    def show(self, rows: pd.DataFrame) -> None:
+        """Publish the merged state. A micro-batch without messages brings no rows, and leaves the summary as it is."""
+        if len(rows):
+            recent = rows[rows["is_recent"]][["micros", "message_id", *self.fields]].to_dict("records")
+            self._publish_document("summary", {"total": int(rows["n"][rows["outcome"] == 0].sum()), "recent": recent})
+        self.publish(rows)
+
+    def summary(self) -> DataFrame:
+        """The published summary as one row of ``total`` and ``recent``."""
+        document = Files(self.spark).read_published(f"{self.folder}/summary.json", {"total": 0, "recent": []})
+        values = ", ".join(f"{name} {'long' if name == 'id' else 'double'}" for name in self.fields)
+        schema = f"total long, recent array<struct<micros long, message_id long, {values}>>"
+        timed = F.transform("recent", lambda entry: entry.withField("record_ts", F.timestamp_micros(entry["micros"])))
+        return small_table(self.spark, [document], schema).withColumn("recent", timed)
 
     @abstractmethod
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Write out what the monitor shows, now that ``batch`` is in the summary."""
+    def publish(self, rows: pd.DataFrame) -> None:
+        """Write out what the monitor shows, now that the summary is that of the merged state ``rows``."""
 
     def _publish_document(self, name: str, document: dict) -> None:
         Files(self.spark).publish_json(f"{self.folder}/{name}.json", document)
@@ -68,9 +91,9 @@ class PriceSummary(Monitor):
     fields = ["prediction"]
 
     def stats(self) -> DataFrame:
-        return self.summary.read().select(monitoring.price_stats())
+        return self.summary().select(monitoring.price_stats())
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, rows: pd.DataFrame) -> None:
         self._publish_document("stats", _documents(self.stats())[0])
 
 
@@ -80,9 +103,9 @@ class Dashboard(PriceSummary):
     fields = monitoring.FEED_FIELDS
 
     def feed(self) -> DataFrame:
-        return monitoring.feed(self.summary.read())
+        return monitoring.feed(self.summary())
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, rows: pd.DataFrame) -> None:
         features = F.struct(*FEED_NAMES.values()).alias("features")
         records = _documents(self.feed(), "id", "prediction", features, F.col("timestamp_ms").alias("timestamp"))
         stats = _documents(self.stats())[0]
@@ -90,27 +113,6 @@ class Dashboard(PriceSummary):
         self._publish_document("predictions", {"predictions": records, "stats": stats})
 
 
-class SenderDashboards(Monitor):
-    """A price summary for each sender, published as the table ``senders``. A micro-batch writes only its own."""
-
-    fields = ["prediction"]
-    by = ["sender_id"]
-
-    def __init__(self, spark: SparkSession, folder: str, size: int = RECENT_MESSAGES):
-        super().__init__(spark, folder, size)
-        stats = "total long, avg_price double, max_price double, min_price double, last_price double"
-        self.senders = UpsertTable(spark, f"{folder}/senders", "sender_id long", stats)
-
-    def stats(self) -> DataFrame:
-        return self.senders.read()
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        active = accepted(batch).select(F.col("sender_id").alias("active")).distinct()
-        changed = self.summary.read(lambda rows: rows.join(active, F.expr("sender_id <=> active"), "left_semi"))
-        last_price = F.get("recent.prediction", 0).alias("last_price")
-        self.senders.upsert(batch_id, changed.select("sender_id", *monitoring.price_stats(), last_price))
-
-
 class ErrorMonitor(Monitor):
     """MAE, RMSE and chart data of the latest valid results, published as ``errors.json``."""
 
@@ -120,16 +122,42 @@ class ErrorMonitor(Monitor):
         return with_zero_defaults(decode_results(messages, ["error"]), ["error"])
 
     def metrics(self) -> DataFrame:
-        return self.summary.read().select(monitoring.error_metrics())
+        return self.summary().select(monitoring.error_metrics())
 
     def series(self) -> DataFrame:
-        return monitoring.error_series(self.summary.read())
+        return monitoring.error_series(self.summary())
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        skipped = dict(batch.where(~is_accepted()).groupBy("reject_reason").count().collect())
+    def publish(self, rows: pd.DataFrame) -> None:
+        counts = rows[rows["outcome"] > 0].groupby("outcome")["n_new"].sum()
+        skipped = {state.OUTCOMES[outcome]: n for outcome, n in counts.items() if n}
         if skipped:
             log.info("Skipped results in this micro-batch: %s", skipped)
         metrics = _documents(self.metrics())[0]
         log.info("Over the last %(samples)d results MAE is $%(mae_k)sK and RMSE $%(rmse_k)sK", metrics)
         document = {"metrics": metrics, "series": _documents(self.series()), "skipped_in_last_batch": skipped}
         self._publish_document("errors", document)
+
+
+class SenderDashboards(StreamJob):
+    """A price summary for each sender. A micro-batch adds those that it has changed to the table ``senders``."""
+
+    output_mode = "update"
+    rereads_batch = False
+
+    def __init__(self, spark: SparkSession, folder: str, size: int = RECENT_MESSAGES):
+        super().__init__(spark, folder)
+        self.size = size
+        stats = "total long, avg_price double, max_price double, min_price double, last_price double"
+        self.senders = BatchTable(spark, f"{folder}/senders", f"sender_id long, {stats}")
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        usable = _decode_predictions(messages, ["prediction"]).where(is_accepted())
+        return state.recent_state(usable, ["prediction"], self.size, by="sender_id")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        summaries = batch.groupBy(state.state_key().alias("sender_id")).agg(*state.summary_columns(["prediction"]))
+        last_price = F.get("recent.prediction", 0).alias("last_price")
+        self.senders.write(batch_id, summaries.select("sender_id", *monitoring.price_stats(), last_price))
+
+    def stats(self) -> DataFrame:
+        return latest_rows(self.senders.read(), "sender_id")

@@ -17,7 +17,7 @@ from hearthcast.profiles import Profile
 from hearthcast.sources.model_store import ModelStore
 from hearthcast.storage import Files, cached
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable
+from hearthcast.streaming.tables import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +79,8 @@ class SelfTrainingScorer(StreamJob):
             *profile.as_wire_fields(), F.col(profile.label).alias("actual_price")
         )
         numbers = ", ".join(f"{name} double" for name in (*self.features, "actual_price", "predicted_price"))
-        schema = f"message_id long, record_ts timestamp, {numbers}, model_path string, batch_id long"
-        self.scored = MergedTable(spark, f"{folder}/scored", schema)
+        schema = f"message_id long, record_ts timestamp, {numbers}, model_path string"
+        self.scored = BatchTable(spark, f"{folder}/scored", schema)
         self._files = Files(spark)
         self._loaded: dict[str, Forest] = {}
 
@@ -95,9 +95,8 @@ class SelfTrainingScorer(StreamJob):
         stamps = {
             "predicted_price": prediction(self._forest(serving.model_path), named_inputs(self.features)),
             "model_path": F.lit(serving.model_path),
-            "batch_id": F.lit(batch_id).cast("long"),
         }
-        self.scored.add(batch_id, batch.withColumns(stamps))
+        self.scored.write(batch_id, batch.withColumns(stamps))
         error = F.col("predicted_price") - F.col("actual_price")
         stored = self.scored.read().where(F.col("batch_id") == batch_id)
         count, squared = stored.agg(F.count("*"), F.sum(error * error)).first()
@@ -112,8 +111,9 @@ class SelfTrainingScorer(StreamJob):
         return f"{self.folder}/decisions/{batch_id}.json"
 
     def _serving_before(self, batch_id: int) -> _Serving:
-        if batch_id == 0:
-            return _Serving(self.store.release_name(self.store.resolve(self.profile.store)))
+        if batch_id == 0 and not self._files.exists(self._decision_path(-1)):
+            first = _Serving(self.store.release_name(self.store.resolve(self.profile.store)))
+            self._files.publish_json(self._decision_path(-1), asdict(first))
         return _Serving(**self._files.read_json(self._decision_path(batch_id - 1)))
 
     def _forest(self, model_path: str) -> Forest:

@@ -1,8 +1,9 @@
 """Streams whose answers a late message can overturn: resends, latencies and alerts.
 
 Each keeps a compact log of what it has seen. A micro-batch adds to the log, recomputes only the answers
-that its own messages can change, and stores those as upserts. So its cost follows the batch and not the
-day or the history, and the outcome is the same however messages are batched.
+that its own messages can change, and writes those; the latest answer to each question holds. Nothing is ever
+rewritten, only the days that a micro-batch touches are read, and the outcome is the same however messages
+are batched.
 """
 
 import logging
@@ -20,7 +21,7 @@ from hearthcast.operators.ordering import look_back
 from hearthcast.operators.recent import RECENT_MESSAGES
 from hearthcast.storage import Files
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable, UpsertTable, merge_by, touched_spans, within
+from hearthcast.streaming.tables import BatchTable, Spans, latest_rows, merge_by, touched_spans, within
 
 log = logging.getLogger(__name__)
 
@@ -44,50 +45,49 @@ class Deduplicator(StreamJob):
 
     Within one slot of that length only the first copy can be an original, and only the last can
     matter to the next slot. So any number of copies shrinks to one row per slot before the shuffle.
+    Payloads are compared by their SHA-256, and stored once, with the slot.
     """
 
+    _KEYS = ("sender_id", "digest")
+
     def __init__(self, spark: SparkSession, folder: str, horizon_ms: int = HOUR_MS):
         super().__init__(spark, folder)
         self.horizon_ms = horizon_ms
-        self.slots = MergedTable(
-            spark,
-            f"{folder}/slots",
-            "payload string, sender_id long, slot_ms long, first struct<ms long, message_id long>, last_ms long",
-            merge_by(["slot_ms", "sender_id", "payload"], first=F.min, last_ms=F.max),
-            sort_by="slot_ms",
-        )
-        keys = "slot_ms long, sender_id long, payload string"
-        self.originals = UpsertTable(spark, f"{folder}/originals", keys, "message_id long, ms long")
+        slot = "slot_ms long, sender_id long, digest binary, first struct<ms long, message_id long>"
+        self.slots = BatchTable(spark, f"{folder}/slots", f"{slot}, last_ms long, payload string", time="slot_ms")
+        self.answers = BatchTable(spark, f"{folder}/originals", f"{slot}, is_resend boolean")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         timed = messages.where(F.col("payload").isNotNull()).withColumn("ms", _millis())
         return timed.select(
-            "payload",
-            "sender_id",
             (F.col("ms") - F.pmod("ms", F.lit(self.horizon_ms))).alias("slot_ms"),
+            "sender_id",
+            F.unhex(F.sha2("payload", 256)).alias("digest"),
             F.struct("ms", "message_id").alias("first"),
             F.col("ms").alias("last_ms"),
+            "payload",
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.add(batch_id, self.slots.merge(batch))
-        spans = touched_spans(batch, F.col("slot_ms"), self.horizon_ms)
-        keys, slot = ["sender_id", "payload"], F.floor(F.col("slot_ms") / self.horizon_ms)
-        nearby = within(spans, F.col("slot_ms"), self.horizon_ms)
+        keys, slot = self._KEYS, F.floor(F.col("slot_ms") / self.horizon_ms)
+        self.slots.write(batch_id, merge_by(["slot_ms", *keys], first=F.min, last_ms=F.max, payload=F.first)(batch))
+        nearby = self.slots.read(touched_spans(batch, F.col("slot_ms"), self.horizon_ms, self.horizon_ms))
         # A copy decides about its own slot and the next, and its own depends on the one before.
-        slots = self.slots.read(lambda rows: _near(rows.where(nearby), batch, keys, slot, range(-1, 2)))
+        slots = merge_by(["slot_ms", *keys], first=F.min, last_ms=F.max)(_near(nearby, batch, keys, slot, range(-1, 2)))
         previous = F.lag("last_ms").over(Window.partitionBy(*keys).orderBy("slot_ms"))
         judged = slots.withColumn(
             "is_resend", F.coalesce(F.col("first.ms") - previous <= self.horizon_ms, F.lit(False))
         )
-        revised = _near(judged, batch, keys, slot, range(2)).select("slot_ms", *keys, "first.*", "is_resend")
-        self.originals.upsert(batch_id, revised, ~F.col("is_resend"))
+        self.answers.write(batch_id, _near(judged, batch, keys, slot, range(2)).drop("last_ms"))
+
+    def originals(self) -> DataFrame:
+        """The messages that are no resends."""
+        current = latest_rows(self.answers.read(), "slot_ms", *self._KEYS).where("NOT is_resend")
+        return current.select("first.message_id", "sender_id", F.timestamp_millis("first.ms").alias("record_ts"))
 
     def kept(self) -> DataFrame:
-        """The messages that are no resends, with their payloads."""
-        return self.originals.read().select(
-            "message_id", "sender_id", F.timestamp_millis("ms").alias("record_ts"), "payload"
-        )
+        """The same with their payloads."""
+        return self.originals().join(self.slots.read().select("first.message_id", "payload"), "message_id")
 
 
 class LatencyTracker(StreamJob):
@@ -97,24 +97,24 @@ class LatencyTracker(StreamJob):
         super().__init__(spark, folder)
         self.wait_ms = wait_ms
         seen = "is_request boolean, message_id long, sender_id long, id long, ms long"
-        self.seen = MergedTable(spark, f"{folder}/seen", seen, sort_by="ms")
-        answer = "id long, result_message_id long, latency_ms long"
-        self.answers = UpsertTable(spark, f"{folder}/latencies", "ms long, message_id long", answer)
+        self.seen = BatchTable(spark, f"{folder}/seen", seen, time="ms")
+        answer = "message_id long, id long, result_message_id long, latency_ms long"
+        self.answers = BatchTable(spark, f"{folder}/latencies", answer)
 
     def transform(self, requests: DataFrame, results: DataFrame) -> DataFrame:
         asked, answered = requests.withColumn("is_request", F.lit(True)), results.withColumn("is_request", F.lit(False))
         return identified(asked.unionByName(answered)).select("is_request", "message_id", "sender_id", "id", _millis())
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.add(batch_id, batch)
+        self.seen.write(batch_id, batch)
         keys, slot = ["sender_id", "id"], F.floor(F.col("ms") / self.wait_ms)
-        nearby = within(touched_spans(batch, F.col("ms"), self.wait_ms), F.col("ms"), self.wait_ms)
+        nearby = self.seen.read(touched_spans(batch, F.col("ms"), self.wait_ms, self.wait_ms))
         # A message can change the answers of its own slot and the one before, and those look one slot ahead.
-        seen = self.seen.read(lambda rows: _near(rows.where(nearby), batch, keys, slot, range(-1, 2)))
-        self.answers.upsert(batch_id, _near(first_answers(seen, self.wait_ms), batch, keys, slot, range(-1, 1)))
+        answers = first_answers(_near(nearby, batch, keys, slot, range(-1, 2)), self.wait_ms)
+        self.answers.write(batch_id, _near(answers, batch, keys, slot, range(-1, 1)).drop("sender_id", "ms"))
 
     def latencies(self) -> DataFrame:
-        return self.answers.read().drop("ms")
+        return latest_rows(self.answers.read(), "message_id")
 
 
 def first_answers(seen: DataFrame, wait_ms: int) -> DataFrame:
@@ -170,33 +170,38 @@ class ErrorAlerts(StreamJob):
         self.limit_k = limit_k
         self.size = size
         self.period_ms = period_ms
-        self.errors = MergedTable(spark, f"{folder}/errors", "ms long, message_id long, error_k double", sort_by="ms")
-        self.counts = MergedTable(spark, f"{folder}/periods", "start_ms long, n long", merge_by(["start_ms"], n=F.sum))
-        self.states = UpsertTable(spark, f"{folder}/states", "ms long, message_id long", "state string, mae_k double")
+        result = "ms long, message_id long"
+        self.errors = BatchTable(spark, f"{folder}/errors", f"{result}, error_k double", time="ms")
+        self.counts = BatchTable(spark, f"{folder}/periods", "start_ms long, n long")
+        self.answers = BatchTable(spark, f"{folder}/states", f"{result}, state string, mae_k double")
 
     def transform(self, results: DataFrame) -> DataFrame:
         error = in_thousands(F.col("error")).alias("error_k")
         return monitored_results(results, ["error"]).select(_millis(), "message_id", error)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.errors.add(batch_id, batch)
+        self.errors.write(batch_id, batch)
         period = F.col("ms") - F.pmod("ms", F.lit(self.period_ms))
-        self.counts.add(batch_id, batch.groupBy(period.alias("start_ms")).agg(F.count("*").alias("n")))
+        self.counts.write(batch_id, batch.groupBy(period.alias("start_ms")).agg(F.count("*").alias("n")))
         if spans := touched_spans(batch, F.col("ms"), self.period_ms):
             # A result affects the next `size` results, and each of those depends on `size` before it.
             needed = self._widened(spans)
             stale = within([(first, last) for (first, _), (_, last) in zip(spans, needed)], F.col("ms"))
-            fresh = self._state_changes(self.errors.read().where(within(needed, F.col("ms")))).where(stale)
-            before = self.states.read(lambda rows: rows.where(stale)).select(
-                "ms", "message_id", F.col("mae_k").alias("was")
-            )
+            fresh = self._state_changes(self.errors.read(needed).drop("batch_id")).where(stale)
+            earlier = self._current(self.answers.read().where(stale & (F.col("batch_id") < batch_id)))
+            before = earlier.select("ms", "message_id", F.col("mae_k").alias("was"))
             revised = fresh.join(before, ["ms", "message_id"], "full").where(~F.col("mae_k").eqNullSafe(F.col("was")))
-            self.states.upsert(batch_id, revised, F.col("state").isNotNull())
+            self.answers.write(batch_id, revised.drop("was"))
         self._publish()
 
-    def _widened(self, spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    @staticmethod
+    def _current(answers: DataFrame) -> DataFrame:
+        """A result whose latest answer has no state is no longer a change."""
+        return latest_rows(answers, "ms", "message_id").where(F.col("state").isNotNull())
+
+    def _widened(self, spans: Spans) -> Spans:
         """Each span with the periods that hold the ``size`` results before it and after it."""
-        counts, start = self.counts.read(), F.col("start_ms")
+        counts, start = merge_by(["start_ms"], n=F.sum)(self.counts.read()), F.col("start_ms")
         before = counts.where(start < spans[0][0]).orderBy(start.desc()).limit(self.size)
         after = counts.where(start > spans[-1][1]).orderBy(start).limit(self.size)
         starts, sizes = zip(
@@ -229,10 +234,11 @@ class ErrorAlerts(StreamJob):
 
     def changes(self) -> DataFrame:
         """The 100th result, and each later one at which the state changes."""
-        return self.states.read().select("message_id", F.timestamp_millis("ms").alias("record_ts"), "state", "mae_k")
+        current = self._current(self.answers.read())
+        return current.select("message_id", F.timestamp_millis("ms").alias("record_ts"), "state", "mae_k")
 
     def _publish(self) -> None:
-        newest = self.states.read().orderBy(F.desc("ms"), F.desc("message_id")).first()
+        newest = self._current(self.answers.read()).orderBy(F.desc("ms"), F.desc("message_id")).first()
         if newest:
             Files(self.spark).publish_json(f"{self.folder}/alert.json", newest.asDict())
             log.log(logging.WARNING if newest.state == "alert" else logging.INFO, "Error state: %s", newest)

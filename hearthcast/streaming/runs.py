@@ -1,87 +1,275 @@
-"""Starting, limiting and stopping streaming queries."""
+"""Starting, limiting, pausing and stopping streaming queries.
 
+``StreamingQuery.stop`` interrupts whatever the query is doing. A :class:`Run` first has the source offer no
+further micro-batch, listens for the commit of the one in flight, and stops the query once it is at rest.
+"""
+
+import json
+import logging
+import math
+import threading
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
-from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from hearthcast.storage import cached, temporary_folders
+from hearthcast.sources.topics import EARLIEST, HOLD_KEY, Topic
+from hearthcast.storage import Files, cached, temporary_folders
 
-_POLL_SECONDS = 0.02
+log = logging.getLogger(__name__)
 
-# How long a stop waits for the micro-batch in flight: at most this long, and this share of a time limit.
+CLEAN, FORCED, FAILED = "clean", "forced", "failed"
+
+# How long a stop waits for the micro-batch in flight, unless it is told otherwise.
 PATIENCE_SECONDS = 600
-PATIENCE_SHARE = 0.1
+
+# About how many messages one core decodes and scores in a second.
+MESSAGES_PER_CORE_SECOND = 30_000
+
+# A micro-batch is sized to take this long when a backlog is worked off, that long in a running service,
+# and at most this share of a time limit.
+BACKLOG_BATCH_SECONDS = 120
+SERVICE_BATCH_SECONDS = 3
+TIMED_BATCH_SHARE = 0.1
+
+_POLL_SECONDS = 0.02
+_SERVICE_POLL_SECONDS = 0.1
+
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long a stream runs.
+    """How long a stream runs, and in what steps.
 
-    By default it works off what the topic holds and ends. With ``follow`` it waits for more,
-    looking every ``interval_seconds``. Either way it stops after ``seconds``, if that is given. A
-    micro-batch that needs over a tenth of that time more is left to the next run.
+    By default it works off what the topic holds and ends. With ``follow`` it waits for more, looking every
+    ``interval_seconds``. Either way it starts no further micro-batch after ``seconds``, if that is given.
+    The one in flight is finished, so even the shortest run advances. A micro-batch takes about
+    ``max_messages`` at most.
     """
 
     follow: bool = False
     seconds: float | None = None
     interval_seconds: float = 1
+    max_messages: int | None = None
+
+    def stream(self, topic: Topic, folder: str, start: str = EARLIEST) -> DataFrame:
+        """``topic`` as the input of a query that runs on this schedule and keeps its progress in ``folder``."""
+        batch_seconds = SERVICE_BATCH_SECONDS if self.follow else BACKLOG_BATCH_SECONDS
+        if self.seconds is not None:
+            batch_seconds = min(batch_seconds, TIMED_BATCH_SHARE * self.seconds)
+        capacity = topic.spark.sparkContext.defaultParallelism * MESSAGES_PER_CORE_SECOND * batch_seconds
+        return topic.stream(start, folder, max(1, round(min(capacity, self.max_messages or math.inf))), self.follow)
 
 
 UNTIL_DRAINED = Schedule()
 
 
-def start(writer: DataStreamWriter, folder: str, schedule: Schedule = UNTIL_DRAINED) -> StreamingQuery:
-    """Start a query that keeps its progress in ``folder``, continuing from there if it ran before."""
-    if schedule.follow:
-        writer = writer.trigger(processingTime=f"{round(schedule.interval_seconds * 1000)} milliseconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to hold no longer than that."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
-def finish(query: StreamingQuery, schedule: Schedule = UNTIL_DRAINED) -> None:
-    """Wait until the query ends or its time is up. A failure of the query is raised here."""
-    try:
-        if schedule.seconds is None:
-            query.awaitTermination()
-        elif not query.awaitTermination(schedule.seconds):
-            stop_gracefully(query, min(PATIENCE_SECONDS, PATIENCE_SHARE * schedule.seconds))
-    finally:
-        query.stop()
+class Run(StreamingQueryListener):
+    """A query that continues from its progress in ``folder``, and is ended between two micro-batches.
 
+    ``inputs`` are the streams that ``writer`` is fed by. ``watch`` is called a few times a second while the
+    query runs, and once more when ``outcome`` tells how it ended: ``clean``, ``forced`` or ``failed``.
+    """
 
-def confirm_started(query: StreamingQuery) -> None:
-    """Wait until the query is past its setup, raising the error if it fails there."""
-    while not (query.status["isTriggerActive"] or query.lastProgress or query.awaitTermination(_POLL_SECONDS)):
+    def __init__(
+        self,
+        writer: DataStreamWriter,
+        inputs: Sequence[DataFrame],
+        folder: str,
+        schedule: Schedule = UNTIL_DRAINED,
+        settings: Mapping[str, object] | None = None,
+        watch: Callable[["Run"], None] = lambda run: None,
+    ):
+        self.schedule = schedule
+        self.outcome: str | None = None
+        self.n_batches = 0
+        self.n_messages = 0
+        self.next_offsets: dict[int, int] = {}
+        self.lost_offsets: dict[int, int] = {}
+        self._session = inputs[0].sparkSession
+        self._files = Files(self._session)
+        self._watch = watch
+        marks = [field.metadata for one in inputs for field in one.schema if HOLD_KEY in field.metadata]
+        self._holds = [mark[HOLD_KEY] for mark in marks if mark[HOLD_KEY]]
+        self._can_hold = len(self._holds) == len(inputs)
+        # Spark cannot work off a Python source in several micro-batches and then end by itself.
+        self._ends_when_idle = bool(marks) and not schedule.follow
+        self._last_batch = -1
+        self._stop_after_batch: int | None = None
+        self._force_at = math.inf
+        self._error: BaseException | None = None
+        self._lock = threading.RLock()
+        self._news, self._ended = threading.Event(), threading.Event()
+        if schedule.follow:
+            writer = writer.trigger(processingTime=f"{round(schedule.interval_seconds * 1000)} milliseconds")
+        elif not self._ends_when_idle:
+            writer = writer.trigger(availableNow=True)
+        with _session_settings(self._session, settings or {}):
+            self.query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        self._run_id = self.query.runId
+        self._due_at = time.monotonic() + (math.inf if schedule.seconds is None else schedule.seconds)
+        self._session.streams.addListener(self)
+        threading.Thread(target=self._supervise, name=f"run of {folder}", daemon=True).start()
+
+    def onQueryStarted(self, event) -> None:
         pass
 
-
-def stop_gracefully(query: StreamingQuery, patience_seconds: float = PATIENCE_SECONDS) -> None:
-    """Let the micro-batch in flight commit, then stop. One that is cut short is redone at the next start."""
-
-    def last_batch() -> int | None:
-        progress = query.lastProgress
-        return progress and progress["batchId"]
-
-    before, deadline, is_cut_short = last_batch(), time.monotonic() + patience_seconds, False
-    try:
-        while query.status["isTriggerActive"] and last_batch() == before:
-            if not is_cut_short and time.monotonic() >= deadline:
-                # Cancelling its jobs ends the micro-batch at a safe point. A plain stop would interrupt it anywhere,
-                # also while it writes its checkpoint.
-                SparkContext.getOrCreate()._jsc.sc().cancelJobGroupAndFutureJobs(query.runId)
-                is_cut_short = True
-            if query.awaitTermination(_POLL_SECONDS):
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) == self._run_id:
+            self._note_commit(event.progress)
+            self._news.set()
+
+    def onQueryTerminated(self, event) -> None:
+        self._news.set()
+
+    def _note_commit(self, progress: StreamingQueryProgress) -> None:
+        """Offsets are those of the first input. Lost ones count from the query's first run on."""
+        with self._lock:
+            if "addBatch" not in progress.durationMs or progress.batchId <= self._last_batch:
+                return
+            position = json.loads(progress.json)["sources"][0]["endOffset"] or {}
+            ends, lost = ({int(key): n for key, n in position.get(name, {}).items()} for name in ("next", "lost"))
+            for partition, n_lost in lost.items() - self.lost_offsets.items():
+                log.warning("In partition %d, %d offsets have expired unread so far", partition, n_lost)
+            self._last_batch, self.next_offsets, self.lost_offsets = progress.batchId, ends, lost
+            self.n_messages += progress.numInputRows
+            self.n_batches += 1
+
+    def _supervise(self) -> None:
+        try:
+            self.outcome = self._await_end()
+        except BaseException as error:
+            self.outcome, self._error = FAILED, error
+        try:
+            self.query.stop()
+            self._session.streams.removeListener(self)
+            if (last := self.query.lastProgress) and last.batchId > self._last_batch:
+                for progress in self.query.recentProgress:
+                    self._note_commit(progress)
+            self._release()
+            self._watch(self)
+        finally:
+            self._ended.set()
+
+    def _await_end(self) -> str:
+        while not self.query.awaitTermination(0.001):
+            self._watch(self)
+            if time.monotonic() >= self._due_at:
+                self.request_stop()
+            # The request is read before the status, so a held source cannot have planned a micro-batch since.
+            asked_after, status = self._stop_after_batch, self.query.status
+            is_drained = self._ends_when_idle and not status["isDataAvailable"]
+            if _is_at_rest(status) and (is_drained or asked_after is not None):
+                break
+            if not self._can_hold and asked_after is not None and self._last_batch > asked_after:
+                # What was in flight has been committed, but this source has gone straight on.
+                self._cut_short()
                 break
-    except StreamingQueryException:
-        if not is_cut_short:
+            if time.monotonic() >= self._force_at:
+                self._cut_short()
+                return FORCED
+            self._news.wait(_SERVICE_POLL_SECONDS if self.schedule.follow else _POLL_SECONDS)
+            self._news.clear()
+        return CLEAN
+
+    def _cut_short(self) -> None:
+        """Cancelling its jobs ends a micro-batch at a safe point, and never while it writes its checkpoint."""
+        self._session.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs(self._run_id)
+        with suppress(StreamingQueryException):
+            while not (self.query.awaitTermination(_POLL_SECONDS) or _is_at_rest(self.query.status)):
+                pass
+
+    def _hold(self) -> None:
+        for path in self._holds:
+            self._files.write_json(path, {})
+
+    def _release(self) -> None:
+        for path in self._holds:
+            self._files.remove_own(path)
+
+    def request_stop(self, patience_seconds: float = PATIENCE_SECONDS) -> None:
+        """Start no further micro-batch. One that outlasts the patience is cancelled, and redone by the next run."""
+        with self._lock:
+            self._force_at = min(self._force_at, time.monotonic() + patience_seconds)
+            if self._stop_after_batch is None and not self.outcome:
+                self._hold()
+                self._stop_after_batch = self._last_batch
+                self._news.set()
+
+    def stop(self, patience_seconds: float = PATIENCE_SECONDS) -> str:
+        """Request a stop and wait for it."""
+        self.request_stop(patience_seconds)
+        return self.finish()
+
+    def finish(self) -> str:
+        """Wait for the end and give the ``outcome``. A failure of the query is raised here."""
+        try:
+            self._ended.wait()
+        except KeyboardInterrupt:
+            self.request_stop()
+            self._ended.wait()
             raise
-    query.stop()
+        if self._error:
+            raise self._error
+        return self.outcome
+
+    def wait_until(self, condition: Callable[[], object]) -> None:
+        """Wait until ``condition`` holds or the run has ended. A failure of the query is raised here."""
+        while not condition():
+            if self._ended.wait(_POLL_SECONDS):
+                self.finish()
+                return
+
+    def confirm_started(self) -> None:
+        """Wait until the query is past its setup."""
+        self.wait_until(lambda: not self.query.status["message"].startswith("Initializing"))
+
+    def wait_for_offsets(self, ends: Mapping[int, int]) -> None:
+        """Wait until every partition is committed up to its offset in ``ends``."""
+        self._require_holds()
+        self.wait_until(lambda: all(self.next_offsets.get(partition, 0) >= end for partition, end in ends.items()))
+
+    @contextmanager
+    def paused(self) -> Iterator[None]:
+        """Let the micro-batch in flight commit, and start no other while inside. The query stays alive."""
+        self._require_holds()
+        self._hold()
+        try:
+            self.wait_until(lambda: _is_at_rest(self.query.status))
+            yield
+        finally:
+            with self._lock:
+                if self._stop_after_batch is None:
+                    self._release()
+
+    def _require_holds(self) -> None:
+        if not self._can_hold:
+            raise ValueError("This needs a stream that is read by offsets, on storage that Arrow can open.")
+
+
+def _is_at_rest(status: Mapping) -> bool:
+    return not status["isTriggerActive"] and status["message"].startswith("Waiting")
 
 
 class StreamJob(ABC):
@@ -92,6 +280,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Session settings that the query starts with.
+    settings: Mapping[str, object] = {}
+
     # Whether ``update`` reads a micro-batch more than once, so that it should be decoded only once.
     rereads_batch = True
 
@@ -117,9 +308,11 @@ class StreamJob(ABC):
             else:
                 self.update(batch, batch_id)
 
-    def start(self, *topics: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> StreamingQuery:
-        writer = self.transform(*topics).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        return start(writer, self.folder, schedule)
+    def start(self, *topics: Topic | DataFrame, schedule: Schedule = UNTIL_DRAINED) -> Run:
+        """Start on topics, which are read from their earliest offsets, or on streams of their messages."""
+        inputs = [schedule.stream(one, self.folder) if isinstance(one, Topic) else one for one in topics]
+        writer = self.transform(*inputs).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
+        return Run(writer, inputs, self.folder, schedule, self.settings)
 
-    def run(self, *topics: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> None:
-        finish(self.start(*topics, schedule=schedule), schedule)
+    def run(self, *topics: Topic | DataFrame, schedule: Schedule = UNTIL_DRAINED) -> None:
+        self.start(*topics, schedule=schedule).finish()

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hearthcast.functions.json_text import json_object
 from hearthcast.functions.metrics import signed_errors
@@ -19,28 +18,28 @@ from hearthcast.models.forest import Forest, chosen_prediction, prediction
 from hearthcast.models.scoring import named_inputs
 from hearthcast.operators.frames import literal_array
 from hearthcast.operators.messages import decode, is_accepted
-from hearthcast.sources.model_store import LEGACY, ModelStore
+from hearthcast.sources.model_store import LEGACY, ModelStore, SavedModel
 from hearthcast.sources.topics import EARLIEST, ENVELOPE, Topic
-from hearthcast.streaming import runs
-from hearthcast.streaming.runs import UNTIL_DRAINED, Schedule
+from hearthcast.streaming.launches import GRACE_SECONDS, Launches, Status
+from hearthcast.streaming.runs import UNTIL_DRAINED, Run, Schedule
 
 log = logging.getLogger(__name__)
 
 Answer = Callable[[DataFrame], DataFrame]
 
 
-def _replies(decoded: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+def replies(decoded: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """Decoded requests with ``fields`` as their payload. A rejected one keeps its own."""
     payload = F.when(is_accepted(), json_object(fields)).otherwise(F.col("payload"))
     return decoded.withColumn("payload", payload).select(*ENVELOPE, "reject_reason")
 
 
-def with_prices(forest: Forest, model_path: str | None = None) -> Answer:
-    """Reply with the inputs, their vector ``features``, the ``prediction`` and, if given, the model's name."""
+def with_prices(forest: Forest, **labels: str | int) -> Answer:
+    """Reply with the inputs, their vector ``features``, the ``prediction`` and any constant ``labels``."""
     inputs = named_inputs(forest.feature_names)
     fields = {**inputs, "features": F.array(*inputs.values()), "prediction": prediction(forest, inputs)}
-    if model_path:
-        fields["model_path"] = F.lit(model_path)
-    return lambda requests: _replies(decode(requests, list(inputs), required=list(inputs)), fields)
+    fields |= {name: F.lit(value) for name, value in labels.items()}
+    return lambda requests: replies(decode(requests, list(inputs), required=list(inputs)), fields)
 
 
 def with_errors(forest: Forest) -> Answer:
@@ -52,7 +51,7 @@ def with_errors(forest: Forest) -> Answer:
     def answer(requests: DataFrame) -> DataFrame:
         decoded = decode(requests, [*features, "actual_price"], ["id"], required=features)
         scored = decoded.withColumn("predicted_price", prediction(forest, named_inputs(features)))
-        return _replies(scored, fields | signed_errors(predicted, actual))
+        return replies(scored, fields | signed_errors(predicted, actual))
 
     return answer
 
@@ -85,13 +84,17 @@ def with_prices_as_of(history: Sequence[Release]) -> Answer:
 
     def answer(requests: DataFrame) -> DataFrame:
         decoded = decode(requests, features, required=features)
-        return _replies(decoded.withColumn("_ms", F.unix_millis("record_ts")), fields)
+        return replies(decoded.withColumn("_ms", F.unix_millis("record_ts")), fields)
 
     return answer
 
 
 class Scorer:
-    """Answers one topic into another. Its progress in ``folder`` outlives restarts and changes of model."""
+    """Answers one topic into another. Its progress in ``folder`` outlives restarts and changes of model.
+
+    Only one scorer runs on a folder at a time. It can be found and stopped through the folder alone, by
+    any process that can reach it.
+    """
 
     def __init__(self, spark: SparkSession, requests: Topic, replies: Topic, folder: str, start_at: str = EARLIEST):
         self.spark = spark
@@ -99,55 +102,75 @@ class Scorer:
         self.replies = replies
         self.folder = folder
         self.start_at = start_at
-        self.name = f"scorer of {folder}"
-
-    def start(self, answer: Answer, schedule: Schedule = UNTIL_DRAINED) -> StreamingQuery:
-        """Start from the saved progress and return once the stream is seen to run."""
-        requests = self.requests.stream(self.start_at, self.folder, brief=schedule.seconds is not None)
-        writer = self.replies.writer(answer(requests))
-        query = runs.start(writer.queryName(self.name), self.folder, schedule)
-        runs.confirm_started(query)
-        return query
-
-    def stop(self, patience_seconds: float = runs.PATIENCE_SECONDS) -> None:
-        """Stop this scorer if it runs in this session. A micro-batch that outlasts the patience is redone later."""
-        for query in self.spark.streams.active:
-            if query.name == self.name:
-                runs.stop_gracefully(query, patience_seconds)
-                log.info("Stopped the %s", self.name)
+        self.launches = Launches(spark, folder)
+
+    def start(self, answer: Answer, schedule: Schedule = UNTIL_DRAINED) -> Run:
+        """Start from the saved progress and return once the stream is seen to run. Fails if another scorer runs."""
+        return self._start(lambda launch: answer, schedule)
+
+    def _start(self, answer_of: Callable[[int], Answer], schedule: Schedule, model_path: str | None = None) -> Run:
+        # Opening the topic may take a scan, which must not count against the lease. So that is done first,
+        # and done again only if another launch has moved the position meanwhile.
+        before = self.launches.status()
+        requests = schedule.stream(self.requests, self.folder, self.start_at)
+        lease = self.launches.claim(model_path)
+        try:
+            if lease.predecessor != before:
+                requests = schedule.stream(self.requests, self.folder, self.start_at)
+            writer = self.replies.writer(answer_of(lease.launch)(requests)).queryName(f"scorer of {self.folder}")
+            run = Run(writer, [requests], self.folder, schedule, watch=lease.watch)
+        except BaseException:
+            lease.give_up()
+            raise
+        run.confirm_started()
+        return run
+
+    def stop(self, grace_seconds: float = GRACE_SECONDS) -> Status | None:
+        """Stop the scorer of this folder, if one runs. A micro-batch that outlasts the grace is redone later."""
+        return self.launches.stop(grace_seconds)
 
     def run(self, answer: Answer, schedule: Schedule = UNTIL_DRAINED, console: bool = False) -> None:
         """Score until the schedule ends. With ``console``, also print the replies as they are stored."""
-        query = self.start(answer, schedule)
-        echo = self._echo(schedule) if console and schedule.follow else None
+        run = self.start(answer, schedule)
+        echo = self._echo(Schedule(follow=True)) if console and schedule.follow else None
         try:
-            runs.finish(query, schedule)
+            run.finish()
         finally:
             if echo:
-                runs.stop_gracefully(echo)
+                echo.stop()
         if console:
-            runs.finish(self._echo(UNTIL_DRAINED))
-
-    def _echo(self, schedule: Schedule) -> StreamingQuery:
-        writer = self.replies.stream().select("payload").writeStream.format("console").option("truncate", False)
-        return runs.start(writer, f"{self.folder}/console", schedule)
-
-    def launch(
-        self, store: ModelStore, name: str, schedule: Schedule = UNTIL_DRAINED, wire_fields: Sequence[str] | None = None
-    ) -> StreamingQuery:
-        """Deploy the model that store ``name`` should serve, in place of the scorer that is running.
-
-        A model that was trained under other names takes the ``wire_fields`` in their order. It is found,
-        loaded and matched first, so a store without a fitting one leaves the old scorer at work.
+            self._echo(UNTIL_DRAINED).finish()
+
+    def _echo(self, schedule: Schedule) -> Run:
+        answers = schedule.stream(self.replies, f"{self.folder}/console")
+        writer = answers.select("payload").writeStream.format("console").option("truncate", False)
+        return Run(writer, [answers], f"{self.folder}/console", schedule)
+
+    def deploy(
+        self,
+        store: ModelStore,
+        model: SavedModel,
+        schedule: Schedule = UNTIL_DRAINED,
+        wire_fields: Sequence[str] | None = None,
+    ) -> Run:
+        """Serve ``model`` in place of the scorer that is running. Replies name the model and the launch.
+
+        A model that was trained under other names takes the ``wire_fields`` in their order. It is loaded
+        and matched first, so one that does not fit leaves the old scorer at work. A numbered version
+        becomes the current model of a store that can be written.
         """
-        model = store.resolve(name)
-        forest = store.load_all([model])[0]
+        forest, model_path = store.load_all([model])[0], store.release_name(model)
         if wire_fields and set(forest.feature_names) != set(wire_fields):
             forest = forest.renamed(wire_fields)
-        answer = with_prices(forest, store.release_name(model))
-        if model.version is not None:
+        if model.version is not None and store.root:
             store.make_current(model)
         self.stop()
-        query = self.start(answer, schedule)
-        log.info("The %s is running with %s", self.name, store.release_name(model))
-        return query
+        run = self._start(lambda n: with_prices(forest, model_path=model_path, launch=n), schedule, model_path)
+        log.info("The scorer of %s is running with %s", self.folder, model_path)
+        return run
+
+    def launch(
+        self, store: ModelStore, name: str, schedule: Schedule = UNTIL_DRAINED, wire_fields: Sequence[str] | None = None
+    ) -> Run:
+        """Deploy the model that store ``name`` should serve."""
+        return self.deploy(store, store.resolve(name), schedule, wire_fields)

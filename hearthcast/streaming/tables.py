@@ -1,13 +1,10 @@
-"""Parquet tables that a stream keeps current without a watermark, so that no message is ever too late.
+"""Plain Parquet tables that a stream adds to, without a watermark, so that no message is ever too late.
 
-Spark's own stateful operators either drop late rows or hold their whole history in the state
-store, and they send all rows of a key to one task. These two patterns do neither.
+Every micro-batch overwrites a partition of its own, so one that is run again changes nothing. Readers
+combine the partitions with an ordinary aggregate: sums of partial counts, or the latest row of each key.
 """
 
-import re
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, chain, pairwise
 from operator import or_
@@ -15,102 +12,46 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.functions.times import DAY_MS
 from hearthcast.operators.frames import small_table
 from hearthcast.storage import Files
 
-# A segment of up to this size is merged with every new micro-batch.
-SMALL_SEGMENT_BYTES = 1024 * 1024
-
 # The times that a micro-batch touches are covered by at most this many ranges.
 MAX_SPANS = 32
 
-_COMMITTED = "_COMMITTED"
-
-Restriction = Callable[[DataFrame], DataFrame]
-
-
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-@dataclass(frozen=True)
-class _Segment:
-    first_batch: int
-    last_batch: int
-    path: str
+Spans = Sequence[tuple[int, int]]
 
 
-class MergedTable:
-    """A table to which each micro-batch adds its partial result, exactly once.
+class BatchTable:
+    """A table partitioned by ``batch_id``. With a column of milliseconds as its ``time``, by day before that."""
 
-    ``merge`` combines partial results, such as counts or latest values per key. Each micro-batch
-    writes one segment, folding in the latest segments that cover no more batches than it does. So a
-    row is rewritten, and a read has to merge, only about log2(batches) times.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame] = _everything,
-        sort_by: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.merge = merge
-        self.sort_by = sort_by
-        self._files = Files(spark)
-        self._written: set[str] = set()
-
-    def _live_segments(self) -> list[_Segment]:
-        """Committed segments that cover every batch once, newest first."""
-        named = (re.fullmatch(r"batches-(\d+)-(\d+)-\w+", name) for name in self._files.children(self.path))
-        found = [_Segment(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in named if name]
-        live: list[_Segment] = []
-        for segment in sorted(found, key=lambda segment: (-segment.last_batch, segment.first_batch)):
-            is_needed = not live or segment.last_batch < live[-1].first_batch
-            if is_needed and self._files.exists(f"{segment.path}/{_COMMITTED}"):
-                live.append(segment)
-        return live
-
-    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
-        if not segments:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[segment.path for segment in segments])
-
-    def read(self, restrict: Restriction = _everything) -> DataFrame:
-        """The merged rows. ``restrict`` picks keys before the merge, so that the others are never shuffled."""
-        live = self._live_segments()
-        rows = restrict(self._scan(live))
-        return rows if len(live) == 1 else self.merge(rows)
-
-    def add(self, batch_id: int, partial: DataFrame) -> bool:
-        """Store a micro-batch's result, itself merged. False, changing nothing, if it is already there."""
-        live = self._live_segments()
-        if live and live[0].last_batch >= batch_id:
-            return False
-        first, folded = batch_id, []
-        for segment in live:
-            is_longer = segment.last_batch - segment.first_batch > batch_id - first
-            if is_longer and self._files.size(segment.path) > SMALL_SEGMENT_BYTES:
-                break
-            folded.append(segment)
-            first = segment.first_batch
-        rows = self.merge(self._scan(folded).unionByName(partial)) if folded else partial
-        path = f"{self.path}/batches-{first}-{batch_id}-{uuid.uuid4().hex}"
-        (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet(path)
-        self._files.write_json(f"{path}/{_COMMITTED}", {})
-        self._drop_own_superseded(keep={segment.path for segment in live})
-        self._written.add(path)
-        return True
-
-    def _drop_own_superseded(self, keep: set[str]) -> None:
-        """Segments that were live until now stay one batch longer, for readers that are under way."""
-        for path in self._written - keep:
-            self._files.remove_own_folder(path)
-        self._written &= keep
+        self.schema = f"{schema}, {'day long, ' if time else ''}batch_id long"
+        self.time = time
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        if not self.time:
+            rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+            return
+        placed = rows.withColumns({"day": F.floor(F.col(self.time) / DAY_MS), "batch_id": F.lit(batch_id)})
+        writer = placed.sortWithinPartitions("day", "batch_id", self.time).write.partitionBy("day", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self, spans: Spans | None = None) -> DataFrame:
+        """All rows with their ``batch_id``, or those whose time is in ``spans``. Other days are not even listed."""
+        names = Files(self.spark).children(self.path)
+        if spans is not None:
+            days = {name: int(name.removeprefix("day=")) for name in names}
+            names = [name for name in names if any(a // DAY_MS <= days[name] <= b // DAY_MS for a, b in spans)]
+        if not names:
+            return small_table(self.spark, [], self.schema).drop("day")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        if spans is None:
+            return reader.parquet(self.path).drop("day")
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        return rows.where(within(spans, F.col(self.time))).drop("day")
 
 
 def merge_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
@@ -118,38 +59,21 @@ def merge_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Call
     return lambda rows: rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in aggregates.items()])
 
 
-class UpsertTable:
-    """A table in which a micro-batch replaces or deletes rows by ``keys``, and writes only those.
-
-    ``keys`` and ``values`` are schemas. Rows are sorted by the first key, so scans can skip by it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: str, values: str):
-        self.keys = [field.split()[0] for field in keys.split(", ")]
-        self.values = [field.split()[0] for field in values.split(", ")]
-        schema = f"{keys}, latest struct<batch_id long, is_live boolean, {values}>"
-        self.versions = MergedTable(spark, path, schema, merge_by(self.keys, latest=F.max), sort_by=self.keys[0])
-
-    def upsert(self, batch_id: int, rows: DataFrame, is_live: Column | None = None) -> None:
-        """Store ``rows``, one for each key. Those that are not ``is_live`` delete their key."""
-        live = F.lit(True) if is_live is None else is_live
-        version = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), live.alias("is_live"), *self.values)
-        self.versions.add(batch_id, rows.select(*self.keys, version.alias("latest")))
-
-    def read(self, restrict: Restriction = _everything) -> DataFrame:
-        current = self.versions.read(restrict).where("latest.is_live")
-        return current.select(*self.keys, *(F.col("latest")[name].alias(name) for name in self.values))
+def latest_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each value of ``keys``, the row that the latest micro-batch wrote."""
+    values = F.struct(*(name for name in rows.columns if name not in (*keys, "batch_id")))
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest")).select(*keys, "latest.*")
 
 
-def touched_spans(rows: DataFrame, millis: Column, period_ms: int) -> list[tuple[int, int]]:
-    """At most ``MAX_SPANS`` ranges, first and last millisecond, that cover the periods of ``rows``."""
+def touched_spans(rows: DataFrame, millis: Column, period_ms: int, margin_ms: int = 0) -> Spans:
+    """At most ``MAX_SPANS`` ranges, first and last millisecond, that cover the periods of ``rows`` and a margin."""
     periods = sorted(row[0] for row in rows.select(F.floor(millis / period_ms)).distinct().collect())
     gaps = [(after - before, before, after) for before, after in pairwise(periods) if after - before > 1]
     widest = sorted(gap[1:] for gap in sorted(gaps, reverse=True)[: MAX_SPANS - 1])
     ends = [*periods[:1], *chain.from_iterable(widest), *periods[-1:]]
-    return [(first * period_ms, (last + 1) * period_ms - 1) for first, last in batched(ends, 2)]
+    return [(first * period_ms - margin_ms, (last + 1) * period_ms - 1 + margin_ms) for first, last in batched(ends, 2)]
 
 
-def within(spans: Sequence[tuple[int, int]], millis: Column, margin_ms: int = 0) -> Column:
-    """A condition for times in ``spans`` or up to ``margin_ms`` around them, which a scan can skip by."""
-    return reduce(or_, (millis.between(first - margin_ms, last + margin_ms) for first, last in spans), F.lit(False))
+def within(spans: Spans, millis: Column) -> Column:
+    """A condition for times in ``spans``, which a scan can skip by."""
+    return reduce(or_, (millis.between(first, last) for first, last in spans), F.lit(False))

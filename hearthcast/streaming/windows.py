@@ -14,11 +14,11 @@ from hearthcast.models.scoring import named_inputs
 from hearthcast.operators.messages import labelled_requests, monitored_results
 from hearthcast.operators.monitoring import in_thousands
 from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable
+from hearthcast.streaming.tables import BatchTable, latest_rows
 
 
 class WindowedJob(StreamJob):
-    """Upserts the windows that a micro-batch changed into a stored table. ``schema`` starts with the key."""
+    """Adds the windows that a micro-batch changed to a stored table. ``schema`` starts with the key."""
 
     output_mode = "update"
     rereads_batch = False
@@ -26,20 +26,13 @@ class WindowedJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/windows", f"{self.schema}, batch_id long", self._latest)
-
-    @staticmethod
-    def _latest(versions: DataFrame) -> DataFrame:
-        key, *values = versions.columns
-        return versions.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("row")).select(key, "row.*")
+        self.table = BatchTable(spark, f"{folder}/windows", self.schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.add(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long"))):
-            # Spark commits the aggregation's state only if the batch is computed, also on a replay.
-            batch.write.format("noop").mode("overwrite").save()
+        self.table.write(batch_id, batch)
 
     def windows(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return latest_rows(self.table.read(), self.schema.split()[0])
 
 
 class SlidingErrors(WindowedJob):

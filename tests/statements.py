@@ -25,6 +25,8 @@ from hearthcast.plans import (
     results_sql,
     serving,
     serving_sql,
+    topic_operations,
+    topic_operations_sql,
     uploads,
     uploads_sql,
 )
@@ -80,6 +82,7 @@ BATCH_JOBS = {
     delivery.expire_topic_messages: delivery_sql.EXPIRED_MESSAGES,
     serving.score_through_outage: serving_sql.PRICES_THROUGH_OUTAGE,
     pricing.score_uploaded_files: pricing_sql.PRICED_LINES,
+    topic_operations.stream_through_retention: topic_operations_sql.REQUESTS_THROUGH_RETENTION,
 }
 
 STREAM_JOBS = {

@@ -52,6 +52,23 @@ def test_windows_reach_across_blocks(skewed, monkeypatch):
     assert_same_rows(rolled.select("key", "position", "total"), expected)
 
 
+def test_only_the_edges_of_runs_are_shuffled_a_second_time(spark, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    n_rows = 200_000
+    rows = spark.range(n_rows).selectExpr(f"id * 7919 % {n_rows} AS key")
+    rolled = ordering.look_back(
+        rows, ["key"], 99, lambda window: {"least": F.min("key").over(window.rowsBetween(-99, 0))}
+    )
+    wrong = rolled.where("position != key + 1 OR least != greatest(key - 99, 0)")
+    assert wrong.collect() == [] and rolled.count() == n_rows
+
+    def shuffled(plan):
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    assert 0 < shuffled(wrong._jdf.queryExecution().executedPlan()) < n_rows / 20
+
+
 @pytest.mark.parametrize("parts", [2, 10, 32])
 def test_exact_cuts(skewed, parts):
     rows, table = skewed

@@ -1,11 +1,16 @@
 """Expiring a topic keeps its offsets, survives an interruption and tells readers what they lost."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from hearthcast.plans.topic_operations import stream_through_retention
+from hearthcast.sources import topics
 from hearthcast.sources.retention import RetainedTopic
 from hearthcast.sources.topics import table_topic
 from hearthcast.storage import Files
-from tests.support import add_messages, message
+from hearthcast.streaming.launches import Launches
+from tests.support import TOPIC_SCHEMA, add_messages, message, rows_of
 
 DAY = 86_400
 
@@ -32,3 +37,38 @@ def test_expiry_from_an_interruption_to_the_next_append(spark, tmp_path, monkeyp
     topic.append(spark.sql("SELECT 'new' AS payload, 0L AS n"), sequence="n")
     unread = topic.read_from(positions).select("topic_partition", "topic_offset").collect()
     assert sorted(unread) == [(0, 52), (1, 2), (1, 3), (1, 4)] and "1 offsets in 1 partitions" in caplog.text
+
+
+def on_disk(folder):
+    """The ids of all messages in any file under ``folder``, hidden ones too."""
+    return sorted(one for path in folder.rglob("*.parquet") for one in pq.read_table(path)["message_id"].to_pylist())
+
+
+def test_expiry_frees_this_runs_files_and_rewrites_only_the_boundary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "FILE_MESSAGES", 10)
+
+    def add(topic, offsets):
+        rows = [message(n, "x", 3600 * n) for n in offsets]
+        topic.add_unchanged(spark.createDataFrame(pa.Table.from_pylist(rows, TOPIC_SCHEMA)))
+
+    add(RetainedTopic(spark, str(tmp_path)), range(5))
+    topic = RetainedTopic(spark, str(tmp_path))
+    add(topic, range(5, 10))
+    add(topic, range(10, 60))
+    before = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    assert topic.expire().collect() == [(0, 35, 35, 25, None)]
+
+    assert sorted(row.topic_offset for row in topic.read().collect()) == list(range(35, 60))
+    assert on_disk(tmp_path) == [*range(5), *range(35, 60)]
+    assert sum(path.read_bytes() != before[path] for path in tmp_path.rglob("*.parquet")) == 1
+    assert {row.file.split("/")[0] for row in topic.expired_files().collect()} == {"load-0000000001"}
+    with pytest.raises(ValueError, match="already given out"):
+        add(topic, [59])
+
+
+def test_one_scorer_runs_through_two_expiries_and_reports_its_loss(spark, tiny_tables, tmp_path):
+    found = rows_of(stream_through_retention(spark, tiny_tables, str(tmp_path)))
+    status = Launches(spark, str(tmp_path / "scorer")).status()
+    assert (status.launch, status.state) == (1, "clean")
+    assert sum(status.lost_offsets.values()) == sum(row["status"] == "lost" for row in found) > 0
+    assert on_disk(tmp_path / "requests") == sorted(row["message_id"] for row in found if row["stored"])

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -11,10 +12,10 @@ from hearthcast.models.fitting import ForestSettings
 from hearthcast.plans import live_scoring, live_scoring_sql
 from hearthcast.plans.shared_sql import HOUR, LABELLED_REQUESTS
 from hearthcast.profiles import DISTRICT, HOUSE
-from hearthcast.sources import topics
 from hearthcast.sources.model_files import ModelNotFound
 from hearthcast.sources.model_store import ModelStore, catalog_model
 from hearthcast.sources.topics import LATEST, FolderTopic, KafkaTopic, open_topic
+from hearthcast.streaming import runs
 from hearthcast.streaming.retraining import RetrainPolicy
 from hearthcast.streaming.runs import Schedule
 from hearthcast.streaming.scorer import Scorer, with_prices
@@ -79,7 +80,7 @@ def test_a_timed_run_leaves_the_rest_for_the_next(spark, tiny_tables, tmp_path):
 def test_a_timed_run_takes_its_backlog_in_brief_batches(spark, tiny_tables, tmp_path, monkeypatch):
     for n in range(3):
         add_messages(tmp_path, "requests", [message(n, HOUSE_REQUEST)])
-    monkeypatch.setattr(topics, "BRIEF_BATCHES_PER_BATCH", topics.BATCH_BYTES_PER_CORE)
+    monkeypatch.setattr(runs, "TIMED_BATCH_SHARE", 1e-12)
     answer = with_prices(catalog_model(spark, tiny_tables, "house/model"))
 
     def batches(name, schedule):
@@ -105,20 +106,28 @@ def test_a_launch_replaces_the_running_scorer_while_requests_wait(spark, tiny_ta
     first = scorer.launch(store, "house", Schedule(follow=True, interval_seconds=86_400))
     with pytest.raises(ModelNotFound):
         scorer.launch(store, "retired")
-    assert first.isActive
+    assert first.query.isActive
+    first.wait_until(lambda: first.n_batches)
     store.make_current(store.find("house/models/version_8"))
-    scorer.launch(store, "house").awaitTermination()
+    scorer.launch(store, "house").finish()
 
-    assert not first.isActive and first.exception() is None
+    assert not first.query.isActive and first.query.exception() is None
     models = Counter(json.loads(row["payload"])["model_path"] for row in rows_of(scorer.replies.read()))
     assert models == {"house/models/version_10": 1, "house/models/version_8": 3}
 
 
-def test_a_time_limit_holds_within_one_large_file(spark, tables, tmp_path):
-    assert live_scoring.timed_scoring_run(spark, tables, str(tmp_path), seconds=0.01).isEmpty()
-    assert_matches_sql(
-        live_scoring.timed_scoring_run(spark, tables, str(tmp_path)), live_scoring_sql.SCORED_DISTRICT_REQUESTS, tables
-    )
+def test_short_runs_each_advance_within_one_file_and_together_score_every_request_once(spark, tables, tmp_path):
+    counts = [live_scoring.timed_scoring_run(spark, tables, str(tmp_path), seconds=0.002).count() for _ in range(3)]
+    finished = live_scoring.timed_scoring_run(spark, tables, str(tmp_path))
+    assert 0 < counts[0] < counts[1] < counts[2] < finished.count()
+    assert_matches_sql(finished, live_scoring_sql.SCORED_DISTRICT_REQUESTS, tables)
+
+
+def test_the_first_launch_commits_some_requests_and_ends_cleanly(spark, tiny_tables, tmp_path):
+    live_scoring.launch_scoring_service(spark, tiny_tables, str(tmp_path))
+    first, second = (json.loads(path.read_text()) for path in sorted(tmp_path.glob("launches/*/status.json")))
+    assert first["state"] == second["state"] == "clean" and first["n_messages"] and second["n_messages"]
+    assert first["n_messages"] + second["n_messages"] == len(read_rows(tiny_tables, "house_requests"))
 
 
 def test_a_relaunch_serves_a_topic_that_has_grown_from_one_file(spark, own_tables, tmp_path):
@@ -168,6 +177,26 @@ def test_the_online_formula_equals_a_direct_fit_after_late_requests(spark, table
     assert [published["intercept"], *published["coefficients"].values()] == pytest.approx(formula(len(found)), rel=1e-6)
 
 
+def test_a_huge_request_neither_overflows_the_online_formula_nor_drowns_the_others(spark, own_tables, tmp_path):
+    fields, chance = [*DISTRICT.wire_fields, "actual_price"], np.random.default_rng(3)
+    rows = chance.normal(size=(60, 9))
+    rows[7, :8] = 1e160
+    requests = [message(n, dict(zip(fields, row)), 3600 * (n // 30)) for n, row in enumerate(rows.tolist())]
+    add_messages(own_tables, "district_requests", requests)
+    second = live_scoring.stream_online_learning(spark, str(own_tables), str(tmp_path)).orderBy("hour_start").tail(1)
+
+    # The normal equations of the first hour, solved in exact fractions.
+    exact = np.array([[Fraction(value) for value in (1.0, *row)] for row in rows[:30].tolist()])
+    system = exact[:, :9].T @ exact + np.diag([0, *[1] * 8, 0]).astype(object)[:9]
+    for at in range(9):
+        pivot = system[at] / system[at, at]
+        system -= np.outer(system[:, at], pivot)
+        system[at] = pivot
+    formula = system[:, 9].astype(float)
+    errors = formula[0] + rows[30:, :8] @ formula[1:] - rows[30:, 8]
+    assert second[0].online_rmse == pytest.approx(np.sqrt(np.mean(errors**2)), rel=1e-9)
+
+
 def test_a_request_sent_at_a_release_gets_that_release(spark, own_tables):
     (release,) = [row for row in read_rows(own_tables, "saved_models") if row["model_path"] == "house/models/version_9"]
     at = (release["saved_at"] - MONDAY).total_seconds()
@@ -226,7 +255,7 @@ def test_a_shift_in_the_newest_hours_of_the_first_batch_causes_a_switch(spark, o
     def run_after(messages):
         add_messages(own_tables, "district_requests", messages)
         policy = RetrainPolicy(min_results=100, tolerance=2, settings=ForestSettings(num_trees=10, max_depth=6))
-        return rows_of(live_scoring.stream_auto_retrain(spark, str(own_tables), str(tmp_path), policy))
+        return rows_of(live_scoring.stream_auto_retrain(spark, str(own_tables), str(tmp_path), policy, n_batches=1))
 
     # The dearer houses are much older than any before, so that a new forest can tell them from the others.
     older = [row | {"house_age": row["house_age"] + 100} for row in districts]

@@ -8,19 +8,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from hearthcast.functions.times import DAY_MS
 from hearthcast.plans import live_monitoring, live_monitoring_sql, live_scoring
 from hearthcast.profiles import HOUSE
 from hearthcast.sources.tables import TOPICS
 from hearthcast.sources.topics import FolderTopic, table_topic
-from hearthcast.storage import materialize
-from hearthcast.streaming import tables as stream_tables
 from hearthcast.streaming.history import Archive
 from hearthcast.streaming.monitors import SenderDashboards
 from hearthcast.streaming.revisions import Deduplicator, ErrorAlerts, LatencyTracker
-from hearthcast.streaming.runs import StreamJob
-from hearthcast.streaming.tables import MergedTable, UpsertTable, merge_by
+from hearthcast.streaming.runs import Schedule, StreamJob
+from hearthcast.streaming.tables import BatchTable, latest_rows
 from tests.statements import STREAM_JOBS
 from tests.support import MONDAY, add_messages, assert_matches_sql, message, queried, rows_of, write_rows
 
@@ -171,23 +169,17 @@ def test_revisions_with_late_bursts_and_one_dominant_key(spark, tmp_path, seed):
 
 
 @pytest.mark.parametrize("kind", [*REVISING, SenderDashboards], ids=by_name)
-def test_rows_written_follow_the_batch_and_not_the_day(spark, tmp_path, monkeypatch, setting, kind):
+def test_rows_written_follow_the_batch_and_not_the_day(spark, tmp_path, setting, kind):
     setting("spark.sql.shuffle.partitions", 1)
-    monkeypatch.setattr(stream_tables, "SMALL_SEGMENT_BYTES", 0)
-    n_batches, size, upsert, written = 20, 30, UpsertTable.upsert, []
-    for batch in range(n_batches):
-        own = range(batch * size, (batch + 1) * size)
-        add_messages(tmp_path, "topic", [result(n, 100 * n, error=batch % 8 // 4, key=n, sender=n) for n in own])
-
-    def counting(table, batch_id, rows, is_live=None):
-        rows = materialize(rows)
-        written.append(rows.count())
-        upsert(table, batch_id, rows, is_live)
-
-    monkeypatch.setattr(UpsertTable, "upsert", counting)
-    topic = FolderTopic(spark, str(tmp_path / "topic.parquet"), {"maxFilesPerTrigger": 1})
-    kind(spark, str(tmp_path / "out")).run(*(topic.stream() for _ in range(1 + (kind is LatencyTracker))))
-    assert len(written) == n_batches and 0 < max(written) <= size
+    n_batches, size = 20, 30
+    messages = [result(n, 100 * n, error=n // size % 8 // 4, key=n, sender=n) for n in range(n_batches * size)]
+    add_messages(tmp_path, "topic", messages)
+    topics = [FolderTopic(spark, str(tmp_path / "topic.parquet"))] * (1 + (kind is LatencyTracker))
+    job = kind(spark, str(tmp_path / "out"))
+    run = job.start(*topics, schedule=Schedule(max_messages=size))
+    run.finish()
+    written = (job.senders if kind is SenderDashboards else job.answers).read().groupBy("batch_id").count()
+    assert run.n_batches == n_batches and 0 < max(row["count"] for row in rows_of(written)) <= size
 
 
 def test_a_stream_is_not_shuffled_however_small_its_topic_starts(spark, tables):
@@ -224,22 +216,21 @@ def test_the_archive_quarantines_unreadable_payloads(spark, tmp_path):
     assert {row["payload"] for row in rows_of(archive.quarantined())} == {"cut {", None}
 
 
-def test_a_merged_table_stays_in_few_segments_and_counts_each_batch_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stream_tables, "SMALL_SEGMENT_BYTES", 0)
-
-    def opened():
-        return MergedTable(spark, str(tmp_path), "key long, n long", merge_by(["key"], n=F.sum))
-
-    def partial(batch_id):
-        return spark.range(1).select(F.lit(batch_id % 2).cast("long").alias("key"), F.lit(1).cast("long").alias("n"))
-
-    opened().add(0, partial(0))
-    of_earlier_run = set(tmp_path.iterdir())
-    partial(1).write.parquet(str(tmp_path / "batches-1-1-unfinished"))
-    table = opened()
-    added = [table.add(batch_id, partial(batch_id)) for batch_id in (0, *range(1, 11), 10)]
-    assert added == [False, *[True] * 10, False]
-    assert sorted(tuple(row.values()) for row in rows_of(table.read())) == [(0, 6), (1, 5)]
-    segments = [(segment.first_batch, segment.last_batch) for segment in table._live_segments()]
-    assert segments == [(10, 10), (8, 9), (0, 7)]
-    assert of_earlier_run < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 6
+def test_a_batch_table_counts_each_batch_once_and_reads_only_the_days_asked_for(spark, tmp_path):
+    schema = "ms long, key long, value string"
+    table = BatchTable(spark, str(tmp_path), schema, time="ms")
+    assert table.read().isEmpty()
+    batches = [[(-1, 1, "old"), (DAY_MS, 2, "kept")], [(3 * DAY_MS, 1, "new")]]
+    for batch_id in (0, 1, 1):
+        table.write(batch_id, spark.createDataFrame(batches[batch_id], schema))
+    assert table.read().count() == 3
+    assert sorted(latest_rows(table.read().drop("ms"), "key").collect()) == [(1, "new"), (2, "kept")]
+    some = table.read([(0, 2 * DAY_MS)])
+    assert some.collect() == [(DAY_MS, 2, "kept", 0)] and all("/day=1/" in path for path in some.inputFiles())
+
+
+def test_the_kept_messages_have_their_payloads(spark, tmp_path):
+    add_messages(tmp_path, "topic", [message(1, "same", 20), message(2, "same", 10), message(3, "other")])
+    job = Deduplicator(spark, str(tmp_path / "out"))
+    job.run(table_topic(spark, str(tmp_path), "topic"), schedule=Schedule(max_messages=1))
+    assert sorted(job.kept().select("message_id", "payload").collect()) == [(2, "same"), (3, "other")]

@@ -3,6 +3,10 @@
 A folder holds either an MLlib pipeline (a vector assembler and a regression forest), which is what
 training saves, or a table of tree nodes, which is what a copy from the catalog tables gives. In both
 a ``metadata`` folder tells that the save was completed.
+
+A model that replaces another is written to a hidden release inside the folder, and takes over when the
+folder's pointer is switched to it by one rename. So whenever a save breaks off, the old model or the new
+one loads. The visible files are brought up to date afterwards, for programs that load them with MLlib.
 """
 
 import logging
@@ -13,6 +17,7 @@ from collections.abc import Callable, Iterable, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.models.forest import MAX_NODES, Forest
@@ -27,6 +32,8 @@ NODE_COLUMNS = [field.split()[0] for field in NODE_SCHEMA.split(", ")]
 
 _MAX_BYTES_PER_NODE = 256
 _ORIGIN_FILE = "_origin.json"
+_POINTER_FILE = "_release.json"
+_PARTS = ("metadata", "stages", "nodes")
 _NODE_TABLE = "hearthcast.NodeTable"
 _ASSEMBLER = "org.apache.spark.ml.feature.VectorAssembler"
 _FOREST = "org.apache.spark.ml.regression.RandomForestRegressionModel"
@@ -37,8 +44,14 @@ class ModelNotFound(FileNotFoundError):
         super().__init__(f"No complete model was found. Tried: {', '.join(tried)}.")
 
 
+def _release(files: Files, folder: str) -> str:
+    """Where the model of ``folder`` lies: in the release that its pointer names, or without one in itself."""
+    name = files.read_published(f"{folder}/{_POINTER_FILE}")
+    return f"{folder}/{name}" if name else folder
+
+
 def is_complete(files: Files, folder: str) -> bool:
-    return files.count_children(f"{folder}/metadata") > 0
+    return files.count_children(f"{_release(files, folder)}/metadata") > 0
 
 
 def _metadata(files: Files, folder: str) -> dict:
@@ -56,6 +69,7 @@ def _pipeline_stages(files: Files, folder: str) -> tuple[list[str], str]:
 
 def feature_names(files: Files, folder: str) -> list[str]:
     """The inputs of the model in ``folder``, in model order."""
+    folder = _release(files, folder)
     metadata = _metadata(files, folder)
     return metadata["feature_names"] if metadata["class"] == _NODE_TABLE else _pipeline_stages(files, folder)[0]
 
@@ -81,7 +95,21 @@ def _read_nodes(files: Files, folder: str) -> pa.Table:
 
 
 def load_model(spark: SparkSession, folder: str) -> Forest:
+    """The model in ``folder``. One that is replaced while it is being read is read again."""
     files = Files(spark)
+    while True:
+        release = _release(files, folder)
+        try:
+            forest = _read_model(files, release)
+        except (OSError, ValueError, LookupError, Py4JJavaError):
+            if _release(files, folder) == release:
+                raise
+        else:
+            if _release(files, folder) == release:
+                return forest
+
+
+def _read_model(files: Files, folder: str) -> Forest:
     if not is_complete(files, folder):
         raise ModelNotFound([folder])
     metadata = _metadata(files, folder)
@@ -113,12 +141,13 @@ def load_first_model(spark: SparkSession, folders: Sequence[str]) -> Forest:
 
 def origin(files: Files, folder: str) -> str | None:
     """The store path that the model in ``folder`` was copied from, if it is such a copy."""
-    return files.read_json(f"{folder}/{_ORIGIN_FILE}") if files.exists(f"{folder}/{_ORIGIN_FILE}") else None
+    return files.read_published(f"{_release(files, folder)}/{_ORIGIN_FILE}")
 
 
 def copy_model(spark: SparkSession, source: str, target: str, copied_from: str | None = None) -> None:
     """Put a copy of the model folder ``source`` at ``target``."""
-    _install(spark, target, lambda staging: Files(spark).copy(source, staging), copied_from)
+    files = Files(spark)
+    _install(spark, target, lambda staging: files.copy(_release(files, source), staging), copied_from)
 
 
 def save_nodes(nodes: DataFrame, names: Sequence[str], target: str, copied_from: str | None = None) -> None:
@@ -133,24 +162,36 @@ def save_nodes(nodes: DataFrame, names: Sequence[str], target: str, copied_from:
 
 
 def _install(spark: SparkSession, target: str, write: Callable[[str], None], copied_from: str | None) -> None:
-    """Write beside ``target``, then swap. An earlier model is kept, hidden, to roll back to."""
-    files = Files(spark)
-    parent, separator, name = target.rstrip("/").rpartition("/")
+    """Write a model out of sight, and make it that of ``target`` by one rename."""
+    files, target = Files(spark), target.rstrip("/")
+    parent, separator, name = target.rpartition("/")
     hidden = f"{parent}{separator}_{name}"
     stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     replaces = files.exists(target)
-    if replaces and not _looks_like_model(files, target):
+    if replaces and (files.is_file(target) or not set(files.children(target)) <= set(_PARTS)):
         raise FileExistsError(f"{target} holds something other than a model, and is not replaced.")
-    staging = f"{hidden}.new-{stamp}"
+    staging = f"{target}/_release-{stamp}" if replaces else f"{hidden}.new-{stamp}"
     write(staging)
     files.write_json(f"{staging}/{_ORIGIN_FILE}", copied_from)
+    if not is_complete(files, staging):
+        raise OSError(f"The model for {target} is incomplete after saving it.")
     if replaces:
-        files.rename(target, f"{hidden}.replaced-{stamp}")
-    files.rename(staging, target)
-    if not is_complete(files, target):
-        raise OSError(f"The model at {target} is incomplete after saving it.")
+        files.publish_json(f"{target}/{_POINTER_FILE}", f"_release-{stamp}")
+        _show_release(files, staging, target, f"{hidden}.replaced-{stamp}")
+    else:
+        files.rename_to_new(staging, target)
     log.info("Saved a model at %s", target)
 
 
-def _looks_like_model(files: Files, folder: str) -> bool:
-    return not files.is_file(folder) and set(files.children(folder)) <= {"metadata", "stages", "nodes"}
+def _show_release(files: Files, release: str, target: str, retired: str) -> None:
+    """Make the visible files of ``target`` a copy of ``release``. The earlier ones go to ``retired``, to roll back to.
+
+    The metadata leave first and come last, so MLlib never finds parts of two models.
+    """
+    files.make_folder(retired)
+    for part in _PARTS:
+        if files.exists(f"{target}/{part}"):
+            files.rename(f"{target}/{part}", f"{retired}/{part}")
+    for part in reversed(_PARTS):
+        if files.exists(f"{release}/{part}"):
+            files.copy(f"{release}/{part}", f"{target}/{part}")

@@ -2,7 +2,10 @@
 
 import math
 import random
+import shutil
+from contextlib import suppress
 from datetime import timedelta
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from hearthcast.profiles import DISTRICT
 from hearthcast.sources import model_files
 from hearthcast.sources.model_files import ModelNotFound
 from hearthcast.sources.model_store import ModelStore
+from hearthcast.storage import Files
 from tests.statements import BATCH_JOBS, STREAM_JOBS
 from tests.support import MONDAY, assert_matches_sql, read_rows, rows_of, write_rows
 
@@ -207,3 +211,30 @@ def test_one_bad_value_fails_its_whole_batch_call_with_a_message(spark, own_tabl
 def test_a_second_backfill_adds_no_rows(spark, tiny_tables, tmp_path):
     counts = [serving.rescore_prediction_log(spark, tiny_tables, str(tmp_path)).count() for _ in range(2)]
     assert 0 < counts[0] == counts[1] <= len(read_rows(tiny_tables, "house_predictions"))
+
+
+def test_a_save_that_breaks_off_at_any_step_leaves_the_old_model_or_the_new(spark, fitted, tiny_tables, tmp_path):
+    store = ModelStore(spark, catalog_dir=tiny_tables)
+    store.copy_to(store.find("house/model"), str(tmp_path / "old"))
+    old_trees, loaded = model_files.load_model(spark, str(tmp_path / "old")).n_trees, []
+
+    def breaking(operation, steps):
+        def run(*arguments):
+            if next(steps) == 0:
+                raise OSError("made up for the test")
+            return operation(*arguments)
+
+        return run
+
+    for n_steps in count():
+        target, steps = str(tmp_path / f"model-{n_steps}"), count(n_steps, -1)
+        shutil.copytree(tmp_path / "old", target)
+        with pytest.MonkeyPatch.context() as patch, suppress(OSError):
+            for name in ("copy", "write_json", "replace", "rename", "make_folder"):
+                patch.setattr(Files, name, breaking(getattr(Files, name), steps))
+            model_files.copy_model(spark, fitted.folder, target)
+        loaded.append(model_files.load_model(spark, target).n_trees)
+        if next(steps) >= 0:
+            break
+    assert loaded == [old_trees] * 4 + [SMALL.num_trees] * 6
+    assert PipelineModel.load(target).stages[1].getNumTrees == SMALL.num_trees != old_trees

@@ -11,7 +11,7 @@ from hearthcast.operators.csv_lines import FILE
 from hearthcast.operators.frames import small_table
 from hearthcast.operators.lookup import Lookup
 from hearthcast.operators.ordering import number_rows
-from hearthcast.storage import Files, materialize
+from hearthcast.storage import Files, cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +48,19 @@ def stage_lines(lines: DataFrame, root: str) -> DataFrame:
 
     A file becomes the folder ``folder=F/file_id=N``, whose parts joined in order are its exact
     bytes. So a huge file is written by many tasks. Earlier copies of these files are replaced,
-    and other files stay.
+    and other files stay and are not read. One sort serves both the write and the expected checksums.
     """
+    spark = lines.sparkSession
     if lines.isEmpty():
-        return small_table(lines.sparkSession, [], _STAGED_SCHEMA)
-    in_order = _in_file_order(lines).select(*FILE, "line")
-    Files(lines.sparkSession).make_folder(root)
-    in_order.write.partitionBy(*FILE).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
-    compared = materialize(_describe_sent(lines).join(_describe_staged(lines.sparkSession, root), FILE, "left"))
+        return small_table(spark, [], _STAGED_SCHEMA)
+    Files(spark).make_folder(root)
+    with cached(_in_file_order(lines).select(*FILE, "line")) as in_order:
+        in_order.write.partitionBy(*FILE).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
+        sent = materialize(_describe_sent(in_order))
+    # One number for each folder that Spark has just committed, which took a list of them in the same place.
+    uploaded = ", ".join(f"{row[0]}L" for row in sent.selectExpr("xxhash64(folder, bigint(file_id))").collect())
+    staged = _scan_staged(spark, root, F.expr(f"xxhash64(coalesce(folder, ''), file_id) IN ({uploaded})"))
+    compared = materialize(sent.join(_describe_staged(staged), FILE, "left"))
     intact = F.col("sent").eqNullSafe(F.struct("n_lines", "n_bytes", "checksum"))
     damaged = compared.where(~intact).select(*FILE).take(5)
     if damaged:
@@ -96,9 +101,8 @@ def _shift_to_position(order: Sequence[Column | str]) -> Column:
     return lines_so_far - F.col("n_lines") - F.col("first_row") + 1
 
 
-def _describe_sent(lines: DataFrame) -> DataFrame:
-    """Line numbers may have gaps, so positions take a sort. It moves the measures of the lines, not their text."""
-    measured = _in_file_order(lines.withColumns(_line_measures()).select(*FILE, "line_no", *_line_measures()))
+def _describe_sent(in_order: DataFrame) -> DataFrame:
+    measured = in_order.withColumns(_line_measures())
     placed = measured.withColumns({"block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     blocks = _block_totals(placed.groupBy(*FILE, "block"), ["block"])
     return blocks.groupBy(*FILE).agg(F.struct(F.sum("n_lines"), F.sum("n_bytes"), F.sum("checksum")).alias("sent"))
@@ -116,8 +120,10 @@ def _text_rows(text: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def _scan_staged(spark: SparkSession, root: str) -> DataFrame:
+def _scan_staged(spark: SparkSession, root: str, files: Column | None = None) -> DataFrame:
+    """The lines of all staged files, or of those whose ``folder`` and ``file_id`` meet the condition ``files``."""
     text = spark.read.schema("value string, folder string, file_id long").text(root, lineSep="\n")
+    text = text if files is None else text.where(files)
     return _text_rows(text, F.coalesce("folder", F.lit("")).alias("folder"), "file_id")
 
 
@@ -127,9 +133,9 @@ def _part_number() -> Column:
     return F.array(*[number.try_cast("int") for number in numbers])
 
 
-def _describe_staged(spark: SparkSession, root: str) -> DataFrame:
+def _describe_staged(staged: DataFrame) -> DataFrame:
     placed = F.struct("block", "_row", "line")
-    by_block = _scan_staged(spark, root).withColumns(_line_measures()).groupBy("size", *FILE, "path", "block")
+    by_block = staged.withColumns(_line_measures()).groupBy("size", *FILE, "path", "block")
     ends = F.min(placed).alias("first"), F.max(placed).alias("last")
     blocks = _block_totals(by_block, [_part_number(), "block"], *ends)
     parts = blocks.groupBy("size", *FILE, "path").agg(

@@ -136,6 +136,18 @@ def test_staged_parts_join_up_to_the_exact_bytes(spark, tmp_path, setting):
     assert_same_rows(read_back, uploaded_lines(spark, str(tmp_path), "big"))
 
 
+def test_a_second_upload_reads_none_of_the_first(spark, tmp_path):
+    def upload(file_id):
+        lines = spark.range(3).selectExpr("'train' folder", f"{file_id} file_id", "id line_no", "string(id) line")
+        return [row.file_id for row in csv_files.stage_lines(lines, str(tmp_path)).collect()]
+
+    assert upload(1) == [1]
+    # Deliberately corrupted: reading a part that disagrees with its checksum file would fail.
+    for part in tmp_path.glob("folder=train/file_id=1/part-*"):
+        part.write_bytes(b"?" * part.stat().st_size)
+    assert upload(2) == [2]
+
+
 def test_staging_notices_a_short_file(spark, tmp_path, monkeypatch):
     write_lines(tmp_path, ODD_FILES)
     scan = csv_files._scan_staged

@@ -25,7 +25,6 @@ from hearthcast.storage import cached
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
-SHARE_TOLERANCE = Fraction(1, 25)
 
 
 @dataclass(frozen=True)
@@ -77,14 +76,6 @@ def train_and_test(
     return run
 
 
-def _count_split(usable: DataFrame, is_test: Column, min_rows: int) -> tuple[int, int]:
-    """The numbers of training and test rows, from one pass."""
-    n_usable, n_test = usable.agg(F.count("*"), F.count_if(is_test)).first()
-    if n_usable < min_rows:
-        raise Untrainable("too_few_rows", f"{n_usable} rows are usable, and {min_rows} are needed")
-    return n_usable - n_test, n_test
-
-
 def train_on_lines(
     numbers: DataFrame,
     features: Sequence[str],
@@ -94,19 +85,18 @@ def train_on_lines(
     settings: ForestSettings = DEFAULT_SETTINGS,
     min_rows: int = 1,
 ) -> TrainingRun:
-    """Train on parsed CSV lines, each with its own ``key``, testing on about a fifth of the usable ones.
+    """Train on parsed CSV lines, each with its own ``key``.
 
-    Among a few lines a hash can stray far from that share. Then exactly a fifth is taken, rounded down.
+    Of the usable ones a fifth, rounded down, is drawn for testing by the hash of the key.
     """
     with cached(numbers) as parsed:
         usable = parsed.where(all_finite([*features, label]))
-        is_test = train_or_test([key]) == "test"
-        n_train, n_test = _count_split(usable, is_test, min_rows)
-        n_usable = n_train + n_test
-        if abs(n_test - TEST_SHARE * n_usable) > SHARE_TOLERANCE * n_usable:
-            n_test = math.floor(TEST_SHARE * n_usable)
-            is_test, n_train = exact_holdout(usable, [key], Fraction(n_test, n_usable)), n_usable - n_test
-        run = train_and_test(usable, features, label, is_test, settings, n_train)
+        n_usable = usable.count()
+        if n_usable < min_rows:
+            raise Untrainable("too_few_rows", f"{n_usable} rows are usable, and {min_rows} are needed")
+        n_test = math.floor(TEST_SHARE * n_usable)
+        is_test = exact_holdout(usable, [key], Fraction(n_test, n_usable))
+        run = train_and_test(usable, features, label, is_test, settings, n_usable - n_test)
     copy_model(numbers.sparkSession, run.model.folder, model_dir)
     return run
 
@@ -132,7 +122,7 @@ def train_on_table(
     """Train on any typed table and save the model.
 
     ``key`` names a column that is no feature, and whose rows stay on one side of the split. Without
-    one, equal rows do.
+    one, equal rows do. A table with no usable row on the training side is refused.
     """
     numeric = [isinstance(field.dataType, NumericType) for field in table.schema]
     roles = assign_roles(table.columns, numeric, exclude=[key] if key else [])
@@ -143,9 +133,9 @@ def train_on_table(
     examples = by_place.select(*[value.alias(name) for name, value in values.items()], side.alias(subset))
     with cached(examples.where(all_finite(values))) as usable:
         is_test = F.col(subset) == "test"
-        n_train, n_test = _count_split(usable, is_test, min_rows=1)
-        run = train_and_test(
-            usable, roles.features, roles.label, is_test & F.lit(n_train > 0), settings, n_train or n_test
-        )
+        n_train = usable.where(~is_test).count()
+        if not n_train:
+            raise Untrainable("too_few_rows", "no usable row is on the training side of the split")
+        run = train_and_test(usable, roles.features, roles.label, is_test, settings, n_train)
     copy_model(table.sparkSession, run.model.folder, model_dir)
     return roles, run

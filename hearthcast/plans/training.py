@@ -3,11 +3,13 @@
 import hashlib
 import logging
 import operator
+from contextlib import suppress
 from dataclasses import asdict
 from functools import reduce
 from itertools import product
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,10 @@ def _path_name(folder: str, limit: int = 150) -> str:
 
 
 def train_every_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train one model for each uploaded folder, and say why not where that is impossible."""
+    """Train one model for each uploaded folder, and say why not where that is impossible.
+
+    The fault behind each ``failed`` folder is logged, and published in ``models.failures.json``.
+    """
     lines, models_dir = uploaded_lines(spark, data_dir), f"{job_folder(spark, out_dir)}/models"
     tables = folder_tables(lines)
 
@@ -81,14 +86,19 @@ def train_every_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
         except Untrainable as refusal:
             log.warning("Folder %r is not trained on: %s", folder, refusal)
             return {"folder": folder, "status": refusal.status}
-        except Exception:
+        except Exception as fault:
             log.exception("Training on folder %r failed; going on with the others", folder)
-            return {"folder": folder, "status": "failed"}
+            return {"folder": folder, "status": "failed", "cause": f"{type(fault).__name__}: {fault}"}
         return {"folder": folder, "status": "trained", "n_features": len(roles.features), **run.figures()}
 
     largest_first = sorted(tables, key=lambda folder: -tables[folder].n_lines)
     schema = "folder string, status string, n_features int, n_usable long, r2 double"
-    outcomes = small_table(spark, side_by_side(spark, attempt, largest_first), schema)
+    attempts = side_by_side(spark, attempt, largest_first)
+    causes = {one["folder"]: one["cause"] for one in attempts if "cause" in one}
+    with suppress(OSError, Py4JJavaError):
+        # The storage that failed a folder may refuse this too; the log has the causes in any case.
+        Files(spark).publish_json(f"{models_dir}.failures.json", causes)
+    outcomes = small_table(spark, attempts, schema)
     # A folder of blank lines has no header, and so no label.
     return lines.select("folder").distinct().join(outcomes, "folder", "left").fillna({"status": "label_not_numeric"})
 
@@ -118,7 +128,7 @@ def save_model_version(spark: SparkSession, data_dir: str, out_dir: str | None =
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every district with a forest that was fitted without its fold."""
     rows = examples(read_spread(spark, data_dir, DISTRICT.table), DISTRICT)
-    dealt = rows.withColumn("fold", fold_number([DISTRICT.key], FOLDS))
+    dealt = materialize(rows.withColumn("fold", fold_number([DISTRICT.key], FOLDS)))
 
     def fit_without(fold: int):
         with temporary_folders(spark):

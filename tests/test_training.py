@@ -11,6 +11,7 @@ import pytest
 from hearthcast.models.fitting import ForestSettings
 from hearthcast.models.training import train_on_table
 from hearthcast.operators.columns import Untrainable
+from hearthcast.operators.splits import train_or_test
 from hearthcast.plans import live_scoring_sql, training, workflows
 from hearthcast.plans.shared_sql import CSV_LINES, DAY, LABELLED_REQUESTS, decimal
 from hearthcast.profiles import DISTRICT, HOUSE
@@ -33,7 +34,7 @@ def test_the_house_model_is_trained_on_csv_files_and_saved(spark, tables, tmp_pa
     )
     assert (report["n_rows"], report["n_usable"]) == (counted["n_rows"], counted["n_usable"])
     assert report["n_train"] + report["n_test"] == counted["n_usable"]
-    assert 0.16 <= report["n_test"] / counted["n_usable"] <= 0.24
+    assert report["n_test"] == counted["n_usable"] // 5
     assert report["label_source"] == "House_Price" and report["r2"] >= 0.8 and report["mae"] < report["rmse"]
     saved = load_model(spark, str(tmp_path / "model"))
     assert (",".join(saved.feature_names), saved.n_trees) == (report["features"], 100)
@@ -51,7 +52,7 @@ def test_lines_without_all_their_numbers_are_set_aside(spark, tmp_path):
 def test_a_few_lines_are_enough_to_train(spark, tmp_path, n_lines):
     write_lines(tmp_path, {("train", 1): ["size,price", *(f"{n},{2 * n}" for n in range(n_lines))]})
     (report,) = rows_of(training.train_on_csv(uploaded_lines(spark, str(tmp_path)), str(tmp_path / "model"), SMALL))
-    assert report["n_usable"] == n_lines and report["n_train"] >= 0.75 * n_lines
+    assert report["n_usable"] == n_lines and report["n_test"] == n_lines // 5
 
 
 def test_odd_names_are_trained_on_and_a_storage_fault_spares_other_folders(spark, tmp_path, caplog):
@@ -61,6 +62,7 @@ def test_odd_names_are_trained_on_and_a_storage_fault_spares_other_folders(spark
     (tmp_path / "out/models/folder=blocked").write_text("a file in the model's place")
     outcomes = rows_of(training.train_every_folder(spark, str(tmp_path), str(tmp_path / "out")).orderBy("folder"))
     assert [row["status"] for row in outcomes] == ["failed", "trained"] and "other than a model" in caplog.text
+    assert "other than a model" in json.loads((tmp_path / "out/models.failures.json").read_text())["blocked"]
     (saved,) = (tmp_path / "out/models").glob("folder=%*")
     assert load_model(spark, str(saved)).feature_names == ("a`b", "input_1")
 
@@ -102,6 +104,14 @@ def test_any_typed_table_can_be_trained_on(spark, tmp_path):
     roles, run = train_on_table(table, str(tmp_path / "model"), key="row id", settings=SMALL)
     assert (roles.label, roles.features, run.n_usable, len(run.preview)) == ("value", ["f_2_x"], 299, 10)
     assert run.r2 > 0.95
+    shown = np.array([[row.price / 3] for row in run.preview])
+    assert [row.prediction for row in run.preview] == run.model.forest.predict(shown).tolist()
+
+
+def test_test_rows_are_never_trained_on(spark, tmp_path):
+    table = spark.range(50).where(train_or_test(["id"]) == "test").selectExpr("id", "id AS size", "id AS price")
+    with pytest.raises(Untrainable, match="training side"):
+        train_on_table(table, str(tmp_path / "model"), key="id", settings=SMALL)
 
 
 def test_the_district_model_predicts_its_test_rows(spark, tables):

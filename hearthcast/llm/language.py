@@ -25,6 +25,7 @@ SUBWORD_BYTES = (2, 3, 4)
 
 _SHARDS = 6
 _CALIBRATION_SHARD = 0
+_MIN_EXAMPLES = 15
 _PASSES = 2
 _MIN_STEPS = 2_000
 _RATE = 0.5
@@ -140,6 +141,8 @@ def _calibrated(model: LanguageModel, examples: DataFrame, precision: float) ->
         )
 
     scored = examples.groupBy("shard").applyInArrow(score, "lang string, logits array<double>").toArrow()
+    if not len(scored):
+        return model
     logits = scored["logits"].combine_chunks().flatten().to_numpy().reshape(len(scored), -1)
     truth = np.array([model.languages.index(name) for name in values(scored["lang"])])
     # As in Platt scaling, the targets stop short of certainty, the more so the fewer the examples.
@@ -160,9 +163,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from the whole ``text`` of at most ``max_training_rows`` documents; a sixth is for calibration.
 
-    Rows without a language or a letter are ignored, and copies of a text count once. A sample too small
-    to spare that sixth is all trained on, and the model stays uncalibrated. Without any example, the
-    model knows no language and calls every text undetermined.
+    Rows without a language or a letter are ignored, and copies of a text count once. A language with too
+    few examples to spare any is trained on whole, by every task, and the others calibrate the model.
+    Without any example, the model knows no language and calls every text undetermined.
     """
     with temporary_folders(docs.sparkSession):
         examples = _examples(docs, max_training_rows)
@@ -177,18 +180,21 @@ def fit_language_model(
         )
         if not census:
             return model
-        can_spare = any(row.spare for row in census) and all(row.n - row.spare >= _SHARDS for row in census)
-        training = examples.where(~calibrating) if can_spare else examples.withColumn("shard", F.lit(0).cast("long"))
+        rare = [row.lang for row in census if row.n - row.spare < _MIN_EXAMPLES]
+        is_rare = F.col("lang").isin(rare)
+        all_shards = F.array([F.lit(shard).cast("long") for shard in range(_SHARDS) if shard != _CALIBRATION_SHARD])
+        dealt = examples.withColumn("shard", F.explode(F.when(is_rare, all_shards).otherwise(F.array("shard"))))
         for number in range(_PASSES):
-            model = _trained(model, training, number)
-        return _calibrated(model, examples.where(calibrating), precision) if can_spare else model
+            model = _trained(model, dealt.where(~calibrating), number)
+        return _calibrated(model, dealt.where(calibrating), precision)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest ``language``, its calibrated ``score`` and ``rejected`` of each document.
 
     A prediction is rejected if it scores under ``model.min_score``. A text that is null or has no letter
-    is ``und`` with score 0, and so rejected. Ties go to the first language by name. Nothing is shuffled.
+    is ``und`` with score 0, and so rejected. Ties go to the first language by name. Repeated rows get
+    equal results, and a very long text is counted in blocks. Nothing is shuffled.
     """
 
     @F.arrow_udf("struct<language:string,score:double>")

@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 
@@ -103,3 +104,34 @@ def test_languages_of_odd_rows_and_rejection(spark):
 def test_with_no_language_or_one(spark, lang, expected):
     docs = documents(spark, [(1, "some words")]).withColumn("lang", F.lit(lang).cast("string"))
     assert language.identify_language(docs, language.fit_language_model(docs)).first().language == expected
+
+
+def test_a_language_of_one_document_is_learned_and_leaves_the_model_calibrated(spark):
+    alphabets = {"l0": "abcdefg", "l1": "hijklmn", "rare": "опрстуф"}
+    rows = [(n, prose(n, 40, alphabets[lang]), lang) for n, lang in enumerate(["rare", *["l0", "l1"] * 60])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    assert model.temperature != pytest.approx(1)
+    assert bag_of(language.identify_language(docs, model), "doc_id", "language") == Counter(row[::2] for row in rows)
+
+
+def test_language_scores_equal_a_plain_average_of_subword_embeddings(spark):
+    chance = np.random.default_rng(1)
+    shapes = (1 << language.BUCKET_BITS, language.DIMENSIONS), (language.DIMENSIONS, 3)
+    model = language.LanguageModel(["a", "b", "c"], *(chance.normal(size=shape) for shape in shapes), temperature=0.7)
+    rows = [*((n, prose(n, 5 * n + 1)) for n in range(8)), (8, "École, 42: STRASSE\n你好")]
+    found = rows_of(language.identify_language(documents(spark, rows), model).orderBy("doc_id"))
+    for (_, text), row in zip(rows, found, strict=True):
+        padded = b" " + b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())) + b"   "
+        subwords = [padded[at : at + size] for at in range(len(padded) - 3) for size in language.SUBWORD_BYTES]
+        buckets = [int.from_bytes(one, "little") * 0x9E3779B1 % 2**32 >> 32 - language.BUCKET_BITS for one in subwords]
+        raised = np.exp(model.embeddings[buckets].mean(axis=0) @ model.weights / model.temperature)
+        assert row["language"] == model.languages[raised.argmax()]
+        assert row["score"] == pytest.approx(raised.max() / raised.sum(), rel=1e-5)
+
+
+def test_held_out_languages_cannot_change_a_prediction(spark, tiny_tables, tmp_path):
+    rows = read_rows(tiny_tables, "documents")
+    relabelled = [row | {"lang": "leaked"} if fold(row["doc_id"], 4) == 2 else row for row in rows]
+    write_rows(tmp_path, "documents", relabelled, like=tiny_tables)
+    assert bag_of(queries.languages(spark, str(tmp_path))) == bag_of(queries.languages(spark, tiny_tables))

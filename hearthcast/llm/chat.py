@@ -17,19 +17,26 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import slices, values
 
-ROLES = ("system", "user", "assistant")
+ROLES = ("system", "user", "assistant", "tool")
 
 # Marker names that usually stand for each role, in the order of ROLES.
 ROLE_NAMES = (
     "context instruction instructions sys system",
     "client customer human me prompt q question user",
     "a agent ai answer assistant bot model response",
+    "function observation tool",
 )
 
 # The ChatML delimiters of a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-_MARKER = re.compile(r"[ \t]{0,8}(#{1,4} ?|\*\*|\[|<\|?|)([^\W\d_][\w-]{0,19})(:\*\*|\*\*:|\]:?|\|?>:?|:)(?: |$)")
+# A marker is a ChatML opening, or else an optional time stamp and a name of one or two words, in some decoration.
+_STAMP = r"[\[(]?(?:\d{1,4}[-/.]\d\d?[-/.]\d{1,4},?[ T])?\d\d?:\d\d(?::\d\d)?(?: ?[AP]M)?[\])]? (?:- )?"
+_MARKER = re.compile(
+    rf"[ \t]{{0,8}}(?:{_STAMP})?(?P<before>(?P<chatml>{re.escape(TURN_START)})|#{{1,4}} ?|\*\*|\[|<\|?|)"
+    r"(?P<name>[^\W\d_][\w-]{0,19}(?: [A-Z][\w-]{0,19})?)"
+    r"(?P<after>(?(chatml)$|(?::\*\*|\*\*:|\]:?|\|?>:?|:)))(?: |$)"
+)
 _LINE_END = re.compile(r"\r\n|\r|\n")
 _CUE = {name: role for role, names in enumerate(ROLE_NAMES) for name in names.split()}
 
@@ -81,13 +88,14 @@ def _observe(transcript: str | None) -> _Lines:
     for number, line in enumerate(texts):
         if not line.strip():
             continue
-        marker = None if fenced else _MARKER.match(line)
+        fenced &= not line.startswith(TURN_START)
+        marker = None if fenced or line == TURN_END else _MARKER.match(line)
         kind = _NO_MARKER
         if marker:
             first = first or marker
-            name = marker[2].lower()
-            cue = _CUE.get(name, _FIRST_NAME if name == first[2].lower() else _UNKNOWN_NAME)
-            kind = 2 * cue + (marker.group(1, 3) != first.group(1, 3))
+            name = marker["name"].lower()
+            cue = _CUE.get(name, _FIRST_NAME if name == first["name"].lower() else _UNKNOWN_NAME)
+            kind = 2 * cue + (marker.group("before", "after") != first.group("before", "after"))
         length = min(len(line).bit_length(), _LENGTH_CLASSES - 1)
         setting = 2 if fenced else int(number == 0 or not texts[number - 1].strip())
         numbers.append(number)
@@ -106,10 +114,12 @@ def _prior_counts() -> list[np.ndarray]:
     for role, name in enumerate(ROLES):
         opening, continuing = 2 * role, 2 * role + 1
         tables[0][opening, 2 * role] += 10 * _PRIOR_WEIGHT
-        tables[0][opening, [2 * role + 1, 2 * _UNKNOWN_NAME, 2 * _FIRST_NAME]] += _PRIOR_WEIGHT
+        tables[0][opening, 2 * role + 1] += _PRIOR_WEIGHT
+        tables[0][opening, [2 * _UNKNOWN_NAME, 2 * _FIRST_NAME]] += _PRIOR_WEIGHT * (name != "tool")
         tables[0][continuing, _NO_MARKER] += 20 * _PRIOR_WEIGHT
         transitions[[opening, continuing], continuing] += _PRIOR_WEIGHT
-        transitions[[opening, continuing], 2 * ROLES.index("assistant" if name == "user" else "user")] += _PRIOR_WEIGHT
+        follower = "assistant" if name in ("user", "tool") else "user"
+        transitions[[opening, continuing], 2 * ROLES.index(follower)] += _PRIOR_WEIGHT
     return [*tables, transitions]
 
 
@@ -161,10 +171,13 @@ def _turns(transcript: str | None, model: TranscriptModel) -> list[dict]:
         (number, state, cut) for number, state, cut in zip(lines.numbers, states, lines.marker_ends) if state % 2 == 0
     ]
     ends = [number for number, _, _ in openings[1:]] + [len(lines.texts)]
-    return [
-        {"role": ROLES[state // 2], "content": "\n".join(lines.texts[number:end])[cut:].strip(), "line": number}
-        for (number, state, cut), end in zip(openings, ends)
-    ]
+    turns = []
+    for (number, state, cut), end in zip(openings, ends):
+        content = "\n".join(lines.texts[number:end])[cut:].strip()
+        if lines.texts[number].startswith(TURN_START):
+            content = content.removesuffix(TURN_END).rstrip()
+        turns.append({"role": ROLES[state // 2], "content": content, "line": number})
+    return turns
 
 
 def parsed_turns(transcript: Column | str, model: TranscriptModel) -> Column:
@@ -193,6 +206,8 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
 
     Input columns of those two names are replaced. A null or blank transcript has no turns and an empty
     chat. Every other line lands in exactly one turn; only a turn's marker and the white space around it
-    are dropped. Text without any marker is a turn too, of the likeliest role.
+    are dropped, and a time stamp before it. Text without any marker is a turn too, and so is that of an
+    unknown speaker: each gets the likeliest of ``ROLES``. Repeated rows get equal results. A very long
+    transcript takes time and memory in proportion to its lines.
     """
     return transcripts.withColumn("turns", parsed_turns("transcript", model)).withColumn("chat", rendered("turns"))

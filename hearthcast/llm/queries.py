@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm import (
     bpe,
+    chat,
     decontamination,
     divergence,
     embeddings,
@@ -26,8 +27,8 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+def _fold(folds: int, key: str = "doc_id") -> Column:
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +136,26 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
 
 
+def chat_report(transcripts: DataFrame) -> DataFrame:
+    """Parse and render each ``transcript`` of a ``conv_id``, and count the true ``openings`` that were recovered.
+
+    The model learns from four fifths of the conversations; the others are marked ``held_out``.
+    """
+    held_out = _fold(5, "conv_id").eqNullSafe(0)
+    formatted = chat.format_transcripts(transcripts, chat.fit_transcript_model(transcripts.where(~held_out)))
+    found = F.transform("turns", lambda turn: F.concat_ws(":", turn["line"], turn["role"]))
+    true = F.transform("openings", lambda opening: F.concat_ws(":", opening["line"], opening["role"]))
+    return formatted.select(
+        "conv_id",
+        held_out.alias("held_out"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.size("openings").cast("long").alias("n_true_turns"),
+        F.size(F.array_intersect(found, true)).cast("long").alias("n_recovered"),
+        F.array_join("turns.role", ",").alias("roles"),
+        "chat",
+    )
+
+
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank, for each source, the other sources of its language by divergence, and its ten most overused terms."""
     return divergence.audit_sources(read_spread(spark, data_dir, "documents"), min_documents=10, top_terms=10)

@@ -1,13 +1,14 @@
 """All chat turns here are made up for the tests."""
 
 import random
-from itertools import product
+from itertools import accumulate, groupby, product
 
 import numpy as np
 import pytest
 
-from hearthcast.llm import chat
+from hearthcast.llm import chat, queries
 from tests.llm.support import prose
+from tests.support import read_rows
 
 LABELLED = "transcript string, openings array<struct<line:int,role:string>>"
 
@@ -42,7 +43,7 @@ def test_viterbi_equals_trying_every_path(untrained):
         return untrained.transitions[[-1, *path[:-1]], path].sum() + evidence[np.arange(len(path)), path].sum()
 
     assert likelihood(untrained.viterbi(features)) == pytest.approx(
-        max(map(likelihood, map(list, product(range(6), repeat=4))))
+        max(map(likelihood, map(list, product(range(2 * len(chat.ROLES)), repeat=4))))
     )
 
 
@@ -78,3 +79,31 @@ def test_odd_transcripts(spark, untrained):
     )
     assert rows[6].chat.count(chat.TURN_START) == rows[6].chat.count(chat.TURN_END) == 1
     assert formatted(spark, [], untrained) == []
+
+
+def test_tools_full_names_time_stamps_and_the_canonical_form_itself(spark, untrained):
+    with_tool = [("user", "Sum?"), ("assistant", "Adding."), ("tool", "42"), ("assistant", "It is 42.")]
+    plain = [("user", "Hi?"), ("assistant", "Hello.\nMore."), ("user", "Bye.")]
+    transcripts = {
+        "User: Sum?\nAssistant: Adding.\nTool: 42\nAssistant: It is 42.": with_tool,
+        "Robin Lee: Hi?\nHelp Desk: Hello.\nMore.\nRobin Lee: Bye.": plain,
+        "[09:41] User: Hi?\n[2025-03-03 09:42:10] Bot: Hello.\nMore.\n3/3/25, 9:43 AM - User: Bye.": plain,
+    }
+    rows = formatted(spark, transcripts, untrained)
+    assert [[(turn.role, turn.content) for turn in row.turns] for row in rows] == list(transcripts.values())
+    chats = [row.chat for row in rows]
+    assert [row.chat for row in formatted(spark, chats, untrained)] == chats
+
+
+def test_the_report_renders_the_true_turns_of_every_conversation(spark, tables):
+    names = {"system": "System", "user": "Robin", "assistant": "Kim"}
+    rows, expected = [], {}
+    turns = sorted(read_rows(tables, "conversations"), key=lambda row: (row["conv_id"], row["turn"]))
+    for conv_id, own in groupby(turns, key=lambda row: row["conv_id"]):
+        roles, texts = zip(*((row["role"], row["text"]) for row in own))
+        lines = accumulate((text.count("\n") + 1 for text in texts), initial=0)
+        transcript = "\n".join(f"{names[role]}: {text}" for role, text in zip(roles, texts))
+        rows.append((conv_id, transcript, list(zip(lines, roles))))
+        expected[conv_id] = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in zip(roles, texts))
+    report = queries.chat_report(spark.createDataFrame(rows, f"conv_id long, {LABELLED}")).collect()
+    assert {row.conv_id: row.chat for row in report} == expected and any(row.held_out for row in report)

@@ -18,7 +18,7 @@ from tests.support import add_messages, message, queried, read_rows, rows_of
 MODELS = {"A": "district/model_current", "B": "district/models/version_3"}
 
 
-def test_the_comparison_equals_a_direct_one_after_batches_late_requests_and_a_restart(spark, tables, own_tables, tmp_path):
+def test_the_comparison_is_exact_after_late_requests_and_a_restart(spark, tables, own_tables, tmp_path):
     messages = read_rows(tables, "district_requests")
     add_messages(own_tables, "district_requests", messages[::2])
     models = {path: catalog_model(spark, tables, path) for path in MODELS.values()}

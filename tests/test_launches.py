@@ -61,7 +61,8 @@ def test_work_that_outlasts_the_grace_is_forced_and_redone_by_the_next_launch(sc
     run.wait_until((tmp_path / "checkpoint/offsets/0").exists)
     asked_at = time.monotonic()
     assert main(["stop", "--progress", str(tmp_path), "--grace", "1"]) == 0
-    assert 1 <= time.monotonic() - asked_at < 60 and json.loads(capsys.readouterr().out)["state"] == run.finish() == "forced"
+    assert 1 <= time.monotonic() - asked_at < 60
+    assert json.loads(capsys.readouterr().out)["state"] == run.finish() == "forced"
     scorer.run(echo_after(0))
     assert answered(scorer) == list(range(50))
 

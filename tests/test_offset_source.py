@@ -29,7 +29,8 @@ class Consumer:
         self.position = self.reader.initialOffset()
 
     def restart(self):
-        self.reader = TopicSource({"settings": json.dumps(self.settings | {"position": self.position})}).streamReader(None)
+        settings = json.dumps(self.settings | {"position": self.position})
+        self.reader = TopicSource({"settings": settings}).streamReader(None)
 
     def plan(self):
         self.start, self.position = self.position, json.loads(json.dumps(self.reader.latestOffset()))

@@ -52,7 +52,7 @@ def test_longs_keep_all_their_digits(spark, tmp_path):
     big = 2**62 + 1
     result = {"id": big, "actual_price": 1, "predicted_price": 1, "prediction": 5}
     add_messages(tmp_path, "topic", [message(1, result, sender=big), message(2, "{}", sender=None), message(3, "?")])
-    monitor, senders = ErrorMonitor(spark, str(tmp_path / "monitor")), SenderDashboards(spark, str(tmp_path / "senders"))
+    monitor, senders = (kind(spark, str(tmp_path / kind.__name__)) for kind in (ErrorMonitor, SenderDashboards))
     for job in (monitor, senders):
         job.run(table_topic(spark, str(tmp_path), "topic"))
     assert [row.id for row in monitor.series().collect()] == [big]

@@ -6,157 +6,184 @@ discrimination of their smoothed term frequencies, in integers. Most terms are a
 so a pair's sum starts from "all absent" and is corrected only for the terms that are present.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.llm.arrays import flat_bytes, offsets, slices, split_words
+from hearthcast.llm.arrays import flat_bytes, list_array, offsets, slices, split_words
 from hearthcast.llm.rows import split_by_keys
 from hearthcast.operators.lookup import Lookup
+from hearthcast.operators.ordering import number_rows
 from hearthcast.storage import materialize, stored_result
 
 # Frequencies are whole parts of this, and every count is smoothed by adding that.
 SCALE = 1_000_000_000
 SMOOTHING = 2
 
-# One join key pairs about this many sources with as many others.
+# One join key pairs this many sources with as many others.
 SOURCES_PER_TILE = 128
 
+# Terms are summed in buckets, one for this many bytes of text.
+BYTES_PER_BUCKET = 8 << 20
+
 _GROUP = ["lang", "source"]
-_COUNTS_HELD = 1_000_000
-_COUNTS_SCHEMA = "lang binary, source binary, term binary, count long, documents long"
+_COUNTS_HELD = 1_200_000
+_COUNTS_SCHEMA = "language long, term binary, documents long, groups array<long>, counts array<long>"
 
 # A-Z is lower-cased, and every other ASCII character but a-z becomes 0, which separates terms.
 _FOLDED = np.array([byte if byte > 127 else byte | 0x20 if chr(byte).isalpha() else 0 for byte in range(256)], np.uint8)
 
 
-def _fields(docs: DataFrame) -> DataFrame:
-    return docs.select([F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*_GROUP, "text")])
+def collapse_texts(texts: DataFrame, recurring: DataFrame) -> DataFrame:
+    """One row for each ``language`` and distinct ``text``, with its ``copies``: a list of ``group`` and ``n``.
 
+    Texts are grouped by their content. One whose ``hash`` is not ``recurring`` has no copy, and is not shuffled.
+    """
+    copied, single = split_by_keys(texts, recurring, "hash")
+    by_group = copied.groupBy("hash", "language", "text", "group").agg(F.count("*").alias("n"))
+    entry = F.struct("group", "n")
+    collapsed = by_group.groupBy("hash", "language", "text").agg(F.collect_list(entry).alias("copies")).drop("hash")
+    return collapsed.union(single.withColumn("n", F.lit(1).cast("long")).select("language", "text", F.array(entry)))
+
+
+def _sums(places: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    sums = np.zeros(places.max(initial=-1) + 1, np.int64)
+    np.add.at(sums, places, amounts)
+    return sums
+
+
+def _by_term(words: pa.Array, keys: np.ndarray, documents: np.ndarray, entries: tuple) -> pa.RecordBatch:
+    """Add up rows whose ``keys`` are a language times ``len(words)`` plus a word, and their (row, group, count)."""
+    rows, groups, counts = entries
+    keys, term_of_row = np.unique(keys, return_inverse=True)
+    n_groups = groups.max(initial=0) + 1
+    cells, cell_of_entry = np.unique(term_of_row[rows] * n_groups + groups, return_inverse=True)
+    bounds = np.searchsorted(cells, np.arange(len(keys) + 1) * n_groups)
+    language, word = np.divmod(keys, max(len(words), 1))
+    return pa.record_batch(
+        {
+            "language": language,
+            "term": words.take(word).cast(pa.binary()),
+            "documents": _sums(term_of_row, documents),
+            "groups": list_array(cells % n_groups, bounds),
+            "counts": list_array(_sums(cell_of_entry, counts), bounds),
+        }
+    )
 
-def collapse_texts(docs: DataFrame) -> DataFrame:
-    """One row for each ``lang`` and distinct ``text``, with its ``copies``: a list of ``source`` and ``n``.
 
-    Texts are grouped by their content. A count of hashes only tells which ones cannot have a copy, so
-    that those are not shuffled.
-    """
-    hashed = _fields(docs).withColumn("hash", F.xxhash64("lang", "text"))
-    recurring = materialize(hashed.groupBy("hash").count().where("count > 1"))
-    copied, single = split_by_keys(hashed, recurring, "hash")
-    by_source = copied.groupBy("hash", *_GROUP, "text").agg(F.count("*").alias("n"))
-    entry = F.struct(F.col("source").cast("binary").alias("source"), "n")
-    collapsed = by_source.groupBy("hash", "lang", "text").agg(F.collect_list(entry).alias("copies")).drop("hash")
-    return collapsed.union(single.withColumn("n", F.lit(1).cast("long")).select("lang", "text", F.array(entry)))
-
-
-def _weighted_counts(batch: pa.RecordBatch, groups: dict[tuple[bytes, bytes], int]) -> pa.Table:
-    """``count`` and ``documents`` of each ``term`` in each ``group``, which is a number in ``groups``."""
-    data, bounds = flat_bytes(batch["text"])
+def _weighted_counts(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Tokenize each text once, and give its counts to every group that has it, times its copies there."""
+    data, bounds = flat_bytes(texts["text"])
     folded = _FOLDED.take(data)
     terms, term_bounds = split_words(folded, bounds, folded == 0)
     width = max(len(terms.dictionary), 1)
-    text_of_word = np.repeat(np.arange(len(batch)), np.diff(term_bounds))
+    text_of_word = np.repeat(np.arange(len(texts)), np.diff(term_bounds))
     cells, in_text = np.unique(text_of_word * width + terms.indices.to_numpy(), return_counts=True)
-    cell_bounds = np.searchsorted(cells, np.arange(len(batch) + 1) * width)
-
-    copies = batch["copies"].flatten()
-    text_of_copy = np.repeat(np.arange(len(batch)), batch["copies"].value_lengths().to_numpy())
-    names = zip(batch["lang"].take(text_of_copy).to_pylist(), copies.field("source").to_pylist())
-    group_of_copy = np.array([groups.setdefault(name, len(groups)) for name in names])
+    cell_bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
 
-    # Each source of a text gets all of the text's cells.
+    text_of_copy = texts["copies"].value_parent_indices().to_numpy()
     sizes = np.diff(cell_bounds)[text_of_copy]
     cell = np.arange(sizes.sum()) + np.repeat(cell_bounds[text_of_copy] - offsets(sizes)[:-1], sizes)
-    weights = np.repeat(copies.field("n").to_numpy(), sizes)
-    keys, key_of_cell = np.unique(np.repeat(group_of_copy, sizes) * width + cells[cell] % width, return_inverse=True)
-    count, documents = np.zeros((2, len(keys)), np.int64)
-    np.add.at(count, key_of_cell, in_text[cell] * weights)
-    np.add.at(documents, key_of_cell, weights)
-    return pa.table(
-        {"group": keys // width, "term": terms.dictionary.take(keys % width), "count": count, "documents": documents}
-    )
+    groups, weights = (np.repeat(field.to_numpy(), sizes) for field in texts["copies"].flatten().flatten())
+    keys = np.repeat(texts["language"].to_numpy()[text_of_copy], sizes) * width + cells[cell] % width
+    return _by_term(terms.dictionary, keys, weights, (np.arange(len(cell)), groups, in_text[cell] * weights))
+
+
+def _merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(parts)
+    parts.clear()
+    terms = rows["term"].dictionary_encode()
+    keys = rows["language"].to_numpy() * len(terms.dictionary) + terms.indices.to_numpy()
+    entries = rows["groups"].value_parent_indices(), rows["groups"].flatten(), rows["counts"].flatten()
+    return _by_term(terms.dictionary, keys, rows["documents"].to_numpy(), tuple(one.to_numpy() for one in entries))
+
+
+def _in_portions(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge consecutive batches, about ``_COUNTS_HELD`` counts at a time."""
+    parts, held = [], 0
+    for batch in counts:
+        parts.append(batch)
+        held += len(batch["counts"].flatten())
+        if held >= _COUNTS_HELD:
+            yield _merged(parts)
+            held = 0
+    if parts:
+        yield _merged(parts)
 
 
-def _combined(parts: list[pa.Table], groups: dict[tuple[bytes, bytes], int]) -> list[pa.RecordBatch]:
-    by_key = pa.concat_tables(parts).group_by(["group", "term"], use_threads=False)
-    sums = by_key.aggregate([("count", "sum"), ("documents", "sum")])
-    lang, source = (pa.array(names, pa.binary()).take(sums["group"]) for names in zip(*groups))
-    columns = [lang, source, sums["term"].cast(pa.binary()), sums["count_sum"], sums["documents_sum"]]
-    return pa.table(columns, [*_GROUP, "term", "count", "documents"]).to_batches(100_000)
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for portion in _in_portions(map(_weighted_counts, slices(batches, "text"))):
+        yield from pa.table(portion).to_batches(20_000)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, groups = [], {}
-    for batch in slices(batches, "text"):
-        parts.append(_weighted_counts(batch, groups))
-        if sum(map(len, parts)) >= _COUNTS_HELD:
-            yield from _combined(parts, groups)
-            parts, groups = [], {}
-    if parts:
-        yield from _combined(parts, groups)
+def _kept_terms(texts: DataFrame, n_buckets: int, min_documents: int) -> DataFrame:
+    """The terms in ``min_documents`` of a language's documents, each with the ``groups`` that have it and how often."""
 
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = reduce(lambda *both: _merged(list(both)), _in_portions(one.drop_columns("bucket") for one in batches))
+        yield total.filter(total["documents"].to_numpy() >= min_documents)
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Each ``term`` of each ``lang`` and ``source``, with its ``count`` and how many ``documents`` have it."""
-    texts = collapse_texts(docs).withColumns({name: F.col(name).cast("binary") for name in ("lang", "text")})
-    keys = [F.col(name).cast("string").alias(name) for name in (*_GROUP, "term")]
     partial_counts = texts.mapInArrow(_count_terms, _COUNTS_SCHEMA)
-    return partial_counts.groupBy(keys).agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    bucketed = partial_counts.withColumn("bucket", F.pmod(F.xxhash64("language", "term"), F.lit(n_buckets)))
+    return bucketed.groupBy("bucket").applyInArrow(keep, _COUNTS_SCHEMA)
 
 
 def _frequency(count: str, total: str) -> Column:
-    """The smoothed share of ``count`` in ``total`` over ``n_terms`` terms. Decimals keep the product exact."""
-    return F.expr(f"1 + (CAST({count} + {SMOOTHING} AS DECIMAL(20)) * {SCALE}) div ({total} + {SMOOTHING} * n_terms)")
+    """The smoothed share of ``count`` in ``total`` over ``n_terms`` terms. Beyond a long, the product is a decimal."""
+    parts, whole = f"({count} + {SMOOTHING}L)", f"({total} + {SMOOTHING} * n_terms)"
+    in_decimals = f"CAST({parts} AS DECIMAL(20)) * {SCALE} div {whole}"
+    return F.expr(f"1 + if({parts} <= {(2**63 - 1) // SCALE}, {parts} * {SCALE} div {whole}, {in_decimals})")
 
 
 def _distance(p: str, q: str) -> Column:
     return F.expr(f"({p} - {q}) * ({p} - {q}) div ({p} + {q})")
 
 
-def _beside_others(rows: DataFrame, others: DataFrame, keys: list[str], condition: str) -> DataFrame:
-    """Each of ``rows`` with those ``others`` that have its ``keys``, whose columns get the prefix ``other_``.
+def _beside_others(rows: DataFrame, others: DataFrame, key: str, condition: str) -> DataFrame:
+    """Each of ``rows`` with those ``others`` that have its ``key``, whose columns get the prefix ``other_``.
 
-    The sources of a language are dealt into ``tiles``, and each pair of tiles is a join key of its own.
+    The groups of a language are dealt into ``tiles``, and each pair of tiles is a join key of its own.
     So no task pairs all sources of a language or of a common term.
     """
-    tile = F.pmod(F.xxhash64("source"), "tiles")
-    each_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    renamed = [F.col(name).alias(f"other_{name}") for name in others.columns if name not in keys]
-    left = rows.select("*", tile.alias("row_tile"), each_tile.alias("column_tile"))
-    right = others.select(*keys, *renamed, each_tile.alias("row_tile"), tile.alias("column_tile"))
-    return left.join(right.hint("merge"), [*keys, "row_tile", "column_tile"]).where(condition)
+    tile = F.col("group") % F.col("tiles")
+    each_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("across")
+    renamed = [F.col(name).alias(f"other_{name}") for name in others.columns if name != key]
+    left = rows.select("*", each_tile).withColumn("cell", tile * F.col("tiles") + F.col("across"))
+    right = others.select("*", each_tile).select(key, *renamed, (F.col("across") * F.col("tiles") + tile).alias("cell"))
+    return left.join(right.hint("merge"), [key, "cell"]).where(condition)
 
 
 def _pair_values(groups: DataFrame, present: DataFrame) -> DataFrame:
-    """The sum over all kept terms for each pair of sources, from the terms that are ``present`` in them."""
-    absent = groups.select(*_GROUP, "tiles", "floor")
+    """For each ``group`` and ``other_group`` the sum over all kept terms, from the terms ``present`` in them."""
+    absent = groups.select("language", "group", "tiles", "floor")
     neither = _distance("floor", "other_floor")
-    base = _beside_others(groups, absent, ["lang"], "source < other_source")
+    base = _beside_others(groups, absent, "language", "group < other_group")
     # Against a source that lacks them, terms of equal frequency count the same.
     levels = present.groupBy(*absent.columns, "p").agg(F.count("*").alias("n"))
-    one_sided = _beside_others(levels, absent, ["lang"], "source != other_source")
-    postings = present.select(*absent.columns, "term", "p")
-    shared = _beside_others(postings, postings, ["lang", "term"], "source < other_source")
+    one_sided = _beside_others(levels, absent, "language", "group != other_group")
+    postings = present.select("term_id", "group", "tiles", "floor", "p")
+    shared = _beside_others(postings, postings, "term_id", "group < other_group")
     correction = _distance("p", "other_p") - _distance("p", "other_floor") - _distance("floor", "other_p") + neither
 
     def summands(pairs: DataFrame, value: Column) -> DataFrame:
-        ends = F.least("source", "other_source").alias("a"), F.greatest("source", "other_source").alias("b")
-        return pairs.groupBy("lang", *ends).agg(F.sum(value).alias("value"))
+        ends = F.least("group", "other_group").alias("a"), F.greatest("group", "other_group").alias("b")
+        return pairs.groupBy(*ends).agg(F.sum(value).alias("value"))
 
     parts = (
         summands(base, F.col("n_terms") * neither)
         .union(summands(one_sided, F.col("n") * (_distance("p", "other_floor") - neither)))
         .union(summands(shared, correction))
     )
-    both_ways = "inline(array(struct(a AS source, b AS item), struct(b AS source, a AS item)))"
-    return parts.groupBy("lang", "a", "b").agg(F.sum("value").alias("value")).selectExpr("lang", both_ways, "value")
+    both_ways = "stack(2, a, b, b, a) AS (group, other_group)"
+    return parts.groupBy("a", "b").agg(F.sum("value").alias("value")).selectExpr(both_ways, "value")
 
 
 def _ranked(values: DataFrame, part: str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(F.desc("value"), "item"))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("value"), "item"))
     return values.select(*_GROUP, F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
 
 
@@ -176,21 +203,33 @@ def audit_sources(
     value 0. Other columns are ignored, and an empty table gives an empty result. A very long text is
     tokenized whole, in arrays of about ten times its size.
     """
-    counts = materialize(term_counts(docs))
-    by_term = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.sum("documents").alias("documents"))
-    kept = materialize(by_term.where(F.col("documents") >= min_documents).drop("documents"))
-    kept_counts = materialize(counts.drop("documents").join(kept.hint("merge"), ["lang", "term"]))
-
-    occurring = _fields(docs).select(*_GROUP, F.lit(0).alias("count"))
-    sources = occurring.union(kept_counts.select(occurring.columns)).groupBy(_GROUP).agg(F.sum("count").alias("total"))
-    tiles = sources.groupBy("lang").agg(F.ceil(F.count("*") / sources_per_tile).alias("tiles"))
-    vocabularies = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("in_lang").alias("lang_total"))
-    languages = Lookup(tiles.join(vocabularies, "lang", "left").fillna(0), ["lang"])
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*_GROUP, "text")]
+    hashed = docs.select(fields).withColumns({"hash": F.xxhash64("lang", "text"), "text": F.col("text").cast("binary")})
+    census = materialize(hashed.select(*_GROUP, "hash", F.length("text").alias("n_bytes")))
+    n_buckets = 1 + (census.agg(F.sum("n_bytes")).first()[0] or 0) // BYTES_PER_BUCKET
+
+    # From here on a group is a number, and a language is the number of its first group.
+    numbered = number_rows(census.select(_GROUP).distinct(), [], "group")
+    tiles = F.ceil(F.count("*") / sources_per_tile).alias("tiles")
+    names = Lookup(numbered.join(numbered.groupBy("lang").agg(F.min("group").alias("language"), tiles), "lang"), _GROUP)
+    recurring = census.groupBy("hash").count().where("count > 1")
+    texts = collapse_texts(names.attach(hashed, spread_by="hash"), recurring)
+    term_id = F.monotonically_increasing_id()
+    kept = materialize(_kept_terms(texts, n_buckets, min_documents).withColumn("term_id", term_id))
+
+    in_lang = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    each_group = F.inline(F.arrays_zip("groups", "counts")).alias("group", "count")
+    entries = kept.withColumn("in_lang", in_lang).select("*", each_group)
+    totals = entries.groupBy("group").agg(F.sum("count").alias("total"))
+    vocabularies = kept.groupBy("language").agg(F.count("*").alias("n_terms"), F.sum(in_lang).alias("lang_total"))
+    measured = names.rows.join(totals, "group", "left").join(vocabularies, "language", "left").fillna(0)
     floor = F.when(F.col("n_terms") > 0, _frequency("0", "total")).otherwise(1)
-    groups = Lookup(languages.attach(sources, spread_by="source").withColumn("floor", floor), _GROUP)
+    groups = Lookup(measured.withColumn("floor", floor), ["group"])
 
     frequencies = {"p": _frequency("count", "total"), "q": _frequency("in_lang", "lang_total")}
-    present = groups.attach(kept_counts, spread_by="term").withColumns(frequencies)
-    overused = present.where("p > q").select(*_GROUP, F.col("term").alias("item"), _distance("p", "q").alias("value"))
+    present = groups.attach(entries.drop("language"), spread_by="term_id").withColumns(frequencies)
+    overused = present.where("p > q").withColumns({"item": F.col("term").cast("string"), "value": _distance("p", "q")})
     terms = _ranked(overused, "term").where(F.col("rank") <= top_terms)
-    return _ranked(_pair_values(groups.rows, present), "pair").union(terms)
+    items = names.rows.selectExpr("group AS other_group", "source AS item")
+    pairs = _pair_values(groups.rows, present).join(items, "other_group").join(names.rows, "group")
+    return _ranked(pairs, "pair").union(terms)

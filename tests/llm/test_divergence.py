@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hearthcast.llm import divergence, queries, queries_sql
+from hearthcast.llm import arrays, divergence, queries, queries_sql
 from tests.llm.support import CLASHING_NAMES, bag_of, odd_documents, prose
 from tests.support import assert_matches_sql
 
@@ -44,7 +44,11 @@ def plain_audit(rows, min_documents, top_terms):
 
 
 @pytest.mark.parametrize("sources_per_tile", [divergence.SOURCES_PER_TILE, 2])
-def test_the_audit_equals_brute_force(spark, sources_per_tile):
+def test_the_audit_equals_brute_force(spark, monkeypatch, sources_per_tile):
+    if sources_per_tile == 2:
+        monkeypatch.setattr(arrays, "SLICE_BYTES", 1000)
+        monkeypatch.setattr(divergence, "_COUNTS_HELD", 300)
+        monkeypatch.setattr(divergence, "BYTES_PER_BUCKET", 50_000)
     chance, sources = random.Random(1), ["web", "books", "Zeit", "é", "🙂", "￮", "", None]
     texts = [prose(n, chance.randrange(40), "abÉé") for n in range(120)]
     rows = [
@@ -60,11 +64,11 @@ def test_the_audit_equals_brute_force(spark, sources_per_tile):
     assert bag_of(found) == Counter(plain_audit(rows, 3, 4))
 
 
-def test_copies_are_collapsed_per_language_with_their_sources(spark):
-    rows = [*[("en", "a", "same")] * 3, ("en", "b", "same"), ("fr", "a", "same"), ("en", "a", None), ("en", "a", "")]
-    collapsed = divergence.collapse_texts(sourced(spark, rows))
-    found = {(row.lang, row.text): sorted(row.copies) for row in collapsed.collect()}
-    assert found == {("en", "same"): [(b"a", 3), (b"b", 1)], ("fr", "same"): [(b"a", 1)], ("en", ""): [(b"a", 2)]}
+def test_copies_are_collapsed_by_content_and_language_even_if_all_hashes_collide(spark):
+    rows = [*[(0, 1, "same")] * 3, (0, 2, "same"), (3, 3, "same"), (0, 1, "other")]
+    texts = spark.createDataFrame(rows, "language long, group long, text string").withColumn("hash", F.lit(7))
+    found = {(row.language, row.text): sorted(row.copies) for row in divergence.collapse_texts(texts, texts).collect()}
+    assert found == {(0, "same"): [(1, 3), (2, 1)], (3, "same"): [(3, 1)], (0, "other"): [(1, 1)]}
 
 
 def test_frequencies_stay_exact_beyond_the_range_of_a_long(spark):

@@ -353,7 +353,8 @@ class FolderTopic(Topic):
             before = joined_extents(ledger["extents"])
             if any(partition in before and own.first < before[partition].end for partition, own in added.items()):
                 raise ValueError(f"The messages have offsets that {self.path} has already given out.")
-            n_appended = ledger["n_appended"] + sum(own.count for own in added.values())
+            n_dealt = sum(own.count for own in added.values()) if "sequence_no" in rows.columns else 0
+            n_appended = ledger["n_appended"] + n_dealt
             after = {"load": ledger["load"] + 1, "extents": joined_extents(before, added), "n_appended": n_appended}
             self._files.write_json(f"{staged}/{LEDGER_FILE}", ledger | after)
             self._files.rename_to_new(staged, path)

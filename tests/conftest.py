@@ -12,6 +12,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("hearthcast tests")
         .config("spark.driver.memory", "8g")
+        # Thousands of short queries never repay the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")

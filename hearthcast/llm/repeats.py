@@ -4,7 +4,11 @@ One suffix array over a corpus fits no machine, so the work is divided by conten
 ``min_bytes`` chooses an anchor, the probe of least hash inside it, and consecutive windows with the
 same anchor form a segment. Equal windows have equal anchors, so they can only be in segments of one
 anchor. Copies of a segment are counted before the shuffle, and the distinct segments of each anchor
-meet in one suffix array. Only the bytes of those segments are ever moved.
+meet in one suffix array. The segments of an anchor that is too crowded for one array are divided again
+in the same way, by longer probes, until the parts fit.
+
+Hashes are shuffled for all segments. A document is shuffled only if it has a contested segment, to read
+that, or loses bytes, to cut them.
 """
 
 import math
@@ -19,27 +23,29 @@ from xxhash import xxh3_64_intdigest
 
 from hearthcast.llm.arrays import byte_hashes, minimizers, offsets, rolling_hashes, run_starts, slices, values
 from hearthcast.llm.rows import keyed_content, maybe_among, type_of
-from hearthcast.llm.spans import covered, cut_spans, merge_spans, read_spans
+from hearthcast.llm.spans import covered, cut_spans, merge_spans, read_keyed_spans
 from hearthcast.llm.suffix_array import common_prefixes, suffix_array
 from hearthcast.storage import materialize, stored_result
 
 MIN_BYTES = 400
 
-# One suffix array takes about this many segments. An anchor with more is split up window by window.
+# One suffix array takes about this many segments. An anchor with more is divided again.
 SEGMENTS_PER_ARRAY = 2000
 
+# With each division, a window has this many times fewer probes to choose from.
+_NARROWING = 17
+
 _WINDOWS_AT_ONCE = 1 << 16
 _SYMBOL_BYTES = 8
 _SEGMENT = ("anchor", "digest")
 _SEGMENT_COLUMNS = ("start", "stop", "lead", *_SEGMENT, "copies", "reach")
 
 
-def _segments(content: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _segments(content: bytes, min_bytes: int, probe: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays of start, stop, lead (bytes before the anchor), anchor, digest, copies and reach.
 
     Periodic text repeats one segment many times in a row. That is one entry, which ends at ``reach``.
     """
-    probe = min_bytes // 3
     for base in range(0, len(content) - min_bytes + 1, _WINDOWS_AT_ONCE):
         block = content[base : base + _WINDOWS_AT_ONCE + min_bytes - 1]
         hashes = rolling_hashes(byte_hashes(block), probe)
@@ -51,17 +57,16 @@ def _segments(content: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]
         after = np.append(first[1:], len(digests))
         at = chosen[starts[first]]
         identity = hashes[at].view(np.int64), digests[first].view(np.int64)
-        yield base + starts[first], base + stops[first], at - starts[first], *identity, after - first, base + stops[
-            after - 1
-        ]
+        reach = base + stops[after - 1]
+        yield base + starts[first], base + stops[first], at - starts[first], *identity, after - first, reach
 
 
-def _list_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _list_segments(batches: Iterator[pa.RecordBatch], min_bytes: int, probe: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "content"):
         parts = [
             (np.full(len(columns[0]), number), *columns)
             for number, content in enumerate(values(batch["content"]))
-            for columns in _segments(content, min_bytes)
+            for columns in _segments(content, min_bytes, probe)
         ]
         if parts:
             numbers, *columns = map(np.concatenate, zip(*parts))
@@ -111,32 +116,32 @@ def _compare(segments: pa.Table, min_bytes: int) -> pa.Table:
     return named.append_column("from", pa.array(starts[first])).append_column("to", pa.array(starts[last] + min_bytes))
 
 
-def _compare_crowded(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """The same for anchors too crowded for one array: each window is grouped by its own content instead."""
-    placed = segments.withColumn("from", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)))
-    window = F.xxhash64(F.substring("content", F.col("from") + 1, min_bytes))
-    windows = materialize(placed.select(*_SEGMENT, F.col("from").cast("long"), window.alias("window")))
-    twice = materialize(windows.groupBy("anchor", "window").count().where("count > 1"))
-    return windows.join(twice, ["anchor", "window"]).select(*_SEGMENT, "from", (F.col("from") + min_bytes).alias("to"))
-
-
-def _repeated_ranges(docs: DataFrame, distinct: DataFrame, min_bytes: int, segments_per_array: int) -> DataFrame:
+def _repeated_ranges(
+    texts: DataFrame, distinct: DataFrame, min_bytes: int, probe: int, segments_per_array: int
+) -> DataFrame:
     """``row``, ``start`` and ``stop`` of the repeats in segments that occur once, but share their anchor."""
     rivals = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1"))
     total, most = rivals.agg(F.sum("rivals"), F.max("rivals")).first()
     contested = maybe_among(distinct, rivals, "anchor").join(rivals, "anchor")
     wanted = materialize(contested.select(*_SEGMENT, "rivals", "n", "first.*"))
-    segments = read_spans(docs, wanted).select(*_SEGMENT, "rivals", "lead", "content")
-    crowded = F.col("rivals") > segments_per_array
+    segments = read_keyed_spans(texts, wanted).select(*_SEGMENT, "rivals", "lead", "content")
+    # A probe as long as the window has no rivals, except where two hashes collide.
+    has_crowds = (most or 0) > segments_per_array and probe < min_bytes
+    crowded = (F.col("rivals") > segments_per_array) & F.lit(has_crowds)
+    if has_crowds:
+        segments = materialize(segments)
     array = F.pmod("anchor", F.lit(math.ceil((total or 1) / segments_per_array)))
     # The fixed number of partitions keeps this costly work from being packed into few tasks.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arrays = segments.where(~crowded).withColumn("array", array).repartition(tasks, "array").groupBy("array")
     ranges = arrays.applyInArrow(
         lambda table: _compare(table, min_bytes), "anchor long, digest long, from long, to long"
     )
-    if (most or 0) > segments_per_array:
-        ranges = ranges.unionByName(_compare_crowded(segments.where(crowded), min_bytes))
+    if has_crowds:
+        crowds = segments.where(crowded).select(F.struct(*_SEGMENT).alias("row"), "content")
+        longer = min_bytes - (min_bytes - probe) // _NARROWING
+        within_crowds = _removals(crowds, min_bytes, longer, segments_per_array)
+        ranges = ranges.union(within_crowds.select("row.*", F.inline("spans")))
     placed = wanted.where("n = 1").select(*_SEGMENT, "row", "start").join(materialize(ranges), list(_SEGMENT))
     return placed.select(
         "row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop")
@@ -144,17 +149,17 @@ def _repeated_ranges(docs: DataFrame, distinct: DataFrame, min_bytes: int, segme
 
 
 @stored_result
-def _removals(docs: DataFrame, min_bytes: int, segments_per_array: int) -> DataFrame:
-    keyed = keyed_content(docs)
+def _removals(keyed: DataFrame, min_bytes: int, probe: int, segments_per_array: int) -> DataFrame:
+    """Each ``row`` whose ``content`` has repeats, with their ``spans``."""
     schema = ", ".join([f"row {type_of(keyed, 'row')}", *(f"{name} long" for name in _SEGMENT_COLUMNS)])
-    segments = materialize(keyed.mapInArrow(partial(_list_segments, min_bytes=min_bytes), schema))
+    segments = materialize(keyed.mapInArrow(partial(_list_segments, min_bytes=min_bytes, probe=probe), schema))
     recurring = segments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
     candidates = materialize(maybe_among(segments, recurring, "anchor"))
     first = F.min(F.struct("row", "start", "stop", "lead")).alias("first")
     distinct = materialize(candidates.groupBy(*_SEGMENT).agg(F.sum("copies").alias("n"), first))
     copied = candidates.join(distinct.where("n > 1").select(*_SEGMENT), list(_SEGMENT))
     whole = copied.select("row", "start", F.col("reach").alias("stop"))
-    return merge_spans(whole.union(_repeated_ranges(docs, distinct, min_bytes, segments_per_array)))
+    return merge_spans(whole.union(_repeated_ranges(keyed, distinct, min_bytes, probe, segments_per_array)))
 
 
 def remove_repeats(
@@ -166,11 +171,11 @@ def remove_repeats(
     another document, or in the same one, overlaps included. All occurrences go, so repeated rows lose
     their whole text. Strings never cross documents. A text under ``min_bytes`` stays, and a null one is
     empty. ``kept`` is binary, as a cut may fall inside a character. Copies of a segment are recognized
-    by 128 bits of hash.
+    by their anchor and a 64-bit digest. A very long text is hashed in blocks, and held whole only to cut it.
     """
     if min_bytes < 2 * _SYMBOL_BYTES:
         raise ValueError(f"min_bytes must be {2 * _SYMBOL_BYTES} or more.")
-    return cut_spans(docs, _removals(docs, min_bytes, segments_per_array)).select(
+    return cut_spans(docs, _removals(keyed_content(docs), min_bytes, min_bytes // 3, segments_per_array)).select(
         F.col("row.id").alias("doc_id"),
         F.length("content").cast("long").alias("n_bytes"),
         covered("spans").alias("n_removed"),

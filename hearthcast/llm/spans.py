@@ -34,9 +34,14 @@ def _between(start: Column, stop: Column) -> Column:
 
 def read_spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The stored table ``wanted``, which has ``row``, ``start`` and ``stop``, with those bytes as ``content``."""
+    return read_keyed_spans(keyed_content(docs), wanted)
+
+
+def read_keyed_spans(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The same from any table of ``row`` and ``content``."""
     others = [name for name in wanted.columns if name != "row"]
     requests = wanted.groupBy("row").agg(F.collect_list(F.struct(*others)).alias("requests"))
-    sources = maybe_among(keyed_content(docs), wanted, "row").dropDuplicates(["row"])
+    sources = maybe_among(texts, wanted, "row").dropDuplicates(["row"])
     filled = F.transform("requests", lambda one: one.withField("content", _between(one["start"], one["stop"])))
     return sources.join(requests, "row").select(F.inline(filled))
 

@@ -59,6 +59,7 @@ def test_removal_equals_brute_force(spark, width, segments_per_array):
 def test_the_job_equals_brute_force(spark, tiny_tables):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny_tables, "documents")]
     expected = [
-        (*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in plain_removal(rows, 400)
+        (*counts, len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
+        for *counts, spans, kept in plain_removal(rows, 400)
     ]
     assert bag_of(queries.repeated_bytes(spark, tiny_tables)) == Counter(expected)

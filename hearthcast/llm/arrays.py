@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 21
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in runs that hold about ``SLICE_BYTES`` of ``column``, or one longer value."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, times: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs that hold about ``times * SLICE_BYTES`` of ``column``, or one longer value."""
     for batch in batches:
         if batch.num_rows:
-            filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // SLICE_BYTES
+            filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // (times * SLICE_BYTES)
             for start, stop in pairwise([*run_starts(filled), batch.num_rows]):
                 yield batch.slice(start, stop - start)
 
@@ -50,16 +50,16 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(
-    data: np.ndarray, bounds: np.ndarray, is_gap: np.ndarray, is_cut: np.ndarray | None = None
+    data: np.ndarray, bounds: np.ndarray, is_gap: np.ndarray, cuts: np.ndarray | None = None
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of the texts in ``flat_bytes`` form, and the bounds of each text among the words.
 
-    Bytes marked ``is_gap`` separate words and are dropped; one marked ``is_cut`` begins a new word.
+    Bytes marked ``is_gap`` separate words and are dropped; a new word also begins at each of the places ``cuts``.
     """
     opens = np.append(True, is_gap)
     opens[bounds] = True
-    if is_cut is not None:
-        opens[:-1] |= is_cut
+    if cuts is not None:
+        opens[cuts] = True
     opens = opens[:-1] & ~is_gap
     letters = data[~is_gap]
     ends = np.append(np.flatnonzero(opens[~is_gap]), len(letters))

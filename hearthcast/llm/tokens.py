@@ -4,14 +4,16 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from hearthcast.llm.arrays import flat_bytes, list_array, offsets, slices, split_words
 from hearthcast.llm.rows import type_of
@@ -31,8 +33,8 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 64
+_STOPS = ",.;:!?"
+_CACHE_BYTES = 48 << 20
 _WORDS_AT_ONCE = 512
 
 
@@ -41,6 +43,14 @@ def read_definition(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _is_among(data: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
 class TextEncoder:
     """One task's tokenizer."""
 
@@ -50,19 +60,16 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the bounds of each text among them."""
-        ids = [self._ids(text) for text in texts.to_pylist()]
+        ids = [_ids(self.tokenizer, text) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets([len(own) for own in ids])
 
 
 class WordEncoder(TextEncoder):
     """The same for a word-level BPE, several times faster: a bounded cache holds the ids of each word.
 
-    No pre-token of such a tokenizer crosses white space, or goes on from a letter to a comma or full stop.
+    No pre-token of such a tokenizer crosses white space, or goes on from a letter to a punctuation mark.
     """
 
     @staticmethod
@@ -74,57 +81,79 @@ class WordEncoder(TextEncoder):
             and (parsed["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
             and bool(model.get("end_of_word_suffix"))
             and not model.get("dropout")
-            and not any(one["single_word"] or set(one["content"]) & set(" \t\n\v\f\r,.") for one in added)
+            and not any(one["single_word"] or set(one["content"]) & set(whitespace + _STOPS) for one in added)
         )
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+        self._merges_only = Tokenizer(self.tokenizer.model)
+        self._merges_only.pre_tokenizer = WhitespaceSplit()
         vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = list_array(np.empty(0, ID_TYPE), [0])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        is_cut = (data == ord(",")) | (data == ord("."))
-        is_cut[1:] &= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
-        words, word_bounds = split_words(data, bounds, (data == 0x20) | ((data >= 0x09) & (data <= 0x0D)), is_cut)
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        by_word = list_array(np.frombuffer(b"".join(packed), ID_TYPE), offsets(sizes)).take(words.indices)
+        raw = data.tobytes()
+        stops = np.flatnonzero(_is_among(raw, _STOPS)[2:]) + 2
+        before, last = data[stops - 2], data[stops - 1]
+        # In UTF-8 the small letters of Latin-1 are C3 9F to C3 BF, but for the division sign.
+        after_letter = _is_among(last.tobytes(), ascii_letters) | ((before == 0xC3) & (last >= 0x9F) & (last != 0xB7))
+        words, word_bounds = split_words(data, bounds, _is_among(raw, whitespace), stops[after_letter])
+        places = self._look_up(words.dictionary.view(pa.large_string()))
+        by_word = self._known_ids.take(places).take(words.indices)
         return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[word_bounds].astype(np.int64)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = {place: words[place].decode() for place, ids in enumerate(packed) if ids is None}
-        for places in batched(sorted(new, key=lambda place: new[place].isalpha()), _WORDS_AT_ONCE):
-            if len(self._known) >= _CACHED_WORDS:
-                self._known.clear()
-            for place, ids in zip(places, self._encode_words([new[place] for place in places])):
-                packed[place] = ids
-                if len(words[place]) <= _CACHED_WORD_BYTES:
-                    self._known[words[place]] = ids
-        return packed
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Words of letters alone go as one text, where their last tokens tell them apart."""
-        ends = ()
-        if "".join(words).isalpha():
-            ids = self._ids(" ".join(words))
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            ends = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words)), "right")
-        raw = ids.tobytes()
-        return [raw[start:stop] for start, stop in pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])]
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the cache, to which the new ones are added."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        is_ascii = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        known_words, known_ids, n_known = [self._known_words], [self._known_ids], len(self._known_words)
+        for is_own, encode in (
+            (is_ascii, self._encode_ascii_letters),
+            (is_letters & ~is_ascii, self._encode_letters),
+            (~is_letters, self._encode_any),
+        ):
+            new = np.flatnonzero(is_own & (places < 0))
+            places[new], n_known = n_known + np.arange(len(new)), n_known + len(new)
+            for start in range(0, len(new), _WORDS_AT_ONCE):
+                known_words.append(words.take(new[start : start + _WORDS_AT_ONCE]))
+                known_ids.append(encode(known_words[-1].to_numpy(zero_copy_only=False).tolist()))
+        self._known_words, self._known_ids = pa.concat_arrays(known_words), pa.concat_arrays(known_ids)
+        return places
+
+    def _by_pre_token(self, tokenizer: Tokenizer, text: str) -> pa.ListArray:
+        ids = _ids(tokenizer, text)
+        return list_array(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_ascii_letters(self, words: list[str]) -> pa.ListArray:
+        """Such a word is a single pre-token: itself in lower case."""
+        return self._by_pre_token(self._merges_only, " ".join(words).lower())
+
+    def _encode_letters(self, words: list[str]) -> pa.ListArray:
+        """Such a word has one pre-token at least, and hardly ever more."""
+        ids = self._by_pre_token(self.tokenizer, " ".join(words))
+        return ids if len(ids) == len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> pa.ListArray:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
+        return list_array(np.array(encoding.ids, ID_TYPE), bounds)
 
 
 def _cut(
     batches: Iterator[pa.RecordBatch], kind: type[TextEncoder], definition: str, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", times=3):
         encoder = encoder or kind(definition)
         ids, bounds = encoder.encode(batch["text"])
         ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1

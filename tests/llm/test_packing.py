@@ -22,7 +22,7 @@ WORD_LEVEL = "word_bpe_49k.json"
 
 FRAGMENTS = [
     *"aZé İΣ\n\t\r\v\x1c\x85\xa0\u2003.,!'1²你🙂\x00\u0301\u030c\u0338",
-    *("J", "'s", "'RE", "word", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"),
+    *("J", "÷", "ß", ";", "?", "'s", "'RE", "word", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"),
 ]
 
 

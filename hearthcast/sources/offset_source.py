@@ -190,12 +190,11 @@ class _TopicReader(DataSourceStreamReader):
     def __init__(self, settings: dict):
         self._settings = settings
         self._topic = TopicFiles(settings["topic"])
-        self._position = settings["position"] or self.initialOffset()
+        self._position = self.initialOffset()
         self._extents = joined_extents(settings["extents"])
         self._first_offsets: dict[int, int] = {}
         self._dropped: dict[str, list] | None = None
         self._blocks: dict[str, list[_Block]] = {}
-        self._has_planned = False
 
     def initialOffset(self) -> dict:
         return {"topic": self._settings["topic"], "next": {}, "lost": {}, "arrival": [0, ""]}
@@ -220,10 +219,9 @@ class _TopicReader(DataSourceStreamReader):
         self._dropped, self._first_offsets = dropped, self._topic.first_offsets()
 
     def latestOffset(self) -> dict:
-        """The end of the next micro-batch. While the file ``hold`` exists there is none, but a run gets its first."""
-        if self._has_planned and self._settings["hold"] and can_open(self._settings["hold"]):
+        """The end of the next micro-batch. While the file ``hold`` exists there is none."""
+        if self._settings["hold"] and can_open(self._settings["hold"]):
             return self._position
-        self._has_planned = True
         self._look_for_messages()
         before, lost, starts = self._position["next"], dict(self._position["lost"]), {}
         for partition, extent in self._extents.items():
@@ -243,8 +241,9 @@ class _TopicReader(DataSourceStreamReader):
         return self._position
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        if not self._has_planned:
-            self._position, self._has_planned = end, True
+        if self._dropped is None:
+            # After a restart Spark begins by planning its last micro-batch again, which tells the position.
+            self._position = end
             self._look_for_messages()
         rows = sorted((int(name), start["next"].get(name, _LEAST), stop) for name, stop in end["next"].items())
         rows = [(partition, max(low, self._first_offsets.get(partition, low)), stop) for partition, low, stop in rows]

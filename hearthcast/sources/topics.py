@@ -10,6 +10,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from urllib.parse import parse_qsl, urlsplit
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ HOLD_KEY = "hold"
 
 _SETTINGS_FILE = "_topic.json"
 
+_sessions_with_source: WeakSet[SparkSession] = WeakSet()
+
 
 def _message_id(partition: Column, offset: Column) -> Column:
     return partition * OFFSETS_PER_PARTITION + offset
@@ -247,25 +250,23 @@ class FolderTopic(Topic):
             raise ValueError(f"A stream starts at {EARLIEST!r} or {LATEST!r}, not at {start!r}.")
         options = dict(self.options)
         max_messages = int(options.pop("maxOffsetsPerTrigger", 0)) or max_messages
-        if progress_dir is None and (start == LATEST or max_messages):
-            raise ValueError("A stream needs its progress folder to start at the latest offset or limit its batches.")
+        if progress_dir is None and start == LATEST:
+            raise ValueError("Starting at the latest offset needs a folder to remember that offset in.")
         uri, planned = self._files.qualified(self.path), _planned_positions(self._files, progress_dir)
-        position = next((one for one in planned if one.get("topic") == uri), None)
+        has_taken_offsets = any(one.get("topic") == uri for one in planned)
         has_taken_files = any("logOffset" in one for one in planned)
-        if not position and (options or has_taken_files or self._is_file_sink() or not can_open(uri)):
+        if not has_taken_offsets and (options or has_taken_files or self._is_file_sink() or not can_open(uri)):
             messages = self._stream_files(options, max_messages)
-        elif planned and not position:
+        elif planned and not has_taken_offsets:
             raise ValueError(f"{progress_dir} holds the progress of a stream that does not read {self.path}.")
         else:
-            messages = self._stream_offsets(uri, progress_dir, position, max_messages, follow)
+            messages = self._stream_offsets(uri, progress_dir, max_messages, follow)
         if start == EARLIEST:
             return messages
         ends = self.offset_ranges().select("topic_partition", F.col("end_offset").alias("start_offset"))
         return from_offsets(messages, remember_offsets(ends, progress_dir))
 
-    def _stream_offsets(
-        self, uri: str, progress_dir: str | None, position: dict | None, max_messages: int | None, follow: bool
-    ) -> DataFrame:
+    def _stream_offsets(self, uri: str, progress_dir: str | None, max_messages: int | None, follow: bool) -> DataFrame:
         hold = ""
         if progress_dir:
             self._files.make_folder(progress_dir)
@@ -275,13 +276,14 @@ class FolderTopic(Topic):
             "topic": uri,
             "measured": max(TopicFiles(uri).listing()[1].values(), default=[0, ""]),
             "extents": self._ledger()["extents"],
-            "position": position,
             "max_messages": max_messages,
             "follow": follow,
             "hold": hold,
             "cores": self.spark.sparkContext.defaultParallelism,
         }
-        self.spark.dataSource.register(TopicSource)
+        if self.spark not in _sessions_with_source:
+            self.spark.dataSource.register(TopicSource)
+            _sessions_with_source.add(self.spark)
         reader = self.spark.readStream.format(TopicSource.name()).schema(ENVELOPE_SCHEMA)
         return reader.option("settings", json.dumps(settings)).load().withMetadata("topic_offset", {HOLD_KEY: hold})
 
@@ -332,8 +334,11 @@ class FolderTopic(Topic):
         sequence_no = F.col("place").cast("long") + ledger["n_appended"]
         partition = literal_array(ends, "struct<number: long, end: long>")[(sequence_no % len(ends)).cast("int")]
         offset = partition["end"] + F.expr(f"place div {len(ends)}")
+        # The messages of one append share their time, so their ids keep the order in which they were sent.
+        # Beside messages that came with ids of their own, that could clash.
+        is_all_dealt = sum(extent.count for extent in self._extents(ledger).values()) == ledger["n_appended"]
         stamps = {
-            "message_id": _message_id(partition["number"], offset),
+            "message_id": sequence_no if is_all_dealt else _message_id(partition["number"], offset),
             "topic_partition": partition["number"],
             "topic_offset": offset,
             "record_ts": F.timestamp_millis(F.unix_millis(F.current_timestamp())),
@@ -399,10 +404,9 @@ def is_expired() -> Column:
 
 
 def _planned_positions(files: Files, progress_dir: str | None) -> list[dict]:
-    """Where each source of a query ended in its newest micro-batch.
+    """Where each source of a query ended in its newest micro-batch, which tells what kind of source it was.
 
-    Spark does not tell a Python source this after a restart, so it is read from the checkpoint, whose
-    entries hold a version, settings and then one line for each source.
+    An entry of Spark's checkpoint holds a version, settings and then one line for each source.
     """
     log = f"{progress_dir}/checkpoint/offsets"
     batches = [int(name) for name in files.children(log) if name.isdigit()] if progress_dir else []

@@ -5,15 +5,14 @@ Every path is a Hadoop URI, so the same code works on a local disk, HDFS or an o
 
 import json
 import tempfile
-import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from pathlib import Path
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -180,7 +179,13 @@ class Files:
         """Rename a file over another, so that a reader gets the one or the other."""
         system, location = self._locate(source)
         place = self._hadoop.Path(target)
-        if not system.rename(location, place):
+        if system.getUri().getScheme() == "file":
+            # On a local disk Hadoop would delete the target first. Its checksum file would not fit the new content.
+            new, old = (Path(system.makeQualified(one).toUri().getPath()) for one in (location, place))
+            for file in (new, old):
+                file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+            new.replace(old)
+        elif not system.rename(location, place):
             options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             options[0] = self._hadoop.Options.Rename.OVERWRITE
             self._hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(location, place, options)
@@ -209,16 +214,8 @@ class Files:
         self.replace(staged, path)
 
     def read_published(self, path: str, default: Any = None) -> Any:
-        """A published document, or ``default`` if there is none.
-
-        A local disk keeps a file's checksum beside it and renames the two in turn, so a read may need a retry.
-        """
-        for pause_seconds in (0.05, 0.2, 1):
-            try:
-                return self.read_json(path) if self.exists(path) else default
-            except Py4JJavaError:
-                time.sleep(pause_seconds)
-        return self.read_json(path)
+        """A published document, or ``default`` if there is none."""
+        return self.read_json(path) if self.exists(path) else default
 
     def write_json(self, path: str, document: Any) -> None:
         system, location = self._locate(path)

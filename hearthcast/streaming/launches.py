@@ -8,8 +8,10 @@ status every second, and looks for a request to stop. One whose status has not b
 import logging
 import time
 import uuid
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from hearthcast.storage import Files
@@ -59,10 +61,18 @@ class Launches:
         launch = launch or int(self.files.last_child(self.path, "[0-9]*") or 0)
         if not launch:
             return None
-        status = Status(**self.files.read_published(f"{self.folder(launch)}/status.json"))
+        status = Status(**self._read_status(f"{self.folder(launch)}/status.json"))
         has_died = status.state == RUNNING and time.time() - status.renewed_at > LEASE_SECONDS
         return replace(status, state=DIED) if has_died else status
 
+    def _read_status(self, path: str) -> dict:
+        """Some file systems replace a file in two steps, between which it cannot be read."""
+        for pause_seconds in (0.05, 0.2, 0.5, 1.3):
+            with suppress(Py4JJavaError):
+                return self.files.read_json(path)
+            time.sleep(pause_seconds)
+        return self.files.read_json(path)
+
     def stop(self, grace_seconds: float = GRACE_SECONDS) -> Status | None:
         """Have the running scorer stop, wherever it runs, and give its last status; None if none was running."""
         status = self.status()
@@ -88,15 +98,14 @@ class Launches:
             raise AlreadyRunning(f"Launch {status.launch} in {self.path} has just been started.") from rival
         finally:
             self.files.remove_own(staged)
-        return Lease(self, status, before)
+        return Lease(self, status)
 
 
 class Lease:
     """One launch's right to run."""
 
-    def __init__(self, launches: Launches, status: Status, predecessor: Status | None):
+    def __init__(self, launches: Launches, status: Status):
         self.launch = status.launch
-        self.predecessor = predecessor
         self._launches = launches
         self._status = status
 

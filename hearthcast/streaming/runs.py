@@ -148,7 +148,7 @@ class Run(StreamingQueryListener):
         with self._lock:
             if "addBatch" not in progress.durationMs or progress.batchId <= self._last_batch:
                 return
-            position = json.loads(progress.json)["sources"][0]["endOffset"] or {}
+            position = json.loads(progress.json)["sources"][0]["endOffset"] if self._can_hold else {}
             ends, lost = ({int(key): n for key, n in position.get(name, {}).items()} for name in ("next", "lost"))
             for partition, n_lost in lost.items() - self.lost_offsets.items():
                 log.warning("In partition %d, %d offsets have expired unread so far", partition, n_lost)
@@ -175,10 +175,11 @@ class Run(StreamingQueryListener):
     def _await_end(self) -> str:
         while not self.query.awaitTermination(0.001):
             self._watch(self)
-            if time.monotonic() >= self._due_at:
-                self.request_stop()
             # The request is read before the status, so a held source cannot have planned a micro-batch since.
             asked_after, status = self._stop_after_batch, self.query.status
+            if time.monotonic() >= self._due_at and (status["isDataAvailable"] or _is_at_rest(status)):
+                # The first micro-batch has been planned by now, if there is any.
+                self.request_stop()
             is_drained = self._ends_when_idle and not status["isDataAvailable"]
             if _is_at_rest(status) and (is_drained or asked_after is not None):
                 break

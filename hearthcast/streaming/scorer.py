@@ -109,14 +109,10 @@ class Scorer:
         return self._start(lambda launch: answer, schedule)
 
     def _start(self, answer_of: Callable[[int], Answer], schedule: Schedule, model_path: str | None = None) -> Run:
-        # Opening the topic may take a scan, which must not count against the lease. So that is done first,
-        # and done again only if another launch has moved the position meanwhile.
-        before = self.launches.status()
+        # Opening the topic may take a scan, which must not count against the lease.
         requests = schedule.stream(self.requests, self.folder, self.start_at)
         lease = self.launches.claim(model_path)
         try:
-            if lease.predecessor != before:
-                requests = schedule.stream(self.requests, self.folder, self.start_at)
             writer = self.replies.writer(answer_of(lease.launch)(requests)).queryName(f"scorer of {self.folder}")
             run = Run(writer, [requests], self.folder, schedule, watch=lease.watch)
         except BaseException:

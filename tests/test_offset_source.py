@@ -29,8 +29,9 @@ class Consumer:
         self.position = self.reader.initialOffset()
 
     def restart(self):
-        settings = json.dumps(self.settings | {"position": self.position})
-        self.reader = TopicSource({"settings": settings}).streamReader(None)
+        self.reader = TopicSource({"settings": json.dumps(self.settings)}).streamReader(None)
+        if self.position:
+            self.reader.partitions(self.start, self.position)
 
     def plan(self):
         self.start, self.position = self.position, json.loads(json.dumps(self.reader.latestOffset()))
@@ -88,11 +89,12 @@ def test_the_position_does_not_grow_with_the_files_and_late_offsets_are_delivere
     assert len(sizes) == 1 and consumer.offsets() == [201, 999] and consumer.offsets() == []
 
 
-def test_a_hold_keeps_back_all_but_a_runs_first_batch(tmp_path):
+def test_a_hold_keeps_back_the_next_batch(tmp_path):
     write(tmp_path / "topic/a.parquet", [message(n, "x") for n in range(4)])
-    (tmp_path / "hold").touch()
     consumer = Consumer(tmp_path / "topic", max_messages=2, hold=f"file:{tmp_path}/hold")
-    assert consumer.offsets() == [0, 1] and consumer.offsets() == [] and consumer.start == consumer.position
+    assert consumer.offsets() == [0, 1]
+    (tmp_path / "hold").touch()
+    assert consumer.offsets() == [] and consumer.start == consumer.position
     (tmp_path / "hold").unlink()
     assert consumer.offsets() == [2, 3]
 

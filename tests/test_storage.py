@@ -1,5 +1,7 @@
 """Reading tables evenly, and the intermediate results kept on shared storage."""
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -82,3 +84,13 @@ def test_a_stream_leaves_no_intermediate_tables(spark, tiny_tables, tmp_path):
     before = set(shared.glob("*"))
     assert live_monitoring.stream_error_alerts(spark, tiny_tables, str(tmp_path)).count()
     assert set(shared.glob("*")) == before
+
+
+def test_a_published_document_is_never_missing_or_half_written(spark, tmp_path):
+    files, path = storage.Files(spark), tmp_path / "status.json"
+    files.publish_json(str(path), 0)
+    with ThreadPoolExecutor(1) as pool:
+        publishing, seen = pool.submit(lambda: [files.publish_json(str(path), n) for n in range(30)]), []
+        while not publishing.done():
+            seen.append(json.loads(path.read_text()))
+    assert seen == sorted(seen) and files.read_published(str(path)) == 29 and [*tmp_path.iterdir()] == [path]

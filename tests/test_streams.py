@@ -64,15 +64,16 @@ def test_with_late_messages_restarts_and_a_crash(spark, tables, own_tables, tmp_
         add_messages(own_tables, name, messages)
     commit = tmp_path / "out/checkpoint/commits/0"
     if job in FILE_SINKS:
-        # The sink has written the micro-batch. Without its commit, Spark must run it again.
+        # The sink has written the last micro-batch. Without its commit, Spark must run it again.
         job(spark, str(own_tables), out_dir)
+        commit = max(commit.parent.glob("[0-9]"))
         commit.unlink()
-        commit.with_name(".0.crc").unlink(missing_ok=True)
+        commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
     else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the commit"):
             patch.setattr(StreamJob, "_process", crash_before_commit)
             job(spark, str(own_tables), out_dir)
-    assert (tmp_path / "out/checkpoint/offsets/0").exists() and not commit.exists()
+    assert (tmp_path / "out/checkpoint/offsets" / commit.name).exists() and not commit.exists()
     for name, messages in late.items():
         add_messages(own_tables, name, messages)
     assert_matches_sql(job(spark, str(own_tables), out_dir), STREAM_JOBS[job], tables)

@@ -246,7 +246,8 @@ def encode_documents(
     ``definition`` comes from ``read_tokenizer``. No token is added, nothing is truncated or padded, and
     the string of a special token becomes that token. A null or empty text has no ids, and bytes that
     are no UTF-8 count as U+FFFD. ``round_trip`` adds the ``decoded`` ids. Only documents that hold a
-    shared chunk are shuffled.
+    shared chunk are shuffled. Repeated rows get equal ids, and a very long text is encoded whole, in
+    arrays of some ten times its size.
     """
     docs = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     occurrences = _shared_chunks(docs, chunk_bytes)

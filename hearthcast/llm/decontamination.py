@@ -121,7 +121,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, **search) -> DataFrame
     ``shingle_words`` (3) is sure to stay whole. ``block_bytes`` bounds each broadcast.
 
     A null text has no words. An item without words matches nothing, one with a null id hits words but
-    is not listed, and repeated items count once. Repeated documents each get the same answer.
+    is not listed, and repeated items count once. Repeated documents each get the same answer. A very
+    long text is searched whole, as one array of its words.
     """
     counted = docs.select(row_key().alias("row"), F.regexp_count("text", F.lit(WORD)).alias("n_words"))
     joined = left_join_few(counted, _hits(docs, items, **search), "row").withColumn("spans", or_no_spans("spans"))

@@ -311,7 +311,8 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     position. An exact passage of ``min_words`` words or more always goes whole, wherever it begins and
     ends. Words are split at ASCII white space and A-Z is lower-cased.
     Texts under ``min_words`` stay as they are, and a null one becomes empty. Rows with the same id and
-    text are one document and get the same result. Exact copies are recognized by a 64-bit hash.
+    text are one document and get the same result. Exact copies are recognized by a 64-bit hash. A very
+    long text is read whole, and takes some twenty times its size while its words are hashed.
     """
     if settings.min_words < settings.shingle_words:
         raise ValueError("min_words must be at least shingle_words.")

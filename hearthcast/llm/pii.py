@@ -169,7 +169,8 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     A span is (kind, start, stop, score) in code points, sorted by start and then by kind as in
     ``RECOGNIZERS``. Valid matches of the ``BASE_KINDS`` are always reported; other kinds need
     ``min_score``. Spans that overlap are replaced together by one ``<KIND>``, that of the first.
-    A null or empty text has no spans and stays as it is.
+    A null or empty text has no spans and stays as it is. Repeated rows get equal results, and a very long
+    text is searched whole, in a few times its size.
     """
     scanned = docs.select("doc_id", "text", _findings(min_score).alias("found"))
     spans = F.coalesce("found.spans", F.array().cast(scanned.schema["found"].dataType["spans"].dataType))

@@ -109,7 +109,11 @@ def quality_score(model: BoostedTrees) -> Column:
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``accepted`` (a score of ``threshold`` or more) of each document, without a shuffle."""
+    """``doc_id``, ``score`` and ``accepted`` (a score of ``threshold`` or more) of each document, without a shuffle.
+
+    A null text scores as an empty one, and repeated rows get equal scores. A very long text is measured
+    whole, and takes some twenty times its size meanwhile.
+    """
     scored = docs.select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("accepted", F.col("score") >= threshold)
 

@@ -88,7 +88,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the least id
     that links reach; null only if all those ids are. Texts without words, null ones too, share the
-    fingerprint 0. Repeated rows are members of one group.
+    fingerprint 0. Repeated rows are members of one group. A very long text is read whole, and takes
+    some twenty times its size while its words are hashed.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         F.col("row.id").alias("doc_id"),

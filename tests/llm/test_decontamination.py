@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 import string
@@ -7,7 +8,7 @@ import pytest
 
 from hearthcast.llm import decontamination, queries, queries_sql
 from tests.llm.support import bag_of, documents, edited, odd_documents, prose, runs_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, read_rows
 
 
 def words_of(text):
@@ -79,3 +80,13 @@ def test_only_contaminated_rows_are_dropped(spark, items):
 
 def test_the_job_equals_its_sql(spark, tables):
     assert_matches_sql(queries.benchmark_overlap(spark, tables), queries_sql.BENCHMARK_OVERLAP, tables)
+
+
+def test_the_job_equals_brute_force(spark, tiny_tables):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny_tables, "documents")]
+    items = [(row["item_id"], row["text"]) for row in read_rows(tiny_tables, "benchmark")]
+    expected = [
+        (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), n_hit > 0)
+        for doc_id, n_words, n_hit, _, found in plain_report(rows, items)
+    ]
+    assert bag_of(queries.benchmark_overlap(spark, tiny_tables)) == Counter(expected)

@@ -4,9 +4,10 @@ from itertools import batched, combinations
 
 import pytest
 
-from hearthcast.llm import passages
+from hearthcast.llm import passages, queries
 from hearthcast.llm.passages import Settings, shingle_set
 from tests.llm.support import bag_of, components, documents, edited, odd_documents, prose
+from tests.support import read_rows, rows_of
 
 
 def cleaned(spark, rows, settings=Settings()):
@@ -57,7 +58,7 @@ def test_a_passage_inside_a_line_goes_whole(spark):
     lengths = [24, 25, 26, 37, 50, 51, 80, 200]
     earlier = [(n, f"{prose(100 + n, 300)} {prose(n, size)} end{n}") for n, size in enumerate(lengths)]
     hosts = [(50 + n, f"{prose(200 + n, 30 + n)} ", f" {prose(300 + n, 300)}") for n in range(len(lengths))]
-    later = [(one, f"{head}{prose(n, lengths[n]).replace('a', 'A')}{tail}") for n, (one, head, tail) in enumerate(hosts)]
+    later = [(one, head + prose(n, lengths[n]).replace("a", "A") + tail) for n, (one, head, tail) in enumerate(hosts)]
     expected = [*earlier, later[0], *((one, head + tail) for one, head, tail in hosts[1:])]
     assert cleaned(spark, earlier + later) == Counter(expected)
 
@@ -109,3 +110,17 @@ def test_clusters_equal_brute_force_however_buckets_are_tiled(spark, tile):
     expected = Counter((n, text if n == min(groups[n]) else "") for n, text in enumerate(texts))
     assert len({min(group) for group in groups.values()}) == 4
     assert cleaned(spark, list(enumerate(texts)), Settings(min_words=150, tile=tile)) == expected
+
+
+def test_the_job_flags_every_later_copy_and_leaves_original_texts_alone(spark, tiny_tables):
+    found = {row["doc_id"]: row for row in rows_of(queries.repeated_passages(spark, tiny_tables))}
+    seen = {25: set(), 12: set()}
+    for row in sorted(read_rows(tiny_tables, "documents"), key=lambda row: row["doc_id"]):
+        words, repeats = row["text"].encode().lower().split(), {}
+        for size, earlier in seen.items():
+            windows, n_before = list(zip(*(words[skip:] for skip in range(size)))), len(earlier)
+            earlier.update(windows)
+            repeats[size] = len(earlier) < n_before + len(windows)
+        assert found[row["doc_id"]]["has_repeats"] or not repeats[25]
+        assert found[row["doc_id"]]["text"] == row["text"] or repeats[12]
+    assert any(row["has_repeats"] for row in found.values())

@@ -20,6 +20,8 @@ JOBS = [
     queries.languages,
     queries.token_digests,
     queries.embedding_groups,
+    queries.packed_pieces,
+    queries.infill_examples,
     corpus_pipeline.run,
 ]
 

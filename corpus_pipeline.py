@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All
-but the last return the columns they were given. An empty table passes through all of them.
+but the last return the columns they were given, whatever their names: none can clash with an operator's
+own. Very long texts are processed whole, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -44,13 +44,6 @@ def newest_messages(messages: DataFrame, values: Sequence[str], size: int = RECE
     return newest.agg(F.sort_array(F.collect_list(F.struct(*MESSAGE_ORDER, *values)), asc=False).alias("recent"))
 
 
-def merge_recent(summaries: DataFrame, size: int = RECENT_MESSAGES, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the few summaries that each key has."""
-    return summaries.groupBy(*by).agg(
-        F.sum("total").alias("total"), newest_of(F.collect_list("recent"), size).alias("recent")
-    )
-
-
 def newest_of(lists: Column, size: int) -> Column:
     """The newest ``size`` entries in a list of ``recent`` lists."""
     return F.slice(F.sort_array(F.flatten(lists), asc=False), 1, size)

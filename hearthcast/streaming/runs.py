@@ -38,8 +38,9 @@ BACKLOG_BATCH_SECONDS = 120
 SERVICE_BATCH_SECONDS = 3
 TIMED_BATCH_SHARE = 0.1
 
+# How often a query is looked at when its end is near, and how often otherwise.
 _POLL_SECONDS = 0.02
-_SERVICE_POLL_SECONDS = 0.1
+_WATCH_SECONDS = 0.25
 
 _settings_lock = threading.Lock()
 
@@ -173,6 +174,7 @@ class Run(StreamingQueryListener):
             self._ended.set()
 
     def _await_end(self) -> str:
+        pause_seconds = _POLL_SECONDS
         while not self.query.awaitTermination(0.001):
             self._watch(self)
             # The request is read before the status, so a held source cannot have planned a micro-batch since.
@@ -190,8 +192,10 @@ class Run(StreamingQueryListener):
             if time.monotonic() >= self._force_at:
                 self._cut_short()
                 return FORCED
-            self._news.wait(_SERVICE_POLL_SECONDS if self.schedule.follow else _POLL_SECONDS)
+            # The query comes to rest just after a commit, so that is when it is looked at most often.
+            is_urgent = self._news.wait(pause_seconds) or time.monotonic() >= self._due_at
             self._news.clear()
+            pause_seconds = _POLL_SECONDS if is_urgent else min(2 * pause_seconds, _WATCH_SECONDS)
         return CLEAN
 
     def _cut_short(self) -> None:

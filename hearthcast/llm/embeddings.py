@@ -2,14 +2,19 @@
 
 Each tree halves the space again and again by random hyperplanes. A vector close to a plane spills to
 both sides, so that near neighbours are seldom parted. Vectors are compared within the leaves only.
+
+Many embeddings lie in a narrow cone, which planes through the origin hardly divide. Planes through the
+data's centre do, but they part more neighbours and so need more trees. A bounded sample decides which is
+less work. Planes are not moved to each node's median, as that would scatter a crowd of near copies.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
+from itertools import batched
 from statistics import NormalDist
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,49 +23,98 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import least_linked, list_array, mix, offsets
 from hearthcast.llm.components import component_labels, with_leaders
+from hearthcast.operators.lookup import Lookup
 from hearthcast.storage import materialize, stored_result
 
-_PLANES_PER_LEVEL = 16
-_VECTORS_AT_ONCE = 2048
+SAMPLE_SIZE = 2048
+
+# The trees are searched this many at a time, which bounds the size of one shuffle.
+TREES_PER_PASS = 8
+
+_VECTORS_AT_ONCE = 1024
+_MAX_TREES = 10_000
+
 
+def _kept_together(cosines: np.ndarray, spill: float) -> np.ndarray:
+    """The chance that a plane leaves two directions on one side: it parts them if the overlap lies between them."""
+    normal, grid = NormalDist(), np.cos(np.linspace(math.pi - 1e-3, 0, 200))
+    points = np.arange(0.02, 6, 0.04)
+    weights = 0.08 * np.vectorize(normal.pdf)(points)
+    middle, gap = np.sqrt((1 + grid[:, None]) / 2), np.sqrt((1 - grid[:, None]) / 2)
+    parted = np.maximum(0, 2 * np.vectorize(normal.cdf)((gap * points - spill) / middle) - 1) @ weights
+    return 1 - np.interp(cosines, grid, parted)
 
-class Forest(NamedTuple):
-    """``spill`` is the half-width of the overlap, in standard deviations of a unit vector's projection."""
+
+@dataclass(frozen=True)
+class Forest:
+    """``spill`` is the half-width of the overlap, in standard deviations of a unit vector's projection.
+
+    The planes pass through ``centre``, and for vectors of another length through the origin.
+    """
 
     trees: int
     depth: int
     spill: float
-    seed: int = 0
+    centre: tuple[float, ...] = ()
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, leaf_size: int, spill: float = 0.1) -> "Forest":
         """Deep enough for leaves of ``leaf_size``, with trees to find ``recall`` of the pairs at ``threshold``."""
-        normal = NormalDist()
-        depth = max(1, math.ceil(math.log(max(vectors, 1) / leaf_size) / -math.log(normal.cdf(spill))))
-        # A plane parts a pair if one projection is above the overlap and the other below it.
-        middle, gap = math.sqrt((1 + threshold) / 2), math.sqrt(max(1 - threshold, 1e-12) / 2)
-        points = [(step + 0.5) / 100 for step in range(800)]
-        parted = sum(2 * normal.pdf(z) / 100 * max(0, 2 * normal.cdf((gap * z - spill) / middle) - 1) for z in points)
-        missed = 1 - (1 - parted) ** depth
-        return cls(max(2, math.ceil(math.log(1 - recall) / math.log(max(missed, 1e-12)))), depth, spill)
-
-    def leaves(self, units: np.ndarray) -> pa.ListArray:
-        """The leaves that each unit vector reaches, in all trees. A node's name picks its plane."""
-        owners, names = [], []
-        for tree in range(self.trees):
-            random = np.random.default_rng([self.seed, tree, units.shape[1]])
-            owner, node = np.arange(len(units)), np.full(len(units), random.integers(2**63), np.uint64)
-            for _ in range(self.depth):
-                planes = random.standard_normal((units.shape[1], _PLANES_PER_LEVEL))
-                side = (units @ planes)[owner, node % _PLANES_PER_LEVEL]
-                left, right = side <= self.spill, side >= -self.spill
-                owner = np.concatenate([owner[left], owner[right]])
-                node = mix(np.concatenate([node[left] + 1, node[right] + 2]))
-            owners.append(owner)
-            names.append(node)
-        owner = np.concatenate(owners)
-        ordered = np.concatenate(names).view(np.int64)[np.argsort(owner, kind="stable")]
-        return list_array(ordered, offsets(np.bincount(owner, minlength=len(units))))
+        depth = max(1, math.ceil(math.log(max(vectors, 1) / leaf_size) / -math.log(NormalDist().cdf(spill))))
+        return cls(1, depth, spill)._finding([np.array([threshold])], recall)
+
+    def _finding(self, kinds_of_pairs: Sequence[np.ndarray], recall: float) -> "Forest":
+        """With enough trees for ``recall`` in each kind of pairs, given by their cosines as seen from the centre."""
+        trees = 1
+        for cosines in filter(len, kinds_of_pairs):
+            missed = 1 - _kept_together(np.quantile(cosines, np.linspace(0, 1, 500)), self.spill) ** self.depth
+            while np.mean(missed**trees) > 1 - recall and trees < _MAX_TREES:
+                trees += 1
+        return replace(self, trees=trees)
+
+    def fitted(self, sample: np.ndarray, vectors: int, threshold: float, recall: float, leaf_size: int) -> "Forest":
+        """This forest, or one around the mean of ``sample`` if that is less work for all ``vectors``.
+
+        That one must reach ``recall`` on the sample's own links, and on a pair at ``threshold`` at each of its vectors.
+        """
+        centred = replace(self, centre=tuple(sample.mean(axis=0).tolist()))
+        directions, radii = centred._directions(sample), np.linalg.norm(sample - centred.centre, axis=1)
+        at_threshold = 1 - (1 - threshold) / np.maximum(radii, 1e-9) ** 2
+        linked = (directions @ directions.T)[np.triu(sample @ sample.T >= threshold, 1)]
+        centred = centred._finding([at_threshold, linked], recall)
+
+        def work(forest: Forest) -> float:
+            """A leaf costs each member as much as its shuffle, and that again for every ``leaf_size`` others in it."""
+            tried = range(min(forest.trees, TREES_PER_PASS))
+            sizes = np.unique(replace(forest, trees=len(tried)).leaves(sample)[1], return_counts=True)[1]
+            return forest.trees / len(tried) * sizes @ (1 + (sizes - 1) * vectors / len(sample) / leaf_size)
+
+        return centred if centred.trees < _MAX_TREES and work(centred) < 0.8 * work(self) else self
+
+    def _directions(self, units: np.ndarray) -> np.ndarray:
+        if units.shape[1] != len(self.centre):
+            return units
+        moved = units - self.centre
+        return moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-300)
+
+    @cached_property
+    def _planes(self) -> dict[int, np.ndarray]:
+        return {}
+
+    def leaves(self, units: np.ndarray, trees: Sequence[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Which unit vector reaches which leaf, in ``trees`` or in all. The nodes of a level share their plane."""
+        trees, length = np.array(range(self.trees) if trees is None else trees), units.shape[1]
+        if length not in self._planes:
+            self._planes[length] = np.random.default_rng(length).standard_normal((self.trees, self.depth, length))
+        sides = self._planes[length][trees] @ self._directions(units).T
+        tree, owner = np.divmod(np.arange(len(trees) * len(units)), len(units))
+        node = mix((trees[tree] << 32 | length).astype(np.uint64))
+        for level in range(self.depth):
+            side = sides[tree, level, owner]
+            left, right = side <= self.spill, side >= -self.spill
+            tree, owner = (np.concatenate([one[left], one[right]]) for one in (tree, owner))
+            node = mix(np.concatenate([node[left] + 1, node[right] + 2]))
+        return owner, node.view(np.int64)
 
 
 def _unit_vectors(lists: pa.ListArray) -> np.ndarray:
@@ -70,21 +124,35 @@ def _unit_vectors(lists: pa.ListArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+def _fit_forest(distinct: DataFrame, threshold: float, recall: float, leaf_size: int, sample_size: int) -> Forest:
+    n_vectors = distinct.count()
+    forest = Forest.sized_for(n_vectors, threshold, recall, leaf_size)
+    if not n_vectors:
+        return forest
+    sample = distinct.orderBy(F.xxhash64("embedding")).limit(sample_size).toArrow()["embedding"].combine_chunks()
+    lengths = sample.value_lengths().to_numpy()
+    usual = sample.filter(lengths == np.bincount(lengths).argmax())
+    return forest.fitted(_unit_vectors(usual), n_vectors, threshold, recall, leaf_size)
+
+
+def _route(batches: Iterator[pa.RecordBatch], forest: Forest, trees: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Each row with the ``leaves`` that it reaches in ``trees``."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
             for start in range(0, len(alike), _VECTORS_AT_ONCE):
                 part = alike.slice(start, _VECTORS_AT_ONCE)
-                yield part.append_column("leaves", forest.leaves(_unit_vectors(part["embedding"])))
+                owners, leaves = forest.leaves(_unit_vectors(part["embedding"]), trees)
+                yield part.append_column("leaves", list_array(leaves[np.argsort(owners)], offsets(np.bincount(owners))))
 
 
-def _compare(cell: pa.Table, threshold: float) -> pa.Table:
+def _compare(cell: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     """For each linked vector of a cell: the rows it links to there, and the root of its cluster there.
 
     A pair that shares several leaves belongs to the least of them. So the counts of all cells add up
-    exactly, and no pair is ever emitted.
+    exactly, and no pair is ever emitted. Linked vectors are sent down the trees again to learn their other
+    leaves, which costs less than every copy of every vector carrying them.
     """
     leaf, low, high = (cell[name][0].as_py() for name in ("leaf", "low", "high"))
     nodes, copies, tiles = (cell[name].to_numpy() for name in ("node", "copies", "tile"))
@@ -94,12 +162,11 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
     if low == high:
         close = np.triu(close, 1)
     earlier = defaultdict(lambda: ([], []))
-    leaves = cell["leaves"].combine_chunks()
     for side, (members, linked) in enumerate([(rows, close.any(axis=1)), (columns, close.any(axis=0))]):
-        for place in np.flatnonzero(linked).tolist():
-            for name in leaves[members[place]].as_py():
-                if name < leaf:
-                    earlier[name][side].append(place)
+        if linked.any():
+            owners, names = forest.leaves(units[members[linked]])
+            for place, name in zip(np.flatnonzero(linked)[owners[names < leaf]].tolist(), names[names < leaf].tolist()):
+                earlier[name][side].append(place)
     for some_rows, some_columns in earlier.values():
         if some_rows and some_columns:
             close[np.ix_(some_rows, some_columns)] = False
@@ -110,24 +177,29 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _compare_leaves(routed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _search(distinct: DataFrame, forest: Forest, trees: Sequence[int], threshold: float, tile_size: int) -> DataFrame:
     """No plane parts a crowd of near copies, so a large leaf is cut into tiles, and each pair of tiles is a cell."""
-    placed = routed.withColumn("leaf", F.explode("leaves"))
-    tiles = placed.groupBy("leaf").count().where("count > 1").select(
-        "leaf", F.ceil(F.col("count") / tile_size).alias("tiles")
-    )
-    tiled = placed.join(materialize(tiles), "leaf").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    schema = distinct.withColumn("leaves", F.array().cast("array<long>")).schema.toNullable()
+    routed = materialize(distinct.mapInArrow(partial(_route, forest=forest, trees=trees), schema))
+    placed = routed.withColumn("leaf", F.explode("leaves")).drop("leaves")
+    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    sized = Lookup(sizes.where("tiles > 1"), ["leaf"]).attach(placed, spread_by="node", how="left").fillna({"tiles": 1})
+    tiled = sized.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     ends = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     cells = paired.withColumns(ends).drop("tiles", "other")
-    return cells.groupBy("leaf", "low", "high").applyInArrow(
-        lambda cell: _compare(cell, threshold), "node long, root long, links long"
-    )
+    by_cell = cells.groupBy("leaf", "low", "high")
+    return by_cell.applyInArrow(lambda cell: _compare(cell, forest, threshold), "node long, root long, links long")
 
 
 @stored_result
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.999, leaf_size: int = 512, tile_size: int = 1024
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    recall: float = 0.95,
+    leaf_size: int = 512,
+    tile_size: int = 1024,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vec_id`` and ``embedding``.
 
@@ -139,16 +211,18 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Null ids are ignored for ``component_id``; a component of only
     null ids has a null one, and is kept. An empty table gives an empty result.
+
+    The forest's shape is fitted on at most ``sample_size`` distinct vectors. Every vector is indexed.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = vectors.select("vec_id", "embedding").where(usable)
     counted = rows.groupBy("embedding").agg(F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
-    forest = Forest.sized_for(distinct.count(), threshold, recall, leaf_size)
-    schema = distinct.withColumn("leaves", F.array().cast("array<long>")).schema.toNullable()
-    routed = materialize(distinct.mapInArrow(partial(_route, forest=forest), schema))
-    found = materialize(_compare_leaves(routed, threshold, tile_size))
+    forest = _fit_forest(distinct, threshold, recall, leaf_size, sample_size)
+    passes = batched(range(forest.trees), TREES_PER_PASS)
+    searches = [materialize(_search(distinct, forest, trees, threshold, tile_size)) for trees in passes]
+    found = reduce(DataFrame.union, searches)
     labels = component_labels(
         found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct()
     )

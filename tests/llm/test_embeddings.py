@@ -2,8 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from hearthcast.llm import queries
 from hearthcast.llm.embeddings import Forest, near_duplicate_vectors
 from tests.llm.support import bag_of, components
 
@@ -51,11 +54,45 @@ def test_links_and_components_equal_brute_force(spark, tile_size):
     assert bag_of(found) == expected
 
 
+def share_found(forest, vectors, partners):
+    own, other = (set(zip(*forest.leaves(side))) for side in (vectors, partners))
+    return len({owner for owner, _ in own & other}) / len(vectors)
+
+
 def test_the_forest_reaches_its_recall_at_the_threshold():
     random = np.random.default_rng(2)
     forest, vectors = Forest.sized_for(1_000_000, 0.9, 0.95, 512), units(random, 2000)
-    leaves = (forest.leaves(side).to_pylist() for side in (vectors, at_cosine(random, vectors, 0.9)))
-    assert np.mean([bool(set(one) & set(other)) for one, other in zip(*leaves)]) > 0.92
+    assert share_found(forest, vectors, at_cosine(random, vectors, 0.9)) > 0.92
+
+
+def fitted(vectors):
+    settings = len(vectors), 0.9, 0.95, 512
+    return Forest.sized_for(*settings).fitted(vectors[:2048], *settings)
+
+
+def test_leaves_stay_small_when_all_vectors_lie_in_a_cone():
+    random = np.random.default_rng(3)
+    vectors = at_cosine(random, np.repeat(units(random, 1), 80_000, axis=0), math.sqrt(0.7))
+    forest = fitted(vectors)
+    sizes = np.unique(forest.leaves(vectors, range(3))[1], return_counts=True)[1]
+    assert sizes @ sizes / sizes.sum() < 1.5 * 512 and sizes.max() < 6 * 512
+    assert share_found(forest, vectors[-2000:], at_cosine(random, vectors[-2000:], 0.9)) > 0.92
+
+
+def test_a_crowd_of_near_copies_is_not_scattered():
+    random = np.random.default_rng(4)
+    crowd = at_cosine(random, np.repeat(units(random, 1), 80_000, axis=0), 0.97)
+    assert share_found(fitted(crowd), crowd[-2000:], crowd[-4000:-2000]) > 0.92
+
+
+def test_the_job_finds_planted_pairs_and_nothing_else(spark, tmp_path):
+    random = np.random.default_rng(5)
+    base = at_cosine(random, np.repeat(units(random, 1), 6000, axis=0), math.sqrt(0.4))
+    vectors = np.concatenate([base, at_cosine(random, base[:1000], 0.9001)])
+    pq.write_table(pa.table({"vec_id": range(7000), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    true = np.concatenate([(part @ vectors.T >= 0.9).sum(axis=1) - 1 for part in np.split(vectors, 7)])
+    found = queries.embedding_groups(spark, str(tmp_path)).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert (found <= true).all() and found.sum() >= 0.92 * true.sum()
 
 
 def test_odd_vectors(spark):

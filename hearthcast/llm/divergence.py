@@ -28,10 +28,10 @@ SMOOTHING = 2
 SOURCES_PER_TILE = 128
 
 # Terms are summed in buckets, one for this many bytes of text.
-BYTES_PER_BUCKET = 8 << 20
+BYTES_PER_BUCKET = 1 << 20
 
 _GROUP = ["lang", "source"]
-_COUNTS_HELD = 1_200_000
+_COUNTS_HELD = 600_000
 _COUNTS_SCHEMA = "language long, term binary, documents long, groups array<long>, counts array<long>"
 
 # A-Z is lower-cased, and every other ASCII character but a-z becomes 0, which separates terms.

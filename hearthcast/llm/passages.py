@@ -4,15 +4,13 @@ A paragraph is a line, or a run of shorter lines, of ``min_words`` words or more
 in a band are compared by their exact Jaccard similarity, similar ones are clustered, and each cluster
 keeps its first member.
 
-A passage pasted into the middle of a line is no paragraph. So every window of ``min_words`` words also
-goes if it occurs earlier. Each window chooses a few of its words as an anchor, by content alone, and
-neighbours with the same anchor form an excerpt. Copies of an excerpt go whole. Different excerpts that
-share an anchor are where a match ends, so they are read again and compared window by window.
+A passage pasted into the middle of a line is no paragraph. So sliding windows of ``min_words`` words are
+banded too, and their collisions are verified by edit distance; see ``passage_windows``.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import batched, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -21,27 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hearthcast.llm.arrays import (
-    chain_hashes,
-    list_array,
-    minimizers,
-    mix,
-    offsets,
-    rolling_hashes,
-    run_starts,
-    slices,
-    values,
-)
+from hearthcast.llm.arrays import chain_hashes, list_array, mix, offsets, rolling_hashes, run_starts, slices, values
 from hearthcast.llm.components import component_labels
-from hearthcast.llm.rows import keyed_content, maybe_among, type_of
-from hearthcast.llm.spans import covered, cut_spans, merge_spans, read_spans
+from hearthcast.llm.passage_windows import EXCERPT, Aligner, Excerpts, band_windows, collisions, excerpt_lists
+from hearthcast.llm.rows import keyed_content, maybe_among, recurring, split_by_keys, type_of
+from hearthcast.llm.spans import NO_SPANS, covered, read_spans
 from hearthcast.storage import materialize, stored_result
 
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_PARAGRAPH = "struct<start:long,stop:long,node:long,buckets:array<long>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+_ROWS_PER_BATCH = 10_000
 
 
 class Settings(NamedTuple):
-    """``recall`` is the chance that a pair at ``threshold`` collides. About ``tile`` paragraphs meet at a time."""
+    """``recall`` is the chance that two paragraphs at ``threshold`` collide, and about ``tile`` meet at a time.
+
+    A passage that is no paragraph needs ``min_words``, and ``words_per_edit`` more for each word that was
+    changed, added or dropped.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -49,6 +45,7 @@ class Settings(NamedTuple):
     max_hashes: int = 40
     min_words: int = 25
     tile: int = 256
+    words_per_edit: int = 15
 
     def bands(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the most selective banding that reaches the recall."""
@@ -59,11 +56,10 @@ class Settings(NamedTuple):
         raise ValueError("max_hashes is too small for this recall.")
 
 
-def _words(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, byte start and byte stop of each word."""
-    words = np.array([xxh3_64_intdigest(word) for word in content.lower().split()], np.uint64)
+def _words(content: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Each word in lower case, its byte start and its byte stop."""
     edges = np.flatnonzero(np.diff(_IS_SPACE.take(np.frombuffer(content, np.uint8)), prepend=True, append=True))
-    return words, edges[0::2], edges[1::2]
+    return content.lower().split(), edges[0::2], edges[1::2]
 
 
 def _paragraphs(line_of_word: np.ndarray, min_words: int) -> list[tuple[int, int]]:
@@ -80,37 +76,19 @@ def _paragraphs(line_of_word: np.ndarray, min_words: int) -> list[tuple[int, int
     return [(a, b) for a, b in pairwise(bounds) if b - a >= min_words]
 
 
-def _excerpts(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end, key and anchor of each excerpt. Every window of ``min_words`` belongs to one."""
-    # Shorter anchors recur by chance, and longer ones make more excerpts.
-    anchor_words = max(1, min_words // 3)
-    anchors = rolling_hashes(words, anchor_words)
-    chosen = minimizers(anchors, min_words - anchor_words + 1)
-    firsts = run_starts(chosen)
-    keys = np.add.reduceat(mix(rolling_hashes(words, min_words)), firsts)
-    return firsts, np.append(firsts, len(chosen))[1:] + min_words - 1, keys, anchors[chosen[firsts]]
-
-
-def _units(
-    content: bytes, settings: Settings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Byte start, stop, key and anchor of a text's paragraphs and then its excerpts, and each paragraph's shingles.
-
-    A paragraph's anchor is its key.
-    """
+def _units(content: bytes, settings: Settings) -> tuple[np.ndarray, list[np.ndarray], Excerpts]:
+    """Rows of the byte starts, stops and keys of a text's paragraphs, each paragraph's shingles, and its excerpts."""
     words, word_starts, word_stops = _words(content)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     line_of_word = np.searchsorted(np.flatnonzero(np.frombuffer(content, np.uint8) == 0x0A), word_starts)
     paragraphs = _paragraphs(line_of_word, settings.min_words)
-    shingles = rolling_hashes(words, settings.shingle_words)
-    excerpt_first, excerpt_after, excerpt_keys, anchors = _excerpts(words, settings.min_words)
+    shingles = rolling_hashes(hashes, settings.shingle_words)
     first, after = np.array(paragraphs, np.int64).reshape(-1, 2).T
-    keys = np.array([xxh3_64_intdigest(words[a:b].tobytes()) for a, b in paragraphs], np.uint64)
+    keys = np.array([xxh3_64_intdigest(hashes[a:b].tobytes()) for a, b in paragraphs], np.uint64)
     return (
-        word_starts[np.concatenate([first, excerpt_first])],
-        word_stops[np.concatenate([after, excerpt_after]) - 1],
-        np.concatenate([keys, excerpt_keys]).view(np.int64),
-        np.concatenate([keys, anchors]).view(np.int64),
+        np.array([word_starts[first], word_stops[after - 1], keys.view(np.int64)]),
         [shingles[a : b - settings.shingle_words + 1] for a, b in paragraphs],
+        band_windows(shingles, settings.min_words - settings.shingle_words + 1),
     )
 
 
@@ -127,38 +105,15 @@ def _buckets(paragraphs: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
 def _list_units(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     bands, rows = settings.bands()
     for batch in slices(batches, "content"):
-        units = (_units(content, settings) for content in values(batch["content"]))
-        starts, stops, keys, anchors, shingles = zip(*units)
-        is_paragraph = np.concatenate([np.arange(len(own)) < len(lines) for own, lines in zip(keys, shingles)])
-        buckets = _buckets([line for lines in shingles for line in lines], bands, rows)
+        located, shingles, excerpts = zip(*(_units(content, settings) for content in values(batch["content"])))
+        buckets = _buckets([paragraph for text in shingles for paragraph in text], bands, rows)
+        fields = [*np.concatenate(located, axis=1), list_array(buckets.ravel(), np.arange(len(buckets) + 1) * bands)]
+        paragraphs = pa.StructArray.from_arrays(fields, ["start", "stop", "node", "buckets"])
         yield pa.record_batch(
             {
-                "row": batch["row"].take(np.repeat(np.arange(len(keys)), [len(own) for own in keys])),
-                "start": np.concatenate(starts),
-                "stop": np.concatenate(stops),
-                "node": np.concatenate(keys),
-                "anchor": np.concatenate(anchors),
-                "buckets": list_array(buckets.ravel(), offsets(is_paragraph * bands)),
-            }
-        )
-
-
-def _list_windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The windows of each excerpt, with their byte ranges in its document."""
-    for batch in slices(batches, "content"):
-        contents = list(values(batch["content"]))
-        words, word_starts, word_stops = _words(b" ".join(contents))
-        begins = offsets([len(content) + 1 for content in contents])
-        owners = np.searchsorted(begins, word_starts, side="right") - 1
-        hashes = rolling_hashes(words, min_words)
-        first = np.flatnonzero(owners[: len(hashes)] == owners[min_words - 1 :])
-        shift = (batch["start"].to_numpy() - begins[:-1])[owners[first]]
-        yield pa.record_batch(
-            {
-                "row": batch["row"].take(owners[first]),
-                "start": word_starts[first] + shift,
-                "stop": word_stops[first + min_words - 1] + shift,
-                "label": hashes[first].view(np.int64),
+                "row": batch["row"],
+                "paragraphs": list_array(paragraphs, offsets([len(text) for text in shingles])),
+                "excerpts": excerpt_lists(excerpts),
             }
         )
 
@@ -261,64 +216,92 @@ def _cluster_labels(docs: DataFrame, units: DataFrame, settings: Settings) -> Da
     return component_labels(links)
 
 
-def _recurring(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().where("count > 1").select(key)
-
-
-def _firsts(ranges: DataFrame, *carried: str) -> DataFrame:
-    """Each ``label`` with its ``first`` range."""
-    return materialize(ranges.groupBy("label").agg(F.min(F.struct("row", "start", *carried)).alias("first")))
-
-
-def _later(ranges: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ranges that are not the first of their ``label``."""
-    is_first = (F.col("row") == F.col("first.row")) & (F.col("start") == F.col("first.start"))
-    return ranges.join(firsts, "label").where(~is_first).select("row", "start", "stop")
-
-
-def _repeated_windows(docs: DataFrame, firsts: DataFrame, settings: Settings) -> DataFrame:
-    """The windows that occur earlier in a different excerpt, which has to have the same anchor."""
-    distinct = firsts.select("first.*").where("is_excerpt")
-    contested = maybe_among(distinct, _recurring(distinct, "anchor"), "anchor")
-    excerpts = read_spans(docs, materialize(contested.select("row", "start", "stop")).withColumn("owner", F.col("row")))
-    schema = f"row {type_of(distinct, 'row')}, start long, stop long, label long"
-    split = partial(_list_windows, min_words=settings.min_words)
-    windows = materialize(excerpts.withColumnRenamed("owner", "row").mapInArrow(split, schema))
-    shared = materialize(maybe_among(windows, _recurring(windows, "label"), "label"))
-    return _later(shared, _firsts(shared))
+def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, settings: Settings) -> DataFrame:
+    """``row`` and byte range of each ``paragraph`` that is not the first of its cluster."""
+    labels = _cluster_labels(docs, paragraphs, settings)
+    clustered = materialize(maybe_among(paragraphs.drop("buckets"), labels, "node").join(labels, "node"))
+    place = F.struct("row", "start")
+    firsts = materialize(clustered.groupBy("label").agg(F.min(place).alias("first")))
+    later = clustered.join(firsts, "label").where(place != F.col("first"))
+    return later.select("row", F.struct("start", "stop").alias("paragraph"))
 
 
 @stored_result
-def _removals(docs: DataFrame, settings: Settings) -> DataFrame:
-    keyed = keyed_content(docs)
-    schema = f"row {type_of(keyed, 'row')}, start long, stop long, node long, anchor long, buckets array<long>"
-    units = materialize(keyed.mapInArrow(partial(_list_units, settings=settings), schema))
-    labels = _cluster_labels(docs, units, settings)
-    recurring = _recurring(units, "anchor").union(labels.select("node"))
-    labelled = maybe_among(units.drop("buckets"), recurring, "anchor").join(labels, "node", "left")
-    is_excerpt = (F.col("anchor") != F.col("node")).alias("is_excerpt")
-    clustered = materialize(
-        labelled.select("row", "start", "stop", "anchor", is_excerpt, F.coalesce("label", "node").alias("label"))
-    )
-    firsts = _firsts(clustered, "stop", "anchor", "is_excerpt")
-    return merge_spans(_later(clustered, firsts).union(_repeated_windows(docs, firsts, settings)))
+def _evidence(docs: DataFrame, settings: Settings, aligner: Aligner) -> DataFrame:
+    """Each ``row`` that may lose words, with its later ``paragraphs`` and the ``seeds`` and ``blocks`` to align."""
+    texts = keyed_content(docs)
+    schema = f"row {type_of(texts, 'row')}, paragraphs array<{_PARAGRAPH}>, excerpts array<{EXCERPT}>"
+    units = materialize(texts.mapInArrow(partial(_list_units, settings=settings), schema))
+    kinds = [
+        _later_paragraphs(docs, units.select("row", F.inline("paragraphs")), settings),
+        aligner.evidence(texts, collisions(units.select("row", F.inline("excerpts")))),
+        recurring(units, "row"),
+    ]
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+    return found.groupBy("row").agg(*(F.collect_list(kind).alias(f"{kind}s") for kind in ("paragraph", "seed", "block")))
+
+
+def _tuples(structs: pa.ListScalar) -> Iterator[tuple]:
+    return zip(*(field.to_pylist() for field in structs.values.flatten())) if structs.is_valid else iter(())
+
+
+def _without(content: bytes, starts: np.ndarray, stops: np.ndarray, gone: np.ndarray) -> tuple[list[tuple], bytes]:
+    """The byte spans of the runs of words that are ``gone``, and the bytes around them."""
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    begins, ends = starts[edges[0::2]].tolist(), stops[edges[1::2] - 1].tolist()
+    return list(zip(begins, ends)), b"".join(content[a:b] for a, b in zip([0, *ends], [*begins, len(content)]))
+
+
+def _cut_documents(batch: pa.RecordBatch, aligner: Aligner) -> Iterator[tuple[int, list[tuple], bytes]]:
+    """Index in ``batch``, removed spans and kept bytes of each of a document's ``copies``."""
+    columns = (batch[name] for name in ("paragraphs", "seeds", "blocks"))
+    documents = zip(values(batch["content"]), values(batch["copies"]), *columns)
+    for index, (content, copies, paragraphs, seeds, blocks) in enumerate(documents):
+        words, starts, stops = _words(content)
+        gone = np.zeros(len(words), bool)
+        for first, after in map(starts.searchsorted, _tuples(paragraphs)):
+            gone[first:after] = True
+        for first, after in aligner.matches(words, _tuples(seeds), _tuples(blocks)):
+            gone[first:after] = True
+        yield index, *_without(content, starts, stops, gone)
+        if copies > 1:
+            gone[:] = len(words) >= aligner.min_words
+            yield from repeat((index, *_without(content, starts, stops, gone)), copies - 1)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "content"):
+        for results in batched(_cut_documents(batch, aligner), _ROWS_PER_BATCH):
+            indices, spans, kept = zip(*results)
+            yield pa.record_batch(
+                {"row": batch["row"].take(list(indices)), "spans": pa.array(spans, _SPANS), "content": pa.array(kept)}
+            )
 
 
 def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``doc_id``, the removed byte ``spans``, their total ``n_removed`` and the remaining ``text`` of each document.
 
-    Each cluster stays where it comes first: in the least ``doc_id`` (null ids last), then at the least
-    position. An exact passage of ``min_words`` words or more always goes whole, wherever it begins and
-    ends. Words are split at ASCII white space and A-Z is lower-cased.
-    Texts under ``min_words`` stay as they are, and a null one becomes empty. Rows with the same id and
-    text are one document and get the same result. Exact copies are recognized by a 64-bit hash. A very
-    long text is read whole, and takes some twenty times its size while its words are hashed.
+    A passage stays where it comes first: in the least ``doc_id`` (null ids last), then at the least
+    position. An exact passage of ``min_words`` words or more goes whole, wherever it begins and ends, and
+    an edited one nearly always does. Words are split at ASCII white space and A-Z is lower-cased.
+
+    Texts under ``min_words`` stay as they are, a null one becomes empty, and other columns are ignored.
+    Of rows with the same id and text, one keeps its passages and the others lose all their words. A very
+    long text is read whole, and takes some twenty times its size while its words are hashed or aligned.
+    Only the documents with a collision are shuffled.
     """
     if settings.min_words < settings.shingle_words:
         raise ValueError("min_words must be at least shingle_words.")
-    return cut_spans(docs, _removals(docs, settings)).select(
+    aligner = Aligner(settings.min_words, settings.words_per_edit)
+    evidence = _evidence(docs, settings, aligner)
+    suspects, clean = split_by_keys(keyed_content(docs), evidence, "row")
+    distinct = suspects.groupBy("row").agg(F.first("content").alias("content"), F.count("*").alias("copies"))
+    cut = distinct.join(evidence.hint("merge"), "row", "left").mapInArrow(
+        partial(_cut, aligner=aligner), f"row {type_of(clean, 'row')}, spans {NO_SPANS}, content binary"
+    )
+    return cut.unionByName(clean.withColumn("spans", F.array().cast(NO_SPANS))).select(
         F.col("row.id").alias("doc_id"),
         "spans",
         covered("spans").alias("n_removed"),
-        F.col("kept").cast("string").alias("text"),
+        F.col("content").cast("string").alias("text"),
     )

@@ -34,6 +34,11 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
+def recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that several rows have."""
+    return rows.groupBy(key).count().where("count > 1").select(key)
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``on`` may occur in ``keys``, and the rows whose ``on`` surely does not.
 

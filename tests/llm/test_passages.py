@@ -3,8 +3,12 @@ from collections import Counter
 from itertools import batched, combinations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hearthcast.llm import passages, queries
+from hearthcast.llm.passage_windows import agreements, collisions
 from hearthcast.llm.passages import Settings, shingle_set
 from tests.llm.support import bag_of, components, documents, edited, odd_documents, prose
 from tests.support import read_rows, rows_of
@@ -39,7 +43,14 @@ def test_copies_go_and_everything_else_stays(spark):
         (None, ""),
     ]
     odd = odd_documents()
-    assert cleaned(spark, rows + odd) == Counter(expected + [(one, text or "") for one, text in odd])
+    once_each = [(one, text or "") for one, text in set(odd)]
+    assert cleaned(spark, rows + odd) == Counter([*expected, *once_each, (9003, "")])
+
+
+def test_a_repeated_row_keeps_one_copy(spark):
+    text, short = prose(1, 80), prose(2, 24)
+    rows = [(1, text)] * 3 + [(2, short)] * 2 + [(None, f"{text} {short}")] * 2
+    assert cleaned(spark, rows) == {(1, text): 1, (1, ""): 2, (2, short): 2, (None, f" {short}"): 1, (None, ""): 1}
 
 
 def test_a_passage_of_fifty_words_is_found_inside_other_lines(spark):
@@ -63,6 +74,52 @@ def test_a_passage_inside_a_line_goes_whole(spark):
     assert cleaned(spark, earlier + later) == Counter(expected)
 
 
+def test_an_edited_passage_inside_a_line_goes(spark):
+    def with_word_added_and_dropped(text):
+        words = text.split()
+        return " ".join([*words[:20], "added", *words[20:40], *words[41:]])
+
+    edits = [lambda text: edited(text, 20, 40), lambda text: edited(text, 29, 30), with_word_added_and_dropped]
+    earlier = [(n, f"{prose(1000 + n, 70)} {prose(n, 60)} {prose(2000 + n, 70)}") for n in range(300)]
+    hosts = [(1000 + n, f"{prose(3000 + n, 70)} ", f" {prose(4000 + n, 70)}") for n in range(300)]
+    later = [(one, head + edits[n % 3](prose(n, 60)) + tail) for n, (one, head, tail) in enumerate(hosts)]
+    found = dict(cleaned(spark, earlier + later).elements())
+    assert all(found[one] == text for one, text in earlier)
+    assert all(found[one].startswith(head) and found[one].endswith(tail) for one, head, tail in hosts)
+    assert sum(found[one] == head + tail for one, head, tail in hosts) >= 0.95 * len(hosts)
+
+
+@pytest.mark.parametrize(
+    "broken",
+    [
+        pytest.param({"bucket": "xxhash64(row, at)"}, id="no band collides"),
+        pytest.param({"bucket": "0L", "checksums": "X'00000000'"}, id="all collide with an unrelated text"),
+    ],
+)
+def test_a_passage_goes_only_if_its_band_collides_and_its_words_agree(spark, monkeypatch, broken):
+    columns = {name: F.expr(value) for name, value in broken.items()}
+    monkeypatch.setattr(passages, "collisions", lambda excerpts: collisions(excerpts.withColumns(columns)))
+    rows = [(0, prose(0, 200)), *((n, f"{prose(n, 90)} {prose(9, 60)} {prose(10 + n, 90)}") for n in (1, 2))]
+    assert cleaned(spark, rows) == Counter(rows)
+
+
+def test_a_text_is_not_aligned_with_itself(spark):
+    stutters = [(n, f"{prose(n, 60)} {f'la{n} ' * 20}{prose(100 + n, 60)}") for n in range(20)]
+    assert cleaned(spark, [*stutters, (99, "ha " * 50_000)]) == Counter([*stutters, (99, "ha  ")])
+
+
+@given(*[st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)] * 2)
+def test_agreements_stay_within_the_true_edit_distance(own, other):
+    table = [list(range(len(other) + 1))]
+    for i, word in enumerate(own, 1):
+        table.append([i])
+        for j, partner in enumerate(other, 1):
+            table[i].append(min(table[i - 1][j] + 1, table[i][j - 1] + 1, table[i - 1][j - 1] + (word != partner)))
+    reached = agreements(own, other, 3)
+    assert reached[0] == max(i for i, distances in enumerate(table) if min(distances) == 0)
+    assert all(min(table[length]) <= edits for edits, length in enumerate(reached))
+
+
 def test_overlapping_matches_in_several_documents_equal_brute_force(spark):
     chance, source = random.Random(5), prose(1, 400).split()
     rows, expected, seen = [], [], set()

@@ -33,6 +33,8 @@ EXCERPT = "struct<at:int,bucket:long,checksums:binary>"
 
 # Earlier texts are fetched in blocks of this many words, so a long one never moves whole for a short match.
 _BLOCK_WORDS = 32
+# Collisions of two texts at the same distance are aligned together, in stretches of up to this many words.
+_STRETCH_WORDS = 256
 # A bucket also covers this many words after the least shingle, so that a common phrase alone is no collision.
 _TRAILING_WORDS = 3
 # A match goes on beyond an edit only if this many words agree again.
@@ -89,17 +91,18 @@ def collisions(excerpts: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.min("place").alias("first"), F.count("*").alias("n_members"))
 
     colliding = maybe_among(excerpts, recurring(excerpts, "bucket"), "bucket")
-    members = materialize(colliding.select("bucket", "checksums", F.struct("row", "at").alias("place")))
-    distinct = materialize(grouped(members, "bucket", "checksums"))
-    identity = F.xxhash64("bucket", "checksums")
-    copies = _paired_with_first(members.withColumn("key", identity), distinct.withColumn("key", identity))
+    key, place = F.xxhash64("bucket", "checksums").alias("key"), F.struct("row", "at").alias("place")
+    members = materialize(colliding.select("bucket", "checksums", key, place))
+    copies = materialize(grouped(members, "key", "bucket"))
 
+    # Checksums are shuffled only for the buckets whose members differ, which is where matches end.
+    differing = grouped(maybe_among(members, recurring(copies, "bucket"), "bucket"), "bucket", "checksums")
     starts = F.sequence(F.lit(1), F.length("checksums"), F.lit(_CHECKSUM_BYTES))
-    by_window = F.transform(starts, lambda start: F.xxhash64("bucket", F.substring("checksums", start, _CHECKSUM_BYTES)))
-    differing = maybe_among(distinct, recurring(distinct, "bucket"), "bucket").select(
+    by_window = F.transform(starts, lambda at: F.xxhash64("bucket", F.substring("checksums", at, _CHECKSUM_BYTES)))
+    keyed = materialize(differing).select(
         F.col("first").alias("place"), F.explode(F.array_append(by_window, F.col("bucket"))).alias("key")
     )
-    return materialize(copies.union(_paired_with_first(differing, grouped(differing, "key")).distinct()))
+    return _paired_with_first(members, copies).union(_paired_with_first(keyed, grouped(keyed, "key")))
 
 
 def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,17 +148,24 @@ class Aligner(NamedTuple):
         return self.min_words + _EDITS_PER_SIDE * self.words_per_edit
 
     def evidence(self, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-        """For each later ``row`` of the stored ``collisions``, a row per ``seed`` and per ``block`` of earlier words."""
-        source, source_at = F.xxhash64("first.row").alias("source"), F.col("first.at").alias("source_at")
+        """For each later ``row`` of the ``collisions``, a row per ``seed`` and per ``block`` of earlier words.
+
+        A seed is a stretch of collisions from word ``at`` to word ``last``, ``shift`` words from their ``source``.
+        """
+        shift = F.col("first.at") - F.col("place.at")
+        placed = pairs.select("place.*", F.xxhash64("first.row").alias("source"), shift.alias("shift"))
+        together = placed.groupBy("row", "source", "shift", F.floor(F.col("at") / _STRETCH_WORDS).alias("stretch"))
+        stretches = materialize(together.agg(F.min("at").alias("at"), F.max("at").alias("last")))
         # Within one text, as many edits as the two places are apart would align it with itself.
-        apart = F.when(F.col("place.row") == F.col("first.row"), F.col("place.at") - F.col("first.at"))
+        apart = F.when(F.xxhash64("row") == F.col("source"), -F.col("shift"))
         max_edits = F.least(F.lit(_EDITS_PER_SIDE), apart - 1).alias("max_edits")
-        seeds = pairs.select("place.row", F.struct("place.at", source, source_at, max_edits).alias("seed"))
+        seeds = stretches.select("row", F.struct("at", "last", "source", "shift", max_edits).alias("seed"))
 
-        ends = F.greatest(source_at - self.reach, F.lit(0)), source_at + self.reach - 1
-        numbers = F.explode(F.sequence(*((end / _BLOCK_WORDS).cast("int") for end in ends))).alias("number")
+        ends = (F.col("at") - self.reach, F.col("last") + self.reach)
+        end_blocks = ((F.greatest(end + F.col("shift"), F.lit(0)) / _BLOCK_WORDS).cast("int") for end in ends)
+        numbers = F.explode(F.sequence(*end_blocks)).alias("number")
         address = F.struct("source", "number").alias("address")
-        wanted = materialize(pairs.select("place.row", source, numbers).distinct().select("row", address))
+        wanted = materialize(stretches.select("row", "source", numbers).distinct().select("row", address))
         sources = texts.select(F.xxhash64("row").alias("source"), "content")
         split = maybe_among(sources, wanted.select("address.source"), "source").mapInArrow(
             _list_blocks, "source long, blocks array<binary>"
@@ -169,15 +179,33 @@ class Aligner(NamedTuple):
     def matches(self, words: Words, seeds: Iterable[tuple], blocks: Iterable[tuple]) -> Iterator[tuple[int, int]]:
         """First word and end of the verified matches in one text, from the fields of its ``evidence``."""
         fetched = {(source, number): block.split() for source, number, block in blocks}
-        reach = self.reach
-        for at, source, source_at, max_edits in seeds:
-            first_block, earlier = max(source_at - reach, 0) // _BLOCK_WORDS, []
-            for number in range(first_block, (source_at + reach - 1) // _BLOCK_WORDS + 1):
+        for at, last, source, shift, max_edits in seeds:
+            first_block, earlier = max(at + shift - self.reach, 0) // _BLOCK_WORDS, []
+            for number in range(first_block, (last + shift + self.reach) // _BLOCK_WORDS + 1):
                 earlier += fetched.get((source, number), ())
-            middle = source_at - first_block * _BLOCK_WORDS
-            own_head, other_head = words[max(at - reach, 0) : at], earlier[max(middle - reach, 0) : middle]
-            backwards = agreements(own_head[::-1], other_head[::-1], max_edits)
-            forwards = agreements(words[at : at + reach], earlier[middle : middle + reach], max_edits)
-            for (edits_before, before), (edits_after, after) in product(enumerate(backwards), enumerate(forwards)):
-                if before + after >= self.min_words + (edits_before + edits_after) * self.words_per_edit:
-                    yield at - before, at + after
+            yield from self._along(words, earlier, at, last, shift - first_block * _BLOCK_WORDS, max_edits)
+
+    def _along(
+        self, own: Words, other: Words, at: int, last: int, shift: int, max_edits: int
+    ) -> Iterator[tuple[int, int]]:
+        """The matches that grow from each run of equal words between ``at`` and ``last``."""
+        reach, opening = self.reach, min(_RESUMING_WORDS, self.min_words)
+
+        def equal(start: int, length: int) -> bool:
+            return own[start : start + length] == other[start + shift : start + shift + length]
+
+        def behind(words: Words, end: int) -> Words:
+            return words[max(end - reach, 0) : end][::-1]
+
+        while at <= last:
+            if equal(at, opening):
+                end = last if equal(at, last - at) else at
+                while end < last and own[end] == other[end + shift]:
+                    end += 1
+                backwards = agreements(behind(own, at), behind(other, at + shift), max_edits)
+                forwards = agreements(own[end : end + reach], other[end + shift : end + shift + reach], max_edits)
+                for (edits_before, before), (edits_after, after) in product(enumerate(backwards), enumerate(forwards)):
+                    if before + end - at + after >= self.min_words + (edits_before + edits_after) * self.words_per_edit:
+                        yield at - before, end + after
+                at = end
+            at += 1

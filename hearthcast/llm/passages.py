@@ -238,11 +238,13 @@ def _evidence(docs: DataFrame, settings: Settings, aligner: Aligner) -> DataFram
         recurring(units, "row"),
     ]
     found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
-    return found.groupBy("row").agg(*(F.collect_list(kind).alias(f"{kind}s") for kind in ("paragraph", "seed", "block")))
+    lists = (F.collect_list(kind).alias(f"{kind}s") for kind in ("paragraph", "seed", "block"))
+    return found.groupBy("row").agg(*lists)
 
 
 def _tuples(structs: pa.ListScalar) -> Iterator[tuple]:
-    return zip(*(field.to_pylist() for field in structs.values.flatten())) if structs.is_valid else iter(())
+    fields = structs.values.flatten() if structs.is_valid else ()
+    return zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
 
 
 def _without(content: bytes, starts: np.ndarray, stops: np.ndarray, gone: np.ndarray) -> tuple[list[tuple], bytes]:

@@ -105,6 +105,18 @@ def collisions(excerpts: DataFrame) -> DataFrame:
     return _paired_with_first(members, copies).union(_paired_with_first(keyed, grouped(keyed, "key")))
 
 
+def as_seeds(pairs: DataFrame) -> DataFrame:
+    """``row`` and ``seed``: ``collisions`` from word ``at`` to word ``last``, ``shift`` words from their ``source``."""
+    shift = F.col("first.at") - F.col("place.at")
+    placed = pairs.select("place.*", F.xxhash64("first.row").alias("source"), shift.alias("shift"))
+    together = placed.groupBy("row", "source", "shift", F.floor(F.col("at") / _STRETCH_WORDS).alias("stretch"))
+    stretches = together.agg(F.min("at").alias("at"), F.max("at").alias("last"))
+    # Within one text, as many edits as the two places are apart would align it with itself.
+    apart = F.when(F.xxhash64("row") == F.col("source"), -F.col("shift"))
+    max_edits = F.least(F.lit(_EDITS_PER_SIDE), apart - 1).alias("max_edits")
+    return stretches.select("row", F.struct("at", "last", "source", "shift", max_edits).alias("seed"))
+
+
 def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "content"):
         texts = (content.lower().split() for content in values(batch["content"]))
@@ -112,10 +124,22 @@ def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"source": batch["source"], "blocks": pa.array(blocks, pa.list_(pa.binary()))})
 
 
+def _may_resume(own: Words, other: Words, start: int, max_edits: int) -> bool:
+    """Whether both have a run of words so soon after their first difference that ``max_edits`` could lead to it."""
+    near = slice(start, start + _RESUMING_WORDS * max_edits + 1)
+    shared, run = set(other[near]), 0
+    for word in own[near]:
+        run = run + 1 if word in shared else 0
+        if run == _RESUMING_WORDS:
+            return True
+    return False
+
+
 def agreements(own: Words, other: Words, max_edits: int) -> list[int]:
     """How many first words of ``own`` match a beginning of ``other``, with 0, 1, ... changed, added or dropped words.
 
-    Only the furthest point on each diagonal of the edit distance table is kept (Ukkonen, 1985).
+    Only the furthest point on each diagonal of the edit distance table is kept (Ukkonen, 1985). The list
+    ends after its first number if edits cannot add to it.
     """
     if own == other:
         return [len(own)]
@@ -132,6 +156,8 @@ def agreements(own: Words, other: Words, max_edits: int) -> list[int]:
                 for diagonal, begin in ((shift, stop + 1), (shift - 1, stop + 1), (shift + 1, stop)):
                     following[diagonal] = max(following.get(diagonal, 0), begin)
         reached.append(furthest)
+        if not edits and not _may_resume(own, other, furthest, max_edits):
+            break
         frontier = following
     return reached
 
@@ -147,37 +173,23 @@ class Aligner(NamedTuple):
         """The words aligned on each side of a collision. A longer match collides again, so the work is linear."""
         return self.min_words + _EDITS_PER_SIDE * self.words_per_edit
 
-    def evidence(self, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-        """For each later ``row`` of the ``collisions``, a row per ``seed`` and per ``block`` of earlier words.
-
-        A seed is a stretch of collisions from word ``at`` to word ``last``, ``shift`` words from their ``source``.
-        """
-        shift = F.col("first.at") - F.col("place.at")
-        placed = pairs.select("place.*", F.xxhash64("first.row").alias("source"), shift.alias("shift"))
-        together = placed.groupBy("row", "source", "shift", F.floor(F.col("at") / _STRETCH_WORDS).alias("stretch"))
-        stretches = materialize(together.agg(F.min("at").alias("at"), F.max("at").alias("last")))
-        # Within one text, as many edits as the two places are apart would align it with itself.
-        apart = F.when(F.xxhash64("row") == F.col("source"), -F.col("shift"))
-        max_edits = F.least(F.lit(_EDITS_PER_SIDE), apart - 1).alias("max_edits")
-        seeds = stretches.select("row", F.struct("at", "last", "source", "shift", max_edits).alias("seed"))
-
-        ends = (F.col("at") - self.reach, F.col("last") + self.reach)
-        end_blocks = ((F.greatest(end + F.col("shift"), F.lit(0)) / _BLOCK_WORDS).cast("int") for end in ends)
+    def blocks(self, texts: DataFrame, seeds: DataFrame) -> DataFrame:
+        """Each ``row`` of the stored ``seeds`` with every ``block`` of earlier words that aligning them takes."""
+        ends = (F.col("seed.at") - self.reach, F.col("seed.last") + self.reach)
+        end_blocks = ((F.greatest(end + F.col("seed.shift"), F.lit(0)) / _BLOCK_WORDS).cast("int") for end in ends)
         numbers = F.explode(F.sequence(*end_blocks)).alias("number")
         address = F.struct("source", "number").alias("address")
-        wanted = materialize(stretches.select("row", "source", numbers).distinct().select("row", address))
+        wanted = materialize(seeds.select("row", "seed.source", numbers).distinct().select("row", address))
         sources = texts.select(F.xxhash64("row").alias("source"), "content")
         split = maybe_among(sources, wanted.select("address.source"), "source").mapInArrow(
             _list_blocks, "source long, blocks array<binary>"
         )
         blocks = split.select("source", F.posexplode("blocks").alias("number", "words")).select(address, "words")
         fetched = wanted.join(materialize(maybe_among(blocks, wanted, "address").distinct()), "address")
-        return seeds.unionByName(
-            fetched.select("row", F.struct("address.*", "words").alias("block")), allowMissingColumns=True
-        )
+        return fetched.select("row", F.struct("address.*", "words").alias("block"))
 
     def matches(self, words: Words, seeds: Iterable[tuple], blocks: Iterable[tuple]) -> Iterator[tuple[int, int]]:
-        """First word and end of the verified matches in one text, from the fields of its ``evidence``."""
+        """First word and end of the verified matches in one text, from the fields of its seeds and blocks."""
         fetched = {(source, number): block.split() for source, number, block in blocks}
         for at, last, source, shift, max_edits in seeds:
             first_block, earlier = max(at + shift - self.reach, 0) // _BLOCK_WORDS, []

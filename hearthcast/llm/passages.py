@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from hearthcast.llm.arrays import chain_hashes, list_array, mix, offsets, rolling_hashes, run_starts, slices, values
 from hearthcast.llm.components import component_labels
-from hearthcast.llm.passage_windows import EXCERPT, Aligner, Excerpts, band_windows, collisions, excerpt_lists
+from hearthcast.llm.passage_windows import EXCERPT, Aligner, Excerpts, as_seeds, band_windows, collisions, excerpt_lists
 from hearthcast.llm.rows import keyed_content, maybe_among, recurring, split_by_keys, type_of
 from hearthcast.llm.spans import NO_SPANS, covered, read_spans
 from hearthcast.storage import materialize, stored_result
@@ -216,6 +216,7 @@ def _cluster_labels(docs: DataFrame, units: DataFrame, settings: Settings) -> Da
     return component_labels(links)
 
 
+@stored_result
 def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, settings: Settings) -> DataFrame:
     """``row`` and byte range of each ``paragraph`` that is not the first of its cluster."""
     labels = _cluster_labels(docs, paragraphs, settings)
@@ -227,17 +228,25 @@ def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, settings: Settings
 
 
 @stored_result
-def _evidence(docs: DataFrame, settings: Settings, aligner: Aligner) -> DataFrame:
-    """Each ``row`` that may lose words, with its later ``paragraphs`` and the ``seeds`` and ``blocks`` to align."""
+def _findings(docs: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``row`` that may lose words: with a later ``paragraph``, with a ``seed``, or alone if it is repeated."""
     texts = keyed_content(docs)
     schema = f"row {type_of(texts, 'row')}, paragraphs array<{_PARAGRAPH}>, excerpts array<{EXCERPT}>"
     units = materialize(texts.mapInArrow(partial(_list_units, settings=settings), schema))
     kinds = [
         _later_paragraphs(docs, units.select("row", F.inline("paragraphs")), settings),
-        aligner.evidence(texts, collisions(units.select("row", F.inline("excerpts")))),
+        as_seeds(collisions(units.select("row", F.inline("excerpts")))),
         recurring(units, "row"),
     ]
-    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+
+
+@stored_result
+def _evidence(docs: DataFrame, settings: Settings, aligner: Aligner) -> DataFrame:
+    """Each ``row`` that may lose words, with its later ``paragraphs`` and the ``seeds`` and ``blocks`` to align."""
+    findings = _findings(docs, settings)
+    blocks = aligner.blocks(keyed_content(docs), findings.where("seed is not null"))
+    found = findings.unionByName(blocks, allowMissingColumns=True)
     lists = (F.collect_list(kind).alias(f"{kind}s") for kind in ("paragraph", "seed", "block"))
     return found.groupBy("row").agg(*lists)
 

@@ -7,6 +7,7 @@ import pytest
 
 from hearthcast.cli import main
 from hearthcast.models.fitting import ForestSettings
+from hearthcast.operators import neighbours
 from hearthcast.operators.neighbours import nearest_items
 from hearthcast.plans import deployment, live_scoring_sql, pricing, pricing_sql
 from hearthcast.plans.shared_sql import HOUSE_REQUESTS
@@ -80,6 +81,28 @@ def test_the_search_is_exact_without_slack_also_among_copies(spark, n_items):
         )
 
 
+def test_other_cells_answer_only_with_items_that_can_be_among_the_nearest(spark, monkeypatch):
+    answers, search = [], neighbours._search
+
+    def recorded(*arguments):
+        answers.append((found := search(*arguments)).collect())
+        return found
+
+    monkeypatch.setattr(neighbours, "_search", recorded)
+    random = np.random.default_rng(1)
+    points, asked = random.normal(size=(4000, 7)), random.normal(size=(100, 7))
+    items = spark.createDataFrame(list(zip(points.tolist(), range(len(points)))), "point array<double>, item long")
+    queries = spark.createDataFrame([(one,) for one in asked.tolist()], "point array<double>")
+    found = nearest_items(queries, items, 5, 1.0, 64).collect()
+    assert len(found) == len(asked)
+    for point, matches in found:
+        assert [match.item for match in matches] == np.linalg.norm(points - point, axis=1).argsort()[:5].tolist()
+    at_home, abroad = answers
+    assert len(at_home) == len(asked) and len(abroad) < 8 * len(asked)
+    bounds = {tuple(row.point): max(match.distance for match in row.matches) for row in at_home}
+    assert all(match.distance <= bounds[tuple(row.point)] for row in abroad for match in row.matches)
+
+
 def test_the_launched_service_answers_with_the_model_just_trained(spark, tables):
     found = rows_of(deployment.train_then_launch(spark, tables, settings=ForestSettings(num_trees=20, max_depth=8)))
     saved = {row["message_id"]: row["prediction"] for row in queried(tables, live_scoring_sql.SCORED_HOUSE_REQUESTS)}

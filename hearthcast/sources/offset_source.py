@@ -279,8 +279,9 @@ class _TopicReader(DataSourceStreamReader):
                 continue
             with file:
                 for group in self._groups_of(block, file):
-                    places = file.read_row_group(group, _PLACE, use_threads=False)
-                    yield from _chosen_rows(file, group, _is_wanted(places, share, block, is_new))
+                    places = file.iter_batches(_ROWS_AT_ONCE, [group], _PLACE, use_threads=False)
+                    is_wanted = np.concatenate([_is_wanted(some, share, block, is_new) for some in places])
+                    yield from _chosen_rows(file, group, is_wanted)
 
     def _groups_of(self, block: _Block, file: pq.ParquetFile) -> list[int]:
         """Retention may have cut the start off a load's file. Those are sorted, so offsets find the block again."""
@@ -291,8 +292,9 @@ class _TopicReader(DataSourceStreamReader):
         return [one.group for one in now if one.offsets[0] <= last and first <= one.offsets[1]]
 
 
-def _is_wanted(places: pa.Table, share: _Share, block: _Block, is_new: bool) -> np.ndarray:
-    partitions, offsets = (places[name].to_numpy() for name in _PLACE)
+def _is_wanted(places: pa.RecordBatch, share: _Share, block: _Block, is_new: bool) -> np.ndarray:
+    """Takes one batch at a time, as its work arrays are some sixty times the size of its result."""
+    partitions, offsets = (places[name].to_numpy(zero_copy_only=False) for name in _PLACE)
     partition, start, end = share.ranges.take(np.searchsorted(share.ranges[:, 0], partitions), axis=0, mode="clip").T
     in_range = (partitions == partition) & (is_new | (start <= offsets)) & (offsets < end)
     in_block = (block.offsets[0] <= offsets) & (offsets <= block.offsets[1])

@@ -2,8 +2,10 @@
 
 import json
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -127,3 +129,21 @@ def test_files_may_expire_between_planning_and_reading_but_not_just_vanish(tmp_p
 
 def test_storage_that_arrow_does_not_know_is_recognized(tmp_path):
     assert can_open(f"file:{tmp_path}") and not can_open(f"file:{tmp_path}/none") and not can_open("madeup://host/path")
+
+
+def test_a_large_row_group_is_read_in_little_memory(tmp_path):
+    n_messages = 900_000
+    offsets = np.arange(n_messages)
+    table = pa.table({"message_id": offsets, "topic_partition": offsets % 3, "topic_offset": offsets // 3})
+    pq.write_table(table, tmp_path / "large.parquet", row_group_size=n_messages)
+    consumer = Consumer(tmp_path, cores=2)
+    tasks, counts = consumer.plan(), np.zeros(n_messages, np.int8)
+    tracemalloc.start()
+    try:
+        for task in tasks:
+            for batch in consumer.reader.read(task):
+                counts[batch["message_id"].to_numpy()] += 1
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (counts == 1).all() and peak < 5 * n_messages

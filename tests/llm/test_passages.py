@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hearthcast import storage
 from hearthcast.llm import passages, queries
 from hearthcast.llm.passage_windows import agreements, collisions
 from hearthcast.llm.passages import Settings, shingle_set
@@ -103,6 +104,24 @@ def test_a_passage_goes_only_if_its_band_collides_and_its_words_agree(spark, mon
     assert cleaned(spark, rows) == Counter(rows)
 
 
+def test_many_copies_of_a_passage_store_its_words_and_checksums_only_once_more(spark, monkeypatch):
+    stored, write_table = [], storage.write_table
+
+    def write_and_read(rows, path):
+        table = write_table(rows, path)
+        stored.append((table.columns, table.collect()))
+        return table
+
+    monkeypatch.setattr(storage, "write_table", write_and_read)
+    passage = prose(9, 300, "abcdefgh")
+    rows = [(n, f"{prose(10 + n, 150)} {passage} {prose(50 + n, 150)}") for n in range(20)]
+    assert [doc_id for doc_id, text in cleaned(spark, rows) if passage in text] == [0]
+    copies_of_a_block = repr(stored).count(" ".join(passage.split()[110:120]))
+    assert copies_of_a_block == 1
+    n_excerpts = sum(len(row.excerpts) for columns, table in stored if "excerpts" in columns for row in table)
+    assert sum(len(table) for columns, table in stored if "checksums" in columns) < n_excerpts / 10
+
+
 def test_a_text_is_not_aligned_with_itself(spark):
     stutters = [(n, f"{prose(n, 60)} {f'la{n} ' * 20}{prose(100 + n, 60)}") for n in range(20)]
     assert cleaned(spark, [*stutters, (99, "ha " * 50_000)]) == Counter([*stutters, (99, "ha  ")])

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hearthcast.llm import queries, repeats
+from hearthcast.llm.arrays import SLICE_BYTES
 from hearthcast.llm.suffix_array import suffix_array
 from tests.llm.support import bag_of, documents, edited, odd_documents, prose, runs_of
 from tests.support import read_rows
@@ -63,3 +65,21 @@ def test_the_job_equals_brute_force(spark, tiny_tables):
         for *counts, spans, kept in plain_removal(rows, 400)
     ]
     assert bag_of(queries.repeated_bytes(spark, tiny_tables)) == Counter(expected)
+
+
+def test_texts_reach_python_in_small_batches(spark, setting, monkeypatch):
+    batch_bytes, list_segments = "spark.sql.execution.arrow.maxBytesPerBatch", repeats._list_segments
+    all_bytes, large_batches = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def measured(batch):
+        all_bytes.add(batch.nbytes)
+        large_batches.add(int(batch.nbytes > 2 * SLICE_BYTES))
+        return batch
+
+    monkeypatch.setattr(repeats, "_list_segments", lambda batches, **how: list_segments(map(measured, batches), **how))
+    setting(batch_bytes, "48m")
+    text = prose(1, 3000)
+    docs = spark.range(600, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    assert bag_of(repeats.remove_repeats(docs), "n_removed") == {(len(text.encode()),): 600}
+    assert all_bytes.value > 4 * SLICE_BYTES and large_batches.value == 0
+    assert spark.conf.get(batch_bytes) == "48m"
